@@ -1,0 +1,49 @@
+"""Running a batch job as a Structured Streaming query on a folder in which files arrive.
+
+The jobs keep their state in tables, not in Spark's state store. They must recognise a repeat
+however late it comes, pick the first of several within one micro-batch, and split a hot account;
+watermarks, ``dropDuplicates`` and per-key state can do none of these. Spark's checkpoint assigns
+the same files to the same batch number after a restart, and the tables make a rerun harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerwatch.plans.batches import BatchJob
+from ledgerwatch.sources import files
+from ledgerwatch.sources.replay import cut_into_batches
+from ledgerwatch.workspace import scratch_path
+
+
+def start(
+    job: BatchJob, inbox: str, interval: str | None = None, max_files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Start or resume the job on the Parquet files in ``inbox``, which must land in arrival order.
+
+    Args:
+        interval: how often to look for files, such as ``"1 minute"``. Without it the query
+            processes what is there and ends.
+    """
+    reader = job.spark.readStream.schema(job.input_schema).option("recursiveFileLookup", True)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        reader.parquet(str(inbox))
+        .writeStream.foreachBatch(lambda batch, epoch: job.apply(batch, epoch + 1))
+        .option("checkpointLocation", f"{job.folder}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def replay(job: BatchJob, table_path: str, n_batches: int = 3) -> DataFrame:
+    """Stream a whole stored table through the job, resuming from the checkpoint for each batch."""
+    inbox = scratch_path(job.spark, "inbox")
+    files.make_folder(job.spark, inbox)
+    for no, batch in enumerate(cut_into_batches(job.spark, table_path, job.arrival_order, n_batches)):
+        files.move(job.spark, batch, f"{inbox}/{no}")
+        start(job, inbox).awaitTermination()
+    return job.result()
