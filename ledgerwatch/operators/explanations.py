@@ -47,7 +47,7 @@ def forest_attribution(results: DataFrame, forest: Forest, row_id: str = "transa
     ``score_contribution`` is the same in score units: a row's 14 values add up to its raw score
     minus the neutral score -0.5. Negative values make a row more anomalous, and rank first.
     """
-    usual_path = (forest.trees.usual_path if forest.trees else 0) or 1.0
+    usual_path = forest.trees.usual_path or 1.0
     # The score is -0.5 * exp(t), with t proportional to the path's total change.
     slope = f"{0.5 * math.log(2) / usual_path!r}D * if(t = 0, 1D, expm1(t) / t)"
     parts = ", ".join(

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,9 @@ from ledgerwatch.settings import DEFAULTS, Settings, group_rows_limit
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest over the 14 features. Its size depends on the settings alone.
+    """A fitted forest over the 14 features. Its size depends on the settings alone."""
 
-    ``trees`` is ``None`` for a forest fitted on no rows, which scores everything as null.
-    """
-
-    trees: Trees | None
+    trees: Trees
 
     @classmethod
     def fit(
@@ -53,20 +51,18 @@ class Forest:
         """Rebuild a forest from its :meth:`node_table`."""
         table = nodes.toArrow().to_pandas()
         if table.empty:
-            return cls(None)
-        shape = (table.tree_id.max() + 1, 2 ** (table.depth.max() + 1) - 1)
-        trees = Trees(np.zeros(shape, np.int32), np.full(shape, -1, np.int16), np.full(shape, np.nan))
+            return cls(Trees(*_blank_arrays(0, 1)))
+        n_slots = 2 ** (table.depth.max() + 1) - 1
+        n_rows, feature, threshold = _blank_arrays(table.tree_id.max() + 1, n_slots)
         slots = (table.tree_id, table.node_id)
-        trees.n_rows[slots] = table.n_rows
-        trees.feature[slots] = [FEATURES.index(name) if name else -1 for name in table.feature]
-        trees.threshold[slots] = table.unscaled_threshold
-        return cls(trees)
+        n_rows[slots] = table.n_rows
+        feature[slots] = pd.Index(FEATURES).get_indexer(table.feature)
+        threshold[slots] = table.unscaled_threshold
+        return cls(Trees(n_rows, feature, threshold))
 
     def raw_score(self) -> Column:
         """The score of a row's features, between -1 (anomalous) and 0."""
         trees = self.trees
-        if trees is None:
-            return F.lit(None).cast("double")
 
         def raw_score(*columns: pa.Array) -> pa.Array:
             return pa.array(trees.scores(as_matrix(columns)))
@@ -76,8 +72,6 @@ class Forest:
     def path_contributions(self) -> Column:
         """Per feature, by how much its splits change the row's mean path length."""
         trees = self.trees
-        if trees is None:
-            return F.lit(None).cast("array<double>")
 
         def path_contributions(*columns: pa.Array) -> pa.Array:
             credits = trees.contributions(as_matrix(columns))
@@ -88,7 +82,7 @@ class Forest:
 
     def node_table(self, spark: SparkSession, scaler: Scaler) -> DataFrame:
         """One row per node. ``threshold`` applies to the standardised feature."""
-        trees = self.trees or Trees(*(np.zeros((0, 1), kind) for kind in (np.int32, np.int16, float)))
+        trees = self.trees
         tree_id, node_id = (index.astype(np.int32) for index in np.nonzero(trees.n_rows))
         feature, threshold = trees.feature[tree_id, node_id], trees.threshold[tree_id, node_id]
         mean = np.array([scaler.means.get(name, 0.0) for name in FEATURES])[feature]
@@ -117,6 +111,8 @@ def fit_forests(
 ) -> list[Forest]:
     """Fit one forest per seed, in one scan; each grows in a task of its own from its own sample."""
     n_rows = features.count()
+    if n_rows == 0:
+        return [Forest(Trees(*_blank_arrays(0, 1))) for _ in seeds]
     growers = {seed: _grower(settings, seed) for seed in seeds}
     pools = (
         features.withColumn("_usable", F.lit(True) if usable is None else usable)
@@ -132,7 +128,8 @@ def fit_forests(
         seed = pool["seed"][0].as_py()
         points = as_matrix(pool.select(columns).columns)
         trees = growers[seed].grow(points, n_rows, np.asarray(pool["_usable"]))
-        return pa.table({"seed": [seed], **{name: [a.ravel()] for name, a in vars(trees).items()}})
+        arrays = {name: getattr(trees, name) for name in ("n_rows", "feature", "threshold")}
+        return pa.table({"seed": [seed], **{name: [a.ravel()] for name, a in arrays.items()}})
 
     schema = "seed bigint, n_rows array<int>, feature array<smallint>, threshold array<double>"
     grown = pools.groupBy("seed").applyInArrow(grow, schema).toArrow().to_pandas()
@@ -140,7 +137,7 @@ def fit_forests(
         seed: Trees(*(array.reshape(settings.n_trees, -1) for array in arrays))
         for seed, *arrays in grown.itertuples(index=False)
     }
-    return [Forest(by_seed.get(seed)) for seed in seeds]
+    return [Forest(by_seed[seed]) for seed in seeds]
 
 
 def score_within_groups(
@@ -195,8 +192,13 @@ def score_within_groups(
 
 
 def _grower(settings: Settings, seed: int) -> Grower:
-    return Grower(seed, settings.n_trees, settings.sample_size, len(FEATURES))
+    return Grower(seed, settings.n_trees, settings.sample_size)
 
 
 def _pool_size(settings: Settings) -> int:
     return settings.n_trees * settings.sample_size
+
+
+def _blank_arrays(n_trees: int, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shape = (n_trees, n_slots)
+    return np.zeros(shape, np.int32), np.full(shape, -1, np.int16), np.full(shape, np.nan)

@@ -16,10 +16,11 @@ from ledgerwatch.workspace import Lookup
 
 # The largest groups get special handling. Any others above the limit are processed whole like
 # ordinary groups; each of them holds less than 1 / MAX_HOT_GROUPS of the table.
-MAX_HOT_GROUPS = 20_000
+MAX_HOT_GROUPS = 100_000
 
 _PROBES_AT_LIMIT = 200
 _TASKS_PER_PARTITION = 4
+_ALWAYS_HOT_FACTOR = 20
 
 
 class Grouping:
@@ -52,21 +53,26 @@ class Grouping:
     def hot(self) -> dict[int, int]:
         """Estimated rows of each hot group, by the 64-bit hash of its key.
 
-        Hashes keep the list small however long the keys are. A collision merely gives an
-        ordinary group the handling of a hot one.
+        A group above the row limit is hot if it would fill a quarter of an average partition, and
+        in any case from twenty times the limit. Hashes keep the list small however long the keys
+        are; a collision merely gives an ordinary group the handling of a hot one.
         """
         limit = group_rows_limit(self._spark)
         fraction = min(1.0, _PROBES_AT_LIMIT / limit)
         largest = (
             self._rows.select(*self.keys)
             .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*self.keys))
+            .select(F.xxhash64(*self.keys).alias("key_hash"))
+            .rollup("key_hash")
             .count()
             .where(f"count > {limit * fraction}")
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_GROUPS)
         )
-        return {key_hash: int(seen / fraction) for key_hash, seen in largest.collect()}
+        sizes = {key_hash: int(seen / fraction) for key_hash, seen in largest.collect()}
+        fair_share = sizes.pop(None, 0) / self._most_tasks
+        threshold = min(fair_share, _ALWAYS_HOT_FACTOR * limit)
+        return {key_hash: size for key_hash, size in sizes.items() if size > threshold}
 
     def refined(self, rows: DataFrame, *more_keys: str) -> Grouping:
         """The finer groups that more keys give. Parts of ordinary groups need no new estimate."""
@@ -77,8 +83,7 @@ class Grouping:
 
     def tasks_for(self, n_rows: int) -> int:
         """Into how many parts so many hot rows are cut: enough to fill all shuffle partitions."""
-        most = _TASKS_PER_PARTITION * shuffle_partitions(self._rows)
-        return min(math.ceil(n_rows / group_rows_limit(self._spark)), most)
+        return min(math.ceil(n_rows / group_rows_limit(self._spark)), self._most_tasks)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and the rows of hot groups."""
@@ -107,6 +112,10 @@ class Grouping:
             joined = dealt.join(copied, [*on, "_salt"], how).drop("_salt")
         return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
+    @cached_property
+    def _most_tasks(self) -> int:
+        return _TASKS_PER_PARTITION * shuffle_partitions(self._rows)
+
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         """Add ``_parts``, the number of tasks for the row's group; null for ordinary groups."""
         parts = pa.table(

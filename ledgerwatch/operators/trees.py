@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Values this close, relative to their size, differ only by the order in which sums were taken.
 _NOISE = 1e-10
-# Rows times trees walked at a time, chosen so that the work arrays stay in the processor's cache.
-_WALK_CELLS = 16_384
+# Path lengths are multiples of this, so that they add up to the same score in any order.
+_PATH_UNIT = 2.0**-38
+# Rows times trees handled at a time, chosen so that the work arrays stay in the processor's cache.
+_CHUNK_CELLS = 20_000
+# From this many rows on, building leaf masks takes less time than they save.
+_ROWS_WORTH_MASKS = 1_500
 
 
 def average_path(n_rows: np.ndarray) -> np.ndarray:
@@ -30,7 +35,7 @@ def average_path(n_rows: np.ndarray) -> np.ndarray:
     return np.where(n_rows > 2, general, n_rows == 2)
 
 
-def as_matrix(columns: list[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns as the columns of a matrix of doubles."""
     return np.stack([np.asarray(column) for column in columns], axis=1, dtype=np.float64)
 
@@ -42,32 +47,36 @@ class Trees:
         n_rows: training rows that reached the node; 0 where the slot holds no node.
         feature: number of the column on which the node splits; -1 for a leaf.
         threshold: rows with a value up to this one go left.
+        depths: the depth of each slot.
+        usual_path: the path length of a row about which nothing is known.
     """
 
     def __init__(self, n_rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
         self.n_rows = n_rows
         self.feature = feature
         self.threshold = threshold
+        self.depths = np.log2(np.arange(n_rows.shape[1]) + 1).astype(np.int32)
+        self.usual_path = float(average_path(n_rows[:, 0]).sum() / max(len(n_rows), 1))
+        self._masks: _LeafMasks | None = None
 
-    @property
-    def depths(self) -> np.ndarray:
-        """The depth of each slot."""
-        return np.log2(np.arange(self.n_rows.shape[1]) + 1).astype(np.int32)
-
-    @property
-    def usual_path(self) -> float:
-        """The path length of a row about which nothing is known."""
-        return float(average_path(self.n_rows[:, 0]).mean())
+    def expected_paths(self) -> np.ndarray:
+        """For each node, the path length to be expected of a row that has come this far."""
+        paths = self.depths + average_path(np.arange(self.n_rows.max() + 1))[self.n_rows]
+        return np.rint(paths / _PATH_UNIT) * _PATH_UNIT
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Raw scores between -1 and 0; the lower, the fewer splits isolate the row."""
         if self.usual_path == 0:
             return np.full(len(points), -0.5)
-        expected = self._expected_paths()
-        paths = np.empty(len(points))
-        for rows, levels in self._walk(points):
-            paths[rows] = expected.take(levels[-1]).mean(axis=1)
-        return -np.exp2(-paths / self.usual_path)
+        if self._masks is None and len(points) >= _ROWS_WORTH_MASKS:
+            self._masks = _LeafMasks(self)
+        if self._masks is not None:
+            totals = self._masks.total_paths(points)
+        else:
+            totals, expected = np.empty(len(points)), self.expected_paths()
+            for rows, levels in self._walk(points):
+                totals[rows] = expected.take(levels[-1]).sum(axis=1)
+        return -np.exp2(-totals / len(self.n_rows) / self.usual_path)
 
     def contributions(self, points: np.ndarray) -> np.ndarray:
         """How much each column lengthens or shortens each row's mean path.
@@ -75,38 +84,102 @@ class Trees:
         A split changes the path to be expected, and its column is credited with the change. A
         row's contributions therefore add up to its mean path minus :attr:`usual_path`.
         """
-        expected = self._expected_paths()
-        feature = np.maximum(self.feature, 0).ravel()
         credits = np.zeros(points.shape)
+        if self.usual_path == 0:
+            return credits
+        expected, feature = self.expected_paths(), np.maximum(self.feature, 0)
         for rows, levels in self._walk(points):
             chunk = credits[rows]
             row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            for parent, child in zip(levels, levels[1:]):
-                cells, change = row_starts + feature[parent], expected[child] - expected[parent]
-                chunk += np.bincount(cells.ravel(), change.ravel(), chunk.size).reshape(chunk.shape)
+            for parent, child in pairwise(levels):
+                cells = (row_starts + feature.take(parent)).ravel()
+                changes = (expected.take(child) - expected.take(parent)).ravel()
+                chunk += np.bincount(cells, changes, chunk.size).reshape(chunk.shape)
         return credits / len(self.n_rows)
 
-    def _expected_paths(self) -> np.ndarray:
-        return (self.depths + average_path(np.arange(self.n_rows.max() + 1))[self.n_rows]).ravel()
-
     def _walk(self, points: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
-        """Per chunk of rows, the node of each (row, tree) at every level. Leaves lead to themselves."""
+        """Per chunk of rows, the node of each (row, tree) at every level; leaves repeat."""
         n_trees, n_slots = self.n_rows.shape
-        nodes = np.arange(n_trees * n_slots)
-        splits = self.feature.ravel() >= 0
-        left = np.where(splits, nodes + nodes % n_slots + 1, nodes)
-        feature = np.where(splits, self.feature.ravel(), 0).astype(np.intp)
-        threshold = np.where(splits, self.threshold.ravel(), np.inf)
-        step, depth = max(_WALK_CELLS // n_trees, 1), self.depths[-1]
-        for start in range(0, len(points), step):
-            chunk = points[start : start + step]
+        nodes = np.arange(n_trees * n_slots).reshape(n_trees, n_slots)
+        splits = self.feature >= 0
+        left = np.where(splits, nodes + np.arange(n_slots) + 1, nodes)
+        feature = np.maximum(self.feature, 0).astype(np.intp)
+        threshold = np.where(splits, self.threshold, np.inf)
+        for rows in _chunks(len(points), n_trees):
+            chunk = points[rows]
             row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            levels = [np.tile(nodes[::n_slots], (len(chunk), 1))]
-            for _ in range(depth):
+            levels = [np.tile(nodes[:, 0], (len(chunk), 1))]
+            for _ in range(self.depths[-1]):
                 node = levels[-1]
                 goes_right = chunk.take(feature.take(node) + row_starts) > threshold.take(node)
                 levels.append(left.take(node) + goes_right)
-            yield slice(start, start + step), levels
+            yield rows, levels
+
+
+class _LeafMasks:
+    """Finds the leaves of many rows without walking the trees (Lucchese et al., SIGIR 2015).
+
+    Each leaf is a bit, numbered from left to right. A split that sends a row to the right rules
+    out the leaves on its left, and the row ends in the first leaf that remains. What one column
+    rules out depends only on where its value falls among that column's thresholds, which is a
+    binary search and a table lookup for all trees together.
+    """
+
+    def __init__(self, trees: Trees) -> None:
+        is_leaf = (trees.n_rows > 0) & (trees.feature < 0)
+        largest_first = np.argsort(-is_leaf.sum(axis=1))
+        is_leaf, feature, threshold, paths = (
+            array[largest_first]
+            for array in (is_leaf, trees.feature, trees.threshold, trees.expected_paths())
+        )
+        # Seen from below, a slot covers `width` places of the deepest level, from `start` on.
+        width = 2 ** (trees.depths[-1] - trees.depths)
+        start = (np.arange(len(width)) + 1 - 2**trees.depths) * width
+        tree, slot = np.nonzero(is_leaf)
+        leaves_before = np.zeros((len(is_leaf), width[0] + 1), np.int64)
+        leaves_before[tree, start[slot] + 1] = 1
+        leaves_before = leaves_before.cumsum(axis=1)
+        n_leaves = leaves_before[:, -1]
+        self._paths = np.zeros((len(n_leaves), n_leaves[0]))
+        self._paths[tree, leaves_before[tree, start[slot]]] = paths[tree, slot]
+
+        # A mask holds every tree's first 64 leaves, then the next 64 of those that have more.
+        self._trees_per_word = [int((n_leaves > bit).sum()) for bit in range(0, n_leaves[0], 64)]
+        self._tables = {}
+        for column in np.unique(feature[feature >= 0]):
+            tree, slot = np.nonzero(feature == column)
+            ascending = np.argsort(threshold[tree, slot])
+            tree, slot = tree[ascending], slot[ascending]
+            first = leaves_before[tree, start[slot]]
+            end = leaves_before[tree, start[slot] + width[slot] // 2]
+            words = []
+            for word, n_trees in enumerate(self._trees_per_word):
+                ruled_out = np.zeros((len(tree) + 1, len(n_leaves)), np.uint64)
+                bits = _low_bits(end - 64 * word) ^ _low_bits(first - 64 * word)
+                ruled_out[np.arange(len(tree)) + 1, tree] = bits
+                words.append(ruled_out[:, :n_trees])
+            self._tables[column] = threshold[tree, slot], np.bitwise_or.accumulate(np.hstack(words))
+
+    def total_paths(self, points: np.ndarray) -> np.ndarray:
+        """Each row's path lengths, summed over the trees."""
+        lookups = [
+            (table, np.searchsorted(thresholds, points[:, column]))
+            for column, (thresholds, table) in self._tables.items()
+        ]
+        n_trees, most_leaves = self._paths.shape
+        word_starts = np.cumsum(self._trees_per_word)
+        totals = np.empty(len(points))
+        for rows in _chunks(len(points), n_trees):
+            ruled_out = np.zeros((len(totals[rows]), word_starts[-1]), np.uint64)
+            for table, places in lookups:
+                ruled_out |= table.take(places[rows], axis=0)
+            skipped = np.bitwise_count(ruled_out & ~(ruled_out + 1)).astype(np.int32)
+            leaf, *later_words = np.split(skipped, word_starts[:-1], axis=1)
+            for word, more in enumerate(later_words, 1):
+                larger_trees = leaf[:, : more.shape[1]]
+                larger_trees += more * (larger_trees == 64 * word)
+            totals[rows] = self._paths.take(leaf + np.arange(n_trees) * most_leaves).sum(axis=1)
+        return totals
 
 
 class Grower:
@@ -116,62 +189,98 @@ class Grower:
     gives equal trees in every task, and a slightly different input gives slightly different trees.
     """
 
-    def __init__(self, seed: int, n_trees: int, sample_size: int, n_columns: int) -> None:
+    def __init__(self, seed: int, n_trees: int, sample_size: int) -> None:
         self._seed, self._n_trees, self._sample_size = seed, n_trees, sample_size
-        random = np.random.default_rng([seed, 0])
-        slots = (n_trees, 2 ** math.ceil(math.log2(sample_size)) - 1)
-        self._fraction = random.random(slots)
-        self._preference = random.random((*slots, n_columns)).argsort(axis=2).astype(np.int16)
+        self._choices: tuple[np.ndarray, np.ndarray] | None = None
 
     def grow(self, pool: np.ndarray, n_total: int, usable: np.ndarray | None = None) -> Trees:
         """Grow each tree from its own uniform sample of a table of ``n_total`` rows.
 
-        The trees draw row numbers from the whole table. Rows are interchangeable under a random
-        order, so the distinct numbers drawn may stand for the first rows of such an order.
-
         Args:
             pool: the table's first rows in a random order, as many as the trees can draw together.
             usable: which of them may be used; a tree that drew another one goes without it.
         """
-        size = min(self._sample_size, n_total)
-        random = np.random.default_rng([self._seed, 1])
-        drawn = [random.choice(n_total, size, replace=False) for _ in range(self._n_trees)]
-        row = np.unique(np.concatenate(drawn), return_inverse=True)[1]
-
-        depth_limit = math.ceil(math.log2(size))
+        samples = self._samples(n_total)
+        depth_limit = math.ceil(math.log2(samples.shape[1]))
         shape = (self._n_trees, 2 ** (depth_limit + 1) - 1)
-        node = np.repeat(np.arange(self._n_trees) * shape[1], size)
-        if usable is not None:
-            row, node = row[usable[row]], node[usable[row]]
+        n_rows, feature = np.zeros(shape, np.int32), np.full(shape, -1, np.int16)
+        threshold = np.full(shape, np.nan)
 
-        n_rows = np.bincount(node, minlength=math.prod(shape)).astype(np.int32)
-        feature = np.full(len(n_rows), -1, dtype=np.int16)
-        threshold = np.full(len(n_rows), np.nan)
+        # The nodes of one level. `members` lists the pool rows of one node after the other.
+        kept = np.ones(samples.shape, bool) if usable is None else usable[samples]
+        tree, slot = np.arange(self._n_trees), np.zeros(self._n_trees, np.intp)
+        sizes, members = kept.sum(axis=1), samples[kept]
+        n_rows[tree, slot] = sizes
         for _ in range(depth_limit):
-            crowded = n_rows[node] > 1
-            self._choose_splits(pool, row[crowded], node[crowded], feature, threshold, shape[1])
-            splits = feature[node] >= 0
-            row, node = row[splits], node[splits]
-            node = node + node % shape[1] + 1 + (pool[row, feature[node]] > threshold[node])
-            in_order = np.argsort(node, kind="stable")
-            row, node = row[in_order], node[in_order]
-            n_rows += np.bincount(node, minlength=len(n_rows))
-        return Trees(n_rows.reshape(shape), feature.reshape(shape), threshold.reshape(shape))
-
-    def _choose_splits(self, pool, row, node, feature, threshold, n_slots: int) -> None:
+            column, cut = self._choose_splits(pool, tree, slot, sizes, members)
+            feature[tree, slot], threshold[tree, slot] = column, cut
+            splits = column >= 0
+            members = members[splits.repeat(sizes)]
+            tree, slot, sizes, column, cut = (a[splits] for a in (tree, slot, sizes, column, cut))
+            right = pool.take(members * pool.shape[1] + column.repeat(sizes)) > cut.repeat(sizes)
+            n_right = np.add.reduceat(right, sizes.cumsum() - sizes, dtype=np.intp)
+            members = np.concatenate([members.compress(~right), members.compress(right)])
+            tree, slot = np.tile(tree, 2), np.concatenate([2 * slot + 1, 2 * slot + 2])
+            sizes = np.concatenate([sizes - n_right, n_right])
+            n_rows[tree, slot] = sizes
+        return Trees(n_rows, feature, threshold)
+
+    def _samples(self, n_total: int) -> np.ndarray:
+        """The pool rows of each tree.
+
+        The trees draw row numbers from the whole table. Rows are interchangeable under a random
+        order, so the distinct numbers drawn may stand for the first rows of such an order.
+        """
+        if n_total <= self._sample_size:
+            return np.tile(np.arange(n_total), (self._n_trees, 1))
+        draw = np.random.default_rng([self._seed, 1]).choice
+        drawn = [draw(n_total, self._sample_size, False, shuffle=False) for _ in range(self._n_trees)]
+        if n_total <= self._n_trees * self._sample_size:
+            return np.array(drawn)
+        return np.unique(drawn, return_inverse=True)[1].reshape(self._n_trees, -1)
+
+    def _choose_splits(
+        self,
+        pool: np.ndarray,
+        tree: np.ndarray,
+        slot: np.ndarray,
+        sizes: np.ndarray,
+        members: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Split each node on the first column, in its own random order, that varies within it."""
+        column_order, fraction = self._random_choices(pool.shape[1])
+        column, cut = np.full(len(tree), -1), np.full(len(tree), np.nan)
+        node, undecided = np.arange(len(tree)), sizes > 1
         for attempt in range(pool.shape[1]):
+            members = members[undecided.repeat(sizes)]
+            node, sizes = node[undecided], sizes[undecided]
             if len(node) == 0:
-                return
-            starts = np.flatnonzero(np.diff(node, prepend=-1))
-            sizes = np.diff(starts, append=len(node))
-            tree, slot = np.divmod(node[starts], n_slots)
-            column = self._preference[tree, slot, attempt]
-            values = pool[row, np.repeat(column, sizes)]
+                break
+            candidate = column_order[tree[node], slot[node], attempt]
+            values = pool.take(members * pool.shape[1] + candidate.repeat(sizes))
+            starts = sizes.cumsum() - sizes
             low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-            varies = high - low > _NOISE * np.maximum(np.abs(high), 1)
-            settled = node[starts[varies]]
-            feature[settled] = column[varies]
-            threshold[settled] = (low + self._fraction[tree, slot] * (high - low))[varies]
-            undecided = np.repeat(~varies, sizes)
-            row, node = row[undecided], node[undecided]
+            undecided = high - low <= _NOISE * np.maximum(np.abs(high), 1)
+            column[node] = np.where(undecided, -1, candidate)
+            between = low + fraction[tree[node], slot[node]] * (high - low)
+            cut[node] = np.where(undecided, np.nan, between)
+        return column, cut
+
+    def _random_choices(self, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per slot, the order in which it tries the columns and how far into the range it cuts."""
+        if self._choices is None:
+            random = np.random.default_rng([self._seed, 0])
+            slots = (self._n_trees, 2 ** math.ceil(math.log2(self._sample_size)) - 1)
+            columns = np.broadcast_to(np.arange(n_columns), (*slots, n_columns))
+            self._choices = random.permuted(columns, axis=2), random.random(slots)
+        return self._choices
+
+
+def _chunks(n_rows: int, n_trees: int) -> Iterator[slice]:
+    step = max(_CHUNK_CELLS // n_trees, 1)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def _low_bits(count: np.ndarray) -> np.ndarray:
+    """Words with their lowest ``count`` bits set; none for a negative count, all from 64 on."""
+    return np.array([2**n - 1 for n in range(65)], np.uint64)[count.clip(0, 64)]
