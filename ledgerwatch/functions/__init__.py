@@ -1 +1 @@
-"""Column expressions: each one works on a single row and stays inside the JVM."""
+"""Expressions on single rows, as columns or as SQL text. All of them stay inside the JVM."""

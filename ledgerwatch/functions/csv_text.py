@@ -1,4 +1,4 @@
-"""Splitting whole CSV files that sit in a text column.
+"""Splitting whole CSV files that sit in a text column, as SQL over a text expression.
 
 Spark's CSV reader needs one header for all files and quietly repairs broken quoting. Uploads each
 bring their own header and must be refused when broken, so they are split with regular expressions.
@@ -7,46 +7,43 @@ All quantifiers are possessive: matching takes linear time and no stack, however
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED}|(?!")[^,\r\n]*+)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def without_byte_order_mark(text: Column) -> Column:
+def without_byte_order_mark(text: str) -> str:
     """The text without the mark that some editors put first."""
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})"
 
 
-def has_records(text: Column) -> Column:
+def has_records(text: str) -> str:
     """Whether there is more than empty lines."""
-    return F.coalesce(text.rlike(r"[^\r\n]"), F.lit(False))
+    return rf"coalesce({text} RLIKE r'[^\r\n]', false)"
 
 
-def first_record(text: Column) -> Column:
+def first_record(text: str) -> str:
     """The text of the header."""
-    return F.regexp_extract(text, _RECORD, 0)
+    return f"regexp_extract({text}, r'{_RECORD}', 0)"
 
 
-def records(text: Column) -> Column:
+def records(text: str) -> str:
     """The texts of a well-formed file's records. Empty lines are none."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return f"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
-def is_well_formed(text: Column, max_fields: Column) -> Column:
+def is_well_formed(text: str, max_fields: str) -> str:
     """Whether every quote is closed, nothing follows one, and no record has too many fields."""
     before, after = rf"\A[\r\n]*+(?:{_FIELD}(?:,{_FIELD}){{0,", r"}+(?:[\r\n]++|\z))*+\z"
-    return F.regexp_like(text, F.concat(F.lit(before), (max_fields - 1).cast("string"), F.lit(after)))
+    return f"regexp_like({text}, concat(r'{before}', string({max_fields} - 1), r'{after}'))"
 
 
-def fields(record: Column) -> Column:
+def fields(record: str) -> str:
     """A record's fields, still with their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
 
 
-def unquoted(field: Column) -> Column:
+def unquoted(field: str) -> str:
     """A field's value: without enclosing quotes, and with doubled quotes single again."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""

@@ -11,6 +11,9 @@ from ledgerwatch.settings import NIGHT_HOURS
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+# Number of the seven-day block in which a transaction happened, counted from 1970-01-01.
+WEEK_NO = "floor(unix_date(date(transactiondate)) / 7)"
+
 
 def calendar_fields(night_hours: Sequence[int] = NIGHT_HOURS) -> dict[str, Column]:
     """Hour, weekday (Monday is 0), day name, month, and 0/1 marks for weekends and nights."""
@@ -38,7 +41,7 @@ def hour_bin() -> Column:
 
 def spend_date() -> Column:
     """The calendar date."""
-    return F.col("transactiondate").cast("date")
+    return F.expr("date(transactiondate)")
 
 
 def month_start() -> Column:
@@ -46,11 +49,6 @@ def month_start() -> Column:
     return F.trunc(spend_date(), "month")
 
 
-def week_no(time: str = "transactiondate") -> Column:
-    """Number of the seven-day block that holds the time, counted from 1970-01-01."""
-    return F.expr(f"floor(unix_date(date({time})) / 7)")
-
-
-def arrived_later_than(days: int) -> Column:
-    """Whether a delivery was received more than so many days after its transaction happened."""
-    return F.expr(f"received_at > transactiondate + INTERVAL {days} DAYS")
+def arrived_later_than(days: int) -> str:
+    """SQL for whether a delivery was received more than so many days after its transaction."""
+    return f"(received_at > transactiondate + INTERVAL {days} DAYS)"

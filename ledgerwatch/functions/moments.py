@@ -1,28 +1,37 @@
-"""Means and deviations of amounts in a form that can be merged without going back to the rows."""
+"""Means and deviations of amounts in a form that can be merged without going back to the rows.
+
+The moments of a set of values are a struct of their count ``n``, their ``mean``, the sum ``m2`` of
+their squared deviations, and the extremes ``low`` and ``high``. The extremes tell for certain when
+all values are equal, which a computed variance cannot.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerwatch.settings import TOLERANCE
 
-MOMENTS_TYPE = "struct<n: bigint, mean: double, m2: double, low: double, high: double>"
+# The aggregate functions whose results :func:`as_moments` takes, in its order.
+MOMENT_AGGREGATES = ("count", "avg", "var_pop", "min", "max")
+
+_MOMENTS_TYPE = "struct<n: bigint, mean: double, m2: double, low: double, high: double>"
+
 
+def as_moments(n: str, mean: str, variance: str, low: str, high: str) -> Column:
+    """Moments from SQL expressions for their parts, the variance being that of the population."""
+    parts = f"{n}, {mean}, ({variance}) * ({n}), {low}, {high}"
+    return F.expr(f"CAST(struct({parts}) AS {_MOMENTS_TYPE})")
 
-def moments(value: Column | str, over: WindowSpec | None = None) -> Column:
-    """Aggregate to a struct of count, mean, sum of squared deviations and the two extremes.
 
-    The extremes tell for certain when all values are equal, which a computed variance cannot.
-    """
-    parts = [aggregate(value) for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)]
-    n, mean, variance, low, high = (part.over(over) for part in parts) if over else parts
-    return F.struct(n, mean, variance * n, low, high).cast(MOMENTS_TYPE)
+def moments(value: str = "transactionamount", over: str = "") -> Column:
+    """Aggregate a value to its moments, for a group or with an ``OVER`` clause for a window."""
+    return as_moments(*(f"{aggregate}({value}) {over}" for aggregate in MOMENT_AGGREGATES))
 
 
 def repeated_value(value: str, times: str) -> Column:
     """The moments of one value that occurs a number of times."""
-    return F.expr(f"CAST(struct({times}, {value}, 0, {value}, {value}) AS {MOMENTS_TYPE})")
+    return as_moments(times, value, "0", value, value)
 
 
 def merged(a: str, b: str) -> Column:
@@ -55,14 +64,14 @@ def std_of(name: str) -> Column:
     return F.expr(f"if({name}.low < {name}.high, sqrt({name}.m2 / ({name}.n - 1)), 0D)")
 
 
-def baseline_of(name: str) -> dict[str, Column]:
-    """An account's ``acct_mean`` and ``acct_std`` from the moments of its amounts."""
-    return {"acct_mean": mean_of(name), "acct_std": std_of(name)}
+def baseline_of(name: str, prefix: str = "acct") -> dict[str, Column]:
+    """The columns ``acct_mean`` and ``acct_std``, or those of another prefix, from moments."""
+    return {f"{prefix}_mean": mean_of(name), f"{prefix}_std": std_of(name)}
 
 
-def zscore(mean: str = "acct_mean", std: str = "acct_std") -> Column:
-    """Standard deviations between the amount and a mean; 0 where there is no deviation."""
-    return F.expr(f"if({std} > 0, (transactionamount - {mean}) / {std}, 0D)")
+def zscore(prefix: str = "acct") -> Column:
+    """Standard deviations between the amount and a baseline's mean; 0 without a deviation."""
+    return F.expr(f"if({prefix}_std > 0, (transactionamount - {prefix}_mean) / {prefix}_std, 0D)")
 
 
 def ratio_to_mean() -> Column:
@@ -70,6 +79,6 @@ def ratio_to_mean() -> Column:
     return F.expr("if(acct_mean > 0, transactionamount / acct_mean, 1D)")
 
 
-def exceeds(score: Column | str, threshold: Column | float) -> Column:
-    """The z-score rule: a score beyond the threshold, on either side, by more than noise."""
-    return F.abs(score) > threshold + TOLERANCE
+def exceeds(score: str, threshold: float | str) -> str:
+    """SQL for the z-score rule: beyond the threshold, on either side, by more than noise."""
+    return f"(abs({score}) > double({threshold}) + {TOLERANCE}D)"

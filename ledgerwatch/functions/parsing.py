@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import finite
 from ledgerwatch.schema import quoted
 
 # Texts that spreadsheets and data tools write in place of a value. They match exactly.
@@ -35,38 +36,24 @@ _NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def is_missing(name: str) -> Column:
-    """Whether a text column is null or holds a missing marker."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"coalesce({quoted(name)}, '') IN ({markers})")
-
-
 def parse_text(name: str) -> Column:
     """The text as it is, unless it is a missing marker."""
-    return F.when(~is_missing(name), F.col(quoted(name)))
+    text = quoted(name)
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"if({text} IN ({markers}), NULL, {text})")
 
 
 def parse_number(name: str) -> Column:
     """A finite double from decimal text, with optional exponent and surrounding white space."""
-    text = F.col(quoted(name))
-    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
+    text = quoted(name)
+    return F.expr(finite(f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS double), NULL)"))
 
 
 def parse_timestamp(name: str, pattern: str | None = None) -> Column:
     """A wall-clock time from exactly ``yyyy-MM-dd HH:mm:ss``, or from another Spark pattern."""
-    text = F.col(quoted(name))
+    text = quoted(name)
     if pattern is None:
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+        return F.expr(f"if({text} RLIKE r'{_TIMESTAMP}', try_cast({text} AS timestamp_ntz), NULL)")
     # Only the file parsers read a pattern without a time zone and give null for a bad value.
-    document = F.to_json(F.struct(text.alias("time")))
+    document = F.expr(f"to_json(named_struct('time', {text}))")
     return F.from_json(document, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
-
-
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities. Spark sorts NaN above infinity, so two bounds suffice."""
-    return (number > float("-inf")) & (number < float("inf"))
-
-
-def finite_or_null(number: Column) -> Column:
-    """The number, with NaN and the infinities as null."""
-    return F.when(is_finite(number), number)

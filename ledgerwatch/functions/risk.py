@@ -11,22 +11,23 @@ FLAGGED_LEVELS = ("High", "Medium")
 RISK_LEVELS = (*FLAGGED_LEVELS, "Normal")
 
 
-def verdicts(cutoff: Column | float, zscore_threshold: Column | float) -> dict[str, Column]:
-    """Flags and risk level from ``raw_score`` and ``amount_zscore``.
+def verdicts(cutoff: str, zscore_threshold: float | str) -> dict[str, Column]:
+    """Flags and risk level from ``raw_score`` and ``amount_zscore``, given SQL for the two limits.
 
     A transaction is High when both detectors flag it, Medium when one does, otherwise Normal.
     """
-    if_score = F.col("raw_score") - cutoff
-    by_forest = if_score < 0
+    by_forest = f"(raw_score < {cutoff})"
     by_rule = exceeds("amount_zscore", zscore_threshold)
-    by_either = by_forest | by_rule
-    level = F.when(by_forest & by_rule, "High").when(by_either, "Medium").otherwise("Normal")
     return {
-        "if_score": if_score,
-        "if_flag": by_forest.cast("int"),
-        "zscore_flag": by_rule.cast("int"),
-        "combined_flag": by_either.cast("int"),
-        "risk_level": level,
+        "if_score": F.expr(f"raw_score - {cutoff}"),
+        "if_flag": F.expr(f"int({by_forest})"),
+        "zscore_flag": F.expr(f"int({by_rule})"),
+        "combined_flag": F.expr(f"int({by_forest} OR {by_rule})"),
+        "risk_level": F.expr(f"""
+            CASE WHEN {by_forest} AND {by_rule} THEN 'High'
+                 WHEN {by_forest} OR {by_rule} THEN 'Medium'
+                 ELSE 'Normal'
+            END"""),
     }
 
 
@@ -35,9 +36,9 @@ def level_counts() -> list[Column]:
     return [F.expr(f"count_if(risk_level = '{name}') AS n_{name.lower()}") for name in RISK_LEVELS]
 
 
-def count_flag(flag: str) -> Column:
-    """Aggregate: the number of rows whose 0/1 flag is set."""
-    return F.expr(f"count_if({flag} = 1)")
+def count_flag(flag: str, name: str) -> Column:
+    """A named aggregate: the number of rows whose 0/1 flag is set."""
+    return F.expr(f"count_if({flag} = 1) AS {name}")
 
 
 def percent(part: str, whole: str) -> Column:

@@ -1,37 +1,34 @@
-"""Standard spellings of transaction types and header names."""
+"""Standard spellings of transaction types and header names, as SQL over a text expression."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """Remove Unicode white space from both ends; ``trim`` would keep tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return f"regexp_replace({text}, r'{_OUTER_SPACE}', '')"
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Capitalise every run of letters: ``atm-debit 2nd`` becomes ``Atm-Debit 2Nd``.
 
     ``initcap`` starts a word only after a space, so each run borrows one and then returns it.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    spaced = rf"regexp_replace({text}, r'\pL+', ' $0')"
+    return rf"regexp_replace(initcap({spaced}), r' (?=\pL)', '')"
 
 
-def standard_type(text: Column) -> Column:
+def standard_type(text: str) -> str:
     """A transaction type, stripped and in title case. The two usual values need no rewriting."""
-    return F.when(text.isin("Debit", "Credit"), text).otherwise(title_case(strip(text)))
+    return f"if({text} IN ('Debit', 'Credit'), {text}, {title_case(strip(text))})"
 
 
-def debit_indicator(standardised: Column) -> Column:
+def debit_indicator(standardised: str) -> str:
     """1 for exactly ``Debit``, else 0."""
-    return standardised.eqNullSafe("Debit").cast("int")
+    return f"int({standardised} <=> 'Debit')"
 
 
-def header_name(text: Column) -> Column:
+def header_name(text: str) -> str:
     """A CSV header field as a column name: stripped, lower case, underscores for spaces."""
-    return F.translate(F.lower(strip(text)), " ", "_")
+    return f"translate(lower({strip(text)}), ' ', '_')"

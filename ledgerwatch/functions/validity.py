@@ -5,25 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.parsing import finite_or_null
+from ledgerwatch.functions.numbers import finite
 
-
-def is_valid() -> Column:
-    """Whether a typed row has an account, a date and a finite amount. Scans can push this down."""
-    return F.expr("""
-        accountid IS NOT NULL AND transactiondate IS NOT NULL AND transactionamount IS NOT NULL
-        AND transactionamount > double('-inf') AND transactionamount < double('inf')""")
+# A valid row has an account, a date and a finite amount. Parquet scans can push this form down.
+IS_VALID = """(
+    accountid IS NOT NULL AND transactiondate IS NOT NULL AND transactionamount IS NOT NULL
+    AND transactionamount > double('-inf') AND transactionamount < double('inf'))"""
 
 
 def fault() -> Column:
     """The first reason for which a typed row is invalid; null for a valid one."""
-    return (
-        F.when(F.col("transactiondate").isNull(), "no_date")
-        .when(finite_or_null(F.col("transactionamount")).isNull(), "no_amount")
-        .when(F.col("accountid").isNull(), "no_account")
-    )
+    return F.expr(f"""
+        CASE WHEN transactiondate IS NULL THEN 'no_date'
+             WHEN {finite("transactionamount")} IS NULL THEN 'no_amount'
+             WHEN accountid IS NULL THEN 'no_account'
+        END""")
 
 
 def valid_transactions(rows: DataFrame) -> DataFrame:
     """The rows that statistics and detectors work on, their amounts as doubles."""
-    return rows.withColumn("transactionamount", F.expr("double(transactionamount)")).where(is_valid())
+    return rows.withColumn("transactionamount", F.expr("double(transactionamount)")).where(IS_VALID)

@@ -4,131 +4,141 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.functions.text import debit_indicator, standard_type
-from ledgerwatch.functions.validity import fault, is_valid
+from ledgerwatch.functions.validity import IS_VALID, fault
 from ledgerwatch.operators.cleaning import Medians, parse_fields
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.schema import CORE_COLUMNS, FILLED_COLUMNS, quoted
 from ledgerwatch.workspace import Lookup, materialize
 
-_VALUE_CLASSES = ("missing", "number", "timestamp", "text")
 
-
-def profile_columns(export: DataFrame, row_id: str = "row_no") -> DataFrame:
+def profile_columns(export: DataFrame) -> DataFrame:
     """For each text column, how many values are missing, numbers, timestamps or other text."""
-    names = [name for name in export.columns if name != row_id]
-    classes = [
-        F.when(parsing.is_missing(name), 0)
-        .when(parsing.parse_number(name).isNotNull(), 1)
-        .when(parsing.parse_timestamp(name).isNotNull(), 2)
-        .otherwise(3)
-        .alias(f"class_{no}")
-        for no, name in enumerate(names, 1)
-    ]
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"{no} AS column_no"),
-            F.expr("count(*) AS n_rows"),
-            *(F.expr(f"count_if(class_{no} = {i}) AS n_{kind}") for i, kind in enumerate(_VALUE_CLASSES)),
+    names = [name for name in export.columns if name != "row_no"]
+    cells = ", ".join(f"{no}, string({quoted(name)})" for no, name in enumerate(names, 1))
+    counted = (
+        export.selectExpr(f"stack({len(names)}, {cells}) AS (column_no, text)")
+        .groupBy("column_no")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(parsing.parse_text("text")).alias("n_present"),
+            F.count(parsing.parse_number("text")).alias("n_number"),
+            F.count(parsing.parse_timestamp("text")).alias("n_timestamp"),
         )
-        for no, name in enumerate(names, 1)
-    ]
-    return export.select(*classes).agg(F.array(*profiles).alias("all")).select(F.inline("all"))
+    )
+    every_column = export.sparkSession.range(1, len(names) + 1, numPartitions=1).select(
+        F.expr("int(id) AS column_no"), F.lit(names)[F.expr("id - 1")].alias("column_name")
+    )
+    return (
+        every_column.join(counted, "column_no", "left")
+        .fillna(0)
+        .selectExpr(
+            "column_name",
+            "column_no",
+            "n_rows",
+            "n_rows - n_present AS n_missing",
+            "n_number",
+            "n_timestamp",
+            "n_present - n_number - n_timestamp AS n_text",
+        )
+    )
 
 
 def cleaning_counts(parsed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Where the rows of each data set go, and how many ``gaps_*`` its valid rows have."""
+    """Where the rows of each data set go, and how many ``gaps_*`` its valid rows have.
+
+    Args:
+        scope: columns that separate independent data sets, such as uploaded files.
+    """
     gaps = {f"gaps_{short}": name for name, short in FILLED_COLUMNS.items()}
-    per_id = (
-        parsed.withColumn("valid", is_valid())
-        .groupBy(*scope, "transactionid")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(valid) AS n_valid"),
-            *(F.expr(f"count_if(valid AND {name} IS NULL) AS {gap}") for gap, name in gaps.items()),
-        )
+    per_id = parsed.groupBy(*scope, "transactionid").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"count_if({IS_VALID}) AS n_valid"),
+        *(F.expr(f"count_if({IS_VALID} AND {of} IS NULL) AS {gap}") for gap, of in gaps.items()),
     )
-    totals = {
-        "raw_rows": "n_rows",
-        "dropped_core": "n_rows - n_valid",
-        "duplicates_removed": "greatest(n_valid - 1, 0)",
-        "clean_rows": "least(n_valid, 1)",
-        **{gap: gap for gap in gaps},
-    }
+
+    def total(term: str, name: str) -> Column:
+        return F.expr(f"coalesce(sum({term}), 0) AS {name}")
+
     return per_id.groupBy(*scope).agg(
-        *(F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in totals.items())
+        total("n_rows", "raw_rows"),
+        total("n_rows - n_valid", "dropped_core"),
+        total("greatest(n_valid - 1, 0)", "duplicates_removed"),
+        total("least(n_valid, 1)", "clean_rows"),
+        *(total(gap, gap) for gap in gaps),
     )
 
 
 def cleaning_report(parsed: DataFrame, medians: Medians) -> DataFrame:
     """One row that accounts for an export: rows dropped, repeats removed, medians, cells filled."""
-    shorts = FILLED_COLUMNS.values()
-    used = {
-        f"median_{short}": F.lit(medians[name]).cast("double")
-        for name, short in FILLED_COLUMNS.items()
-    }
-    filled = {f"filled_{s}": F.expr(f"if(median_{s} IS NULL, 0, gaps_{s})") for s in shorts}
-    counts = cleaning_counts(parsed).withColumns(used).withColumns(filled)
-    return counts.drop(*(f"gaps_{short}" for short in shorts))
-
-
-def rejected_rows(
-    export: DataFrame, row_id: str = "row_no", timestamp_pattern: str | None = None
-) -> DataFrame:
+    used = {short: literal(medians[name]) for name, short in FILLED_COLUMNS.items()}
+    return cleaning_counts(parsed).selectExpr(
+        "raw_rows",
+        "dropped_core",
+        "duplicates_removed",
+        "clean_rows",
+        *(f"{median} AS median_{short}" for short, median in used.items()),
+        *(f"if({used[short]} IS NULL, 0, gaps_{short}) AS filled_{short}" for short in used),
+    )
+
+
+def rejected_rows(export: DataFrame, timestamp_pattern: str | None = None) -> DataFrame:
     """The text rows that cleaning discards, whole, with ``reason`` and the row kept instead."""
-    parsed = parse_fields(export.select(row_id, *CORE_COLUMNS), timestamp_pattern=timestamp_pattern)
+    core = export.selectExpr("row_no", *CORE_COLUMNS)
     # The empty text is a missing marker, so no real id is mistaken for the missing ones.
     judged = materialize(
-        parsed.select(row_id, F.expr("coalesce(transactionid, '') AS id"), fault().alias("reason"))
+        parse_fields(core, timestamp_pattern=timestamp_pattern)
+        .withColumn("reason", fault())
+        .selectExpr("row_no", "coalesce(transactionid, '') AS id", "reason")
     )
     valid = judged.where("reason IS NULL")
     repeated_ids = (
         valid.groupBy("id")
-        .agg(F.min(row_id).alias("kept_row_no"), F.count("*").alias("n_rows"))
+        .agg(F.expr("min(row_no) AS kept_row_no"), F.expr("count(*) AS n_rows"))
         .where("n_rows > 1")
     )
     repeats = (
-        Grouping(valid, ["id"], row_id)
+        Grouping(valid, ["id"], "row_no")
         .join(valid, Lookup.store(repeated_ids), "inner")
-        .where(f"{row_id} > kept_row_no")
-        .selectExpr(row_id, "'repeated_id' AS reason", "kept_row_no")
+        .where("row_no > kept_row_no")
+        .selectExpr("row_no", "'repeated_id' AS reason", "kept_row_no")
     )
     invalid = judged.where("reason IS NOT NULL").drop("id")
     verdicts = materialize(repeats.unionByName(invalid, allowMissingColumns=True))
-    return verdicts.join(export, row_id)
+    return verdicts.join(export, "row_no")
 
 
-def conflicting_duplicates(parsed: DataFrame, row_id: str = "row_no") -> DataFrame:
+def conflicting_duplicates(parsed: DataFrame) -> DataFrame:
     """The ids whose valid rows disagree on account, time or amount."""
     versions = (
-        parsed.where(is_valid() & F.col("transactionid").isNotNull())
+        parsed.where(f"{IS_VALID} AND transactionid IS NOT NULL")
         .groupBy(*CORE_COLUMNS)
-        .agg(F.count("*").alias("n_copies"), F.min(row_id).alias("first_row"))
+        .agg(F.expr("count(*) AS n_copies"), F.expr("min(row_no) AS first_row"))
     )
     per_id = versions.groupBy("transactionid").agg(
-        F.sum("n_copies").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-        F.min("first_row").alias("kept_row_no"),
-        F.min_by("transactionamount", "first_row").alias("kept_amount"),
-        F.min("transactionamount").alias("min_amount"),
-        F.max("transactionamount").alias("max_amount"),
+        F.expr("sum(n_copies) AS n_rows"),
+        F.expr("count(*) AS n_versions"),
+        F.expr("min(first_row) AS kept_row_no"),
+        F.expr("min_by(transactionamount, first_row) AS kept_amount"),
+        F.expr("min(transactionamount) AS min_amount"),
+        F.expr("max(transactionamount) AS max_amount"),
     )
     return per_id.where("n_versions > 1")
 
 
 def type_variants(transactions: DataFrame) -> DataFrame:
     """The standardised transaction types, with how many spellings and how much money each has."""
-    spellings = transactions.groupBy(F.col("transactiontype").alias("spelling")).agg(
-        F.count("*").alias("n_rows"), F.sum("transactionamount").alias("amount")
+    spellings = transactions.groupBy(F.expr("transactiontype AS spelling")).agg(
+        F.expr("count(*) AS n_rows"), F.expr("sum(transactionamount) AS amount")
     )
-    types = spellings.groupBy(standard_type(F.col("spelling")).alias("transactiontype")).agg(
-        F.sum("n_rows").alias("n_transactions"),
-        F.count("spelling").alias("n_spellings"),
-        F.sum("amount").alias("total_amount"),
+    types = spellings.groupBy(F.expr(f"{standard_type('spelling')} AS transactiontype")).agg(
+        F.expr("sum(n_rows) AS n_transactions"),
+        F.expr("count(spelling) AS n_spellings"),
+        F.expr("sum(amount) AS total_amount"),
     )
-    return types.withColumn("is_debit", debit_indicator(F.col("transactiontype")))
+    return types.selectExpr("*", f"{debit_indicator('transactiontype')} AS is_debit")

@@ -6,8 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerwatch.functions.moments import baseline_of, moments, zscore
+from ledgerwatch.functions.moments import (
+    MOMENT_AGGREGATES,
+    as_moments,
+    baseline_of,
+    moments,
+    zscore,
+)
 from ledgerwatch.operators.grouping import Grouping
+from ledgerwatch.operators.velocity import with_velocity
 from ledgerwatch.workspace import Lookup
 
 
@@ -15,7 +22,7 @@ def account_moments(
     transactions: DataFrame, name: str = "moments", keys: Sequence[str] = ("accountid",)
 ) -> DataFrame:
     """One row per account with the mergeable moments of its amounts."""
-    return transactions.groupBy(*keys).agg(moments("transactionamount").alias(name))
+    return transactions.groupBy(*keys).agg(moments().alias(name))
 
 
 def fit_baselines(transactions: DataFrame, keys: Sequence[str] = ("accountid",)) -> DataFrame:
@@ -34,3 +41,15 @@ def with_zscores(transactions: DataFrame, accounts: Grouping | None = None) -> D
     accounts = accounts or Grouping.of_accounts(transactions)
     baselines = Lookup.store(fit_baselines(transactions, accounts.keys))
     return with_baselines(transactions, accounts, baselines)
+
+
+def with_zscores_and_velocity(transactions: DataFrame, accounts: Grouping) -> DataFrame:
+    """All that a transaction learns from the rest of its account, for the price of one shuffle."""
+    parts = {f"_amount_{name}": f"{name}(transactionamount)" for name in MOMENT_AGGREGATES}
+    return (
+        with_velocity(transactions, accounts, parts)
+        .withColumn("_moments", as_moments(*parts))
+        .withColumns(baseline_of("_moments"))
+        .withColumn("amount_zscore", zscore())
+        .drop("_moments", *parts)
+    )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import DAY_NAMES, day_of_week, hour_bin, spend_date
@@ -15,6 +15,7 @@ from ledgerwatch.functions.risk import count_flag, level_counts
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.rankings import top
 from ledgerwatch.operators.sampling import lot, may_be_among_first
+from ledgerwatch.schema import row_id_of
 from ledgerwatch.workspace import Lookup
 
 DAY_LABELS = tuple(name[:3] for name in DAY_NAMES)
@@ -23,62 +24,54 @@ DAY_LABELS = tuple(name[:3] for name in DAY_NAMES)
 def daily_spend(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The sum and the number of each calendar day's amounts."""
     return transactions.groupBy(*scope, spend_date().alias("spend_date")).agg(
-        F.sum("transactionamount").alias("total_amount"), F.count("*").alias("n_transactions")
+        F.expr("sum(transactionamount) AS total_amount"), F.expr("count(*) AS n_transactions")
     )
 
 
-def anomaly_overlay_points(
-    results: DataFrame, row_id: str = "transactionid", scope: Sequence[str] = ()
-) -> DataFrame:
+def anomaly_overlay_points(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each flagged transaction as a point, with the total of its day."""
     points = results.where("combined_flag = 1").withColumn("spend_date", spend_date())
-    days = Grouping(points, [*scope, "spend_date"], row_id)
+    days = Grouping(points, [*scope, "spend_date"], row_id_of(results))
     totals = daily_spend(results, scope).selectExpr(*days.keys, "total_amount AS day_total")
-    return days.join(points, Lookup.store(totals), "inner").select(
-        *scope, row_id, "spend_date", "transactionamount", "day_total", "risk_level"
+    return days.join(points, Lookup.store(totals), "inner").selectExpr(
+        *scope, days.row_id, "spend_date", "transactionamount", "day_total", "risk_level"
     )
 
 
-def sample_chart_points(
-    results: DataFrame, row_id: str = "transactionid", per_level: int = 1000, seed: int = 0
-) -> DataFrame:
+def sample_chart_points(results: DataFrame, per_level: int = 1000, seed: int = 0) -> DataFrame:
     """A uniform sample of each flagged level; ``weight`` is how many rows a point stands for."""
-    flagged = results.where("combined_flag = 1")
-    at_most_two = F.broadcast(flagged.groupBy("risk_level").agg(F.count("*").alias("n_level")))
-    drawn = Window.partitionBy("risk_level").orderBy(lot(row_id, seed), row_id)
+    flagged, row_id = results.where("combined_flag = 1"), row_id_of(results)
+    at_most_two = F.broadcast(flagged.groupBy("risk_level").agg(F.expr("count(*) AS n_level")))
+    draw_no = f"row_number() OVER (PARTITION BY risk_level ORDER BY {lot(row_id, seed)}, {row_id})"
     return (
         flagged.join(at_most_two, "risk_level")
-        .where(may_be_among_first(lot(row_id, seed), per_level, F.col("n_level")))
-        .withColumn("draw_no", F.row_number().over(drawn))
+        .where(may_be_among_first(lot(row_id, seed), per_level, "n_level"))
+        .withColumns({"draw_no": F.expr(draw_no), "spend_date": spend_date()})
         .where(f"draw_no <= {per_level}")
         .withColumn("weight", F.expr(f"n_level / least(n_level, {per_level})"))
-        .select(row_id, "risk_level", spend_date().alias("spend_date"), "transactionamount", "weight")
+        .selectExpr(row_id, "risk_level", "spend_date", "transactionamount", "weight")
     )
 
 
 def risk_by_location(results: DataFrame, n: int = 15) -> DataFrame:
     """The locations with the most flagged transactions, with their counts per risk level."""
-    counts = (
-        results.where("location IS NOT NULL")
-        .groupBy("location")
-        .agg(
-            *level_counts(),
-            F.count("*").alias("n_total"),
-            count_flag("zscore_flag").alias("n_zscore_flagged"),
-        )
-    )
+    totals = F.expr("count(*) AS n_total"), count_flag("zscore_flag", "n_zscore_flagged")
+    counts = results.where("location IS NOT NULL").groupBy("location").agg(*level_counts(), *totals)
     ranked = top(counts, [F.expr("n_high + n_medium").desc(), "location"], n)
-    return ranked.select("location", "rank_no", *counts.columns[1:])
+    return ranked.selectExpr("location", "rank_no", *counts.columns[1:])
 
 
 def anomaly_heatmap(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Counts by three-hour block and weekday, over the blocks and weekdays that have any flag."""
-    cells = results.groupBy(*scope, hour_bin().alias("hour_bin"), day_of_week().alias("day")).agg(
-        F.struct(
-            count_flag("combined_flag").alias("n_flagged"),
-            count_flag("zscore_flag").alias("n_zscore_flagged"),
-            F.count("*").alias("n_total"),
-        ).alias("counts")
+    counts = F.struct(
+        count_flag("combined_flag", "n_flagged"),
+        count_flag("zscore_flag", "n_zscore_flagged"),
+        F.expr("count(*) AS n_total"),
+    )
+    cells = (
+        results.withColumns({"hour_bin": hour_bin(), "day": day_of_week()})
+        .groupBy(*scope, "hour_bin", "day")
+        .agg(counts.alias("counts"))
     )
     # A map has at most 8 x 7 cells, so it is completed within one row.
     maps = cells.groupBy(*scope).agg(
@@ -89,16 +82,19 @@ def anomaly_heatmap(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return (
         maps.withColumn("hour_bin", F.explode("hour_bins"))
         .withColumn("day_of_week", F.explode("days"))
-        .withColumn("day_label", F.get(F.lit(list(DAY_LABELS)), "day_of_week"))
+        .withColumn("day_label", F.expr(f"array{DAY_LABELS}[day_of_week]"))
         .withColumn("counts", F.expr("try_element_at(cells, day_of_week * 24 + hour_bin)"))
-        .select(*scope, "hour_bin", "day_of_week", "day_label", "counts.*")
+        .selectExpr(*scope, "hour_bin", "day_of_week", "day_label", "counts.*")
         .fillna(0, ["n_flagged", "n_zscore_flagged", "n_total"])
     )
 
 
 def anomaly_heatmap_grid(results: DataFrame) -> DataFrame:
     """The heat map as it is drawn: a row per block with flags, a column of counts per weekday."""
-    per_day = [
-        F.count_if(day_of_week() == no).alias(label.lower()) for no, label in enumerate(DAY_LABELS)
-    ]
-    return results.where("combined_flag = 1").groupBy(hour_bin().alias("hour_bin")).agg(*per_day)
+    per_day = (f"count_if(day = {no}) AS {label.lower()}" for no, label in enumerate(DAY_LABELS))
+    return (
+        results.where("combined_flag = 1")
+        .withColumns({"hour_bin": hour_bin(), "day": day_of_week()})
+        .groupBy("hour_bin")
+        .agg(*map(F.expr, per_day))
+    )

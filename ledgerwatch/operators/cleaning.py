@@ -1,8 +1,7 @@
 """Cleaning: parse the text, drop incomplete rows, fill gaps with medians and remove repeats.
 
 The order is part of the result: medians are taken after incomplete rows have gone, but before
-repeats are removed. ``row_id`` names the column that orders the rows of an export. ``scope``
-names columns that separate independent data sets, such as uploaded files, within one table.
+repeats are removed.
 """
 
 from __future__ import annotations
@@ -13,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import parsing
+from ledgerwatch.functions.numbers import finite, literal
 from ledgerwatch.functions.text import standard_type
 from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.operators.quantiles import exact_quantiles, grouped_quantile, with_value_ranks
+from ledgerwatch.operators.quantiles import exact_quantiles, grouped_quantile
 from ledgerwatch.schema import FILLED_COLUMNS, NUMERIC_COLUMNS, quoted
 
 Medians = Mapping[str, float | None]
@@ -52,31 +52,44 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def fit_medians(rows: DataFrame) -> Medians:
     """The exact median of each fillable column, over its finite values."""
-    return {name: found[0] for name, found in exact_quantiles(rows, FILLED_COLUMNS, [0.5]).items()}
+    found = exact_quantiles(rows, list(FILLED_COLUMNS), [0.5])
+    return {name: median for name, (median,) in found.items()}
 
 
 def medians_by_scope(rows: DataFrame, data_sets: Grouping) -> DataFrame:
-    """``median_duration``, ``median_logins`` and ``median_balance`` of each data set that has any."""
-    values = rows.unpivot(
-        [*data_sets.keys, data_sets.row_id], list(FILLED_COLUMNS), "column_name", "value"
-    ).where("value IS NOT NULL")
-    columns = data_sets.refined(values, "column_name")
-    ranked = with_value_ranks(values, columns, "value")
-    side_by_side = [
-        F.expr(f"max(if(column_name = '{name}', median, NULL)) AS median_{short}")
-        for name, short in FILLED_COLUMNS.items()
-    ]
-    medians = grouped_quantile(ranked, columns.keys, "value", 0.5, "median")
-    return medians.groupBy(*data_sets.keys).agg(*side_by_side)
-
-
-def with_clean_values(rows: DataFrame, medians: Mapping[str, Column | float | None]) -> DataFrame:
-    """Replace null and non-finite numbers by the given medians, and standardise the type."""
-    filled = {
-        name: F.coalesce(F.expr(f"if(abs(double({name})) < double('inf'), double({name}), NULL)"), F.lit(median))
-        for name, median in medians.items()
-    }
-    return rows.withColumns({**filled, "transactiontype": standard_type(F.col("transactiontype"))})
+    """``median_duration``, ``median_logins`` and ``median_balance`` of independent data sets.
+
+    Spark's ``median`` holds a group's values in memory, so hot data sets are ranked instead.
+    """
+
+    def side_by_side(values: DataFrame, aggregate: str) -> DataFrame:
+        return values.groupBy(*data_sets.keys).agg(
+            *(
+                F.expr(f"{aggregate.format(name)} AS median_{short}")
+                for name, short in FILLED_COLUMNS.items()
+            )
+        )
+
+    if not data_sets.hot:
+        return side_by_side(rows, "median({})")
+    ordinary, hot = data_sets.split(rows)
+    identity = [*data_sets.keys, data_sets.row_id]
+    cells = hot.unpivot(identity, list(FILLED_COLUMNS), "name", "value").where("value IS NOT NULL")
+    ranked = grouped_quantile(cells, data_sets.refined(cells, "name"), "value", 0.5, "median")
+    of_hot = side_by_side(ranked, "max(median) FILTER (WHERE name = '{}')")
+    return side_by_side(ordinary, "median({})").unionByName(of_hot)
+
+
+def with_clean_values(rows: DataFrame, medians: Medians | None = None) -> DataFrame:
+    """Replace null and non-finite numbers by medians, and standardise the type.
+
+    Without ``medians``, each row must bring its own in the columns of :func:`medians_by_scope`.
+    """
+    cleaned = {"transactiontype": F.expr(standard_type("transactiontype"))}
+    for name, short in FILLED_COLUMNS.items():
+        median = f"median_{short}" if medians is None else literal(medians[name])
+        cleaned[name] = F.expr(f"coalesce({finite(name)}, {median})")
+    return rows.withColumns(cleaned)
 
 
 def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:

@@ -8,17 +8,18 @@ for that take one distributed aggregate per pass.
 from __future__ import annotations
 
 import math
-from functools import reduce
 from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.moments import zscore
-from ledgerwatch.operators.grouping import Grouping, shuffle_partitions
-from ledgerwatch.settings import DEFAULTS, TOLERANCE, Settings, group_rows_limit
+from ledgerwatch.functions.numbers import literal
+from ledgerwatch.operators.grouping import Grouping
+from ledgerwatch.settings import DEFAULTS, TOLERANCE, Settings, group_rows_limit, shuffle_partitions
 from ledgerwatch.workspace import Lookup, materialize
 
 _PASS_COLUMNS = ("round_no", "n_remaining", "acct_mean", "acct_std")
@@ -26,23 +27,27 @@ _PASS_COLUMNS = ("round_no", "n_remaining", "acct_mean", "acct_std")
 
 def clip_outliers(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every removed transaction, with the number and the baseline of the pass that removed it."""
-    rows = transactions.select("transactionid", "accountid", "transactionamount")
-    amounts = materialize(rows.groupBy("accountid", "transactionamount").agg(F.count("*").alias("n")))
+    rows = transactions.selectExpr("transactionid", "accountid", "transactionamount")
+    counted = rows.groupBy("accountid", "transactionamount").agg(F.expr("count(*) AS n"))
+    amounts = materialize(counted)
     by_account = Grouping(amounts, ["accountid"], "transactionamount")
-    threshold = settings.zscore_threshold
+    limit = settings.zscore_threshold + TOLERANCE
     if by_account.hot:
-        ordinary, hot = by_account.split(amounts)
-        removed = _clip_in_tasks(ordinary, threshold).unionByName(_clip_in_passes(hot, threshold))
+        (ordinary, hot), (_, hot_rows) = by_account.split(amounts), by_account.split(rows)
+        removed = _clip_in_tasks(ordinary, limit).unionByName(_clip_in_passes(hot, hot_rows, limit))
     else:
-        removed = _clip_in_tasks(amounts, threshold)
-    matched = Grouping.of_accounts(rows).join(rows, Lookup.store(removed), "inner", ["transactionamount"])
-    return matched.select(*rows.columns, *_PASS_COLUMNS, zscore().alias("amount_zscore"))
+        removed = _clip_in_tasks(amounts, limit)
+    return (
+        Grouping.of_accounts(rows)
+        .join(rows, Lookup.store(removed), "inner", also_on=["transactionamount"])
+        .withColumn("amount_zscore", zscore())
+    )
 
 
-def _clip_in_tasks(amounts: DataFrame, threshold: float) -> DataFrame:
+def _clip_in_tasks(amounts: DataFrame, limit: float) -> DataFrame:
     """Clip many accounts at a time, in buckets of a bounded size."""
+    spark = amounts.sparkSession
     result_columns = ["accountid", "transactionamount", *_PASS_COLUMNS]
-    limit = threshold + TOLERANCE
 
     def clip(left: pd.DataFrame) -> pd.DataFrame:
         removed = []
@@ -59,55 +64,63 @@ def _clip_in_tasks(amounts: DataFrame, threshold: float) -> DataFrame:
             left = left[~out & (np.bincount(account, out)[account] > 0)]
         return pd.concat(removed)[result_columns]
 
-    n_buckets = math.ceil(amounts.count() / group_rows_limit(amounts.sparkSession))
-    bucket = F.pmod(F.xxhash64("accountid"), F.lit(max(n_buckets, shuffle_partitions(amounts))))
+    n_buckets = max(math.ceil(amounts.count() / group_rows_limit(spark)), shuffle_partitions(spark))
     schema = (
         f"accountid {amounts.schema['accountid'].dataType.simpleString()}, "
         "transactionamount double, round_no int, n_remaining bigint, "
         "acct_mean double, acct_std double"
     )
-    return amounts.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(clip, schema)
+    bucketed = amounts.selectExpr("*", f"pmod(xxhash64(accountid), {n_buckets}) AS bucket")
+    return bucketed.groupBy("bucket").applyInPandas(clip, schema)
 
 
-def _clip_in_passes(amounts: DataFrame, threshold: float) -> DataFrame:
+def _clip_in_passes(amounts: DataFrame, rows: DataFrame, limit: float) -> DataFrame:
     """Clip hot accounts. What remains is always a range of amounts, so nothing is rewritten.
 
-    A pass stores one row per hot account, whose number is bounded, and the next pass broadcasts it.
+    A pass yields one row per hot account, whose number is bounded, and the next pass broadcasts
+    it. Sums are taken around the account's median, which keeps the variance accurate in one pass.
     """
-    amounts = materialize(amounts)
-    reach = f"{threshold + TOLERANCE!r}D * acct_std"
-    remaining = amounts.selectExpr("*", "double('-inf') AS kept_from", "double('inf') AS kept_to")
+    spark, amounts = amounts.sparkSession, materialize(amounts)
+    reach = f"{literal(limit)} * acct_std"
+    variance = "(sum(n * gap * gap) - pow(sum(n * gap), 2) / sum(n)) / greatest(sum(n) - 1, 1)"
+    unsettled = (
+        rows.groupBy("accountid")
+        .agg(F.expr("percentile_approx(transactionamount, 0.5, 100) AS centre"))
+        .selectExpr("*", "double('-inf') AS kept_from", "double('inf') AS kept_to")
+        .toArrow()
+    )
     passes = []
-    for round_no in count(1):
-        means = remaining.groupBy("accountid").agg(
-            F.expr("sum(n * transactionamount) / sum(n) AS acct_mean")
-        )
-        squares = "sum(n * pow(transactionamount - acct_mean, 2))"
-        outcome = materialize(
-            remaining.join(F.broadcast(means), "accountid")
-            .groupBy("accountid", "acct_mean")
+    for pass_no in count(1):
+        unsettled = (
+            amounts.join(F.broadcast(spark.createDataFrame(unsettled)), "accountid")
+            .where("transactionamount BETWEEN kept_from AND kept_to")
+            .selectExpr(*amounts.columns, "centre", "transactionamount - centre AS gap")
+            .groupBy("accountid", "centre")
             .agg(
-                F.expr(f"{round_no} AS round_no"),
                 F.expr("sum(n) AS n_remaining"),
-                F.expr(f"sqrt({squares} / greatest(sum(n) - 1, 1)) AS acct_std"),
+                F.expr("centre + sum(n * gap) / sum(n) AS acct_mean"),
+                F.expr(f"sqrt({variance}) AS acct_std"),
                 F.expr("min(transactionamount) AS low"),
                 F.expr("max(transactionamount) AS high"),
             )
-            .withColumn("kept_from", F.expr(f"greatest(low, acct_mean - {reach})"))
-            .withColumn("kept_to", F.expr(f"least(high, acct_mean + {reach})"))
+            .selectExpr(
+                "*",
+                f"greatest(low, acct_mean - {reach}) AS kept_from",
+                f"least(high, acct_mean + {reach}) AS kept_to",
+                f"{pass_no} AS round_no",
+            )
             .where("low < high AND (low < kept_from OR high > kept_to)")
+            .toArrow()
         )
-        passes.append(outcome)
-        if outcome.isEmpty():
+        passes.append(unsettled)
+        if unsettled.num_rows == 0:
             break
-        kept = F.broadcast(outcome.select("accountid", "kept_from", "kept_to"))
-        remaining = amounts.join(kept, "accountid").where("transactionamount BETWEEN kept_from AND kept_to")
 
-    every_pass = Lookup.store(reduce(DataFrame.unionByName, passes))
+    every_pass = Lookup.store(spark.createDataFrame(pa.concat_tables(passes).combine_chunks()))
     return (
         Grouping(amounts, ["accountid"], "transactionamount")
         .join(amounts, every_pass, "inner")
         .where("transactionamount BETWEEN low AND high")
         .where("transactionamount NOT BETWEEN kept_from AND kept_to")
-        .select("accountid", "transactionamount", *_PASS_COLUMNS)
+        .selectExpr("accountid", "transactionamount", *_PASS_COLUMNS)
     )

@@ -5,27 +5,27 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerwatch.functions.validity import valid_transactions
 from ledgerwatch.operators.cleaning import keep_first, keep_last
 from ledgerwatch.schema import ARRIVAL_ORDER
 
 
-def new_transactions(deliveries: DataFrame, *stored: DataFrame | None) -> DataFrame:
-    """The first valid delivery of each transaction that none of the stored tables holds.
+def known_ids(delivered: DataFrame, *stored: DataFrame | None) -> DataFrame:
+    """Those of some distinct delivered ids that any of the stored tables holds.
 
-    The stored ids are first narrowed to those delivered. A small batch thus costs one scan of the
-    id column, and the history is not shuffled.
+    Narrowing the stored ids first means that a small batch costs one scan of the id column, and
+    that the history is not shuffled.
     """
+    ids = (table.select("transactionid") for table in stored if table is not None)
+    return reduce(DataFrame.union, ids).join(delivered, "transactionid", "semi")
+
+
+def new_transactions(deliveries: DataFrame, *stored: DataFrame | None) -> DataFrame:
+    """The first valid delivery of each transaction that none of the stored tables holds."""
     valid = valid_transactions(deliveries)
-    firsts = keep_first(valid, ["transactionid"], ARRIVAL_ORDER)
-    ids = [table.select("transactionid") for table in stored if table is not None]
-    if not ids:
-        return firsts
-    delivered = valid.select("transactionid").distinct()
-    known = reduce(DataFrame.union, ids).join(delivered, "transactionid", "semi")
-    return firsts.join(known, "transactionid", "anti")
+    known = known_ids(valid.select("transactionid").distinct(), *stored)
+    return keep_first(valid, ["transactionid"], ARRIVAL_ORDER).join(known, "transactionid", "anti")
 
 
 def amendments(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def amendments(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
         stored: the current rows of the delivered ids; posted ones have no arrival.
     """
     latest = keep_last(valid_transactions(deliveries), ["transactionid"], ARRIVAL_ORDER)
-    replaced = stored.select("transactionid", F.struct("*").alias("replaced"))
+    replaced = stored.selectExpr("transactionid", "struct(*) AS replaced")
     return latest.join(replaced, "transactionid", "left").where("""
         replaced.delivery_no IS NULL
         OR (received_at, delivery_no) > (replaced.received_at, replaced.delivery_no)""")

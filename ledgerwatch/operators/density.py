@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def zscore_density(rows: DataFrame, flag: str, approximate: bool = False) -> Dat
     Args:
         approximate: pool close scores first, so that kernels are evaluated per pool, not per row.
     """
-    scores = rows.select(flag, F.col("amount_zscore").alias("z"))
+    scores = rows.selectExpr(flag, "amount_zscore AS z")
     curves = materialize(
         scores.groupBy(flag)
         .agg(
@@ -44,7 +42,7 @@ def zscore_density(rows: DataFrame, flag: str, approximate: bool = False) -> Dat
     if approximate:
         pool = F.expr(f"floor((z - first_x) / bandwidth * {_POOLS_PER_BANDWIDTH}) AS pool")
         kernels = kernels.groupBy(*at_most_two.columns, pool).agg(
-            F.avg("z").alias("z"), F.count("*").alias("weight")
+            F.expr("avg(z) AS z"), F.expr("count(*) AS weight")
         )
 
     first_point = f"greatest(0, int(floor((z - {_REACH} * bandwidth - first_x) / step)))"
@@ -62,5 +60,5 @@ def zscore_density(rows: DataFrame, flag: str, approximate: bool = False) -> Dat
         "n_rows",
         "bandwidth",
         "first_x + point_no * step AS x",
-        f"coalesce(height, 0D) / (n_rows * bandwidth * {math.sqrt(math.tau)!r}D) AS density",
+        "coalesce(height, 0D) / (n_rows * bandwidth * sqrt(2 * pi())) AS density",
     )

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.functions.risk import verdicts
 from ledgerwatch.operators.forest import Forest
 from ledgerwatch.operators.quantiles import exact_quantile
@@ -49,8 +49,7 @@ class Detector:
 
     def judge(self, scored: DataFrame) -> DataFrame:
         """Add ``if_score``, the flags and the risk level to rows that have a raw score."""
-        cutoff = F.lit(self.cutoff).cast("double")
-        return scored.withColumns(verdicts(cutoff, self.settings.zscore_threshold))
+        return scored.withColumns(verdicts(literal(self.cutoff), self.settings.zscore_threshold))
 
 
 @dataclass(frozen=True)
@@ -62,20 +61,18 @@ class Detection:
 
 
 def detect(
-    features: DataFrame,
-    settings: Settings = DEFAULTS,
-    row_id: str = "transactionid",
-    keep: Sequence[str] | None = None,
+    features: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] | None = None
 ) -> Detection:
     """Fit the forest on a stored feature table, score it once and cut at the contamination.
 
     Args:
         keep: the input columns wanted in the results, if not all; fewer are cheaper to store.
     """
-    forest = Forest.fit(features, row_id, settings)
+    forest = Forest.fit(features, settings)
     scored = features.withColumn("raw_score", forest.raw_score())
     if keep is not None:
         scored = scored.selectExpr(*dict.fromkeys([*keep, "amount_zscore", "raw_score"]))
     scored = materialize(scored)
-    detector = Detector(forest, exact_quantile(scored, "raw_score", settings.contamination), settings)
+    cutoff = exact_quantile(scored, "raw_score", settings.contamination)
+    detector = Detector(forest, cutoff, settings)
     return Detection(detector, detector.judge(scored))

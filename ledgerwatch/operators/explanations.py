@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators.forest import Forest
 from ledgerwatch.operators.scaler import Scaler
-from ledgerwatch.schema import FEATURES
+from ledgerwatch.schema import FEATURES, row_id_of
 
 
-def most_unusual_features(
-    results: DataFrame, scaler: Scaler, row_id: str = "transactionid", n: int = 3
-) -> DataFrame:
+def most_unusual_features(results: DataFrame, scaler: Scaler, n: int = 3) -> DataFrame:
     """For each flagged transaction, the features that lie farthest from the ledger's mean.
 
-    The features are ranked within the row, so nothing is shuffled.
+    The features are ranked within the row, so nothing is shuffled. Distances that differ only by
+    rounding are a tie, which the earlier feature wins.
     """
     candidates = ", ".join(
         f"""struct(-rint(abs({scaler.scaled_sql(name)}) * 1e11) AS closeness, {no} AS feature_no,
@@ -28,9 +25,9 @@ def most_unusual_features(
     farthest = f"posexplode(slice(sort_array(array({candidates})), 1, {n})) AS (place, found)"
     return (
         results.where("combined_flag = 1")
-        .selectExpr(row_id, "risk_level", farthest)
+        .selectExpr("*", farthest)
         .selectExpr(
-            row_id,
+            row_id_of(results),
             "place + 1 AS rank_no",
             "found.feature",
             "found.feature_value",
@@ -40,26 +37,27 @@ def most_unusual_features(
     )
 
 
-def forest_attribution(results: DataFrame, forest: Forest, row_id: str = "transactionid") -> DataFrame:
+def forest_attribution(results: DataFrame, forest: Forest) -> DataFrame:
     """Split each flagged transaction's forest score into the contributions of the 14 features.
 
     ``path_contribution`` is by how much the splits on a feature change the row's mean path length.
     ``score_contribution`` is the same in score units: a row's 14 values add up to its raw score
     minus the neutral score -0.5. Negative values make a row more anomalous, and rank first.
     """
-    usual_path = forest.trees.usual_path or 1.0
     # The score is -0.5 * exp(t), with t proportional to the path's total change.
-    slope = f"{0.5 * math.log(2) / usual_path!r}D * if(t = 0, 1D, expm1(t) / t)"
+    t = "ln(-2 * raw_score)"
+    usual_path = literal(forest.trees.usual_path or 1)
+    slope = f"ln(2) / 2 / {usual_path} * if({t} = 0, 1D, expm1({t}) / {t})"
     parts = ", ".join(
         f"struct(credits[{no}] AS path, {no} AS no, '{name}' AS feature, double({name}) AS value)"
         for no, name in enumerate(FEATURES)
     )
     return (
         results.where("combined_flag = 1")
-        .withColumns({"credits": forest.path_contributions(), "t": F.expr("ln(-2 * raw_score)")})
+        .withColumn("credits", forest.path_contributions())
         .selectExpr("*", f"posexplode(sort_array(array({parts}))) AS (place, part)")
         .selectExpr(
-            row_id,
+            row_id_of(results),
             "place + 1 AS rank_no",
             "part.feature",
             "part.value AS feature_value",

@@ -5,20 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import calendar_fields
 from ledgerwatch.functions.moments import ratio_to_mean
 from ledgerwatch.functions.text import debit_indicator
-from ledgerwatch.operators.baselines import fit_baselines, with_baselines
+from ledgerwatch.operators.baselines import (
+    fit_baselines,
+    with_baselines,
+    with_zscores_and_velocity,
+)
 from ledgerwatch.operators.cleaning import Medians, fit_medians, with_clean_values
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.velocity import with_velocity
-from ledgerwatch.schema import FILLED_COLUMNS
+from ledgerwatch.schema import FILLED_COLUMNS, is_prepared, row_id_of
 from ledgerwatch.settings import NIGHT_HOURS
 from ledgerwatch.sources import files
-from ledgerwatch.workspace import Lookup, concurrently, scratch_path
+from ledgerwatch.workspace import Lookup, concurrently
 
 
 @dataclass(frozen=True)
@@ -30,39 +34,17 @@ class FeatureStatistics:
     locations: Lookup
     night_hours: tuple[int, ...]
 
-    @classmethod
-    def fit(
-        cls,
-        transactions: DataFrame,
-        folder: str | None = None,
-        night_hours: Sequence[int] = NIGHT_HOURS,
-    ) -> FeatureStatistics:
-        """Fit on valid transactions and save into ``folder``, or a scratch folder without one."""
-        spark = transactions.sparkSession
-        folder = folder or scratch_path(spark, "statistics")
-        shares = location_shares(transactions).drop("n_transactions")
-        medians, baselines, locations = concurrently(
-            spark,
-            lambda: fit_medians(transactions),
-            lambda: Lookup.store(fit_baselines(transactions), f"{folder}/baselines"),
-            lambda: Lookup.store(shares, f"{folder}/locations"),
-        )
-        constants = {"medians": medians, "night_hours": list(night_hours)}
-        files.write_json(spark, f"{folder}/statistics.json", constants)
-        return cls(medians, baselines, locations, tuple(night_hours))
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureStatistics:
-        """Open the statistics that :meth:`fit` saved."""
+        """Open the statistics that :func:`ledger_features` saved."""
         constants = files.read_json(spark, f"{folder}/statistics.json")
         baselines = Lookup.load(spark, f"{folder}/baselines")
         locations = Lookup.load(spark, f"{folder}/locations")
         return cls(constants["medians"], baselines, locations, tuple(constants["night_hours"]))
 
-    def apply(self, rows: DataFrame, source: DataFrame, row_id: str = "transactionid") -> DataFrame:
+    def apply(self, rows: DataFrame, source: DataFrame) -> DataFrame:
         """Clean the values and add all features to valid rows that have their velocity already.
 
-        Rows of a prepared export keep the values, calendar fields and z-scores they came with.
         Statistics that lack a median describe no complete row, and give none.
 
         Args:
@@ -70,51 +52,73 @@ class FeatureStatistics:
         """
         if None in self.medians.values():
             rows = rows.where("false")
-        if "amount_zscore" not in rows.columns:
-            rows = with_clean_values(rows, self.medians).withColumns(calendar_fields(self.night_hours))
-            rows = with_baselines(rows, Grouping.of_accounts(source, row_id), self.baselines)
-        return with_encodings(rows, Grouping(source, ["location"], row_id), self.locations)
+        rows = with_clean_values(rows, self.medians).withColumns(calendar_fields(self.night_hours))
+        rows = with_baselines(rows, Grouping.of_accounts(source), self.baselines)
+        locations = Grouping(source, ["location"], "transactionid")
+        return with_encodings(locations.join(rows, self.locations))
+
+
+def ledger_features(
+    transactions: DataFrame, folder: str | None = None, night_hours: Sequence[int] = NIGHT_HOURS
+) -> DataFrame:
+    """Valid transactions with cleaned values and all features, from statistics fitted on them.
+
+    The rows of a prepared export keep the values, calendar fields and z-scores they came with.
+
+    Args:
+        folder: where to save the :class:`FeatureStatistics` for later transactions, if anywhere.
+    """
+    spark = transactions.sparkSession
+    row_id, prepared = row_id_of(transactions), is_prepared(transactions)
+    accounts = Grouping.of_accounts(transactions, row_id)
+    by_account = with_velocity if prepared else with_zscores_and_velocity
+    shares = location_shares(transactions).drop("n_transactions")
+    steps = [
+        lambda: fit_medians(transactions),
+        lambda: Lookup.store(shares, folder and f"{folder}/locations"),
+        lambda: by_account(transactions, accounts),
+    ]
+    if folder:
+        steps.append(lambda: Lookup.store(fit_baselines(transactions), f"{folder}/baselines"))
+    medians, locations, rows, *_ = concurrently(spark, *steps)
+    if folder:
+        constants = {"medians": medians, "night_hours": list(night_hours)}
+        files.write_json(spark, f"{folder}/statistics.json", constants)
+
+    if not prepared:
+        rows = with_clean_values(rows, medians).withColumns(calendar_fields(night_hours))
+    return with_encodings(Grouping(transactions, ["location"], row_id).join(rows, locations))
 
 
-def location_shares(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """How often each location occurs, and its share among its data set's rows that name one."""
+def features_by_scope(cleaned: DataFrame, data_sets: Grouping) -> DataFrame:
+    """All features of cleaned rows, each data set on its own, and its number of rows ``n_scored``.
+
+    A data set without a median has no complete row, so it is kept or dropped as a whole.
+    """
+    sizes = {"n_scored": "count(*)", "_n_located": "count(location)"}
+    rows = with_zscores_and_velocity(cleaned, data_sets.refined(cleaned, "accountid"))
+    rows = data_sets.refined(cleaned, "location").with_aggregates(rows, {"_n": "count(location)"})
+    rows = data_sets.refined(cleaned).with_aggregates(rows, sizes)
+    derived = {**calendar_fields(), "location_freq": F.expr("try_divide(_n, _n_located)")}
+    return with_encodings(rows.withColumns(derived).drop("_n", "_n_located"))
+
+
+def location_shares(transactions: DataFrame) -> DataFrame:
+    """How often each location occurs, and its share among the rows that name one."""
     located = transactions.where("location IS NOT NULL")
-    counts = located.groupBy(*scope, "location").agg(F.count("*").alias("n_transactions"))
-    if scope:
-        total = F.sum("n_transactions").over(Window.partitionBy(*scope))
-    else:
-        total = counts.agg(F.sum("n_transactions")).scalar()
+    counts = located.groupBy("location").agg(F.expr("count(*) AS n_transactions"))
+    total = counts.selectExpr("sum(n_transactions)").scalar()
     return counts.withColumn("location_freq", F.col("n_transactions") / total)
 
 
-def with_encodings(prepared: DataFrame, locations: Grouping, shares: Lookup) -> DataFrame:
-    """Add the ratio, debit and location features, and drop the rows that still lack a feature.
+def with_encodings(rows: DataFrame) -> DataFrame:
+    """Finish the ratio, debit and location features, and drop the rows that still lack a feature.
 
     Only a filled column can lack a value here, namely when it had no median.
     """
     encoded = {
         "amount_to_mean_ratio": ratio_to_mean(),
-        "is_debit": debit_indicator(F.col("transactiontype")),
+        "is_debit": F.expr(debit_indicator("transactiontype")),
         "location_freq": F.expr("coalesce(location_freq, 0D)"),
     }
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in FILLED_COLUMNS)
-    return locations.join(prepared.where(complete), shares).withColumns(encoded)
-
-
-def ledger_features(
-    transactions: DataFrame,
-    row_id: str = "transactionid",
-    folder: str | None = None,
-    night_hours: Sequence[int] = NIGHT_HOURS,
-) -> DataFrame:
-    """Valid transactions with cleaned values and all features, from statistics fitted on them.
-
-    Args:
-        folder: where to keep the statistics for later batches.
-    """
-    statistics, rows = concurrently(
-        transactions.sparkSession,
-        lambda: FeatureStatistics.fit(transactions, folder, night_hours),
-        lambda: with_velocity(transactions, Grouping.of_accounts(transactions, row_id)),
-    )
-    return statistics.apply(rows, transactions, row_id)
+    return rows.withColumns(encoded).dropna(subset=list(FILLED_COLUMNS))

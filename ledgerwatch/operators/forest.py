@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerwatch.operators.grouping import shuffle_partitions
 from ledgerwatch.operators.sampling import lot, may_be_among_first
 from ledgerwatch.operators.scaler import Scaler
-from ledgerwatch.operators.trees import Grower, Trees, as_matrix
-from ledgerwatch.schema import FEATURES
-from ledgerwatch.settings import DEFAULTS, Settings, group_rows_limit
+from ledgerwatch.operators.trees import Grower, Trees, as_points
+from ledgerwatch.schema import FEATURES, row_id_of
+from ledgerwatch.settings import DEFAULTS, Settings, group_rows_limit, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -37,35 +36,30 @@ class Forest:
 
     @classmethod
     def fit(
-        cls,
-        features: DataFrame,
-        row_id: str = "transactionid",
-        settings: Settings = DEFAULTS,
-        usable: Column | None = None,
+        cls, features: DataFrame, settings: Settings = DEFAULTS, usable: str = "true"
     ) -> Forest:
         """Fit on the rows of a stored feature table, or on those for which ``usable`` holds."""
-        return fit_forests(features, [settings.seed], row_id, settings, usable)[0]
+        return fit_forests(features, [settings.seed], settings, usable)[0]
 
     @classmethod
     def from_node_table(cls, nodes: DataFrame) -> Forest:
         """Rebuild a forest from its :meth:`node_table`."""
-        table = nodes.toArrow().to_pandas()
-        if table.empty:
-            return cls(Trees(*_blank_arrays(0, 1)))
-        n_slots = 2 ** (table.depth.max() + 1) - 1
-        n_rows, feature, threshold = _blank_arrays(table.tree_id.max() + 1, n_slots)
-        slots = (table.tree_id, table.node_id)
-        n_rows[slots] = table.n_rows
-        feature[slots] = pd.Index(FEATURES).get_indexer(table.feature)
-        threshold[slots] = table.unscaled_threshold
-        return cls(Trees(n_rows, feature, threshold))
+        names = ", ".join(f"'{name}'" for name in FEATURES)
+        slots = nodes.selectExpr(
+            "shiftleft(tree_id - 1, depth) + node_id + 1 AS place",
+            "depth",
+            "n_rows",
+            f"coalesce(array_position(array({names}), feature) - 1, 0) AS feature",
+            "coalesce(unscaled_threshold, double('inf')) AS threshold",
+        )
+        return _assemble(slots.toArrow().to_pandas())
 
     def raw_score(self) -> Column:
         """The score of a row's features, between -1 (anomalous) and 0."""
         trees = self.trees
 
         def raw_score(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.scores(as_matrix(columns)))
+            return pa.array(trees.scores(as_points(columns)))
 
         return F.arrow_udf(raw_score, "double")(*FEATURES)
 
@@ -74,25 +68,27 @@ class Forest:
         trees = self.trees
 
         def path_contributions(*columns: pa.Array) -> pa.Array:
-            credits = trees.contributions(as_matrix(columns))
+            credits = trees.contributions(as_points(columns))
             offsets = np.arange(0, credits.size + 1, len(columns), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, credits.ravel())
+            return pa.ListArray.from_arrays(offsets, credits.T.ravel())
 
         return F.arrow_udf(path_contributions, "array<double>")(*FEATURES)
 
     def node_table(self, spark: SparkSession, scaler: Scaler) -> DataFrame:
         """One row per node. ``threshold`` applies to the standardised feature."""
         trees = self.trees
-        tree_id, node_id = (index.astype(np.int32) for index in np.nonzero(trees.n_rows))
-        feature, threshold = trees.feature[tree_id, node_id], trees.threshold[tree_id, node_id]
+        slots = np.flatnonzero(trees.n_rows).astype(np.int32)
+        depth = np.log2(slots // max(trees.n_trees, 1)).astype(np.int32)
+        node_id = slots % (1 << depth) + (1 << depth) - 1
+        feature, threshold = trees.feature[slots], trees.threshold[slots]
         mean = np.array([scaler.means.get(name, 0.0) for name in FEATURES])[feature]
         scale = np.array([scaler.scales.get(name, 1.0) for name in FEATURES])[feature]
-        leaf = feature < 0
+        leaf = np.isinf(threshold)
         columns = {
-            "tree_id": tree_id,
+            "tree_id": (slots >> depth) - trees.n_trees,
             "node_id": node_id,
-            "depth": trees.depths[node_id],
-            "n_rows": trees.n_rows[tree_id, node_id],
+            "depth": depth,
+            "n_rows": trees.n_rows[slots],
             "feature": pa.array(np.array(FEATURES)[feature], pa.string(), mask=leaf),
             "threshold": pa.array((threshold - mean) / scale, mask=leaf),
             "left_id": pa.array(2 * node_id + 1, mask=leaf),
@@ -103,51 +99,48 @@ class Forest:
 
 
 def fit_forests(
-    features: DataFrame,
-    seeds: Sequence[int],
-    row_id: str = "transactionid",
-    settings: Settings = DEFAULTS,
-    usable: Column | None = None,
+    features: DataFrame, seeds: Sequence[int], settings: Settings = DEFAULTS, usable: str = "true"
 ) -> list[Forest]:
-    """Fit one forest per seed, in one scan; each grows in a task of its own from its own sample."""
-    n_rows = features.count()
-    if n_rows == 0:
-        return [Forest(Trees(*_blank_arrays(0, 1))) for _ in seeds]
-    growers = {seed: _grower(settings, seed) for seed in seeds}
+    """Fit one forest per seed, in one scan; each grows in a task from a sample of its own."""
+    row_id, n_rows = row_id_of(features), features.count()
+    growers, columns = {seed: _grower(settings, seed) for seed in seeds}, list(FEATURES)
+    every_seed = f"explode(array({', '.join(f'{seed}L' for seed in growers)})) AS seed"
     pools = (
-        features.withColumn("_usable", F.lit(True) if usable is None else usable)
-        .selectExpr(row_id, "_usable", *FEATURES)
-        .withColumn("seed", F.explode(F.lit(list(growers)).cast("array<bigint>")))
-        .withColumn("_lot", lot(row_id, F.col("seed")))
-        .where(may_be_among_first(F.col("_lot"), _pool_size(settings), n_rows))
+        features.selectExpr(row_id, *FEATURES, f"{usable} AS _usable", every_seed)
+        .selectExpr("*", f"{lot(row_id, 'seed')} AS _lot")
+        .where(may_be_among_first("_lot", _pool_size(settings), n_rows))
     )
-    columns = list(FEATURES)
 
     def grow(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("_lot", "ascending"), (row_id, "ascending")])
         seed = pool["seed"][0].as_py()
-        points = as_matrix(pool.select(columns).columns)
+        points = as_points(pool.select(columns).columns)
         trees = growers[seed].grow(points, n_rows, np.asarray(pool["_usable"]))
-        arrays = {name: getattr(trees, name) for name in ("n_rows", "feature", "threshold")}
-        return pa.table({"seed": [seed], **{name: [a.ravel()] for name, a in arrays.items()}})
-
-    schema = "seed bigint, n_rows array<int>, feature array<smallint>, threshold array<double>"
-    grown = pools.groupBy("seed").applyInArrow(grow, schema).toArrow().to_pandas()
-    by_seed = {
-        seed: Trees(*(array.reshape(settings.n_trees, -1) for array in arrays))
-        for seed, *arrays in grown.itertuples(index=False)
-    }
-    return [Forest(by_seed[seed]) for seed in seeds]
+        slots = np.union1d(trees.level(0), np.flatnonzero(trees.n_rows))
+        depth = np.log2(slots // trees.n_trees).astype(np.int64)
+        return pa.table(
+            {
+                "seed": np.full(len(slots), seed),
+                "place": slots - (trees.n_trees << depth),
+                "depth": depth,
+                "n_rows": trees.n_rows[slots],
+                "feature": trees.feature[slots],
+                "threshold": trees.threshold[slots],
+            }
+        )
+
+    schema = "seed long, place long, depth long, n_rows int, feature byte, threshold double"
+    nodes = pools.groupBy("seed").applyInArrow(grow, schema).toArrow().to_pandas()
+    return [_assemble(nodes[nodes.seed == seed]) for seed in seeds]
 
 
 def score_within_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    row_id: str,
     n_train: str,
     settings: Settings = DEFAULTS,
-    trains: Column | None = None,
-    n_rows: Column | None = None,
+    trains: str = "true",
+    n_rows: str | None = None,
 ) -> DataFrame:
     """Fit a forest for each group and add ``raw_score`` to the group's rows, with one shuffle.
 
@@ -156,49 +149,49 @@ def score_within_groups(
 
     Args:
         n_train: column with the number of the group's training rows, at least 1.
-        trains: which rows the forest learns from; all by default.
-        n_rows: number of all the group's rows, if not all of them train.
+        trains: the condition for a row to be among those; by default all are.
+        n_rows: SQL for the number of all the group's rows, if not all of them train.
     """
-    pool_size = _pool_size(settings)
-    part_size = 2 * group_rows_limit(rows.sparkSession)
+    spark, row_id = rows.sparkSession, row_id_of(rows)
     row_lot = lot(row_id, settings.seed)
-    in_pool = may_be_among_first(row_lot, pool_size, F.col(n_train))
-    marked = rows.withColumns(
-        {
-            "_parts": F.ceil((F.col(n_train) if n_rows is None else n_rows) / part_size),
-            "_lot": F.when(in_pool if trains is None else in_pool & trains, row_lot),
-        }
-    )
-    home = f"pmod(xxhash64({row_id}), _parts)"
-    dealt = (
-        marked.withColumn("_part", F.expr(f"explode(if(_lot IS NULL, array({home}), sequence(0, _parts - 1)))"))
-        .withColumn("_at_home", F.expr(f"_part = {home}"))
-        .drop("_parts")
+    in_pool = may_be_among_first(row_lot, _pool_size(settings), n_train)
+    n_parts = f"ceil(({n_rows or n_train}) / {2 * group_rows_limit(spark)})"
+    marked = rows.selectExpr(
+        "*",
+        f"if(({trains}) AND {in_pool}, {row_lot}, NULL) AS _lot",
+        f"pmod(xxhash64({row_id}), {n_parts}) AS _home",
     )
+    parts = f"explode(if(_lot IS NULL, array(_home), sequence(0, {n_parts} - 1))) AS _part"
     grower, columns, kept = _grower(settings, settings.seed), list(FEATURES), rows.columns
 
     def grow_and_score(part: pa.Table) -> pa.Table:
-        pool = part.filter(part["_lot"].is_valid())
+        pool = part.filter(part["_lot"].is_valid()).select(["_lot", row_id, *columns])
         pool = pool.sort_by([("_lot", "ascending"), (row_id, "ascending")])
-        trees = grower.grow(as_matrix(pool.select(columns).columns), part[n_train][0].as_py())
-        own = part.filter(part["_at_home"]).select(kept)
-        scores = trees.scores(as_matrix(own.select(columns).columns))
+        trees = grower.grow(as_points(pool.select(columns).columns), part[n_train][0].as_py())
+        own = part.filter(np.equal(part["_part"], part["_home"])).select(kept)
+        scores = trees.scores(as_points(own.select(columns).columns))
         return own.append_column("raw_score", pa.array(scores))
 
     schema = StructType([*rows.schema, StructField("raw_score", DoubleType())])
     # Growing costs far more than the rows' bytes suggest, so the shuffle must not be coalesced.
-    spread = dealt.repartition(shuffle_partitions(rows), *keys, "_part")
-    return spread.groupBy(*keys, "_part").applyInArrow(grow_and_score, schema)
+    dealt = marked.selectExpr("*", parts).repartition(shuffle_partitions(spark), *keys, "_part")
+    return dealt.groupBy(*keys, "_part").applyInArrow(grow_and_score, schema)
+
+
+def _assemble(nodes: pd.DataFrame) -> Forest:
+    """A forest from its nodes, each with its ``place`` among the slots of its ``depth``."""
+    depth, place = nodes.depth.to_numpy(np.int64), nodes.place.to_numpy(np.int64)
+    trees = Trees(int((place >> depth).max(initial=-1)) + 1, int(depth.max(initial=0)))
+    slots = (trees.n_trees << depth) + place
+    trees.n_rows[slots] = nodes.n_rows
+    trees.feature[slots] = nodes.feature
+    trees.threshold[slots] = nodes.threshold
+    return Forest(trees)
 
 
 def _grower(settings: Settings, seed: int) -> Grower:
-    return Grower(seed, settings.n_trees, settings.sample_size)
+    return Grower(seed, settings.n_trees, settings.sample_size, len(FEATURES))
 
 
 def _pool_size(settings: Settings) -> int:
     return settings.n_trees * settings.sample_size
-
-
-def _blank_arrays(n_trees: int, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    shape = (n_trees, n_slots)
-    return np.zeros(shape, np.int32), np.full(shape, -1, np.int16), np.full(shape, np.nan)

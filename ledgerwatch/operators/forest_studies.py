@@ -11,15 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import month_start
-from ledgerwatch.functions.risk import percent
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators.forest import Forest, fit_forests, score_within_groups
 from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.operators.quantiles import (
-    exact_quantile,
-    exact_quantiles,
-    grouped_quantile,
-    with_value_ranks,
-)
+from ledgerwatch.operators.quantiles import exact_quantile, exact_quantiles, grouped_quantile
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.workspace import Lookup, materialize
@@ -27,21 +22,22 @@ from ledgerwatch.workspace import Lookup, materialize
 log = logging.getLogger(__name__)
 
 
-def seed_stability(features: DataFrame, settings: Settings = DEFAULTS, n_seeds: int = 5) -> DataFrame:
+def seed_stability(
+    features: DataFrame, settings: Settings = DEFAULTS, n_seeds: int = 5
+) -> DataFrame:
     """How many of several forests, each with its own seed and cut-off, flag each transaction."""
     seeds = range(settings.seed, settings.seed + n_seeds)
-    forests = fit_forests(features, seeds, settings=settings)
-    scores = {f"score_{seed}": forest.raw_score() for seed, forest in zip(seeds, forests)}
-    scored = materialize(features.withColumns(scores).select("transactionid", *scores))
+    forests = fit_forests(features, seeds, settings)
+    scores = {f"score_{no}": forest.raw_score() for no, forest in enumerate(forests)}
+    scored = materialize(features.withColumns(scores).selectExpr("transactionid", *scores))
     cutoffs = exact_quantiles(scored, list(scores), [settings.contamination])
-    votes = sum((F.col(name) < cutoff).cast("int") for name, (cutoff,) in cutoffs.items())
+    votes = " + ".join(f"int({name} < {literal(cutoff)})" for name, (cutoff,) in cutoffs.items())
     every_score = f"array({', '.join(scores)})"
     low, high = f"array_min({every_score})", f"array_max({every_score})"
-    mean = f"least(greatest(({' + '.join(scores)}) / {n_seeds}, {low}), {high})"
-    return scored.withColumn("n_votes", votes).selectExpr(
+    return scored.selectExpr(
         "transactionid",
-        "n_votes",
-        f"{mean} AS mean_raw_score",
+        f"{votes} AS n_votes",
+        f"least(greatest(({' + '.join(scores)}) / {n_seeds}, {low}), {high}) AS mean_raw_score",
         f"{low} AS min_raw_score",
         f"{high} AS max_raw_score",
     )
@@ -49,38 +45,34 @@ def seed_stability(features: DataFrame, settings: Settings = DEFAULTS, n_seeds:
 
 def monthly_backtest(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit a forest on each month and measure how much of the following month it flags."""
-    uses = features.withColumn("trains", F.expr("explode(array(true, false))")).select(
-        "transactionid",
-        "trains",
-        F.add_months(month_start(), F.col("trains").cast("int")).alias("month_start"),
-        *FEATURES,
+    uses = (
+        features.withColumn("own_month", month_start())
+        .selectExpr("*", "explode(array(true, false)) AS trains")
+        .selectExpr("*", "add_months(own_month, int(trains)) AS month_start")
+        .selectExpr("transactionid", "month_start", "trains", *FEATURES)
     )
     sizes = Lookup.store(
         uses.groupBy("month_start")
         .agg(F.expr("count_if(trains) AS n_train"), F.expr("count_if(NOT trains) AS n_scored"))
         .where("n_train >= 2 AND n_scored > 0")
     )
-    months = Grouping(uses, ["month_start"], "transactionid")
+    sized = Grouping(uses, ["month_start"], "transactionid").join(uses, sizes, "inner")
     scored = score_within_groups(
-        months.join(uses, sizes, "inner"),
-        months.keys,
-        "transactionid",
-        "n_train",
-        settings,
-        trains=F.col("trains"),
-        n_rows=F.expr("n_train + n_scored"),
+        sized, ["month_start"], "n_train", settings, trains="trains", n_rows="n_train + n_scored"
     )
     scored = materialize(scored.drop(*FEATURES))
-    cutoffs = _cutoffs(scored.where("trains"), months, settings)
+
+    learned, judged = scored.where("trains"), scored.where("NOT trains")
+    cutoffs = _cutoffs(learned, Grouping(learned, ["month_start"], "transactionid"), settings)
     return (
-        months.join(scored.where("NOT trains"), cutoffs, "inner")
+        Grouping(judged, ["month_start"], "transactionid")
+        .join(judged, cutoffs, "inner")
         .groupBy("month_start", "n_train", "n_scored", "score_cutoff")
         .agg(
             F.expr("count_if(raw_score < score_cutoff) AS n_flagged"),
+            F.expr("100D * count_if(raw_score < score_cutoff) / n_scored AS flagged_pct"),
             F.expr("avg(raw_score) AS mean_raw_score"),
         )
-        .withColumn("flagged_pct", percent("n_flagged", "n_scored"))
-        .select("month_start", "n_train", "n_scored", "score_cutoff", "n_flagged", "flagged_pct", "mean_raw_score")
     )
 
 
@@ -88,11 +80,11 @@ def per_account_forests(
     features: DataFrame, settings: Settings = DEFAULTS, min_rows: int = 100
 ) -> DataFrame:
     """Judge each account with enough transactions by a forest and a cut-off of its own."""
-    rows = features.select("transactionid", "accountid", *FEATURES)
+    rows = features.selectExpr("transactionid", "accountid", *FEATURES)
     accounts = Grouping.of_accounts(rows)
-    sizes = rows.groupBy("accountid").agg(F.count("*").alias("n_account_rows"))
+    sizes = rows.groupBy("accountid").agg(F.expr("count(*) AS n_account_rows"))
     busy = accounts.join(rows, Lookup.store(sizes.where(f"n_account_rows >= {min_rows}")), "inner")
-    scored = score_within_groups(busy, accounts.keys, "transactionid", "n_account_rows", settings)
+    scored = score_within_groups(busy, accounts.keys, "n_account_rows", settings)
     scored = materialize(scored.drop(*FEATURES))
     return accounts.join(scored, _cutoffs(scored, accounts, settings), "inner").selectExpr(
         "transactionid",
@@ -120,38 +112,39 @@ def iterative_refit(
         tolerance: the set has settled when a fit replaces at most this share of it.
         max_fits: stop here even if it has not.
     """
-    state = features.selectExpr("transactionid", *FEATURES, "0 AS if_flag", "int(NULL) AS first_flagged_by")
+    carried = ("transactionid", *FEATURES, "first_raw_score", "first_flagged_by", "if_flag")
+    state = features.selectExpr(
+        "*", "double(NULL) AS first_raw_score", "int(NULL) AS first_flagged_by", "0 AS if_flag"
+    )
     for fit_no in range(1, max_fits + 1):
-        forest = Forest.fit(state, settings=settings, usable=F.col("first_flagged_by").isNull())
-        scored = materialize(state.withColumn("raw_score", forest.raw_score()))
-        if_score = F.col("raw_score") - exact_quantile(scored, "raw_score", settings.contamination)
-        n_flagged, n_new = scored.where(if_score < 0).selectExpr("count(*)", "count_if(if_flag = 0)").first()
+        forest = Forest.fit(state, settings, usable="first_flagged_by IS NULL")
+        scored = materialize(state.selectExpr(*carried).withColumn("raw_score", forest.raw_score()))
+        cutoff = literal(exact_quantile(scored, "raw_score", settings.contamination))
+        flagged = f"raw_score < {cutoff}"
+        n_flagged, n_kept = scored.where(flagged).selectExpr("count(*)", "sum(if_flag)").first()
+        n_new = n_flagged - (n_kept or 0)
         log.info("fit %d flags %d transactions, %d of them newly", fit_no, n_flagged, n_new)
-        state = scored.withColumns(
-            {
-                "first_raw_score": F.col("raw_score" if fit_no == 1 else "first_raw_score"),
-                "if_score": if_score,
-                "if_flag": (if_score < 0).cast("int"),
-                "first_flagged_by": F.coalesce("first_flagged_by", F.when(if_score < 0, fit_no)),
-            }
-        )
-        settled = n_new <= tolerance * n_flagged
-        if settled:
+        updates = {
+            "first_raw_score": "coalesce(first_raw_score, raw_score)",
+            "first_flagged_by": f"coalesce(first_flagged_by, if({flagged}, {fit_no}, NULL))",
+            "if_score": f"raw_score - {cutoff}",
+            "if_flag": f"int({flagged})",
+        }
+        state = scored.withColumns({name: F.expr(sql) for name, sql in updates.items()})
+        if settled := n_new <= tolerance * n_flagged:
             break
-    return state.select(
+    return state.selectExpr(
         "transactionid",
         "first_raw_score",
         "raw_score",
         "if_score",
         "if_flag",
         "first_flagged_by",
-        F.lit(fit_no).alias("n_fits"),
-        F.lit(settled).alias("settled"),
+        f"{fit_no} AS n_fits",
+        f"{settled} AS settled",
     )
 
 
 def _cutoffs(scored: DataFrame, groups: Grouping, settings: Settings) -> Lookup:
-    ranked = with_value_ranks(scored, groups, "raw_score")
-    return Lookup.store(
-        grouped_quantile(ranked, groups.keys, "raw_score", settings.contamination, "score_cutoff")
-    )
+    cutoffs = grouped_quantile(scored, groups, "raw_score", settings.contamination, "score_cutoff")
+    return Lookup.store(cutoffs)

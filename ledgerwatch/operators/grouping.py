@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one account, location, id or file holds much of a table."""
+"""Joins and aggregates that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.schema import quoted
-from ledgerwatch.settings import group_rows_limit
+from ledgerwatch.settings import group_rows_limit, shuffle_partitions
+from ledgerwatch.sources.tables import estimated_bytes
 from ledgerwatch.workspace import Lookup
 
 # The largest groups get special handling. Any others above the limit are processed whole like
 # ordinary groups; each of them holds less than 1 / MAX_HOT_GROUPS of the table.
 MAX_HOT_GROUPS = 100_000
 
+# A group at the row limit shows up about this often in the sample that looks for hot ones.
 _PROBES_AT_LIMIT = 200
+# A table is not searched for hot groups if rows of this size would not reach the row limit.
+_BYTES_PER_ROW = 24
 _TASKS_PER_PARTITION = 4
 _ALWAYS_HOT_FACTOR = 20
 
@@ -30,7 +34,7 @@ class Grouping:
     never a result, so a grouping made on a cheap scan serves all rows derived from that scan.
 
     Args:
-        rows: the table in which group sizes are estimated.
+        rows: the table whose groups these are.
         keys: the grouping columns.
         row_id: a column that tells the rows of a group apart. Salts are hashed from it, so a
             task that runs again sends each row to the same place.
@@ -43,11 +47,9 @@ class Grouping:
         self._spark = rows.sparkSession
 
     @classmethod
-    def of_accounts(
-        cls, rows: DataFrame, row_id: str = "transactionid", scope: Sequence[str] = ()
-    ) -> Grouping:
-        """Transactions by account; ``scope`` names the columns that separate data sets."""
-        return cls(rows, [*scope, "accountid"], row_id)
+    def of_accounts(cls, rows: DataFrame, row_id: str = "transactionid") -> Grouping:
+        """Transactions by account."""
+        return cls(rows, ["accountid"], row_id)
 
     @cached_property
     def hot(self) -> dict[int, int]:
@@ -58,11 +60,13 @@ class Grouping:
         are; a collision merely gives an ordinary group the handling of a hot one.
         """
         limit = group_rows_limit(self._spark)
+        if estimated_bytes(self._rows) <= limit * _BYTES_PER_ROW:
+            return {}
         fraction = min(1.0, _PROBES_AT_LIMIT / limit)
         largest = (
-            self._rows.select(*self.keys)
+            self._rows.selectExpr(*self.keys)
             .sample(fraction, seed=0)
-            .select(F.xxhash64(*self.keys).alias("key_hash"))
+            .selectExpr(f"{self._key_hash} AS key_hash")
             .rollup("key_hash")
             .count()
             .where(f"count > {limit * fraction}")
@@ -83,13 +87,17 @@ class Grouping:
 
     def tasks_for(self, n_rows: int) -> int:
         """Into how many parts so many hot rows are cut: enough to fill all shuffle partitions."""
-        return min(math.ceil(n_rows / group_rows_limit(self._spark)), self._most_tasks)
+        return min(math.ceil(n_rows / self._part_rows), self._most_tasks)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary groups and the rows of hot groups."""
-        marked = self._with_parts(rows)
-        ordinary, hot = marked.where("_parts IS NULL"), marked.where("_parts IS NOT NULL")
-        return ordinary.drop("_parts"), hot.drop("_parts")
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_parts``, the number of tasks for the row's group; null for ordinary groups."""
+        hashed = rows.selectExpr("*", f"{self._key_hash} AS _key_hash")
+        return hashed.join(F.broadcast(self._hot_parts), "_key_hash", "left").drop("_key_hash")
+
+    def split(self, rows: DataFrame, eligible: str = "true") -> tuple[DataFrame, DataFrame]:
+        """The ordinary rows, and the rows of hot groups as far as they are ``eligible``."""
+        marked, is_hot = self.with_parts(rows), f"(_parts IS NOT NULL AND {eligible})"
+        return marked.where(f"NOT {is_hot}").drop("_parts"), marked.where(is_hot).drop("_parts")
 
     def join(
         self, rows: DataFrame, lookup: Lookup, how: str = "left", also_on: Sequence[str] = ()
@@ -105,30 +113,65 @@ class Grouping:
         elif not self.hot:
             joined = rows.join(lookup.rows, on, how)
         else:
-            salt = F.expr(f"pmod(xxhash64({self.row_id}), coalesce(_parts, 1))")
-            every_salt = F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
-            dealt = self._with_parts(rows).withColumn("_salt", salt).drop("_parts")
-            copied = self._with_parts(lookup.rows).withColumn("_salt", every_salt).drop("_parts")
-            joined = dealt.join(copied, [*on, "_salt"], how).drop("_salt")
-        return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+            every_salt = "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _salt"
+            copied = self.with_parts(lookup.rows).selectExpr("*", every_salt).drop("_parts")
+            joined = self._salted(rows).join(copied, [*on, "_salt"], how).drop("_salt")
+        return _own_columns_first(rows, joined)
+
+    def with_aggregates(
+        self, rows: DataFrame, aggregates: Mapping[str, str], partition: Sequence[str] = ()
+    ) -> DataFrame:
+        """Give each of the table's rows the aggregates of its whole group, with one shuffle.
+
+        An ordinary group is aggregated by a window. The rows of hot groups stay spread out; their
+        aggregates, at most ``MAX_HOT_GROUPS`` rows, are computed apart and broadcast.
+
+        Args:
+            aggregates: SQL aggregate calls by new column name. A null key gets no defined value.
+            partition: the keys and further columns that spread the hot groups, if the rows are
+                partitioned by these already. No shuffle is needed then.
+        """
+        spread = rows
+        if self.hot and not partition:
+            spread, partition = self._salted(rows), [*self.keys, "_salt"]
+        over = f"OVER (PARTITION BY {', '.join(partition or self.keys)})"
+        windows = (f"{call} {over} AS {name}" for name, call in aggregates.items())
+        windowed = spread.selectExpr("*", *windows)
+        if not self.hot:
+            return windowed
+
+        calls = ", ".join(f"{call} AS {name}" for name, call in aggregates.items())
+        _, hot_rows = self.split(self._rows)
+        whole = hot_rows.groupBy(*self.keys).agg(F.expr(f"struct({calls}) AS _whole"))
+        chosen = {name: F.expr(f"if(_whole IS NULL, {name}, _whole.{name})") for name in aggregates}
+        joined = windowed.join(F.broadcast(whole), self.keys, "left").withColumns(chosen)
+        return _own_columns_first(rows, joined.drop("_whole", "_salt"))
+
+    @property
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
+    @cached_property
+    def _part_rows(self) -> int:
+        return group_rows_limit(self._spark)
 
     @cached_property
     def _most_tasks(self) -> int:
-        return _TASKS_PER_PARTITION * shuffle_partitions(self._rows)
+        return _TASKS_PER_PARTITION * shuffle_partitions(self._spark)
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        """Add ``_parts``, the number of tasks for the row's group; null for ordinary groups."""
-        parts = pa.table(
-            {
-                "_key_hash": pa.array(self.hot.keys(), pa.int64()),
-                "_parts": pa.array(map(self.tasks_for, self.hot.values()), pa.int64()),
-            }
-        )
-        bounded = F.broadcast(self._spark.createDataFrame(parts))
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        return hashed.join(bounded, "_key_hash", "left").drop("_key_hash")
+    @cached_property
+    def _hot_parts(self) -> DataFrame:
+        parts = {
+            "_key_hash": pa.array(self.hot.keys(), pa.int64()),
+            "_parts": pa.array(map(self.tasks_for, self.hot.values()), pa.int64()),
+        }
+        return self._spark.createDataFrame(pa.table(parts))
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        salt = f"pmod(xxhash64({self.row_id}), coalesce(_parts, 1)) AS _salt"
+        return self.with_parts(rows).selectExpr("*", salt).drop("_parts")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Undo the reordering of columns that a join on names brings."""
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))

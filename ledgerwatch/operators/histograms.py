@@ -8,12 +8,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.functions.risk import count_flag
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.quantiles import exact_quantiles
+from ledgerwatch.schema import row_id_of
 from ledgerwatch.settings import TOLERANCE
 from ledgerwatch.workspace import Lookup, materialize
 
@@ -27,42 +29,43 @@ def amount_histogram(results: DataFrame, n_edges: int = 50) -> DataFrame:
     """
     n_bins = n_edges - 1
     low, high = exact_quantiles(results, ["transactionamount"], [0, 0.99])["transactionamount"]
-    bounds = {"low": F.lit(low).cast("double"), "high": F.lit(high).cast("double")}
-    in_range = F.col("transactionamount") <= F.col("high") + TOLERANCE
+    bounds = f"{literal(low)} AS low", f"{literal(high)} AS high"
+    bin_no = f"if(transactionamount > high + {TOLERANCE}D, NULL, {_bin_no(n_bins)}) AS bin_no"
     counts = materialize(
-        results.withColumns(bounds)
-        .groupBy(F.when(in_range, _bin_no(n_bins)).alias("bin_no"))
+        results.selectExpr("transactionamount", "zscore_flag", "combined_flag", *bounds)
+        .groupBy(F.expr(bin_no))
         .agg(
-            F.count("*").alias("n_total"),
-            count_flag("zscore_flag").alias("n_zscore_flagged"),
+            F.expr("count(*) AS n_total"),
+            count_flag("zscore_flag", "n_zscore_flagged"),
             F.expr("count_if(combined_flag = 0) AS n_normal"),
-            count_flag("combined_flag").alias("n_flagged"),
+            count_flag("combined_flag", "n_flagged"),
         )
     )
     above = counts.where("bin_no IS NULL").first()
     log.info("%d amounts lie above the last edge, %s", above.n_total if above else 0, high)
 
-    bins = results.sparkSession.range(0 if low is None else n_bins, numPartitions=1)
-    bins = bins.selectExpr("int(id) AS bin_no").withColumns(bounds)
+    numbers = results.sparkSession.range(0 if low is None else n_bins, numPartitions=1)
+    bins = numbers.selectExpr("int(id) AS bin_no", *bounds)
     return _with_edges(bins, n_bins).join(counts, "bin_no", "left").fillna(0)
 
 
 def amount_histogram_by_risk(
-    results: DataFrame, row_id: str = "transactionid", scope: Sequence[str] = (), n_bins: int = 40
+    results: DataFrame, scope: Sequence[str] = (), n_bins: int = 40
 ) -> DataFrame:
     """A histogram for each risk level, from that level's smallest amount to its largest."""
-    levels = Grouping(results, [*scope, "risk_level"], row_id)
+    levels = Grouping(results, [*scope, "risk_level"], row_id_of(results))
+    amounts = results.selectExpr(*levels.keys, levels.row_id, "transactionamount")
     bounds = Lookup.store(
-        results.groupBy(*levels.keys).agg(
-            F.min("transactionamount").alias("low"), F.max("transactionamount").alias("high")
+        amounts.groupBy(*levels.keys).agg(
+            F.expr("min(transactionamount) AS low"), F.expr("max(transactionamount) AS high")
         )
     )
     counts = (
-        levels.join(results, bounds, "inner")
-        .groupBy(*levels.keys, _bin_no(n_bins).alias("bin_no"))
-        .agg(F.count("*").alias("n_transactions"))
+        levels.join(amounts, bounds, "inner")
+        .groupBy(*levels.keys, F.expr(f"{_bin_no(n_bins)} AS bin_no"))
+        .agg(F.expr("count(*) AS n_transactions"))
     )
-    bins = bounds.rows.withColumn("bin_no", F.expr(f"explode(sequence(0, {n_bins - 1}))"))
+    bins = bounds.rows.selectExpr("*", f"explode(sequence(0, {n_bins - 1})) AS bin_no")
     joined = _with_edges(bins, n_bins).join(counts, [*levels.keys, "bin_no"], "left")
     return joined.fillna(0, ["n_transactions"])
 
@@ -71,14 +74,17 @@ def _edge(edge_no: str, n_bins: int) -> str:
     return f"if({edge_no} = {n_bins}, high, low + ({edge_no}) * ((high - low) / {n_bins}))"
 
 
-def _bin_no(n_bins: int) -> Column:
+def _bin_no(n_bins: int) -> str:
     """The bin of an amount. Division finds the nearest edge; comparing with it settles the side."""
     nearest = f"int(least(rint((transactionamount - low) / (high - low) * {n_bins}), {n_bins}))"
     below_it = f"transactionamount < {_edge(nearest, n_bins)} - {TOLERANCE}D"
-    return F.expr(f"""
-        if(transactionamount >= high - {TOLERANCE}D, {n_bins - 1}, {nearest} - int({below_it}))""")
+    at_the_top = f"transactionamount >= high - {TOLERANCE}D"
+    return f"if({at_the_top}, {n_bins - 1}, {nearest} - int({below_it}))"
 
 
 def _with_edges(bins: DataFrame, n_bins: int) -> DataFrame:
-    edges = {"lower_edge": _edge("bin_no", n_bins), "upper_edge": _edge("bin_no + 1", n_bins)}
-    return bins.withColumns({name: F.expr(sql) for name, sql in edges.items()}).drop("low", "high")
+    return bins.selectExpr(
+        "* EXCEPT (low, high)",
+        f"{_edge('bin_no', n_bins)} AS lower_edge",
+        f"{_edge('bin_no + 1', n_bins)} AS upper_edge",
+    )

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import calendar_fields
 from ledgerwatch.functions.moments import (
+    baseline_of,
     exceeds,
-    mean_of,
     merged,
     moments,
     ratio_to_mean,
     repeated_value,
-    std_of,
     zscore,
 )
 from ledgerwatch.operators.baselines import account_moments, with_zscores
@@ -31,7 +30,7 @@ _AMOUNT_COLUMNS = ("transactionid", "accountid", "transactionamount")
 
 def zscore_outliers(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The transactions that the rule flags, with the baseline that explains each."""
-    scored = with_zscores(transactions.select(*CORE_COLUMNS))
+    scored = with_zscores(transactions.selectExpr(*CORE_COLUMNS))
     flagged = scored.where(exceeds("amount_zscore", settings.zscore_threshold))
     return flagged.withColumn("amount_to_mean_ratio", ratio_to_mean())
 
@@ -42,51 +41,56 @@ def account_baselines(transactions: DataFrame, settings: Settings = DEFAULTS) ->
     An amount is part of its own baseline, so among n amounts no score exceeds (n - 1) / sqrt(n).
     """
     threshold = settings.zscore_threshold
-    per_account = (
-        with_zscores(transactions.select(*_AMOUNT_COLUMNS))
+    within_reach = exceeds("(count(*) - 1) / sqrt(count(*))", threshold)
+    return (
+        with_zscores(transactions)
         .groupBy("accountid")
         .agg(
-            F.count("*").alias("n_transactions"),
-            F.max("acct_mean").alias("acct_mean"),
-            F.max("acct_std").alias("acct_std"),
-            F.max(F.abs("amount_zscore")).alias("max_abs_zscore"),
-            F.count_if(exceeds("amount_zscore", threshold)).alias("n_flagged"),
+            F.expr("count(*) AS n_transactions"),
+            F.expr("max(acct_mean) AS acct_mean"),
+            F.expr("max(acct_std) AS acct_std"),
+            F.expr("max(abs(amount_zscore)) AS max_abs_zscore"),
+            F.expr(f"count_if({exceeds('amount_zscore', threshold)}) AS n_flagged"),
+            F.expr(f"{within_reach} AND max(acct_std) > 0 AS can_be_flagged"),
         )
     )
-    within_reach = exceeds(F.expr("(n_transactions - 1) / sqrt(n_transactions)"), threshold)
-    return per_account.withColumn("can_be_flagged", within_reach & (F.col("acct_std") > 0))
 
 
 def suspicious_time_activity(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """How much of each account's activity, and of its unusual amounts, falls at night or weekends."""
-    night = F.col("is_night") == 1
+    """How much of each account's activity and unusual amounts falls at night or on weekends."""
     unusual = exceeds("amount_zscore", settings.zscore_threshold)
     return (
-        with_zscores(transactions.select(*CORE_COLUMNS))
+        with_zscores(transactions)
         .withColumns(calendar_fields(settings.night_hours))
         .groupBy("accountid")
         .agg(
-            F.count("*").alias("n_transactions"),
-            F.sum("is_night").alias("n_night"),
-            F.sum("is_weekend").alias("n_weekend"),
-            F.avg("is_night").alias("night_share"),
-            F.sum(F.when(night, F.col("transactionamount")).otherwise(0.0)).alias("night_spend"),
-            F.count_if(night & unusual).alias("n_night_outliers"),
+            F.expr("count(*) AS n_transactions"),
+            F.expr("sum(is_night) AS n_night"),
+            F.expr("sum(is_weekend) AS n_weekend"),
+            F.expr("avg(is_night) AS night_share"),
+            F.expr("sum(if(is_night = 1, transactionamount, 0D)) AS night_spend"),
+            F.expr(f"count_if(is_night = 1 AND {unusual}) AS n_night_outliers"),
         )
     )
 
 
 def prior_history_zscores(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rule without hindsight: each transaction against its account's earlier ones only."""
-    rows = transactions.select(*CORE_COLUMNS)
-    order = ["transactiondate", "transactionid"]
-    history = with_running_moments(rows, Grouping.of_accounts(rows), order, "prior", include_row=False)
-    baseline = {"n_prior": F.col("prior.n"), "prior_mean": mean_of("prior"), "prior_std": std_of("prior")}
+    accounts, order = Grouping.of_accounts(transactions), ["transactiondate", "transactionid"]
+    rows = transactions.selectExpr(*CORE_COLUMNS)
     return (
-        history.withColumns(baseline)
-        .withColumn("prior_zscore", zscore("prior_mean", "prior_std"))
-        .withColumn("zscore_flag", exceeds("prior_zscore", settings.zscore_threshold).cast("int"))
-        .select("transactionid", "accountid", *baseline, "prior_zscore", "zscore_flag")
+        with_running_moments(rows, accounts, order, "prior", include_row=False)
+        .withColumns(baseline_of("prior", "prior"))
+        .withColumn("prior_zscore", zscore("prior"))
+        .selectExpr(
+            "transactionid",
+            "accountid",
+            "prior.n AS n_prior",
+            "prior_mean",
+            "prior_std",
+            "prior_zscore",
+            f"int({exceeds('prior_zscore', settings.zscore_threshold)}) AS zscore_flag",
+        )
     )
 
 
@@ -97,79 +101,79 @@ def leave_one_out_outliers(transactions: DataFrame, settings: Settings = DEFAULT
     Only the smallest and the largest amount can dominate, so the rest is measured directly for
     those two, and subtraction is used for the amounts in between.
     """
-    rows = transactions.select(*_AMOUNT_COLUMNS)
-    accounts = Grouping.of_accounts(rows)
-    amount = F.col("transactionamount")
-    extremes = rows.groupBy("accountid").agg(F.min(amount).alias("low"), F.max(amount).alias("high"))
-    parts = (
-        accounts.join(rows, Lookup.store(extremes))
-        .groupBy("accountid")
-        .agg(
-            moments(amount).alias("whole"),
-            moments(F.when(amount > F.col("low"), amount)).alias("above"),
-            moments(F.when(amount < F.col("high"), amount)).alias("below"),
-        )
-        .where("whole.n > 2 AND whole.low < whole.high")
-        .withColumn("other_lows", repeated_value("whole.low", "whole.n - above.n - 1"))
-        .withColumn("other_highs", repeated_value("whole.high", "whole.n - below.n - 1"))
-        .select(
-            "accountid",
-            "whole",
-            merged("above", "other_lows").alias("without_low"),
-            merged("below", "other_highs").alias("without_high"),
-        )
-    )
-    others = F.expr("""
-        CASE transactionamount WHEN whole.low THEN without_low WHEN whole.high THEN without_high
-        ELSE named_struct(
-            'n', whole.n - 1,
-            'mean', whole.mean - (transactionamount - whole.mean) / (whole.n - 1),
-            'm2', whole.m2 - pow(transactionamount - whole.mean, 2) * whole.n / (whole.n - 1),
-            'low', whole.low,
-            'high', whole.high)
-        END""")
-    baselines = {
-        "n_others": F.col("others.n"),
-        "others_mean": mean_of("others"),
-        "others_std": std_of("others"),
-        "acct_mean": mean_of("whole"),
-        "acct_std": std_of("whole"),
+    rows = transactions.selectExpr(*_AMOUNT_COLUMNS)
+    accounts, threshold = Grouping.of_accounts(transactions), settings.zscore_threshold
+    gap = "(transactionamount - acct_mean)"
+    others = {
+        "others_mean": F.expr(f"""
+            CASE transactionamount WHEN low THEN no_low_mean WHEN high THEN no_high_mean
+            ELSE acct_mean - {gap} / (n - 1) END"""),
+        "others_std": F.expr(f"""
+            CASE transactionamount WHEN low THEN no_low_std WHEN high THEN no_high_std
+            ELSE sqrt((m2 - {gap} * {gap} * n / (n - 1)) / (n - 2)) END"""),
     }
-    threshold = settings.zscore_threshold
     return (
-        accounts.join(rows, Lookup.store(parts), "inner")
-        .withColumn("others", others)
-        .withColumns(baselines)
-        .withColumn("loo_zscore", zscore("others_mean", "others_std"))
-        .withColumn("missed_by_rule", ~exceeds(zscore(), threshold))
+        accounts.join(rows, Lookup.store(_baselines_without_extremes(rows, accounts)), "inner")
+        .withColumns(others)
+        .withColumns({"loo_zscore": zscore("others"), "amount_zscore": zscore()})
         .where(exceeds("loo_zscore", threshold))
-        .select(*_AMOUNT_COLUMNS, "n_others", "others_mean", "others_std", "loo_zscore", "missed_by_rule")
+        .selectExpr(
+            *_AMOUNT_COLUMNS,
+            "n - 1 AS n_others",
+            *others,
+            "loo_zscore",
+            f"NOT {exceeds('amount_zscore', threshold)} AS missed_by_rule",
+        )
     )
 
 
-def flag_changes(posted: DataFrame, new_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def flag_changes(
+    posted: DataFrame, new_rows: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The posted transactions whose flag flips once the new rows have moved their baseline."""
-    rows = posted.select(*_AMOUNT_COLUMNS)
     moved = (
-        account_moments(rows, "old")
+        account_moments(posted, "old")
         .join(account_moments(new_rows, "added"), "accountid")
         .withColumn("new", merged("old", "added"))
-        .select(
-            "accountid",
-            *(mean_of(name).alias(f"{name}_mean") for name in ("old", "new")),
-            *(std_of(name).alias(f"{name}_std") for name in ("old", "new")),
+        .withColumns(baseline_of("old", "old") | baseline_of("new", "new"))
+        .drop("old", "added", "new")
+    )
+    scores = {"old_zscore": zscore("old"), "new_zscore": zscore("new")}
+    was_flagged, is_flagged = (exceeds(score, settings.zscore_threshold) for score in scores)
+    return (
+        Grouping.of_accounts(posted)
+        .join(posted, Lookup.store(moved), "inner")
+        .withColumns(scores)
+        .where(f"{was_flagged} != {is_flagged}")
+        .selectExpr(
+            *_AMOUNT_COLUMNS, *scores, f"if({is_flagged}, 'raised', 'withdrawn') AS alert_change"
         )
     )
-    old, new = zscore("old_mean", "old_std"), zscore("new_mean", "new_std")
-    was_flagged, is_flagged = (exceeds(score, settings.zscore_threshold) for score in (old, new))
+
+
+def _baselines_without_extremes(rows: DataFrame, accounts: Grouping) -> DataFrame:
+    """Each varied account's moments, and its baseline without one lowest or one highest amount."""
+    extremes = rows.groupBy("accountid").agg(
+        F.expr("min(transactionamount) AS low"), F.expr("max(transactionamount) AS high")
+    )
+    baselines = {
+        **baseline_of("whole"),
+        **baseline_of("no_low", "no_low"),
+        **baseline_of("no_high", "no_high"),
+    }
     return (
-        Grouping.of_accounts(rows)
-        .join(rows, Lookup.store(moved), "inner")
-        .where(was_flagged != is_flagged)
-        .select(
-            *_AMOUNT_COLUMNS,
-            old.alias("old_zscore"),
-            new.alias("new_zscore"),
-            F.when(is_flagged, "raised").otherwise("withdrawn").alias("alert_change"),
+        accounts.join(rows, Lookup.store(extremes))
+        .groupBy("accountid")
+        .agg(
+            moments().alias("whole"),
+            moments("nullif(transactionamount, low)").alias("above"),
+            moments("nullif(transactionamount, high)").alias("below"),
         )
+        .where("whole.n > 2 AND whole.low < whole.high")
+        .withColumn("other_lows", repeated_value("whole.low", "whole.n - above.n - 1"))
+        .withColumn("other_highs", repeated_value("whole.high", "whole.n - below.n - 1"))
+        .withColumn("no_low", merged("above", "other_lows"))
+        .withColumn("no_high", merged("below", "other_highs"))
+        .withColumns(baselines)
+        .selectExpr("accountid", "whole.*", *baselines)
     )

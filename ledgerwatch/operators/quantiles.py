@@ -12,19 +12,18 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.operators.running import with_running_sums
+from ledgerwatch.operators.running import with_position
 
 # The first histogram needs no knowledge of the data: doubles span about 2,100 powers of two on
 # either side of zero, which bounds its size. Later ones cut a cell into equal parts.
-_CELLS_PER_DOUBLING = 128
+_BANDS_PER_DOUBLING = 128
 _PARTS_PER_CELL = 16_384
-_FIRST_CELL = (
-    f"if(value = 0, 0D, signum(value) * floor({_CELLS_PER_DOUBLING} * (log2(abs(value)) + 1100)))"
-)
+_BAND = f"if(value = 0, 0, sign(value) * floor({_BANDS_PER_DOUBLING} * (log2(abs(value)) + 1100)))"
 
 
 def exact_quantiles(
@@ -35,17 +34,21 @@ def exact_quantiles(
     Each pass counts the values in cells and looks closer at only those cells that hold a wanted
     rank. Millions of rows take two passes and a trillion about four; no pass shuffles the rows.
     """
-    as_doubles = ", ".join(f"double({name})" for name in columns)
-    values = rows.selectExpr(f"posexplode(array({as_doubles})) AS (column_no, value)")
-    values = values.where("abs(value) < double('inf')")
-
-    first = _count_cells(values, _FIRST_CELL)
-    histograms = [_Histogram(first[first.column_no == no], probabilities) for no in range(len(columns))]
+    numbered = ", ".join(f"{no}, double({name})" for no, name in enumerate(columns))
+    values = (
+        rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, value)")
+        .where("abs(value) < double('inf')")
+        .selectExpr("*", f"int({_BAND}) AS band")
+    )
+    cells = _count_cells(values)
+    histograms = [
+        _Histogram(cells[cells.column_no == no], probabilities) for no in range(len(columns))
+    ]
     while not (coarse := pd.concat([each.coarse_cells() for each in histograms])).empty:
-        finer = _count_cells(values, _finer_cell(coarse))
+        cells = _count_parts(values, coarse)
         for no, histogram in enumerate(histograms):
-            histogram.refine(finer[finer.column_no == no])
-    return {name: histogram.quantiles() for name, histogram in zip(columns, histograms)}
+            histogram.refine(cells[cells.column_no == no])
+    return {name: each.quantiles() for name, each in zip(columns, histograms, strict=True)}
 
 
 def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
@@ -53,25 +56,28 @@ def exact_quantile(rows: DataFrame, column: str, probability: float) -> float |
     return exact_quantiles(rows, [column], [probability])[column][0]
 
 
-def with_value_ranks(rows: DataFrame, groups: Grouping, value: str) -> DataFrame:
-    """Prepare non-null values for :func:`grouped_quantile` by counting the rows on either side."""
-    one = F.lit(1)
-    return with_running_sums(rows, groups, [value, groups.row_id], {"_rank": one}, {"_rest": one})
+def grouped_quantile(
+    rows: DataFrame, groups: Grouping, value: str, probability: float, name: str
+) -> DataFrame:
+    """One row per group with a quantile of its values, which must not be null."""
+    ranked = with_position(rows, groups, [value, groups.row_id], "value_rank", "n_values")
+    return quantile_of_ranked(ranked, groups.keys, value, probability, name)
 
 
-def grouped_quantile(
-    ranked: DataFrame, keys: Sequence[str], value: str, probability: Column | float, name: str
+def quantile_of_ranked(
+    ranked: DataFrame, keys: Sequence[str], value: str, probability: float | str, name: str
 ) -> DataFrame:
-    """One quantile per group from :func:`with_value_ranks`; only two rows of each are shuffled.
+    """A quantile per group of rows that know their ``value_rank`` among the group's ``n_values``.
 
-    The position is computed in decimals, where 0.07 * 100 is exactly 7.
+    Only the two rows next to the quantile are needed. Its position is computed in decimals, where
+    0.07 * 100 is exactly 7.
     """
-    last_rank = F.expr("CAST(_rank + _rest - 1 AS decimal(18, 0))")
-    position = F.lit(probability).cast("decimal(18, 17)") * last_rank
-    neighbours = ranked.withColumn("_position", position).where("abs(_rank - 1 - _position) < 1")
+    position = f"CAST({probability} AS decimal(18, 17)) * CAST(n_values - 1 AS decimal(18, 0))"
+    neighbours = ranked.where(f"abs(value_rank - 1 - double({probability}) * (n_values - 1)) < 2")
+    neighbours = neighbours.where(f"abs(value_rank - 1 - {position}) < 1")
     lower, upper = f"min({value})", f"max({value})"
-    between = f"{lower} + ({upper} - {lower}) * double(min(_position) % 1)"
-    return neighbours.groupBy(*keys).agg(F.expr(between).alias(name))
+    between = f"{lower} + ({upper} - {lower}) * double(min({position}) % 1)"
+    return neighbours.groupBy(*keys).agg(F.expr(f"{between} AS {name}"))
 
 
 class _Histogram:
@@ -98,7 +104,8 @@ class _Histogram:
         """The wanted quantiles, once no coarse cell is left."""
         if self._cells.empty:
             return [None] * len(self._positions)
-        value_at = dict(zip(self._ranks.tolist(), map(Fraction, self._locate()[1])))
+        _, values = self._locate()
+        value_at = dict(zip(self._ranks.tolist(), map(Fraction, values), strict=True))
         return [
             float(value_at[math.floor(at)] * (1 - at % 1) + value_at[math.ceil(at)] * (at % 1))
             for at in self._positions
@@ -110,28 +117,24 @@ class _Histogram:
         cell_nos = np.searchsorted(ends, self._ranks, side="right")
         low, high, n = (self._cells[name].to_numpy()[cell_nos] for name in ("low", "high", "n"))
         to_end = ends[cell_nos] - self._ranks
-        return cell_nos, np.select([(low == high) | (to_end == n), to_end == 1], [low, high], np.nan)
+        is_low, is_high = (low == high) | (to_end == n), to_end == 1
+        return cell_nos, np.select([is_low, is_high], [low, high], np.nan)
+
+
+def _count_cells(values: DataFrame, *finer_keys: str) -> pd.DataFrame:
+    measures = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
+    cells = values.groupBy("column_no", "band", *finer_keys).agg(*map(F.expr, measures))
+    return cells.drop(*finer_keys).toArrow().to_pandas()
 
 
-def _count_cells(values: DataFrame, cell: str) -> pd.DataFrame:
-    counted = (
-        values.groupBy("column_no", F.expr(cell).alias("cell"))
-        .agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS n"))
-        .where("cell IS NOT NULL")
-        .drop("cell")
+def _count_parts(values: DataFrame, coarse: pd.DataFrame) -> pd.DataFrame:
+    """Cut coarse cells, at most two per quantile, into equal parts, or into values if small."""
+    bounds = coarse.rename(columns={"low": "start", "high": "end", "n": "size"})
+    table = values.sparkSession.createDataFrame(pa.Table.from_pandas(bounds, preserve_index=False))
+    equal_part = f"floor((value - start) / (end - start) * {_PARTS_PER_CELL})"
+    inside = (
+        values.join(F.broadcast(table), ["column_no", "band"])
+        .where("value BETWEEN start AND end")
+        .selectExpr("*", f"if(size <= {_PARTS_PER_CELL}, value, {equal_part}) AS part")
     )
-    return counted.toArrow().to_pandas()
-
-
-def _finer_cell(coarse: pd.DataFrame) -> str:
-    """SQL for the part of a coarse cell that holds a value; a small cell falls into its values."""
-    branches = []
-    for no, cell in enumerate(coarse.itertuples()):
-        low, high = f"{cell.low!r}D", f"{cell.high!r}D"
-        equal_part = f"double(floor((value - {low}) / ({high} - {low}) * {_PARTS_PER_CELL}))"
-        part = "value" if cell.n <= _PARTS_PER_CELL else equal_part
-        branches.append(
-            f"WHEN column_no = {cell.column_no} AND value >= {low} AND value <= {high} "
-            f"THEN named_struct('coarse', {no}, 'part', {part})"
-        )
-    return f"CASE {' '.join(branches)} END"
+    return _count_cells(inside, "start", "part")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.risk import FLAGGED_LEVELS, count_flag, level_counts
 from ledgerwatch.operators.running import with_global_rank
-from ledgerwatch.schema import REVIEW_COLUMNS
+from ledgerwatch.schema import REVIEW_COLUMNS, row_id_of
+from ledgerwatch.settings import SettingsError
 
 TOP_ANOMALY_COLUMNS = (
     "transactionid",
@@ -25,38 +26,38 @@ TOP_ANOMALY_COLUMNS = (
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first n rows with their ``rank_no``. Each task keeps its best n; nothing is sorted whole."""
-    return rows.orderBy(*order).limit(n).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    """The first n rows with their ``rank_no``. Each task passes on only its own best n."""
+    best = rows.orderBy(*order).limit(n)
+    return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_anomalies(results: DataFrame, row_id: str = "transactionid", n: int = 10) -> DataFrame:
+def top_anomalies(results: DataFrame, n: int = 10) -> DataFrame:
     """The flagged transactions with the lowest forest scores."""
-    ranked = top(results.where("combined_flag = 1"), ["if_score", row_id], n)
-    return ranked.select(*(name for name in TOP_ANOMALY_COLUMNS if name in ranked.columns))
+    ranked = top(results.where("combined_flag = 1"), ["if_score", row_id_of(results)], n)
+    return ranked.selectExpr(*(name for name in TOP_ANOMALY_COLUMNS if name in ranked.columns))
 
 
-def review_list(
-    results: DataFrame, row_id: str = "transactionid", levels: Sequence[str] = FLAGGED_LEVELS
-) -> DataFrame:
+def review_list(results: DataFrame, levels: Sequence[str] = FLAGGED_LEVELS) -> DataFrame:
     """Every transaction of the chosen risk levels, ranked from the most anomalous one."""
     unknown = sorted(set(levels) - set(FLAGGED_LEVELS))
     if unknown:
-        raise ValueError(f"risk levels must be among {FLAGGED_LEVELS}, got {unknown}")
+        raise SettingsError(f"risk levels must be among {FLAGGED_LEVELS}, got {unknown}")
+    row_id = row_id_of(results)
     shown = [name for name in REVIEW_COLUMNS if name in results.columns and name != row_id]
-    chosen = results.where(F.col("risk_level").isin(*levels)).select(row_id, *shown, "if_score")
+    chosen = results.where(F.col("risk_level").isin(*levels)).selectExpr(row_id, *shown, "if_score")
     ranked = with_global_rank(chosen, ["if_score", row_id], "rank_no")
-    return ranked.select(row_id, "rank_no", *shown, "if_score")
+    return ranked.selectExpr(row_id, "rank_no", *shown, "if_score")
 
 
 def account_risk_ranking(results: DataFrame) -> DataFrame:
     """Every account, ranked by its High and then its Medium transactions."""
     accounts = results.groupBy("accountid").agg(
-        F.count("*").alias("n_transactions"),
-        F.sum("transactionamount").alias("total_amount"),
-        count_flag("zscore_flag").alias("n_zscore_flagged"),
+        F.expr("count(*) AS n_transactions"),
+        F.expr("sum(transactionamount) AS total_amount"),
+        count_flag("zscore_flag", "n_zscore_flagged"),
         *level_counts(),
         F.expr("sum(if(combined_flag = 1, transactionamount, 0D)) AS flagged_amount"),
-        F.min("if_score").alias("min_if_score"),
+        F.expr("min(if_score) AS min_if_score"),
     )
     order = [F.desc("n_high"), F.desc("n_medium"), "accountid"]
     return with_global_rank(accounts.drop("n_normal"), order, "rank_no")

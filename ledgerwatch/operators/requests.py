@@ -7,23 +7,27 @@ they are computed once per distinct text, and a request only draws its own two l
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.dates import calendar_fields
 from ledgerwatch.functions.risk import verdicts
-from ledgerwatch.operators.baselines import fit_baselines, with_baselines
-from ledgerwatch.operators.features import location_shares, with_encodings
+from ledgerwatch.operators.features import features_by_scope
 from ledgerwatch.operators.forest import score_within_groups
-from ledgerwatch.operators.grouping import Grouping, shuffle_partitions
-from ledgerwatch.operators.quantiles import grouped_quantile, with_value_ranks
+from ledgerwatch.operators.grouping import Grouping
+from ledgerwatch.operators.quantiles import quantile_of_ranked
 from ledgerwatch.operators.running import with_position
 from ledgerwatch.operators.summaries import kpi_summary
 from ledgerwatch.operators.uploads import clean_records, file_records
-from ledgerwatch.operators.velocity import with_velocity
 from ledgerwatch.schema import REVIEW_COLUMNS
-from ledgerwatch.settings import CONTAMINATION_PERCENTS, DEFAULTS, ZSCORE_THRESHOLDS
-from ledgerwatch.workspace import Lookup, concurrently, materialize
+from ledgerwatch.settings import (
+    CONTAMINATION_PERCENTS,
+    DEFAULTS,
+    ZSCORE_THRESHOLDS,
+    shuffle_partitions,
+)
+from ledgerwatch.workspace import Lookup, materialize
 
 _RECORDS_PER_BLOCK = 64
 
@@ -35,19 +39,13 @@ def score_contents(contents: DataFrame) -> DataFrame:
     """
     records = materialize(file_records(contents, "content_hash"))
     files = Grouping(records, ["content_hash"], "record_no")
-    cleaned = materialize(clean_records(records, files))
-    accounts, locations = files.refined(cleaned, "accountid"), files.refined(cleaned, "location")
-    baselines, shares, sizes = concurrently(
-        contents.sparkSession,
-        lambda: Lookup.store(fit_baselines(cleaned, accounts.keys)),
-        lambda: Lookup.store(location_shares(cleaned, files.keys).drop("n_transactions")),
-        lambda: Lookup.store(cleaned.groupBy(*files.keys).agg(F.count("*").alias("n_scored"))),
-    )
-    timed = with_velocity(cleaned, accounts).withColumns(calendar_fields())
-    features = with_encodings(with_baselines(timed, accounts, baselines), locations, shares)
-    scored = score_within_groups(files.join(features, sizes), files.keys, "record_no", "n_scored")
-    if files.hot:
-        scored = materialize(scored)
+
+    def stored_if_hot(rows: DataFrame) -> DataFrame:
+        """The steps that spread a hot file read their input more than once."""
+        return materialize(rows) if files.hot else rows
+
+    features = features_by_scope(stored_if_hot(clean_records(records, files)), files)
+    scored = stored_if_hot(score_within_groups(features, files.keys, "n_scored"))
     return with_position(scored, files, ["raw_score", "record_no"], "score_rank")
 
 
@@ -57,15 +55,16 @@ def with_outcome(requests: DataFrame, files: DataFrame) -> DataFrame:
     The status is the first that applies of bad_settings, bad_upload, no_rows and ok.
 
     Args:
-        files: per ``upload_id`` its ``content_hash``, ``file_status``, ``missing_names``, ``n_scored``.
+        files: each ``upload_id`` with its ``content_hash``, ``file_status``, ``missing_names`` and
+            ``n_scored``, which is null if nothing was scored.
     """
     defaults = {
-        "contamination": F.coalesce("contamination", F.lit(DEFAULTS.contamination)),
-        "zscore_threshold": F.coalesce("zscore_threshold", F.lit(DEFAULTS.zscore_threshold)),
+        name: F.expr(f"coalesce({name}, {getattr(DEFAULTS, name)}D)")
+        for name in ("contamination", "zscore_threshold")
     }
     lowest, highest = CONTAMINATION_PERCENTS[0] / 100, CONTAMINATION_PERCENTS[-1] / 100
     loosest, strictest = ZSCORE_THRESHOLDS[0], ZSCORE_THRESHOLDS[-1]
-    outcome = F.expr(f"""
+    outcome = f"""
         CASE WHEN contamination NOT BETWEEN {lowest}D AND {highest}D
                THEN array('bad_settings', 'contamination is not between {lowest} and {highest}')
              WHEN zscore_threshold NOT BETWEEN {loosest}D AND {strictest}D
@@ -73,18 +72,18 @@ def with_outcome(requests: DataFrame, files: DataFrame) -> DataFrame:
              WHEN file_status IS NULL THEN array('bad_upload', 'unknown upload')
              WHEN file_status != 'ok'
                THEN array('bad_upload', concat_ws(': ', file_status, nullif(missing_names, '')))
-             WHEN n_scored = 0 THEN array('no_rows', 'no record has all the values it needs')
+             WHEN n_scored IS NULL THEN array('no_rows', 'no record has all the values it needs')
              ELSE array('ok', NULL)
-        END""")
+        END"""
     return (
         Grouping(requests, ["upload_id"], "request_id")
         .join(requests.withColumns(defaults), Lookup.store(files))
-        .withColumns({"status": outcome[0], "reason": outcome[1]})
-        .select(*requests.columns, "status", "reason", "content_hash", "n_scored")
+        .withColumns({"status": F.expr(f"{outcome}[0]"), "reason": F.expr(f"{outcome}[1]")})
+        .drop("file_status", "missing_names")
     )
 
 
-def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, scores: Lookup) -> DataFrame:
     """One judged row per request and scored record of its file.
 
     Both sides can be lopsided: a huge file, or a file that many requests name. So a request asks
@@ -94,39 +93,24 @@ def answer_requests(requests: DataFrame, scores: DataFrame) -> DataFrame:
         requests: stored rows of :func:`with_outcome`.
         scores: stored rows of :func:`score_contents`.
     """
-    accepted = requests.where("status = 'ok'").select(
+    accepted = requests.where("status = 'ok'").selectExpr(
         "request_id", "upload_id", "content_hash", "n_scored", "contamination", "zscore_threshold"
     )
-    wanted = scores.join(accepted.select("content_hash").distinct(), "content_hash", "semi")
-    blocks = Lookup.store(
-        wanted.drop("n_scored").withColumn("_block", F.expr(f"(score_rank - 1) DIV {_RECORDS_PER_BLOCK}"))
-    )
-    every_block = F.expr(f"explode(sequence(0, (n_scored - 1) DIV {_RECORDS_PER_BLOCK}))")
+    block_no = f"(score_rank - 1) DIV {_RECORDS_PER_BLOCK} AS _block"
+    blocks = replace(scores, rows=scores.rows.selectExpr("* EXCEPT (n_scored)", block_no))
     orders = materialize(
         accepted.join(_cutoffs(accepted, blocks), "request_id")
-        .withColumn("_block", every_block)
-        .repartition(shuffle_partitions(requests), "request_id", "_block")
+        .selectExpr("*", f"explode(sequence(0, (n_scored - 1) DIV {_RECORDS_PER_BLOCK})) AS _block")
+        .repartition(shuffle_partitions(requests.sparkSession), "request_id", "_block")
     )
     return (
         Grouping(orders, ["content_hash", "_block"], "request_id")
         .join(orders, blocks, "inner")
-        .withColumns(verdicts(F.col("score_cutoff"), F.col("zscore_threshold")))
+        .withColumns(verdicts("score_cutoff", "zscore_threshold"))
         .drop("_block", "n_scored", "score_cutoff")
     )
 
 
-def _cutoffs(requests: DataFrame, scores: Lookup) -> DataFrame:
-    """Each request's cut-off, from the few scores ranked next to its contamination."""
-    nearest = "bigint(contamination * (n_scored - 1))"
-    probes = requests.withColumn("score_rank", F.expr(f"explode(sequence({nearest}, {nearest} + 2))"))
-    ranked = (
-        Grouping(probes, ["content_hash", "score_rank"], "request_id")
-        .join(probes, scores, "inner")
-        .selectExpr("*", "score_rank AS _rank", "n_scored - score_rank AS _rest")
-    )
-    return grouped_quantile(ranked, ["request_id"], "raw_score", F.col("contamination"), "score_cutoff")
-
-
 def request_kpis(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Every request's status with the headline figures of its results; zeros where it failed."""
     answered = requests.select("request_id", "upload_id", "status")
@@ -138,10 +122,23 @@ def download_rows(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Each request's flagged records of the levels in its ``risk_filter``, ranked by score."""
     flagged = results.where("combined_flag = 1")
     by_request = Grouping(flagged, ["request_id"], "record_no")
+    filters = Lookup.store(requests.select("request_id", "risk_filter"))
     chosen = (
-        by_request.join(flagged, Lookup.store(requests.select("request_id", "risk_filter")), "inner")
+        by_request.join(flagged, filters, "inner")
         .where("risk_filter IS NULL OR array_contains(risk_filter, risk_level)")
-        .select("request_id", "record_no", *REVIEW_COLUMNS, "if_score")
+        .selectExpr("request_id", "record_no", *REVIEW_COLUMNS, "if_score")
     )
     ranked = with_position(chosen, by_request, ["if_score", "record_no"], "rank_no")
-    return ranked.select("request_id", "record_no", "rank_no", *REVIEW_COLUMNS, "if_score")
+    return ranked.selectExpr("request_id", "record_no", "rank_no", *REVIEW_COLUMNS, "if_score")
+
+
+def _cutoffs(requests: DataFrame, scores: Lookup) -> DataFrame:
+    """Each request's cut-off, from the few scores ranked next to its contamination."""
+    nearest = "bigint(contamination * (n_scored - 1))"
+    probes = requests.selectExpr("*", f"explode(sequence({nearest}, {nearest} + 2)) AS score_rank")
+    ranked = (
+        Grouping(probes, ["content_hash", "score_rank"], "request_id")
+        .join(probes, scores, "inner")
+        .selectExpr("*", "score_rank AS value_rank", "n_scored AS n_values")
+    )
+    return quantile_of_ranked(ranked, ["request_id"], "raw_score", "contamination", "score_cutoff")

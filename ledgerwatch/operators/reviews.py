@@ -10,12 +10,13 @@ from fractions import Fraction
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import literal
+from ledgerwatch.operators import sweeps
 from ledgerwatch.operators.cleaning import keep_last
 from ledgerwatch.operators.running import with_global_rank
-from ledgerwatch.operators.sweeps import per_setting, per_threshold, score_cutoffs, thresholds_exceeded
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.workspace import materialize
 
@@ -43,9 +44,9 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 def rule_against_verdicts(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """The confusion matrix, precision and recall of each z-score threshold."""
-    counted = scored.join(labels, "transactionid").groupBy(thresholds_exceeded(), "is_fraud").count()
-    matrix = per_threshold(
-        counted,
+    cases = scored.join(labels, "transactionid")
+    matrix = sweeps.per_threshold(
+        cases.groupBy(sweeps.thresholds_exceeded(), "is_fraud").count(),
         """coalesce(sum(if({flagged} AND is_fraud, count, 0)), 0) AS true_positives,
            coalesce(sum(if({flagged} AND NOT is_fraud, count, 0)), 0) AS false_positives,
            coalesce(sum(if(NOT {flagged} AND is_fraud, count, 0)), 0) AS false_negatives,
@@ -59,7 +60,7 @@ def rule_against_verdicts(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def tune_settings(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """The F1 score of every pair of settings. Of the best, the one that flags least is ``chosen``."""
+    """The F1 score of each of the 180 settings. Of the best, the one flagging least is chosen."""
     conditions = {
         "n_labelled": "true",
         "n_fraud": "is_fraud",
@@ -68,8 +69,9 @@ def tune_settings(scored: DataFrame, labels: DataFrame) -> DataFrame:
     }
     f1 = "coalesce(try_divide(2 * true_positives, n_fraud + true_positives + false_positives), 0D)"
     best_first = Window.orderBy(F.desc("f1"), "contamination_pct", F.desc("zscore_threshold"))
+    cases = scored.join(labels, "transactionid")
     return (
-        per_setting(scored.join(labels, "transactionid"), score_cutoffs(scored), ["is_fraud"])
+        sweeps.per_setting(cases, sweeps.score_cutoffs(scored), ["is_fraud"])
         .groupBy("contamination_pct", "zscore_threshold")
         .agg(*(F.expr(f"sum(if({test}, n, 0)) AS {name}") for name, test in conditions.items()))
         .withColumn("f1", F.expr(f1))
@@ -77,42 +79,44 @@ def tune_settings(scored: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def learn_outcomes(features: DataFrame, labels: DataFrame, train_share: float = 0.8) -> OutcomeEstimates:
+def learn_outcomes(
+    features: DataFrame, labels: DataFrame, train_share: float = 0.8
+) -> OutcomeEstimates:
     """Train a logistic model on the earlier labelled transactions and test it on the later ones."""
-    cases = materialize(features.join(labels, "transactionid"))
-    cases = with_global_rank(cases, ["transactiondate", "transactionid"], "case_no")
-    n_train = math.floor(Fraction(str(train_share)) * cases.count())
-    cases = cases.withColumn("row_role", F.expr(f"if(case_no <= {n_train}, 'train', 'test')"))
+    labelled = features.selectExpr("transactionid", "transactiondate", *FEATURES)
+    labelled = materialize(labelled.join(labels, "transactionid"))
+    cases = with_global_rank(labelled, ["transactiondate", "transactionid"], "case_no")
+    trains = f"case_no <= {math.floor(Fraction(str(train_share)) * cases.count())}"
 
-    probability = _fit_probability(cases.where(f"case_no <= {n_train}"))
-    test_auc = _area_under_roc(cases.where(f"case_no > {n_train}"), probability)
-    log.info("trained on %d cases; area under the ROC curve on the later ones: %s", n_train, test_auc)
+    probability = _fit_probability(cases.where(trains))
+    test_auc = _area_under_roc(cases.where(f"NOT {trains}"), probability)
+    log.info("area under the ROC curve on the held-out cases: %s", test_auc)
 
-    roles = cases.select("transactionid", "row_role", "is_fraud")
-    probabilities = features.join(roles, "transactionid", "left").select(
+    roles = cases.selectExpr("transactionid", "is_fraud", f"if({trains}, 'train', 'test') AS role")
+    probabilities = features.join(roles, "transactionid", "left").selectExpr(
         "transactionid",
-        F.expr("coalesce(row_role, 'unlabelled') AS row_role"),
+        "coalesce(role, 'unlabelled') AS row_role",
         "is_fraud",
-        probability.alias("fraud_probability"),
+        f"{probability} AS fraud_probability",
     )
     return OutcomeEstimates(probabilities, test_auc)
 
 
-def _fit_probability(train: DataFrame) -> Column:
-    """The fitted model as a column expression, so that scoring the ledger needs no vectors."""
+def _fit_probability(train: DataFrame) -> str:
+    """The fitted model as an SQL expression, so that scoring the ledger needs no vectors."""
     n_rows, fraud_share = train.selectExpr("count(*)", "avg(int(is_fraud))").first()
     if fraud_share in (None, 0, 1):
-        return F.lit(fraud_share).cast("double")
+        return literal(fraud_share)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     examples = assembler.transform(train).selectExpr("features", "double(is_fraud) AS label")
     # A penalty worth one row keeps the weights finite when the verdicts can be separated.
-    model = LogisticRegression(regParam=1 / n_rows, tol=1e-9).fit(examples)
-    terms = [f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients.toArray(), FEATURES)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+    model = LogisticRegression(regParam=1 / n_rows).fit(examples)
+    weights = map(literal, model.coefficients.toArray())
+    terms = " + ".join(f"{weight} * {name}" for weight, name in zip(weights, FEATURES, strict=True))
+    return f"1 / (1 + exp(-({literal(model.intercept)} + {terms})))"
 
 
-def _area_under_roc(test: DataFrame, probability: Column) -> float | None:
-    judged = test.select(probability.alias("rawPrediction"), F.expr("double(is_fraud) AS label"))
-    if judged.dropna().select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator().evaluate(judged)
+def _area_under_roc(test: DataFrame, probability: str) -> float | None:
+    judged = test.selectExpr(f"{probability} AS rawPrediction", "double(is_fraud) AS label")
+    (has_both_verdicts,) = judged.dropna().selectExpr("min(label) < max(label)").first()
+    return BinaryClassificationEvaluator().evaluate(judged) if has_both_verdicts else None

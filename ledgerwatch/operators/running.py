@@ -7,130 +7,136 @@ The window runs within each slice, and the totals of the other slices are carrie
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.moments import MOMENTS_TYPE, merged, moments
+from ledgerwatch.functions.moments import as_moments, merged, moments
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.workspace import materialize
 
-_START = Window.unboundedPreceding
 
+def so_far(partition: Sequence[str], order: Sequence[str], include_row: bool = True) -> str:
+    """An ``OVER`` clause whose frame only grows, which Spark updates instead of summing anew."""
+    last_row = "CURRENT ROW" if include_row else "1 PRECEDING"
+    return f"""OVER (PARTITION BY {", ".join(partition)} ORDER BY {", ".join(order)}
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"""
 
-def with_running_sums(
-    rows: DataFrame,
-    groups: Grouping,
-    order: Sequence[str],
-    up_to: dict[str, Column],
-    after: dict[str, Column] | None = None,
+
+class Slices:
+    """Ordered groups, each hot one cut into consecutive slices that a task can hold.
+
+    Range boundaries differ between evaluations, so the slices are written before they are used.
+
+    Args:
+        order: columns that put the rows of a group in a unique order.
+        eligible: a condition that keeps the groups that fail it whole.
+
+    Attributes:
+        rows: all the rows; with the column ``_slice`` if any group is hot.
+        partition: the columns by which to partition windows over these rows.
+    """
+
+    def __init__(
+        self, rows: DataFrame, groups: Grouping, order: Sequence[str], eligible: str = "true"
+    ) -> None:
+        self.rows, self.partition = rows, groups.keys
+        self._keys = groups.keys
+        self._hot_rows: DataFrame | None = None
+        if groups.hot:
+            ordinary, hot = groups.split(rows, eligible)
+            n_slices = groups.tasks_for(sum(groups.hot.values()))
+            ranged = hot.repartitionByRange(n_slices, *groups.keys, *order)
+            self._hot_rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+            self.rows = ordinary.selectExpr("*", "-1 AS _slice").unionByName(self._hot_rows)
+            self.partition = [*groups.keys, "_slice"]
+
+    def carry_sums(
+        self, rows: DataFrame, earlier: Mapping[str, str], later: Mapping[str, str]
+    ) -> DataFrame:
+        """Complete sums that were taken within slices with the totals of the other slices.
+
+        Args:
+            earlier: for columns of ``rows``, the value whose total over earlier slices is added.
+            later: the same for later slices.
+        """
+        if self._hot_rows is None:
+            return rows
+        terms: dict[str, list[str]] = {name: [] for name in (*earlier, *later)}
+        for values, direction in ((earlier, "ASC"), (later, "DESC")):
+            others = so_far(self._keys, [f"_slice {direction}"], include_row=False)
+            for name, value in values.items():
+                terms[name].append(f"coalesce(sum(sum({value})) {others}, 0)")
+        fields = ", ".join(f"{' + '.join(parts)} AS {name}" for name, parts in terms.items())
+        totals = self._hot_rows.groupBy(self.partition).agg(F.expr(f"struct({fields}) AS _carried"))
+        whole = {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in terms}
+        return self._carry(rows, totals, whole)
+
+    def carry_moments(self, rows: DataFrame, name: str) -> DataFrame:
+        """Merge the moments of the amounts in earlier slices into the column ``name``."""
+        if self._hot_rows is None:
+            return rows
+        # Slice means are taken relative to the first one, so that large amounts cost no precision.
+        totals = (
+            self._hot_rows.groupBy(*self.partition)
+            .agg(moments().alias("own"))
+            .selectExpr("*", f"first(own.mean) {so_far(self._keys, ['_slice'])} AS anchor")
+            .selectExpr("*", "own.mean - anchor AS gap")
+        )
+        earlier = so_far(self._keys, ["_slice"], include_row=False)
+        n = f"sum(own.n) {earlier}"
+        mean_gap = f"sum(own.n * gap) {earlier} / {n}"
+        variance = f"sum(own.m2 + own.n * gap * gap) {earlier} / {n} - pow({mean_gap}, 2)"
+        low, high = f"min(own.low) {earlier}", f"max(own.high) {earlier}"
+        carried = as_moments(n, f"anchor + {mean_gap}", variance, low, high).alias("_carried")
+        whole = {name: merged("_carried", name)}
+        return self._carry(rows, totals.select(*self.partition, carried), whole)
+
+    def _carry(self, rows: DataFrame, totals: DataFrame, whole: dict[str, Column]) -> DataFrame:
+        """A range partitioning leaves at most one total per hot group plus one per partition."""
+        joined = rows.join(F.broadcast(totals), self.partition, "left")
+        return joined.withColumns(whole).drop("_carried")
+
+
+def with_position(
+    rows: DataFrame, groups: Grouping, order: Sequence[str], name: str, size: str | None = None
 ) -> DataFrame:
-    """Add sums over each row's group, in linear time. Sums of nothing are 0.
+    """Number the rows of each group from 1.
 
     Args:
         order: columns that put the rows of a group in a unique order.
-        up_to: values to sum from the start of the group through the row, by new column name.
-        after: values to sum over the rows that follow it, by new column name.
+        size: name of a further column for the number of rows in the group.
     """
-    after = after or {}
-    rows, hot_rows, partition = _slice(rows, groups, order)
-    rows = rows.withColumns(
-        _sums(up_to, partition, order, F.asc, last_row=0)
-        | _sums(after, partition, order, F.desc, last_row=-1)
-    )
-    if hot_rows is None:
-        return rows
-
-    totals = hot_rows.groupBy(*partition).agg(
-        *(F.sum(value).alias(name) for name, value in (up_to | after).items())
-    )
-    earlier = _sums({name: name for name in up_to}, groups.keys, ["_slice"], F.asc, last_row=-1)
-    later = _sums({name: name for name in after}, groups.keys, ["_slice"], F.desc, last_row=-1)
-    carried = F.struct(*(value.alias(name) for name, value in (earlier | later).items()))
-    whole = {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in up_to | after}
-    return _carry(rows, totals, partition, carried).withColumns(whole).drop("_carried")
-
-
-def with_position(rows: DataFrame, groups: Grouping, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1."""
-    return with_running_sums(rows, groups, order, {name: F.lit(1)})
+    slices = Slices(rows, groups, order)
+    in_order = f"PARTITION BY {', '.join(slices.partition)} ORDER BY {', '.join(order)}"
+    counts = [f"bigint(row_number() OVER ({in_order})) AS {name}"]
+    if size:
+        every_row = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        counts.append(f"count(*) OVER ({in_order} {every_row}) AS {size}")
+    both_ways = {size: "1"} if size else {}
+    numbered = slices.rows.selectExpr("*", *counts)
+    return slices.carry_sums(numbered, {name: "1", **both_ways}, both_ways).drop("_slice")
 
 
 def with_running_moments(
     rows: DataFrame, groups: Grouping, order: Sequence[str], name: str, include_row: bool
 ) -> DataFrame:
     """Add the moments of the group's amounts before each row, or up to and including it."""
-    rows, hot_rows, partition = _slice(rows, groups, order)
-    so_far = Window.partitionBy(*partition).orderBy(*order)
-    so_far = so_far.rowsBetween(_START, 0 if include_row else -1)
-    rows = rows.withColumn(name, moments("transactionamount", so_far))
-    if hot_rows is None:
-        return rows
-
-    # Slice means are taken relative to the first one, so that large amounts cost no precision.
-    slices = Window.partitionBy(*groups.keys).orderBy("_slice")
-    totals = (
-        hot_rows.groupBy(*partition)
-        .agg(moments("transactionamount").alias("own"))
-        .withColumn("anchor", F.first("own.mean").over(slices))
-        .withColumn("gap", F.expr("own.mean - anchor"))
-    )
-    earlier = slices.rowsBetween(_START, -1)
-    n = F.sum("own.n").over(earlier)
-    gap = F.sum(F.expr("own.n * gap")).over(earlier) / n
-    m2 = F.sum(F.expr("own.m2 + own.n * gap * gap")).over(earlier) - n * gap * gap
-    low, high = F.min("own.low").over(earlier), F.max("own.high").over(earlier)
-    carried = F.struct(n, F.col("anchor") + gap, m2, low, high).cast(MOMENTS_TYPE)
-    joined = _carry(rows, totals, partition, carried)
-    return joined.withColumn(name, merged("_carried", name)).drop("_carried")
+    slices = Slices(rows, groups, order)
+    within_slice = moments(over=so_far(slices.partition, order, include_row))
+    return slices.carry_moments(slices.rows.withColumn(name, within_slice), name).drop("_slice")
 
 
 def with_global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 with a distributed sort; only the partition sizes are collected."""
-    ranged = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    places = ("spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
+    ranged = materialize(rows.orderBy(*order).selectExpr("*", *places))
     parts = sorted(ranged.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)
     first_ranks = accumulate((size for _, _, size in parts), initial=1)
-    for (part, first_serial, _), first_rank in zip(parts, first_ranks):
+    for (part, first_serial, _), first_rank in zip(parts, first_ranks, strict=False):
         shifts[part] = first_rank - first_serial
     shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[_part]"
-    return ranged.withColumn(name, F.expr(f"_serial + {shift}")).drop("_part", "_serial")
-
-
-def _slice(
-    rows: DataFrame, groups: Grouping, order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None, list[str]]:
-    """All rows, the sliced hot rows if there are any, and the columns to partition windows by.
-
-    Range boundaries differ between evaluations, so the slices are written before they are used.
-    """
-    if not groups.hot:
-        return rows, None, groups.keys
-    ordinary, hot = groups.split(rows)
-    ranged = hot.repartitionByRange(groups.tasks_for(sum(groups.hot.values())), *groups.keys, *order)
-    hot = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    return ordinary.withColumn("_slice", F.lit(-1)).unionByName(hot), hot, [*groups.keys, "_slice"]
-
-
-def _sums(values, partition, order, direction, last_row: int) -> dict[str, Column]:
-    """Window sums over a frame that only grows, which Spark updates instead of recomputing."""
-    if not values:
-        return {}
-    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    frame = ordered.rowsBetween(_START, last_row)
-    return {name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, value in values.items()}
-
-
-def _carry(rows: DataFrame, totals: DataFrame, partition: list[str], carried: Column) -> DataFrame:
-    """Give each row of a slice the ``_carried`` value of that slice.
-
-    A range partitioning leaves at most one total per hot group plus one per partition.
-    """
-    bounded = F.broadcast(totals.select(*partition, carried.alias("_carried")))
-    return rows.join(bounded, partition, "left").drop("_slice")
+    return ranged.selectExpr("*", f"_serial + {shift} AS {name}").drop("_part", "_serial")

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def lot(row_id: str, seed: int | str) -> str:
+    """SQL for a row's place in a pseudo-random order of the table."""
+    return f"xxhash64(bigint({seed}), {row_id})"
 
-def lot(row_id: str, seed: Column | int) -> Column:
-    """A row's place in a pseudo-random order of the table."""
-    return F.xxhash64(F.lit(seed).cast("bigint"), row_id)
 
-
-def may_be_among_first(row_lot: Column, wanted: int, n_rows: Column | int) -> Column:
-    """A filter that keeps the ``wanted`` lowest lots of ``n_rows`` rows and only a few more.
+def may_be_among_first(row_lot: str, wanted: int, n_rows: int | str) -> str:
+    """An SQL filter that keeps the ``wanted`` lowest lots of ``n_rows`` rows and only a few more.
 
     It spares a sample the sort of the whole table. The margin exceeds ten standard deviations, so
     the chance of keeping too few is below 1e-20.
     """
-    expected = wanted + 10 * math.sqrt(wanted) + 100
-    return (row_lot / 2.0**64 + 0.5) * n_rows <= expected
+    expected = math.ceil(wanted + 10 * math.sqrt(wanted) + 100)
+    return f"(({row_lot} / pow(2, 64) + 0.5D) * {n_rows} <= {expected})"

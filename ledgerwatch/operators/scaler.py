@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.schema import FEATURES, quoted
 from ledgerwatch.sources.tables import read_output, write_table
 
@@ -50,7 +51,8 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scaler:
         """Read a scaler that :meth:`save` wrote."""
-        rows = sorted(read_output(spark, f"{folder}/scaler").collect(), key=lambda row: row.feature_no)
+        rows = read_output(spark, f"{folder}/scaler").collect()
+        rows.sort(key=lambda row: row.feature_no)
         means = {row.feature: row.mean_value for row in rows}
         scales = {row.feature: row.scale_value for row in rows}
         return cls(rows[0].n_rows if rows else 0, means, scales)
@@ -66,7 +68,8 @@ class Scaler:
 
     def scaled_sql(self, name: str) -> str:
         """The SQL expression for one standardised column."""
-        return f"(({name} - {self.means.get(name, 0.0)!r}D) / {self.scales.get(name, 1.0)!r}D)"
+        mean, scale = literal(self.means.get(name, 0)), literal(self.scales.get(name, 1))
+        return f"(({name} - {mean}) / {scale})"
 
     def transform(self, rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
         """Standardise the columns in place and leave the others as they are."""

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import finite, literal
 from ledgerwatch.schema import NUMERIC_COLUMNS
 from ledgerwatch.settings import CONTAMINATION_PERCENTS
 
-# Quantile estimates are off by at most 1 / _QUANTILE_ACCURACY of the rows.
-_QUANTILE_ACCURACY = 2_500
+# Quantile estimates are off by at most 1 / _ACCURACY of the rows.
+_ACCURACY = 2_500
 # 2^14 registers give distinct counts a standard error of 0.8%.
-_LOG_REGISTERS = 14
+_HLL_BITS = 14
 # With this many counters, a frequent item's count is off by less than 0.04% of the rows.
 _COUNTERS = 10_000
 
@@ -26,14 +27,13 @@ def approx_quantiles(
 ) -> DataFrame:
     """Quantiles of each column's finite values, in one pass."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    finite = (f"if(abs(double({name})) < double('inf'), double({name}), NULL) AS {name}" for name in columns)
     sketches = ", ".join(
         f"""struct('{name}' AS column_name, count({name}) AS n_values,
-                   percentile_approx({name}, array({shares}), {_QUANTILE_ACCURACY}) AS estimates)"""
+                   percentile_approx({name}, array({shares}), {_ACCURACY}) AS estimates)"""
         for name in columns
     )
     return (
-        transactions.selectExpr(*finite)
+        transactions.selectExpr(*(f"{finite(name)} AS {name}" for name in columns))
         .selectExpr(f"array({sketches}) AS sketches")
         .select(F.inline("sketches"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("no", "quantile_pct"))
@@ -44,19 +44,20 @@ def approx_quantiles(
 def approx_score_cutoffs(scored: DataFrame) -> DataFrame:
     """An estimated cut-off for each offered contamination, and exactly what it would flag."""
     shares = [percent / 100 for percent in CONTAMINATION_PERCENTS]
-    estimates = scored.agg(F.percentile_approx("raw_score", shares, _QUANTILE_ACCURACY)).first()[0]
+    estimates = scored.agg(F.percentile_approx("raw_score", shares, _ACCURACY)).first()[0]
+    cutoffs = map(literal, estimates or [None] * len(shares))
     outcomes = ", ".join(
         f"""struct({percent} AS contamination_pct, count(*) AS n_transactions,
-                   {cutoff!r}D AS score_cutoff, count_if(raw_score < {cutoff!r}D) AS n_below,
-                   count_if(raw_score <= {cutoff!r}D) AS n_at_or_below)"""
-        for percent, cutoff in zip(CONTAMINATION_PERCENTS, estimates or [0.0] * len(shares))
+                   {cutoff} AS score_cutoff, count_if(raw_score < {cutoff}) AS n_below,
+                   count_if(raw_score <= {cutoff}) AS n_at_or_below)"""
+        for percent, cutoff in zip(CONTAMINATION_PERCENTS, cutoffs, strict=True)
     )
     counted = scored.selectExpr(f"array({outcomes}) AS outcomes").select(F.inline("outcomes"))
     return counted.where("n_transactions > 0")
 
 
 def approx_frequent_locations(transactions: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """All locations with at least ``min_share`` of the rows, and none with under four fifths of it."""
+    """All locations with at least ``min_share`` of the rows, and none with under 80% of that."""
     cut = 0.9 * min_share
     counters = max(_COUNTERS, math.ceil(50 / min_share))
     sketch = f"approx_top_k(location, {math.ceil(1.25 / min_share)}, {counters})"
@@ -70,15 +71,15 @@ def approx_frequent_locations(transactions: DataFrame, min_share: float = 0.005)
 
 
 def approx_flagged_accounts(flagged: DataFrame) -> DataFrame:
-    """Active and flagged accounts per day, per month and overall, from rows with a ``zscore_flag``.
+    """Active and flagged accounts per day, month and overall, from rows with a ``zscore_flag``.
 
     The rows are sketched once, by day. Months and the total are unions of the daily sketches.
     """
     days = flagged.groupBy(F.expr("date(transactiondate) AS day")).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("sum(zscore_flag) AS n_flags"),
-        F.expr(f"hll_sketch_agg(accountid, {_LOG_REGISTERS}) AS active"),
-        F.expr(f"hll_sketch_agg(if(zscore_flag = 1, accountid, NULL), {_LOG_REGISTERS}) AS flagged"),
+        F.expr(f"hll_sketch_agg(accountid, {_HLL_BITS}) AS active"),
+        F.expr(f"hll_sketch_agg(if(zscore_flag = 1, accountid, NULL), {_HLL_BITS}) AS flagged"),
     )
     periods = "explode(array(string(day), substring_index(string(day), '-', 2), 'all'))"
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import month_start
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.schema import FEATURES
@@ -31,7 +32,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = exact_quantiles(rows, columns, [0.25, 0.5, 0.75])
 
     def summary(name: str) -> str:
-        q25, q50, q75 = ("double(NULL)" if q is None else f"{q!r}D" for q in quartiles[name])
+        q25, q50, q75 = map(literal, quartiles[name])
         return f"""struct(
             '{name}' AS column_name, count({name}) AS n_values, avg({name}) AS mean_value,
             stddev_samp({name}) AS std_value, double(min({name})) AS min_value,
@@ -65,12 +66,11 @@ def feature_correlation(rows: DataFrame) -> DataFrame:
 
 def flag_correlation(results: DataFrame) -> DataFrame:
     """How strongly each column of the correlation chart goes with being flagged."""
-    flags = ("combined_flag", "zscore_flag")
+    flags = ["combined_flag", "zscore_flag"]
     columns = [name for name in CORRELATED_COLUMNS if name in results.columns]
     pairs = correlations(results, [(name, flag) for name in columns for flag in flags])
-    return pairs.groupBy(F.col("column_a").alias("feature")).agg(
-        *(F.expr(f"max(if(column_b = '{flag}', correlation, NULL)) AS with_{flag}") for flag in flags)
-    )
+    by_flag = pairs.groupBy("column_a").pivot("column_b", flags).max("correlation")
+    return by_flag.toDF("feature", *(f"with_{flag}" for flag in flags))
 
 
 def feature_drift_by_month(features: DataFrame, scaler: Scaler) -> DataFrame:

@@ -13,10 +13,10 @@ from ledgerwatch.functions.risk import count_flag, level_counts, percent
 def kpi_summary(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rows in all and per risk level, the shares of the flagged levels, and the mean amount."""
     counts = results.groupBy(*scope).agg(
-        F.count("*").alias("n_transactions"),
-        count_flag("zscore_flag").alias("n_zscore_flagged"),
+        F.expr("count(*) AS n_transactions"),
+        count_flag("zscore_flag", "n_zscore_flagged"),
         *level_counts(),
-        F.avg("transactionamount").alias("avg_amount"),
+        F.expr("avg(transactionamount) AS avg_amount"),
     )
     return counts.select(
         *counts.columns[:-1],
@@ -32,7 +32,7 @@ def risk_breakdown(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     by_size = levels.orderBy(F.desc("n_transactions"), "risk_level")
     return (
         results.groupBy(*scope, "risk_level")
-        .agg(F.count("*").alias("n_transactions"))
+        .agg(F.expr("count(*) AS n_transactions"))
         .withColumn("n_all", F.sum("n_transactions").over(levels))
         .withColumn("share_pct", percent("n_transactions", "n_all"))
         .withColumn("rank_no", F.row_number().over(by_size))
@@ -43,11 +43,11 @@ def risk_breakdown(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def detector_agreement(results: DataFrame) -> DataFrame:
     """One row: how many transactions each detector flags, and how many they share."""
     counts = results.agg(
-        F.count("*").alias("n_transactions"),
-        count_flag("if_flag").alias("n_if_flagged"),
-        count_flag("zscore_flag").alias("n_zscore_flagged"),
+        F.expr("count(*) AS n_transactions"),
+        count_flag("if_flag", "n_if_flagged"),
+        count_flag("zscore_flag", "n_zscore_flagged"),
         F.expr("count_if(if_flag = 1 AND zscore_flag = 1) AS n_both"),
-        count_flag("combined_flag").alias("n_either"),
+        count_flag("combined_flag", "n_either"),
     )
     return counts.withColumns(
         {

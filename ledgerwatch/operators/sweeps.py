@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.moments import exceeds
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators.quantiles import exact_quantiles
-from ledgerwatch.settings import CONTAMINATION_PERCENTS, TOLERANCE, ZSCORE_THRESHOLDS
+from ledgerwatch.settings import CONTAMINATION_PERCENTS, ZSCORE_THRESHOLDS
 
 
 def thresholds_exceeded() -> Column:
     """``z_level``: how many of the offered thresholds ``amount_zscore`` exceeds."""
-    tests = (f"int(abs(amount_zscore) > {limit + TOLERANCE!r}D)" for limit in ZSCORE_THRESHOLDS)
+    tests = (f"int({exceeds('amount_zscore', limit)})" for limit in ZSCORE_THRESHOLDS)
     return F.expr(f"{' + '.join(tests)} AS z_level")
 
 
@@ -38,7 +40,7 @@ def per_threshold(counted: DataFrame, fields: str) -> DataFrame:
 def zscore_threshold_sweep(scored: DataFrame) -> DataFrame:
     """The transactions, accounts and money that each z-score threshold would send to review."""
     per_account = scored.groupBy("accountid", thresholds_exceeded()).agg(
-        F.count("*").alias("n"), F.sum("transactionamount").alias("amount")
+        F.expr("count(*) AS n"), F.expr("sum(transactionamount) AS amount")
     )
     is_highest = F.expr("z_level = max(z_level) OVER (PARTITION BY accountid)")
     return per_threshold(
@@ -59,24 +61,24 @@ def score_cutoffs(scored: DataFrame) -> list[float | None]:
 def per_setting(
     scored: DataFrame, cutoffs: Sequence[float | None], also_by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each pair of settings, counts ``n`` of rows by the verdicts ``by_forest`` and ``by_rule``.
+    """For each pair of settings, row counts ``n`` by the verdicts ``by_forest`` and ``by_rule``.
 
     Every pair appears at least once, with a count of 0 if there are no rows.
     """
-    literals = ["double(NULL)" if cutoff is None else f"{cutoff!r}D" for cutoff in cutoffs]
-    cutoffs_cleared = " + ".join(f"int(raw_score >= {cutoff})" for cutoff in literals)
-    counted = scored.groupBy(F.expr(f"{cutoffs_cleared} AS if_level"), thresholds_exceeded(), *also_by)
+    cleared = " + ".join(f"int(raw_score >= {literal(cutoff)})" for cutoff in cutoffs)
+    counted = scored.groupBy(F.expr(f"{cleared} AS if_level"), thresholds_exceeded(), *also_by)
     nothing = scored.sparkSession.sql("SELECT 0 AS if_level, 0 AS z_level, 0L AS n")
     contaminations = ", ".join(
-        f"struct({percent} AS contamination_pct, {cutoff} AS score_cutoff, if_level <= {no} AS by_forest)"
-        for no, (percent, cutoff) in enumerate(zip(CONTAMINATION_PERCENTS, literals))
+        f"""struct({percent} AS contamination_pct, {literal(cutoffs[no])} AS score_cutoff,
+                   if_level <= {no} AS by_forest)"""
+        for no, percent in enumerate(CONTAMINATION_PERCENTS)
     )
     thresholds = ", ".join(
         f"struct({limit}D AS zscore_threshold, z_level > {no} AS by_rule)"
         for no, limit in enumerate(ZSCORE_THRESHOLDS)
     )
     return (
-        counted.agg(F.count("*").alias("n"))
+        counted.agg(F.expr("count(*) AS n"))
         .unionByName(nothing, allowMissingColumns=True)
         .selectExpr("*", f"inline(array({contaminations}))")
         .selectExpr("*", f"inline(array({thresholds}))")

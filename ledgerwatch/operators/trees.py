@@ -1,7 +1,7 @@
 """The array arithmetic of isolation trees (Liu, Ting and Zhou, 2008), as it runs inside a task.
 
-All trees of a forest are handled at once, level by level. A tree is a row of heap slots: the root
-is slot 0, and the children of slot i are 2i + 1 and 2i + 2.
+The nodes of all n trees share one heap: the roots are the slots n to 2n - 1, and the children of
+slot i are 2i and 2i + 1. Points are a matrix with a row per feature and a column per transaction.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,10 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NOISE = 1e-10
 # Path lengths are multiples of this, so that they add up to the same score in any order.
 _PATH_UNIT = 2.0**-38
-# Rows times trees handled at a time, chosen so that the work arrays stay in the processor's cache.
-_CHUNK_CELLS = 20_000
-# From this many rows on, building leaf masks takes less time than they save.
-_ROWS_WORTH_MASKS = 1_500
+# Points times trees handled at a time, so that the work arrays stay in the processor's cache.
+_CELLS_AT_A_TIME = 12_000
 
 
 def average_path(n_rows: np.ndarray) -> np.ndarray:
@@ -35,151 +34,80 @@ def average_path(n_rows: np.ndarray) -> np.ndarray:
     return np.where(n_rows > 2, general, n_rows == 2)
 
 
-def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow columns as the columns of a matrix of doubles."""
-    return np.stack([np.asarray(column) for column in columns], axis=1, dtype=np.float64)
+def as_points(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Arrow columns of features as a matrix of doubles."""
+    return np.stack([np.asarray(column) for column in columns], dtype=np.float64)
 
 
 class Trees:
-    """A grown forest as three arrays of shape (tree, slot).
+    """A forest as three arrays over the slots of its heap.
 
     Attributes:
         n_rows: training rows that reached the node; 0 where the slot holds no node.
-        feature: number of the column on which the node splits; -1 for a leaf.
-        threshold: rows with a value up to this one go left.
-        depths: the depth of each slot.
-        usual_path: the path length of a row about which nothing is known.
+        feature: number of the feature on which the node splits.
+        threshold: points with a value up to this one go left; infinite unless the node splits.
     """
 
-    def __init__(self, n_rows: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
-        self.n_rows = n_rows
-        self.feature = feature
-        self.threshold = threshold
-        self.depths = np.log2(np.arange(n_rows.shape[1]) + 1).astype(np.int32)
-        self.usual_path = float(average_path(n_rows[:, 0]).sum() / max(len(n_rows), 1))
-        self._masks: _LeafMasks | None = None
-
-    def expected_paths(self) -> np.ndarray:
-        """For each node, the path length to be expected of a row that has come this far."""
-        paths = self.depths + average_path(np.arange(self.n_rows.max() + 1))[self.n_rows]
-        return np.rint(paths / _PATH_UNIT) * _PATH_UNIT
+    def __init__(self, n_trees: int, depth: int) -> None:
+        self.n_trees, self.depth = n_trees, depth
+        n_slots = n_trees << (depth + 1)
+        self.n_rows = np.zeros(n_slots, np.int32)
+        self.feature = np.zeros(n_slots, np.int8)
+        self.threshold = np.full(n_slots, np.inf)
+
+    def level(self, depth: int) -> np.ndarray:
+        """The slots at one depth, tree by tree."""
+        return np.arange(self.n_trees << depth, self.n_trees << (depth + 1))
+
+    @cached_property
+    def usual_path(self) -> float:
+        """The path length to be expected of a point about which nothing is known."""
+        return float(average_path(self.n_rows[self.level(0)]).sum()) / max(self.n_trees, 1)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
-        """Raw scores between -1 and 0; the lower, the fewer splits isolate the row."""
+        """Raw scores between -1 and 0; the lower, the fewer splits isolate the point."""
         if self.usual_path == 0:
-            return np.full(len(points), -0.5)
-        if self._masks is None and len(points) >= _ROWS_WORTH_MASKS:
-            self._masks = _LeafMasks(self)
-        if self._masks is not None:
-            totals = self._masks.total_paths(points)
-        else:
-            totals, expected = np.empty(len(points)), self.expected_paths()
-            for rows, levels in self._walk(points):
-                totals[rows] = expected.take(levels[-1]).sum(axis=1)
-        return -np.exp2(-totals / len(self.n_rows) / self.usual_path)
+            return np.full(points.shape[1], -0.5)
+        total = sum(self._paths.take(route[-1]).sum(axis=0) for route in self._routes(points))
+        return -np.exp2(-total / self.n_trees / self.usual_path)
 
     def contributions(self, points: np.ndarray) -> np.ndarray:
-        """How much each column lengthens or shortens each row's mean path.
+        """How much each feature lengthens or shortens each point's mean path.
 
-        A split changes the path to be expected, and its column is credited with the change. A
-        row's contributions therefore add up to its mean path minus :attr:`usual_path`.
+        A split changes the path to be expected, and its feature is credited with the change. A
+        point's contributions therefore add up to its mean path minus :attr:`usual_path`.
         """
-        credits = np.zeros(points.shape)
-        if self.usual_path == 0:
-            return credits
-        expected, feature = self.expected_paths(), np.maximum(self.feature, 0)
-        for rows, levels in self._walk(points):
-            chunk = credits[rows]
-            row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            for parent, child in pairwise(levels):
-                cells = (row_starts + feature.take(parent)).ravel()
-                changes = (expected.take(child) - expected.take(parent)).ravel()
-                chunk += np.bincount(cells, changes, chunk.size).reshape(chunk.shape)
-        return credits / len(self.n_rows)
-
-    def _walk(self, points: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
-        """Per chunk of rows, the node of each (row, tree) at every level; leaves repeat."""
-        n_trees, n_slots = self.n_rows.shape
-        nodes = np.arange(n_trees * n_slots).reshape(n_trees, n_slots)
-        splits = self.feature >= 0
-        left = np.where(splits, nodes + np.arange(n_slots) + 1, nodes)
-        feature = np.maximum(self.feature, 0).astype(np.intp)
-        threshold = np.where(splits, self.threshold, np.inf)
-        for rows in _chunks(len(points), n_trees):
-            chunk = points[rows]
-            row_starts = np.arange(len(chunk))[:, None] * chunk.shape[1]
-            levels = [np.tile(nodes[:, 0], (len(chunk), 1))]
-            for _ in range(self.depths[-1]):
-                node = levels[-1]
-                goes_right = chunk.take(feature.take(node) + row_starts) > threshold.take(node)
-                levels.append(left.take(node) + goes_right)
-            yield rows, levels
-
-
-class _LeafMasks:
-    """Finds the leaves of many rows without walking the trees (Lucchese et al., SIGIR 2015).
-
-    Each leaf is a bit, numbered from left to right. A split that sends a row to the right rules
-    out the leaves on its left, and the row ends in the first leaf that remains. What one column
-    rules out depends only on where its value falls among that column's thresholds, which is a
-    binary search and a table lookup for all trees together.
-    """
+        credits, n_points = np.zeros(points.size), points.shape[1]
+        for route in self._routes(points):
+            for parent, child in pairwise(route):
+                cells = self.feature.take(parent).astype(np.intp) * n_points + np.arange(n_points)
+                change = self._paths.take(child) - self._paths.take(parent)
+                np.add.at(credits, cells.ravel(), change.ravel())
+        return credits.reshape(points.shape) / max(self.n_trees, 1)
+
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """The path length to be expected at each slot. Slots below a leaf repeat the leaf's."""
+        paths = np.zeros(len(self.n_rows))
+        still_to_go = average_path(np.arange(self.n_rows.max() + 1))
+        for depth in range(self.depth + 1):
+            slots = self.level(depth)
+            n_rows = self.n_rows[slots]
+            paths[slots] = np.where(n_rows > 0, depth + still_to_go[n_rows], paths[slots >> 1])
+        return np.rint(paths / _PATH_UNIT) * _PATH_UNIT
 
-    def __init__(self, trees: Trees) -> None:
-        is_leaf = (trees.n_rows > 0) & (trees.feature < 0)
-        largest_first = np.argsort(-is_leaf.sum(axis=1))
-        is_leaf, feature, threshold, paths = (
-            array[largest_first]
-            for array in (is_leaf, trees.feature, trees.threshold, trees.expected_paths())
-        )
-        # Seen from below, a slot covers `width` places of the deepest level, from `start` on.
-        width = 2 ** (trees.depths[-1] - trees.depths)
-        start = (np.arange(len(width)) + 1 - 2**trees.depths) * width
-        tree, slot = np.nonzero(is_leaf)
-        leaves_before = np.zeros((len(is_leaf), width[0] + 1), np.int64)
-        leaves_before[tree, start[slot] + 1] = 1
-        leaves_before = leaves_before.cumsum(axis=1)
-        n_leaves = leaves_before[:, -1]
-        self._paths = np.zeros((len(n_leaves), n_leaves[0]))
-        self._paths[tree, leaves_before[tree, start[slot]]] = paths[tree, slot]
-
-        # A mask holds every tree's first 64 leaves, then the next 64 of those that have more.
-        self._trees_per_word = [int((n_leaves > bit).sum()) for bit in range(0, n_leaves[0], 64)]
-        self._tables = {}
-        for column in np.unique(feature[feature >= 0]):
-            tree, slot = np.nonzero(feature == column)
-            ascending = np.argsort(threshold[tree, slot])
-            tree, slot = tree[ascending], slot[ascending]
-            first = leaves_before[tree, start[slot]]
-            end = leaves_before[tree, start[slot] + width[slot] // 2]
-            words = []
-            for word, n_trees in enumerate(self._trees_per_word):
-                ruled_out = np.zeros((len(tree) + 1, len(n_leaves)), np.uint64)
-                bits = _low_bits(end - 64 * word) ^ _low_bits(first - 64 * word)
-                ruled_out[np.arange(len(tree)) + 1, tree] = bits
-                words.append(ruled_out[:, :n_trees])
-            self._tables[column] = threshold[tree, slot], np.bitwise_or.accumulate(np.hstack(words))
-
-    def total_paths(self, points: np.ndarray) -> np.ndarray:
-        """Each row's path lengths, summed over the trees."""
-        lookups = [
-            (table, np.searchsorted(thresholds, points[:, column]))
-            for column, (thresholds, table) in self._tables.items()
-        ]
-        n_trees, most_leaves = self._paths.shape
-        word_starts = np.cumsum(self._trees_per_word)
-        totals = np.empty(len(points))
-        for rows in _chunks(len(points), n_trees):
-            ruled_out = np.zeros((len(totals[rows]), word_starts[-1]), np.uint64)
-            for table, places in lookups:
-                ruled_out |= table.take(places[rows], axis=0)
-            skipped = np.bitwise_count(ruled_out & ~(ruled_out + 1)).astype(np.int32)
-            leaf, *later_words = np.split(skipped, word_starts[:-1], axis=1)
-            for word, more in enumerate(later_words, 1):
-                larger_trees = leaf[:, : more.shape[1]]
-                larger_trees += more * (larger_trees == 64 * word)
-            totals[rows] = self._paths.take(leaf + np.arange(n_trees) * most_leaves).sum(axis=1)
-        return totals
+    def _routes(self, points: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For a few trees at a time, the slot of each (tree, point) at every depth."""
+        n_points = points.shape[1]
+        feature_start, place = self.feature.astype(np.intp) * n_points, np.arange(n_points)
+        step = max(_CELLS_AT_A_TIME // max(n_points, 1), 1)
+        for first in range(0, self.n_trees, step):
+            route = [self.level(0)[first : first + step, None]]
+            for _ in range(self.depth):
+                slot = route[-1]
+                value = points.take(feature_start.take(slot, mode="wrap") + place, mode="wrap")
+                route.append(slot + slot + (value > self.threshold.take(slot, mode="wrap")))
+            yield route
 
 
 class Grower:
@@ -189,9 +117,9 @@ class Grower:
     gives equal trees in every task, and a slightly different input gives slightly different trees.
     """
 
-    def __init__(self, seed: int, n_trees: int, sample_size: int) -> None:
-        self._seed, self._n_trees, self._sample_size = seed, n_trees, sample_size
-        self._choices: tuple[np.ndarray, np.ndarray] | None = None
+    def __init__(self, seed: int, n_trees: int, sample_size: int, n_features: int) -> None:
+        self._seed, self._n_trees = seed, n_trees
+        self._sample_size, self._n_features = sample_size, n_features
 
     def grow(self, pool: np.ndarray, n_total: int, usable: np.ndarray | None = None) -> Trees:
         """Grow each tree from its own uniform sample of a table of ``n_total`` rows.
@@ -201,29 +129,22 @@ class Grower:
             usable: which of them may be used; a tree that drew another one goes without it.
         """
         samples = self._samples(n_total)
-        depth_limit = math.ceil(math.log2(samples.shape[1]))
-        shape = (self._n_trees, 2 ** (depth_limit + 1) - 1)
-        n_rows, feature = np.zeros(shape, np.int32), np.full(shape, -1, np.int16)
-        threshold = np.full(shape, np.nan)
-
-        # The nodes of one level. `members` lists the pool rows of one node after the other.
+        trees = Trees(self._n_trees, depth=math.ceil(math.log2(samples.shape[1])))
         kept = np.ones(samples.shape, bool) if usable is None else usable[samples]
-        tree, slot = np.arange(self._n_trees), np.zeros(self._n_trees, np.intp)
-        sizes, members = kept.sum(axis=1), samples[kept]
-        n_rows[tree, slot] = sizes
-        for _ in range(depth_limit):
-            column, cut = self._choose_splits(pool, tree, slot, sizes, members)
-            feature[tree, slot], threshold[tree, slot] = column, cut
-            splits = column >= 0
-            members = members[splits.repeat(sizes)]
-            tree, slot, sizes, column, cut = (a[splits] for a in (tree, slot, sizes, column, cut))
-            right = pool.take(members * pool.shape[1] + column.repeat(sizes)) > cut.repeat(sizes)
+        # The nodes of one level; `members` lists the points of one node after the other.
+        slots, sizes, members = trees.level(0), kept.sum(axis=1), samples[kept]
+        trees.n_rows[slots] = sizes
+        for _ in range(trees.depth):
+            self._choose_splits(trees, pool, slots, members)
+            splits = np.isfinite(trees.threshold[slots])
+            members, slots, sizes = members[splits.repeat(sizes)], slots[splits], sizes[splits]
+            values = _values_of(pool, trees.feature[slots], sizes, members)
+            right = values > trees.threshold[slots].repeat(sizes)
             n_right = np.add.reduceat(right, sizes.cumsum() - sizes, dtype=np.intp)
             members = np.concatenate([members.compress(~right), members.compress(right)])
-            tree, slot = np.tile(tree, 2), np.concatenate([2 * slot + 1, 2 * slot + 2])
-            sizes = np.concatenate([sizes - n_right, n_right])
-            n_rows[tree, slot] = sizes
-        return Trees(n_rows, feature, threshold)
+            slots = np.concatenate([2 * slots, 2 * slots + 1])
+            trees.n_rows[slots] = sizes = np.concatenate([sizes - n_right, n_right])
+        return trees
 
     def _samples(self, n_total: int) -> np.ndarray:
         """The pool rows of each tree.
@@ -231,56 +152,46 @@ class Grower:
         The trees draw row numbers from the whole table. Rows are interchangeable under a random
         order, so the distinct numbers drawn may stand for the first rows of such an order.
         """
-        if n_total <= self._sample_size:
+        size = self._sample_size
+        if n_total <= size:
             return np.tile(np.arange(n_total), (self._n_trees, 1))
         draw = np.random.default_rng([self._seed, 1]).choice
-        drawn = [draw(n_total, self._sample_size, False, shuffle=False) for _ in range(self._n_trees)]
-        if n_total <= self._n_trees * self._sample_size:
+        drawn = [draw(n_total, size, replace=False, shuffle=False) for _ in range(self._n_trees)]
+        if n_total <= self._n_trees * size:
             return np.array(drawn)
-        return np.unique(drawn, return_inverse=True)[1].reshape(self._n_trees, -1)
+        return np.unique(drawn, return_inverse=True)[1].reshape(self._n_trees, size)
 
     def _choose_splits(
-        self,
-        pool: np.ndarray,
-        tree: np.ndarray,
-        slot: np.ndarray,
-        sizes: np.ndarray,
-        members: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Split each node on the first column, in its own random order, that varies within it."""
-        column_order, fraction = self._random_choices(pool.shape[1])
-        column, cut = np.full(len(tree), -1), np.full(len(tree), np.nan)
-        node, undecided = np.arange(len(tree)), sizes > 1
-        for attempt in range(pool.shape[1]):
+        self, trees: Trees, pool: np.ndarray, slots: np.ndarray, members: np.ndarray
+    ) -> None:
+        """Split each node on the first feature, in its own random order, that varies within it."""
+        feature_order, fraction = self._choices
+        sizes = trees.n_rows[slots]
+        undecided = sizes > 1
+        for candidates in feature_order:
             members = members[undecided.repeat(sizes)]
-            node, sizes = node[undecided], sizes[undecided]
-            if len(node) == 0:
-                break
-            candidate = column_order[tree[node], slot[node], attempt]
-            values = pool.take(members * pool.shape[1] + candidate.repeat(sizes))
+            slots, sizes = slots[undecided], sizes[undecided]
+            if len(slots) == 0:
+                return
+            values = _values_of(pool, candidates[slots], sizes, members)
             starts = sizes.cumsum() - sizes
             low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
             undecided = high - low <= _NOISE * np.maximum(np.abs(high), 1)
-            column[node] = np.where(undecided, -1, candidate)
-            between = low + fraction[tree[node], slot[node]] * (high - low)
-            cut[node] = np.where(undecided, np.nan, between)
-        return column, cut
-
-    def _random_choices(self, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per slot, the order in which it tries the columns and how far into the range it cuts."""
-        if self._choices is None:
-            random = np.random.default_rng([self._seed, 0])
-            slots = (self._n_trees, 2 ** math.ceil(math.log2(self._sample_size)) - 1)
-            columns = np.broadcast_to(np.arange(n_columns), (*slots, n_columns))
-            self._choices = random.permuted(columns, axis=2), random.random(slots)
-        return self._choices
-
-
-def _chunks(n_rows: int, n_trees: int) -> Iterator[slice]:
-    step = max(_CHUNK_CELLS // n_trees, 1)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
-
-
-def _low_bits(count: np.ndarray) -> np.ndarray:
-    """Words with their lowest ``count`` bits set; none for a negative count, all from 64 on."""
-    return np.array([2**n - 1 for n in range(65)], np.uint64)[count.clip(0, 64)]
+            between = low + fraction[slots] * (high - low)
+            trees.feature[slots] = candidates[slots]
+            trees.threshold[slots] = np.where(undecided, np.inf, between)
+
+    @cached_property
+    def _choices(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per slot, the order in which it tries the features and how far into the range it cuts."""
+        random = np.random.default_rng([self._seed, 0])
+        n_slots = self._n_trees << math.ceil(math.log2(self._sample_size))
+        features = np.tile(np.arange(self._n_features, dtype=np.int8), (n_slots, 1))
+        return random.permuted(features, axis=1).T, random.random(n_slots)
+
+
+def _values_of(
+    pool: np.ndarray, features: np.ndarray, sizes: np.ndarray, members: np.ndarray
+) -> np.ndarray:
+    """Each member's value of the feature that its node looks at."""
+    return pool.take((features.astype(np.intp) * pool.shape[1]).repeat(sizes) + members)

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import csv_text
 from ledgerwatch.functions.text import header_name
+from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators.audit import cleaning_counts
-from ledgerwatch.functions.validity import is_valid
-from ledgerwatch.operators.cleaning import keep_first, medians_by_scope, parse_fields, with_clean_values
-from ledgerwatch.operators.grouping import Grouping, shuffle_partitions
-from ledgerwatch.schema import FILLED_COLUMNS, TRANSACTION_COLUMNS
-from ledgerwatch.workspace import Lookup, materialize
+from ledgerwatch.operators.cleaning import (
+    keep_first,
+    medians_by_scope,
+    parse_fields,
+    with_clean_values,
+)
+from ledgerwatch.operators.grouping import Grouping
+from ledgerwatch.schema import CORE_COLUMNS, FILLED_COLUMNS, TRANSACTION_COLUMNS
+from ledgerwatch.settings import shuffle_partitions
+from ledgerwatch.workspace import Lookup, concurrently, materialize
 
 RECORD_COLUMNS = (*TRANSACTION_COLUMNS, "ip_address", "memo")
 VALIDATION_COLUMNS = ("status", "missing_names", "n_columns", "n_records")
@@ -22,7 +28,7 @@ _RECORDS_PER_RUN = 1000
 
 def with_content_hash(uploads: DataFrame) -> DataFrame:
     """Add ``content_hash``, which equal texts share; null for a null text."""
-    return uploads.withColumn("content_hash", F.expr("left(sha2(csv_text, 256), 32)"))
+    return uploads.selectExpr("*", "left(sha2(csv_text, 256), 32) AS content_hash")
 
 
 def validate_files(uploads: DataFrame) -> DataFrame:
@@ -32,16 +38,21 @@ def validate_files(uploads: DataFrame) -> DataFrame:
     ok. For the first two, the other figures are null.
     """
     readable = "status NOT IN ('empty', 'malformed')"
-    n_records = F.size(csv_text.records(F.col("_text"))).cast("bigint") - 1
-    return _inspect(uploads).select(
-        *uploads.columns,
-        "status",
-        F.expr(f"if({readable}, array_join(_missing, ','), NULL) AS missing_names"),
-        F.expr(f"if({readable}, size(_header), NULL) AS n_columns"),
-        F.when(F.expr(readable), n_records).alias("n_records"),
+    return _inspect(uploads).selectExpr(
+        "* EXCEPT (_text, _header, _missing)",
+        f"if({readable}, array_join(_missing, ','), NULL) AS missing_names",
+        f"if({readable}, size(_header), NULL) AS n_columns",
+        f"if({readable}, size({csv_text.records('_text')}) - 1L, NULL) AS n_records",
     )
 
 
+def rejected_files(uploads: DataFrame, checked: DataFrame) -> DataFrame:
+    """The unusable files, whole, each with its ``reason`` and the columns it lacks."""
+    unusable = checked.where("status != 'ok'")
+    reasons = unusable.selectExpr("upload_id", "status AS reason", "missing_names")
+    return uploads.join(reasons, "upload_id")
+
+
 def file_records(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
     """The typed records of the usable files, numbered from 1 in each by ``record_no``.
 
@@ -49,46 +60,56 @@ def file_records(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
     keeps one task busy only for the split.
     """
     places = ", ".join(f"int(array_position(_header, '{name}')) - 1" for name in RECORD_COLUMNS)
-    lines = F.when(F.col("status") == "ok", csv_text.records(F.col("_text")))
+    lines = f"if(status = 'ok', {csv_text.records('_text')}, NULL)"
+    run_no = F.expr(f"record_no DIV {_RECORDS_PER_RUN}")
     texts = (
         _inspect(uploads)
-        .withColumn("_places", F.expr(f"array({places})"))
-        .select(key, "_places", F.posexplode(lines).alias("record_no", "_record"))
+        .selectExpr("*", f"array({places}) AS _places")
+        .selectExpr(key, "_places", f"posexplode({lines}) AS (record_no, _record)")
         .where("record_no > 0")
-        .repartition(shuffle_partitions(uploads), key, F.expr(f"record_no DIV {_RECORDS_PER_RUN}"))
-        .withColumn("_fields", csv_text.fields(F.col("_record")))
+        .repartition(shuffle_partitions(uploads.sparkSession), key, run_no)
+        .selectExpr("*", f"{csv_text.fields('_record')} AS _fields")
         .selectExpr(
             key,
             "bigint(record_no) AS record_no",
             *(f"get(_fields, _places[{no}]) AS {name}" for no, name in enumerate(RECORD_COLUMNS)),
         )
-        .withColumns({name: csv_text.unquoted(F.col(name)) for name in RECORD_COLUMNS})
+        .withColumns({name: F.expr(csv_text.unquoted(name)) for name in RECORD_COLUMNS})
     )
     return parse_fields(texts, verbatim=[key])
 
 
 def clean_records(records: DataFrame, files: Grouping) -> DataFrame:
-    """Clean the stored records of each file as a data set of its own, with its own medians."""
-    valid = records.where(is_valid())
+    """Clean the stored records of each file as a data set of its own, with its own medians.
+
+    Unless a file is hot, the result is partitioned by file, and further steps within files need
+    no shuffle.
+    """
+    valid = records.where(IS_VALID)
     medians = Lookup.store(medians_by_scope(valid, files))
+    if not files.hot:
+        valid = valid.repartition(shuffle_partitions(records.sparkSession), *files.keys)
     unique = keep_first(valid, [*files.keys, "transactionid"], ["record_no"])
-    own_medians = {name: F.col(f"median_{short}") for name, short in FILLED_COLUMNS.items()}
-    return with_clean_values(files.join(unique, medians), own_medians).select(*records.columns)
+    return with_clean_values(files.join(unique, medians)).selectExpr(*records.columns)
 
 
 def upload_cleaning_report(uploads: DataFrame) -> DataFrame:
     """For each usable file: rows dropped, repeats removed, cells filled and the medians used."""
-    records = materialize(file_records(uploads).drop("transactiontype", "location", "ip_address", "memo"))
+    needed = ("upload_id", "record_no", *CORE_COLUMNS, *FILLED_COLUMNS)
+    records, checked = concurrently(
+        uploads.sparkSession,
+        lambda: materialize(file_records(uploads).selectExpr(*needed)),
+        lambda: materialize(validate_files(uploads).select("upload_id", "status")),
+    )
     files = Grouping(records, ["upload_id"], "record_no")
     counts = cleaning_counts(records, files.keys)
     shorts = FILLED_COLUMNS.values()
     n_filled = " + ".join(f"if(median_{short} IS NULL, 0, gaps_{short})" for short in shorts)
     return (
-        materialize(validate_files(uploads).select("upload_id", "status"))
-        .where("status = 'ok'")
+        checked.where("status = 'ok'")
         .join(counts, "upload_id", "left")
         .fillna(0, counts.columns[1:])
-        .join(medians_by_scope(records.where(is_valid()), files), "upload_id", "left")
+        .join(medians_by_scope(records.where(IS_VALID), files), "upload_id", "left")
         .selectExpr(
             "upload_id",
             "raw_rows",
@@ -103,18 +124,19 @@ def upload_cleaning_report(uploads: DataFrame) -> DataFrame:
 
 def _inspect(uploads: DataFrame) -> DataFrame:
     """Add ``status`` and the working columns ``_text``, ``_header`` and ``_missing``."""
-    text, header = F.col("_text"), F.col("_header")
-    header_fields = csv_text.fields(csv_text.first_record(text))
-    status = (
-        F.when(~csv_text.has_records(text), "empty")
-        .when(~csv_text.is_well_formed(text, F.size(header)), "malformed")
-        .when(F.size(F.array_distinct(header)) < F.size(header), "duplicate_header")
-        .when(F.size("_missing") > 0, "missing_columns")
-        .otherwise("ok")
-    )
+    header_fields = csv_text.fields(csv_text.first_record("_text"))
+    header = f"transform({header_fields}, field -> {header_name(csv_text.unquoted('field'))})"
+    required = f"array{tuple(sorted(TRANSACTION_COLUMNS))}"
+    status = f"""
+        CASE WHEN NOT {csv_text.has_records("_text")} THEN 'empty'
+             WHEN NOT {csv_text.is_well_formed("_text", "size(_header)")} THEN 'malformed'
+             WHEN size(array_distinct(_header)) < size(_header) THEN 'duplicate_header'
+             WHEN size(_missing) > 0 THEN 'missing_columns'
+             ELSE 'ok'
+        END"""
     return (
-        uploads.withColumn("_text", csv_text.without_byte_order_mark(F.col("csv_text")))
-        .withColumn("_header", F.transform(header_fields, lambda f: header_name(csv_text.unquoted(f))))
-        .withColumn("_missing", F.array_except(F.lit(sorted(TRANSACTION_COLUMNS)), header))
-        .withColumn("status", status)
+        uploads.selectExpr("*", f"{csv_text.without_byte_order_mark('csv_text')} AS _text")
+        .selectExpr("*", f"{header} AS _header")
+        .selectExpr("*", f"array_except({required}, _header) AS _missing")
+        .selectExpr("*", f"{status} AS status")
     )

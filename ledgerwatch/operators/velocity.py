@@ -1,43 +1,52 @@
 """Seven-day velocity: how many transactions an account made in (t - 7 days, t], and their sum.
 
-A sliding window frame is summed anew for every row, which is quadratic for a busy account.
-Instead, time is cut into fixed weeks, and each transaction leaves a marker at the moment, seven
-days later, when it expires. What a row sees is then the transactions of its own week up to itself
-plus the markers of that week still ahead of it. Both are running sums, nothing is subtracted, and
-no task needs more than a week of one account; a week that is still too large is sliced further.
+A sliding window frame is summed anew for every row, which is quadratic for a busy account. Here a
+row's figures are the difference of two running totals over one sort: everything up to the row,
+less everything at least seven days old.
+
+An ordinary account is one window partition. A hot one is cut into fixed weeks, each with a copy of
+the week before it, and a week that is still too large for a task is sliced further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.dates import week_no
+from ledgerwatch.functions.dates import WEEK_NO
 from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.operators.running import with_running_sums
-from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, quoted
+from ledgerwatch.operators.running import Slices, so_far, with_position
+from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VELOCITY_COLUMNS, quoted
 from ledgerwatch.workspace import Lookup
 
 
-def with_velocity(rows: DataFrame, accounts: Grouping) -> DataFrame:
+def with_velocity(
+    rows: DataFrame, accounts: Grouping, aggregates: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add ``rolling_tx_count_7d`` and ``rolling_spend_7d``.
 
     Of the rows at the same instant, each counts those up to its own row id.
+
+    Args:
+        aggregates: SQL aggregates over the whole account to add within the same shuffle, by name.
     """
-    return _with_trailing_week(rows, accounts, "transactionamount", [accounts.row_id])
+    timed, partition = _with_trailing_week(rows, accounts, "transactionamount", [accounts.row_id])
+    if aggregates:
+        timed = accounts.with_aggregates(timed, aggregates, partition)
+    return timed.selectExpr(*map(quoted, rows.columns), *VELOCITY_COLUMNS, *(aggregates or ()))
 
 
 def with_velocity_after(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The velocity of new transactions, counting each other and the earlier ones in ``history``."""
-    context = nearby_rows(history.select(*CORE_COLUMNS), rows, weeks=(-1, 0))
-    both = rows.withColumn("_new", F.lit(True)).unionByName(context, allowMissingColumns=True)
+    context = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, weeks=(-1, 0))
+    both = rows.selectExpr("*", "true AS _new").unionByName(context, allowMissingColumns=True)
     return with_velocity(both, Grouping.of_accounts(both)).where("_new").drop("_new")
 
 
 def with_arrival_velocity(deliveries: DataFrame, history: DataFrame | None) -> DataFrame:
-    """The velocity known when each delivery arrived: later arrivals don't count, whatever their date.
+    """The velocity known when each delivery arrived: later arrivals don't count, however dated.
 
     Two orders are involved, arrival and transaction time, and no window frame covers both. So an
     account's deliveries are halved by arrival, again and again. At each level the rows of a later
@@ -45,30 +54,26 @@ def with_arrival_velocity(deliveries: DataFrame, history: DataFrame | None) -> D
     arrival is met at exactly one level, at a cost of n log n instead of all pairs. The history
     is one more level, which precedes every delivery.
     """
-    rows = deliveries.select(*CORE_COLUMNS, *ARRIVAL_ORDER)
-    if history is not None:
-        history = nearby_rows(history.select(*CORE_COLUMNS), rows, weeks=(-1, 0))
-    everything = rows if history is None else rows.unionByName(history, allowMissingColumns=True)
-    accounts = Grouping.of_accounts(everything)
-
-    one = F.lit(1)
-    numbered = with_running_sums(rows, accounts, ARRIVAL_ORDER, {"_nth": one}, {"_later": one})
-    levels = F.expr("explode(sequence(-1, length(bin(_nth + _later - 1)) - 1))")
-    halves = numbered.withColumn("_level", levels).selectExpr(
+    rows = deliveries.selectExpr(*CORE_COLUMNS, *ARRIVAL_ORDER)
+    numbered = with_position(rows, Grouping.of_accounts(rows), ARRIVAL_ORDER, "_nth", "_n_arrived")
+    levels = "explode(sequence(-1, length(bin(_n_arrived - 1)) - 1)) AS _level"
+    halves = numbered.selectExpr("*", levels).selectExpr(
         *CORE_COLUMNS,
         "_level",
         "if(_level < 0, 0, shiftright(_nth - 1, _level + 1)) AS _pair",
         "_level < 0 OR bit_get(_nth - 1, greatest(_level, 0)) = 1 AS _asks",
     )
     if history is not None:
-        halves = halves.unionByName(
-            history.selectExpr("*", "-1 AS _level", "0L AS _pair", "false AS _asks")
-        )
-    halves = halves.withColumn("_counted", F.expr("if(_asks, NULL, transactionamount)"))
-    pairs = accounts.refined(halves, "_level", "_pair")
+        history = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, weeks=(-1, 0))
+        earliest = history.selectExpr("*", "-1 AS _level", "0L AS _pair", "false AS _asks")
+        halves = halves.unionByName(earliest)
+        rows = rows.unionByName(history, allowMissingColumns=True)
+
+    pairs = Grouping.of_accounts(rows).refined(halves, "_level", "_pair")
+    counted = "if(_asks, NULL, transactionamount)"
+    answers, _ = _with_trailing_week(halves, pairs, counted, ["_asks", "transactionid"])
     seen = (
-        _with_trailing_week(halves, pairs, "_counted", ["_asks", "transactionid"])
-        .where("_asks")
+        answers.where("_asks")
         .groupBy("transactionid")
         .agg(
             F.expr("sum(rolling_tx_count_7d) + 1 AS rolling_tx_count_7d"),
@@ -79,65 +84,92 @@ def with_arrival_velocity(deliveries: DataFrame, history: DataFrame | None) -> D
 
 
 def nearby_rows(history: DataFrame, rows: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """The part of ``history`` in the accounts of ``rows`` that lies so many weeks from one of them."""
-    offsets = F.explode(F.lit(list(weeks)))
-    wanted = rows.withColumn("_offset", offsets).select(
-        "accountid", (week_no() + F.col("_offset")).alias("_week")
-    )
-    by_week = history.withColumn("_week", week_no())
+    """The part of ``history`` that lies so many weeks from a row of the same account."""
+    neighbours = ", ".join(f"{WEEK_NO} + {offset}" for offset in weeks)
+    wanted = rows.selectExpr("accountid", f"explode(array({neighbours})) AS _week").distinct()
+    by_week = history.selectExpr("*", f"{WEEK_NO} AS _week")
     weeks_of_accounts = Grouping(by_week, ["accountid", "_week"], "transactionid")
-    return weeks_of_accounts.join(by_week, Lookup.store(wanted.distinct()), "semi").drop("_week")
+    return weeks_of_accounts.join(by_week, Lookup.store(wanted), "semi").drop("_week")
 
 
 def spending_bursts(transactions: DataFrame) -> DataFrame:
     """Each account's busiest seven days (the earliest, if several tie) and its highest spend."""
-    rows = transactions.select(*CORE_COLUMNS)
+    rows = transactions.selectExpr(*CORE_COLUMNS)
     peak = "min(struct(-rolling_tx_count_7d, transactiondate, transactionid, rolling_spend_7d))"
     return (
-        with_velocity(rows, Grouping.of_accounts(rows))
+        with_velocity(rows, Grouping.of_accounts(transactions))
         .groupBy("accountid")
         .agg(
-            F.count("*").alias("n_transactions"),
-            F.max("rolling_tx_count_7d").alias("peak_count"),
-            F.expr(f"{peak}.transactionid").alias("peak_transactionid"),
-            F.expr(f"{peak}.transactiondate").alias("peak_time"),
-            F.expr(f"{peak}.rolling_spend_7d").alias("spend_at_peak"),
-            F.max("rolling_spend_7d").alias("max_spend_7d"),
-            F.avg("rolling_tx_count_7d").alias("mean_count_7d"),
+            F.expr("count(*) AS n_transactions"),
+            F.expr("max(rolling_tx_count_7d) AS peak_count"),
+            F.expr(f"{peak}.transactionid AS peak_transactionid"),
+            F.expr(f"{peak}.transactiondate AS peak_time"),
+            F.expr(f"{peak}.rolling_spend_7d AS spend_at_peak"),
+            F.expr("max(rolling_spend_7d) AS max_spend_7d"),
+            F.expr("avg(rolling_tx_count_7d) AS mean_count_7d"),
         )
     )
 
 
 def _with_trailing_week(
     rows: DataFrame, groups: Grouping, amount: str, ties: Sequence[str]
-) -> DataFrame:
-    """Count and sum the non-null ``amount`` values of each row's group over its trailing week."""
-    needed = {*groups.keys, *ties, amount}
-    blank_on_markers = {
-        name: F.expr(f"if(_is_row, {quoted(name)}, NULL)") for name in set(rows.columns) - needed
+) -> tuple[DataFrame, list[str]]:
+    """Count and sum the non-null ``amount`` values of each row's group over its trailing week.
+
+    Returns the rows, working columns included, and the columns by which they are partitioned.
+    """
+    terms = _summable_terms(amount)
+    events = rows.selectExpr("*", "false AS _copy")
+    if groups.hot:
+        events = _hot_groups_by_week(rows, groups, [*CORE_COLUMNS, *ties])
+        groups = Grouping(events.where("_hot"), [*groups.keys, "_week"], groups.row_id)
+    # A copy is placed where it expires, ahead of rows at that moment: they no longer count it.
+    slices = Slices(events, groups, ["_moment", "_own", *ties], eligible="_hot")
+
+    up_to_row = so_far(slices.partition, ["transactiondate", *ties])
+    expired = f"""OVER (PARTITION BY {", ".join(slices.partition)} ORDER BY transactiondate
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 7 DAYS PRECEDING)"""
+    totals = {name: F.expr(f"sum({term}) {up_to_row}") for name, term in terms.items()}
+    recent = {
+        name: F.expr(f"{name} - coalesce(sum({term}) {expired}, 0)") for name, term in terms.items()
     }
-    moment = F.expr("if(_is_row, transactiondate, transactiondate + INTERVAL 7 DAYS)")
-    events = (
-        rows.withColumn("_is_row", F.expr("explode(array(true, false))"))
-        .withColumns({"_moment": moment, **blank_on_markers})
-        .withColumn("_week", week_no("_moment"))
-    )
-    # At the same moment markers come first: a transaction exactly seven days old has expired.
-    summed = with_running_sums(
-        events,
-        groups.refined(events, "_week"),
-        order=["_moment", "_is_row", *ties],
-        up_to={
-            "_n_recent": F.expr(f"int(_is_row AND {amount} IS NOT NULL)"),
-            "_recent": F.expr(f"if(_is_row, {amount}, NULL)"),
-        },
-        after={
-            "_n_unexpired": F.expr(f"int(NOT _is_row AND {amount} IS NOT NULL)"),
-            "_unexpired": F.expr(f"if(_is_row, NULL, {amount})"),
-        },
+    summed = slices.carry_sums(
+        slices.rows.withColumns(totals).withColumns(recent).where("NOT _copy"),
+        earlier={name: f"if(_copy, NULL, {term})" for name, term in terms.items()},
+        later={name: f"if(_copy, {term}, NULL)" for name, term in terms.items()},
     )
-    return summed.where("_is_row").selectExpr(
-        *map(quoted, rows.columns),
-        "_n_recent + _n_unexpired AS rolling_tx_count_7d",
-        "_recent + _unexpired AS rolling_spend_7d",
+    figures = ("_count AS rolling_tx_count_7d", "_coarse + _fine + _dust AS rolling_spend_7d")
+    return summed.selectExpr("*", *figures), slices.partition
+
+
+def _summable_terms(amount: str) -> dict[str, str]:
+    """A count, and the amount split into three parts of few significant bits each.
+
+    Sums of such parts are exact in a double. So a huge amount that has expired leaves no rounding
+    error behind, and equal weeks have equal sums whatever came before them.
+    """
+    value = f"coalesce({amount}, 0D)"
+    coarse, fine = (f"rint({value} / {unit!r}D) * {unit!r}D" for unit in (2.0**16, 2.0**-20))
+    return {
+        "_count": f"int({amount} IS NOT NULL)",
+        "_coarse": coarse,
+        "_fine": f"{fine} - {coarse}",
+        "_dust": f"{value} - {fine}",
+    }
+
+
+def _hot_groups_by_week(rows: DataFrame, groups: Grouping, needed: Sequence[str]) -> DataFrame:
+    """Give the rows of hot groups their ``_week``, and the next week a narrow ``_copy`` of each."""
+    others = [name for name in rows.columns if name not in (*groups.keys, *needed)]
+    return (
+        groups.with_parts(rows)
+        .selectExpr("*", "_parts IS NOT NULL AS _hot")
+        .selectExpr("*", "explode(if(_hot, array(false, true), array(false))) AS _copy")
+        .withColumns({name: F.expr(f"if(_copy, NULL, {quoted(name)})") for name in others})
+        .selectExpr(
+            "* EXCEPT (_parts)",
+            "NOT _copy AS _own",
+            f"if(_hot, {WEEK_NO} + int(_copy), 0) AS _week",
+            "if(_copy, transactiondate + INTERVAL 7 DAYS, transactiondate) AS _moment",
+        )
     )

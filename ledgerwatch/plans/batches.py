@@ -1,34 +1,28 @@
-"""Jobs that keep tables current batch by batch, and running them on folders of deliveries."""
+"""Jobs that keep tables current batch by batch, and loading folders of deliveries into them."""
 
 from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.schema import ARRIVAL_ORDER, FEED_SCHEMA, require_ledger
+from ledgerwatch.schema import ARRIVAL_ORDER
 from ledgerwatch.sources import files
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.journal import Journal
 from ledgerwatch.sources.replay import cut_into_batches
+from ledgerwatch.sources.tables import read_feed
+from ledgerwatch.workspace import concurrently, scratch_scope
 
 log = logging.getLogger(__name__)
 
 _COMPACT_EVERY = 32
 
 
-class BatchJob(ABC):
-    """A job whose whole state is the tables in its folder. It runs on a schedule or as a stream.
-
-    Attributes:
-        input_schema: the declared schema of what arrives.
-        arrival_order: the columns that say what arrived first.
-    """
-
-    input_schema = FEED_SCHEMA
-    arrival_order: Sequence[str] = ARRIVAL_ORDER
+class TableJob(ABC):
+    """A job that absorbs numbered batches into the tables in its folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,10 +36,6 @@ class BatchJob(ABC):
     def result(self) -> DataFrame | None:
         """The job's main table as it stands; ``None`` while nothing has been written."""
 
-    def check(self, batch: DataFrame) -> DataFrame:
-        """Return the batch, or fail if it lacks what the job needs."""
-        return require_ledger(batch, also=self.arrival_order)
-
     def append_table(self, name: str) -> AppendTable:
         """A table of the job to which batches add rows."""
         return AppendTable(self.spark, f"{self.folder}/{name}")
@@ -59,19 +49,29 @@ class BatchJob(ABC):
         return UpsertTable(self.spark, f"{self.folder}/{name}", ["transactionid"])
 
 
-def load_batches(job: BatchJob, batch_paths: Iterable[str]) -> DataFrame | None:
-    """Apply Parquet batches in the given order, skipping those that the journal knows as loaded."""
-    journal = Journal(job.spark, f"{job.folder}/journal")
-    for path in map(str, batch_paths):
-        fingerprint = files.fingerprint(job.spark, path)
+class IncrementalJob(TableJob):
+    """A job that a scheduler hands Parquet batches of deliveries. It notes each in a journal."""
+
+    def load(self, batch_paths: Iterable[str]) -> DataFrame | None:
+        """Apply the batches in the given order, skipping those that were loaded before."""
+        journal = Journal(self.spark, f"{self.folder}/journal")
+        for path in batch_paths:
+            self._load_one(str(path), journal)
+        return self.result()
+
+    def backfill(self, table_path: str, n_batches: int = 3) -> DataFrame | None:
+        """Apply a whole stored table of deliveries, cut into batches in arrival order."""
+        with scratch_scope(self.spark):
+            return self.load(cut_into_batches(self.spark, table_path, ARRIVAL_ORDER, n_batches))
+
+    def _load_one(self, path: str, journal: Journal) -> None:
+        spark = self.spark
+        batch, fingerprint = concurrently(
+            spark, lambda: read_feed(spark, path), lambda: files.fingerprint(spark, path)
+        )
         if fingerprint in journal.entries.values():
             log.info("%s is loaded already", path)
-            continue
-        job.apply(job.check(job.spark.read.parquet(path)), journal.next_number)
+            return
+        with scratch_scope(spark):
+            self.apply(batch, journal.next_number)
         journal.add(fingerprint, {"path": path})
-    return job.result()
-
-
-def backfill(job: BatchJob, table_path: str, n_batches: int = 3) -> DataFrame:
-    """Apply a whole stored table of arrivals, cut into batches in arrival order."""
-    return load_batches(job, cut_into_batches(job.spark, table_path, job.arrival_order, n_batches))

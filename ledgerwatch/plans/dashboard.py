@@ -21,25 +21,27 @@ from ledgerwatch.operators.requests import (
 from ledgerwatch.operators.summaries import risk_breakdown
 from ledgerwatch.operators.uploads import validate_files, with_content_hash
 from ledgerwatch.schema import REVIEW_COLUMNS, require_columns
+from ledgerwatch.sources import files
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.csv_files import read_uploads, write_downloads
+from ledgerwatch.sources.csv_files import write_downloads
 from ledgerwatch.sources.tables import write_table
-from ledgerwatch.workspace import Lookup, concurrently, materialize
+from ledgerwatch.sources.uploads import read_uploads
+from ledgerwatch.workspace import Lookup, concurrently, materialize, scratch_scope
 
 _REQUEST_COLUMNS = ("request_id", "upload_id", "contamination", "zscore_threshold", "risk_filter")
 
 _CHARTS = {
     "daily_spend": charts.daily_spend,
-    "flagged_points": partial(charts.anomaly_overlay_points, row_id="record_no"),
+    "flagged_points": charts.anomaly_overlay_points,
     "risk_shares": risk_breakdown,
-    "amount_histogram": partial(amount_histogram_by_risk, row_id="record_no"),
+    "amount_histogram": amount_histogram_by_risk,
     "heatmap": charts.anomaly_heatmap,
 }
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """The tables of one run: each request with its ``status`` and ``reason``, and the judged rows."""
+    """The tables of one run: the requests with ``status`` and ``reason``, and the judged rows."""
 
     output: str
     requests: DataFrame
@@ -49,7 +51,8 @@ class Analysis:
         """Write every request's five charts and headline figures, and return the figures."""
 
         def publish(name: str) -> None:
-            write_table(_CHARTS[name](self.results, scope=["request_id"]), f"{self.output}/charts/{name}")
+            chart = _CHARTS[name](self.results, scope=["request_id"])
+            write_table(chart, f"{self.output}/charts/{name}")
 
         kpis, *_ = concurrently(
             self.results.sparkSession,
@@ -61,7 +64,7 @@ class Analysis:
     def export_downloads(self) -> DataFrame:
         """Write a CSV download for each answered request, and return the rows in them."""
         rows = materialize(download_rows(self.requests, self.results))
-        answered = self.requests.where("status = 'ok'").select("request_id")
+        answered = self.requests.where("status = 'ok'")
         write_downloads(rows, answered, REVIEW_COLUMNS, f"{self.output}/downloads")
         return rows
 
@@ -95,30 +98,35 @@ def run_on_files(
 def analyse(uploads: DataFrame, requests: DataFrame, output: str) -> Analysis:
     """Replace ``requests`` and ``results`` in the output folder.
 
-    The table ``scores`` there is kept from run to run: a text that was scored once is not read
+    The table ``scores`` there is kept from run to run: a text that was scored once is not scored
     again, whatever its file is called and whatever settings are asked for.
     """
-    spark = uploads.sparkSession
-    scores = AppendTable(spark, f"{output}/scores")
     requested = uploads.join(requests.select("upload_id").distinct(), "upload_id", "semi")
-    checked = materialize(
-        validate_files(with_content_hash(requested)).selectExpr(
-            "upload_id", "content_hash", "status AS file_status", "missing_names"
+    with scratch_scope(uploads.sparkSession):
+        checked = materialize(
+            validate_files(with_content_hash(requested)).selectExpr(
+                "upload_id", "content_hash", "status AS file_status", "missing_names"
+            )
         )
-    )
+        scores = _score_new_contents(uploads, checked, f"{output}/scores")
+        copies = Grouping(checked, ["content_hash"], "upload_id")
+        sized = copies.join(checked, Lookup.store(_scored_contents(scores.rows)))
+        requests = write_table(with_outcome(requests, sized), f"{output}/requests")
+        results = write_table(answer_requests(requests, scores), f"{output}/results")
+    return Analysis(str(output), requests, results)
 
-    unscored = checked.where("file_status = 'ok'").groupBy("content_hash").agg(F.min("upload_id").alias("upload_id"))
+
+def _score_new_contents(uploads: DataFrame, checked: DataFrame, scores_path: str) -> Lookup:
+    """Score one upload of each usable text that has no saved scores; return all that are saved."""
+    spark = uploads.sparkSession
+    scores = AppendTable(spark, scores_path)
+    usable = checked.where("file_status = 'ok'")
+    new = usable.groupBy("content_hash").agg(F.expr("min(upload_id) AS upload_id"))
     if (saved := scores.read()) is not None:
-        unscored = unscored.join(_scored_contents(saved), "content_hash", "anti")
-    if saved is None or not unscored.isEmpty():
-        scores.write(scores.next_batch_id(), score_contents(uploads.join(unscored, "upload_id")))
-        saved = scores.read()
-
-    copies = Grouping(checked, ["content_hash"], "upload_id")
-    files = copies.join(checked, Lookup.store(_scored_contents(saved))).fillna(0, ["n_scored"])
-    requests = write_table(with_outcome(requests, files), f"{output}/requests")
-    results = write_table(answer_requests(requests, saved), f"{output}/results")
-    return Analysis(str(output), requests, results)
+        new = materialize(new.join(_scored_contents(saved), "content_hash", "anti"))
+    if saved is None or not new.isEmpty():
+        scores.write(scores.next_batch_id(), score_contents(uploads.join(new, "upload_id")))
+    return Lookup(scores.read(), files.size_in_bytes(spark, scores_path))
 
 
 def _scored_contents(scores: DataFrame) -> DataFrame:

@@ -11,21 +11,24 @@ from ledgerwatch.functions.risk import FLAGGED_LEVELS
 from ledgerwatch.operators.detection import Detection, detect
 from ledgerwatch.operators.rankings import review_list, top_anomalies
 from ledgerwatch.operators.scaler import Scaler
-from ledgerwatch.operators.summaries import detector_agreement, risk_breakdown
+from ledgerwatch.operators.summaries import detector_agreement
 from ledgerwatch.plans import features
-from ledgerwatch.schema import REVIEW_COLUMNS, row_id_of
+from ledgerwatch.schema import REVIEW_COLUMNS
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.sources.csv_files import write_csv
 from ledgerwatch.sources.tables import read_output, write_table
-from ledgerwatch.workspace import concurrently, scratch_path
+from ledgerwatch.workspace import concurrently, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, table_path: str, output: str, settings: Settings = DEFAULTS) -> Detection:
+def run(
+    spark: SparkSession, table_path: str, output: str, settings: Settings = DEFAULTS
+) -> Detection:
     """All of phase two: write ``features``, ``model`` and ``results`` into the output folder."""
-    features.run(spark, table_path, f"{output}/features", f"{output}/model", settings, carry=None)
-    return score(spark, f"{output}/features", f"{output}/results", f"{output}/model", settings)
+    features_path, model_folder = f"{output}/features", f"{output}/model"
+    built = features.run(spark, table_path, features_path, model_folder, settings, all_columns=True)
+    return _detect_and_save(built.table, built.scaler, f"{output}/results", model_folder, settings)
 
 
 def score(
@@ -36,36 +39,46 @@ def score(
     settings: Settings = DEFAULTS,
 ) -> Detection:
     """Fit and apply both detectors to a saved feature table; replace the results and the model."""
-    table = read_output(spark, features_path)
-    row_id = row_id_of(table)
-    found = detect(table, settings, row_id)
-    results, _, flags, levels, worst = concurrently(
-        spark,
-        lambda: write_table(found.results, results_path),
-        lambda: found.detector.save(spark, model_folder, Scaler.load(spark, model_folder)),
-        detector_agreement(found.results).first,
-        risk_breakdown(found.results).collect,
-        top_anomalies(found.results, row_id).collect,
-    )
-    log.info("flags per detector: %s", flags.asDict())
-    log.info("rows per risk level: %s", {row.risk_level: row.n_transactions for row in levels})
-    for row in worst:
-        log.info("most anomalous: %s", row.asDict())
-    return Detection(found.detector, results)
+    table, scaler = read_output(spark, features_path), Scaler.load(spark, model_folder)
+    return _detect_and_save(table, scaler, results_path, model_folder, settings)
 
 
-def train(spark: SparkSession, table_path: str, model_folder: str, settings: Settings = DEFAULTS) -> None:
+def train(
+    spark: SparkSession, table_path: str, model_folder: str, settings: Settings = DEFAULTS
+) -> None:
     """Save a complete model (statistics, scaler, tree nodes, settings, cut-off) without results."""
-    built = features.run(spark, table_path, scratch_path(spark, "features"), model_folder, settings)
-    detector = detect(built.table, settings, row_id_of(built.table), keep=()).detector
-    detector.save(spark, model_folder, built.scaler)
+    with scratch_scope(spark):
+        features_path = scratch_path(spark, "features")
+        built = features.run(spark, table_path, features_path, model_folder, settings)
+        detect(built.table, settings, keep=()).detector.save(spark, model_folder, built.scaler)
 
 
 def export_review_list(
     results: DataFrame, csv_path: str, levels: Sequence[str] = FLAGGED_LEVELS
 ) -> DataFrame:
     """Write the chosen risk levels as CSV files which, read in name order, are in rank order."""
-    ranked = review_list(results, row_id_of(results), levels)
+    ranked = review_list(results, levels)
     shown = [name for name in REVIEW_COLUMNS if name in ranked.columns]
-    write_csv(ranked.orderBy("rank_no").select(*shown), csv_path)
+    write_csv(ranked.orderBy("rank_no").selectExpr(*shown), csv_path)
     return ranked
+
+
+def _detect_and_save(
+    table: DataFrame, scaler: Scaler, results_path: str, model_folder: str, settings: Settings
+) -> Detection:
+    spark = table.sparkSession
+    with scratch_scope(spark):
+        found = detect(table, settings)
+        results, _, flags, worst = concurrently(
+            spark,
+            lambda: write_table(found.results, results_path),
+            lambda: found.detector.save(spark, model_folder, scaler),
+            lambda: detector_agreement(found.results).first(),
+            lambda: top_anomalies(found.results).collect(),
+        )
+    log.info("the forest flags %d rows, the rule %d", flags.n_if_flagged, flags.n_zscore_flagged)
+    n_medium, n_normal = flags.n_either - flags.n_both, flags.n_transactions - flags.n_either
+    log.info("risk levels: %d High, %d Medium, %d Normal", flags.n_both, n_medium, n_normal)
+    for row in worst:
+        log.info("most anomalous: %s", row.asDict())
+    return Detection(found.detector, results)

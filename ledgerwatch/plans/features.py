@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,23 +32,22 @@ def run(
     features_path: str,
     model_folder: str,
     settings: Settings = DEFAULTS,
-    carry: Sequence[str] | None = (),
+    all_columns: bool = False,
 ) -> FeatureTable:
     """Replace the feature table, and save the statistics and the scaler behind it.
 
     Args:
         table_path: the typed ledger, or the output of the prepare phase.
-        carry: columns to keep beside the key and the features; ``None`` keeps all.
+        all_columns: keep the cleaned and extra columns beside the key and the features.
     """
     transactions = read_posted(spark, table_path)
-    row_id = row_id_of(transactions)
     features, n_valid = concurrently(
         spark,
-        lambda: ledger_features(transactions, row_id, model_folder, settings.night_hours),
+        lambda: ledger_features(transactions, str(model_folder), settings.night_hours),
         transactions.count,
     )
-    if carry is not None:
-        features = features.selectExpr(*dict.fromkeys([row_id, *carry, *FEATURES]))
+    if not all_columns:
+        features = features.selectExpr(row_id_of(features), *FEATURES)
     table = write_table(features, features_path)
     scaler = Scaler.fit(table)
     scaler.save(spark, model_folder)

@@ -11,46 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.moments import mean_of, merged, std_of
-from ledgerwatch.functions.parsing import finite_or_null
+from ledgerwatch.functions.numbers import finite
+from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators.baselines import account_moments
 from ledgerwatch.operators.charts import daily_spend
-from ledgerwatch.functions.validity import is_valid
 from ledgerwatch.operators.deliveries import amendments, new_transactions
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.velocity import nearby_rows, with_velocity
-from ledgerwatch.plans.batches import BatchJob
+from ledgerwatch.plans.batches import IncrementalJob
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VELOCITY_COLUMNS, quoted
 from ledgerwatch.sources.tables import read_posted
 from ledgerwatch.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
-_NO_ARRIVAL = ("CAST(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS delivery_no")
+_NO_DELIVERY = "bigint(NULL) AS delivery_no"
+_NO_ARRIVAL = ("CAST(NULL AS timestamp_ntz) AS received_at", _NO_DELIVERY)
 
 
-def _with_finite_balance(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("accountbalance", finite_or_null(F.col("accountbalance")))
-
-
-class MergeFeed(BatchJob):
+class MergeFeed(IncrementalJob):
     """Insert unknown transactions into the ledger; the first valid version of each stays."""
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
-        posted = _with_finite_balance(read_posted(spark, ledger_path))
-        self._values = [quoted(name) for name in posted.columns if name != "transactionid"]
+        posted = read_posted(spark, ledger_path)
+        self._values = _stored_values(posted)
         self.ledger = self.append_table("ledger")
         self.ledger.initialise(
-            posted.selectExpr("transactionid", "'posted' AS origin", "bigint(NULL) AS delivery_no", *self._values)
+            posted.selectExpr("transactionid", "'posted' AS origin", _NO_DELIVERY, *self._values)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = _with_finite_balance(new_transactions(batch, self.ledger.read(batch_id)))
+        new = new_transactions(batch, self.ledger.read(batch_id))
         inserted = new.selectExpr("transactionid", "'feed' AS origin", "delivery_no", *self._values)
         n_inserted, (n_rows, n_valid) = concurrently(
             self.spark,
             lambda: self.ledger.write(batch_id, inserted).count(),
-            batch.agg(F.count("*"), F.count_if(is_valid())).first,
+            batch.selectExpr("count(*)", f"count_if({IS_VALID})").first,
         )
         log.info(
             "batch %d: %d deliveries inserted, %d dropped as invalid, %d ignored as repeats",
@@ -64,54 +61,68 @@ class MergeFeed(BatchJob):
         return self.ledger.read()
 
 
-class UpsertCorrections(BatchJob):
+class UpsertCorrections(IncrementalJob):
     """Let the latest valid delivery replace a transaction, in whatever order the batches come."""
 
-    _POSTED_VALUES = "struct(accountid, transactionamount, transactiondate)"
+    _COMPARED = "struct(accountid, transactionamount, transactiondate)"
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
-        posted = _with_finite_balance(read_posted(spark, ledger_path))
-        self._values = [quoted(name) for name in posted.columns if name != "transactionid"]
+        posted = read_posted(spark, ledger_path)
+        self._values = _stored_values(posted)
         self.ledger = self.transaction_table("ledger")
+        as_posted = f"{self._COMPARED} AS posted"
         self.ledger.initialise(
-            posted.selectExpr("transactionid", *_NO_ARRIVAL, f"{self._POSTED_VALUES} AS posted", *self._values)
+            posted.selectExpr("transactionid", *_NO_ARRIVAL, as_posted, *self._values)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = _with_finite_balance(amendments(batch, self.ledger.find(batch, batch_id)))
-        self.ledger.write(batch_id, winners.selectExpr("transactionid", *ARRIVAL_ORDER, "replaced.posted", *self._values))
+        winners = amendments(batch, self.ledger.find(batch, batch_id))
+        rows = winners.selectExpr("transactionid", *ARRIVAL_ORDER, "replaced.posted", *self._values)
+        self.ledger.write(batch_id, rows)
 
     def result(self) -> DataFrame:
-        """The ledger, each row with its ``outcome`` and ``previous_amount`` against the posted one."""
+        """The ledger, each row with its ``outcome`` and the amount that was posted for it."""
         outcome = f"""
-            CASE WHEN delivery_no IS NULL THEN 'untouched' WHEN posted IS NULL THEN 'inserted'
-                 WHEN posted = {self._POSTED_VALUES} THEN 'resent' ELSE 'updated' END AS outcome"""
-        previous = "posted.transactionamount AS previous_amount"
-        return self.ledger.read().selectExpr("transactionid", outcome, "delivery_no", previous, *self._values)
+            CASE WHEN delivery_no IS NULL THEN 'untouched'
+                 WHEN posted IS NULL THEN 'inserted'
+                 WHEN posted = {self._COMPARED} THEN 'resent'
+                 ELSE 'updated'
+            END"""
+        return self.ledger.read().selectExpr(
+            "transactionid",
+            f"{outcome} AS outcome",
+            "delivery_no",
+            "posted.transactionamount AS previous_amount",
+            *self._values,
+        )
 
 
-class UpdateBaselines(BatchJob):
-    """Merge the moments of new amounts into the stored ones of the accounts that a batch touches."""
+class UpdateBaselines(IncrementalJob):
+    """Merge the moments of new amounts into the stored ones of the accounts in each batch."""
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
         self._posted = read_posted(spark, ledger_path)
         self.absorbed = self.append_table("absorbed")
         self.baselines = self.summary_table("baselines", "accountid")
-        self.baselines.initialise(account_moments(self._posted, "posted").withColumn("whole", F.col("posted")))
+        as_posted = account_moments(self._posted, "posted")
+        self.baselines.initialise(as_posted.selectExpr("*", "posted AS whole"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.select(*CORE_COLUMNS, *ARRIVAL_ORDER)
-        new = new_transactions(deliveries, self._posted, self.absorbed.read(batch_id))
+        new = new_transactions(_core_of(batch), self._posted, self.absorbed.read(batch_id))
         new = self.absorbed.write(batch_id, new)
-        touched = account_moments(new, "added").join(self.baselines.find(new, batch_id), "accountid", "left")
-        self.baselines.write(batch_id, touched.select("accountid", "posted", merged("whole", "added").alias("whole")))
+        touched = (
+            account_moments(new, "added")
+            .join(self.baselines.find(new, batch_id), "accountid", "left")
+            .withColumn("whole", merged("whole", "added"))
+        )
+        self.baselines.write(batch_id, touched.drop("added"))
 
     def result(self) -> DataFrame:
         return self.baselines.read().select(
             "accountid",
-            F.col("whole.n").alias("n_transactions"),
+            F.expr("whole.n AS n_transactions"),
             F.expr("whole.n - coalesce(posted.n, 0) AS n_new"),
             mean_of("whole").alias("acct_mean"),
             std_of("whole").alias("acct_std"),
@@ -119,7 +130,7 @@ class UpdateBaselines(BatchJob):
         )
 
 
-class RefreshDailySpend(BatchJob):
+class RefreshDailySpend(IncrementalJob):
     """Restate daily totals: an amendment takes its old amount off one day and adds the new one."""
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
@@ -130,14 +141,20 @@ class RefreshDailySpend(BatchJob):
         nothing_replaced = ("date(NULL) AS replaced_date", "double(NULL) AS replaced_amount")
         versions = posted.selectExpr(*CORE_COLUMNS, *_NO_ARRIVAL, *nothing_replaced)
         days = daily_spend(posted).selectExpr(
-            "spend_date", "n_transactions AS old_count", "total_amount AS old_total", "n_transactions", "total_amount"
+            "spend_date",
+            "n_transactions AS old_count",
+            "total_amount AS old_total",
+            "n_transactions",
+            "total_amount",
+        )
+        concurrently(
+            spark, lambda: self.versions.initialise(versions), lambda: self.days.initialise(days)
         )
-        concurrently(spark, lambda: self.versions.initialise(versions), lambda: self.days.initialise(days))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.select(*CORE_COLUMNS, *ARRIVAL_ORDER)
-        changes = amendments(deliveries, self.versions.find(batch, batch_id)).selectExpr(
-            *deliveries.columns,
+        changes = amendments(_core_of(batch), self.versions.find(batch, batch_id)).selectExpr(
+            *CORE_COLUMNS,
+            *ARRIVAL_ORDER,
             "date(replaced.transactiondate) AS replaced_date",
             "replaced.transactionamount AS replaced_amount",
         )
@@ -145,14 +162,15 @@ class RefreshDailySpend(BatchJob):
             stack(2, date(transactiondate), 0L, 0D, 1L, transactionamount,
                      replaced_date, 0L, 0D, -1L, -replaced_amount)
             AS (spend_date, old_count, old_total, n_transactions, total_amount)""")
-        total = "if(sum(n_transactions) = 0, 0D, sum(total_amount))"
-        self.days.accumulate(batch_id, movements.where("spend_date IS NOT NULL"), {"total_amount": total})
+        # A day that has lost all its rows must not keep their rounding error.
+        total = {"total_amount": "if(sum(n_transactions) = 0, 0D, sum(total_amount))"}
+        self.days.accumulate(batch_id, movements.where("spend_date IS NOT NULL"), total)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
 
-class RepairVelocity(BatchJob):
+class RepairVelocity(IncrementalJob):
     """Give new transactions their seven-day figures, and correct the stored ones they precede."""
 
     _COLUMNS = (*CORE_COLUMNS, "old_count_7d", "old_spend_7d", *VELOCITY_COLUMNS)
@@ -161,10 +179,11 @@ class RepairVelocity(BatchJob):
         super().__init__(spark, folder)
         self.velocity = self.transaction_table("velocity")
         if not self.velocity.is_initialised():
-            posted = read_posted(spark, ledger_path).select(*CORE_COLUMNS)
-            as_posted = {"old_count_7d": F.col("rolling_tx_count_7d"), "old_spend_7d": F.col("rolling_spend_7d")}
-            measured = with_velocity(posted, Grouping.of_accounts(posted))
-            self.velocity.initialise(measured.withColumns(as_posted).select(*self._COLUMNS))
+            posted = read_posted(spark, ledger_path)
+            measured = with_velocity(posted, Grouping.of_accounts(posted)).selectExpr(
+                "*", "rolling_tx_count_7d AS old_count_7d", "rolling_spend_7d AS old_spend_7d"
+            )
+            self.velocity.initialise(measured.selectExpr(*self._COLUMNS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute the weeks around each new row.
@@ -172,17 +191,30 @@ class RepairVelocity(BatchJob):
         A new row affects its own week and the next, and these look back into the week before.
         Rows at the rim of what is read see too little, so only a count that rose is a change.
         """
-        deliveries = batch.select(*CORE_COLUMNS, *ARRIVAL_ORDER)
         versions = self.velocity.versions(batch_id)
-        new = materialize(new_transactions(deliveries, versions).select(*CORE_COLUMNS))
-        context = self.velocity.latest(nearby_rows(versions, new, weeks=(-1, 0, 1)))
-        context = context.withColumnRenamed("rolling_tx_count_7d", "stored_count").drop("rolling_spend_7d")
+        new = materialize(new_transactions(_core_of(batch), versions).selectExpr(*CORE_COLUMNS))
+        context = self.velocity.latest(nearby_rows(versions, new, weeks=(-1, 0, 1))).selectExpr(
+            *CORE_COLUMNS, "old_count_7d", "old_spend_7d", "rolling_tx_count_7d AS stored_count"
+        )
         both = materialize(context.unionByName(new, allowMissingColumns=True))
         repaired = with_velocity(both, Grouping.of_accounts(both))
         changed = repaired.where("rolling_tx_count_7d > coalesce(stored_count, 0)")
-        self.velocity.write(batch_id, changed.select(*self._COLUMNS))
+        self.velocity.write(batch_id, changed.selectExpr(*self._COLUMNS))
 
     def result(self) -> DataFrame:
         """The new rows, and the posted ones whose figures have changed."""
-        changed = self.velocity.read().where("rolling_tx_count_7d > coalesce(old_count_7d, 0)")
-        return changed.drop("transactionamount")
+        changed = self.velocity.versions().where("rolling_tx_count_7d > coalesce(old_count_7d, 0)")
+        return self.velocity.latest(changed).drop("transactionamount")
+
+
+def _core_of(batch: DataFrame) -> DataFrame:
+    return batch.selectExpr(*CORE_COLUMNS, *ARRIVAL_ORDER)
+
+
+def _stored_values(posted: DataFrame) -> list[str]:
+    """SQL for what the ledger keeps of a row beside its id: all of it but a non-finite balance."""
+    return [
+        f"{finite(name)} AS {name}" if name == "accountbalance" else quoted(name)
+        for name in posted.columns
+        if name != "transactionid"
+    ]

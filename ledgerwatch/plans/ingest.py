@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerwatch.operators.uploads import VALIDATION_COLUMNS, file_records, validate_files
+from ledgerwatch.operators.uploads import file_records, rejected_files, validate_files
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.csv_files import read_uploads
-from ledgerwatch.workspace import concurrently, materialize
+from ledgerwatch.sources.uploads import read_uploads
+from ledgerwatch.workspace import concurrently, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +29,14 @@ def run(spark: SparkSession, uploads_path: str, output: str) -> DataFrame:
         uploads = uploads.join(known.select("upload_id"), "upload_id", "anti")
 
     def check_files() -> DataFrame:
-        checked = materialize(validate_files(uploads).select("upload_id", *VALIDATION_COLUMNS))
+        checked = materialize(validate_files(uploads).drop("csv_text"))
         rejected = quarantine.write(batch_id, rejected_files(uploads, checked))
         log.info("%d files were set aside", rejected.count())
         return checked
 
-    checked, _ = concurrently(spark, check_files, lambda: records.write(batch_id, file_records(uploads)))
-    loaded.write(batch_id, checked)
+    with scratch_scope(spark):
+        checked, _ = concurrently(
+            spark, check_files, lambda: records.write(batch_id, file_records(uploads))
+        )
+        loaded.write(batch_id, checked)
     return records.read()
-
-
-def rejected_files(uploads: DataFrame, checked: DataFrame) -> DataFrame:
-    """The unusable files, whole, each with its ``reason`` and the columns it lacks."""
-    reasons = checked.where("status != 'ok'").select("upload_id", F.col("status").alias("reason"), "missing_names")
-    return uploads.join(reasons, "upload_id")

@@ -4,26 +4,37 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from ledgerwatch.plans import detect, features, prepare, reports
-from ledgerwatch.settings import DEFAULTS, Settings
+from ledgerwatch.settings import DEFAULTS, Settings, SettingsError
 from ledgerwatch.sources import files
-from ledgerwatch.sources.csv_files import check_export
+from ledgerwatch.sources.exports import Export
 from ledgerwatch.sources.journal import Journal
+from ledgerwatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
 PHASES = ("prepare", "features", "detect", "reports")
 
 
+@dataclass(frozen=True)
+class _Phase:
+    """A step of the chain, the tables it writes, and what besides its input decides them."""
+
+    run: Callable[[], object]
+    tables: Sequence[str]
+    parameters: object = None
+
+
 def run(
     spark: SparkSession,
-    export_path: str,
+    export: Export,
     output: str,
     settings: Settings = DEFAULTS,
-    timestamp_pattern: str | None = None,
     only: str | None = None,
 ) -> list[str]:
     """Bring the tables in the output folder up to date, and return the phases that had to run.
@@ -36,44 +47,56 @@ def run(
         only: run just this phase, finished or not. Those before it must be finished.
     """
     if only not in (None, *PHASES):
-        raise ValueError(f"the phases are {', '.join(PHASES)}; got {only!r}")
-    check_export(spark, export_path)
-
-    prepared, table, model, results = (f"{output}/{name}" for name in ("prepared", "features", "model", "results"))
-    steps = {
-        "prepare": lambda: prepare.run(spark, export_path, prepared, settings, timestamp_pattern),
-        "features": lambda: features.run(spark, prepared, table, model, settings, carry=None),
-        "detect": lambda: detect.score(spark, table, results, model, settings),
-        "reports": lambda: reports.run(spark, results, f"{output}/reports"),
-    }
-    parameters = {"prepare": (settings.night_hours, timestamp_pattern), "detect": settings}
-    tables = {
-        "prepare": [prepared],
-        "features": [table, f"{model}/scaler"],
-        "detect": [results, f"{model}/nodes"],
-        "reports": [f"{output}/reports/{report.name}" for report in reports.REPORTS],
-    }
+        raise SettingsError(f"the phases are {', '.join(PHASES)}; got {only!r}")
+    export.check(spark)
 
     journal = Journal(spark, f"{output}/journal")
-    upstream: str | int = files.fingerprint(spark, export_path)
+    upstream: str | int = files.fingerprint(spark, export.path)
     ran = []
-    for phase in PHASES:
-        digest = hashlib.sha256(repr((upstream, parameters.get(phase))).encode()).hexdigest()
-        finished = f"{phase}-finished-{digest[:16]}"
-        last = max((no for no, label in journal.entries.items() if label.startswith(phase)), default=0)
-        up_to_date = journal.entries.get(last) == finished and all(
-            files.is_complete(spark, path) for path in tables[phase]
+    for name, phase in zip(PHASES, _phases(spark, export, output, settings), strict=True):
+        digest = hashlib.sha256(repr((upstream, phase.parameters)).encode()).hexdigest()
+        finished = f"{name}-finished-{digest[:16]}"
+        entry_no = journal.last_number(starting_with=name)
+        is_current = journal.entries.get(entry_no) == finished and all(
+            files.is_complete(spark, table) for table in phase.tables
         )
-        if up_to_date and phase != only:
-            log.info("phase %s is finished already", phase)
-        elif only not in (None, phase):
-            raise RuntimeError(f"phase {only} needs phase {phase} to be finished first")
+        if is_current and name != only:
+            log.info("phase %s is finished already", name)
+        elif only not in (None, name):
+            raise SettingsError(f"phase {only} needs phase {name} to be finished first")
         else:
-            journal.add(f"{phase}-started")
-            steps[phase]()
-            last = journal.add(finished)
-            ran.append(phase)
-        if phase == only:
+            journal.add(f"{name}-started")
+            with scratch_scope(spark):
+                phase.run()
+            entry_no = journal.add(finished)
+            ran.append(name)
+        if name == only:
             break
-        upstream = last
+        upstream = entry_no
     return ran
+
+
+def _phases(spark: SparkSession, export: Export, output: str, settings: Settings) -> list[_Phase]:
+    prepared, table, model, results, charts = (
+        f"{output}/{name}" for name in ("prepared", "features", "model", "results", "reports")
+    )
+    return [
+        _Phase(
+            lambda: prepare.run(spark, export, prepared, settings),
+            tables=[prepared],
+            parameters=(export.timestamp_pattern, export.multiline, settings.night_hours),
+        ),
+        _Phase(
+            lambda: features.run(spark, prepared, table, model, settings, all_columns=True),
+            tables=[table, f"{model}/scaler"],
+        ),
+        _Phase(
+            lambda: detect.score(spark, table, results, model, settings),
+            tables=[results, f"{model}/nodes"],
+            parameters=settings,
+        ),
+        _Phase(
+            lambda: reports.run(spark, results, charts),
+            tables=[f"{charts}/{report.name}" for report in reports.REPORTS],
+        ),
+    ]

@@ -8,20 +8,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.dates import calendar_fields
+from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators import audit
-from ledgerwatch.operators.baselines import fit_baselines, with_baselines
-from ledgerwatch.functions.validity import is_valid
-from ledgerwatch.operators.cleaning import Medians, fit_medians, keep_first, parse_fields, with_clean_values
+from ledgerwatch.operators.baselines import with_zscores
+from ledgerwatch.operators.cleaning import Medians, fit_medians, keep_first, with_clean_values
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.schema import FILLED_COLUMNS
 from ledgerwatch.settings import DEFAULTS, Settings
-from ledgerwatch.sources.csv_files import read_export
+from ledgerwatch.sources.exports import Export
 from ledgerwatch.sources.tables import write_table
-from ledgerwatch.workspace import Lookup, concurrently, materialize
+from ledgerwatch.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
-DESCRIBED_COLUMNS = ("transactionamount", "acct_mean", "acct_std", "amount_zscore", "hour", "is_weekend")
+# The columns whose summary statistics describe a prepared table.
+DESCRIBED_COLUMNS = (
+    "transactionamount",
+    "acct_mean",
+    "acct_std",
+    "amount_zscore",
+    "hour",
+    "is_weekend",
+)
 
 
 @dataclass(frozen=True)
@@ -36,33 +44,27 @@ class Prepared:
 
 
 def run(
-    spark: SparkSession,
-    export_path: str,
-    prepared_path: str,
-    settings: Settings = DEFAULTS,
-    timestamp_pattern: str | None = None,
+    spark: SparkSession, export: Export, prepared_path: str, settings: Settings = DEFAULTS
 ) -> Prepared:
-    """Clean the export, add calendar fields and account baselines, and replace the prepared table.
-
-    Args:
-        export_path: a Parquet table of text columns, or CSV files.
-        timestamp_pattern: a Spark datetime pattern, if times are not ``yyyy-MM-dd HH:mm:ss``.
-    """
-    parsed = parse_fields(read_export(spark, export_path), timestamp_pattern=timestamp_pattern)
+    """Clean the export, add calendar fields and account baselines, and replace the saved table."""
+    parsed = export.read_parsed(spark)
 
     def measure() -> tuple[int, int, Medians]:
-        numbers = materialize(parsed.select(is_valid().alias("valid"), *FILLED_COLUMNS))
-        n_raw, n_valid = numbers.selectExpr("count(*)", "count_if(valid)").first()
-        return n_raw, n_valid, fit_medians(numbers.where("valid"))
-
-    def deduplicate() -> tuple[DataFrame, int, Lookup]:
+        numbers = materialize(parsed.selectExpr(f"{IS_VALID} AS valid", *FILLED_COLUMNS))
+        counts = numbers.selectExpr("count(*)", "count_if(valid)").first
+        (n_raw, n_valid), medians = concurrently(
+            spark, counts, lambda: fit_medians(numbers.where("valid"))
+        )
+        return n_raw, n_valid, medians
+
+    def deduplicate() -> tuple[DataFrame, int]:
         rows = materialize(surviving_rows(parsed))
-        return rows, rows.count(), Lookup.store(fit_baselines(rows))
+        timed = rows.withColumns(calendar_fields(settings.night_hours))
+        return with_zscores(timed, Grouping.of_accounts(rows, "row_no")), rows.count()
 
-    (n_raw, n_valid, medians), (unique, n_unique, baselines) = concurrently(spark, measure, deduplicate)
-    cleaned = with_clean_values(unique, medians).withColumns(calendar_fields(settings.night_hours))
-    prepared = with_baselines(cleaned, Grouping.of_accounts(unique, "row_no"), baselines)
-    outcome = Prepared(write_table(prepared, prepared_path), n_raw, n_raw - n_valid, n_valid - n_unique, medians)
+    (n_raw, n_valid, medians), (unique, n_unique) = concurrently(spark, measure, deduplicate)
+    table = write_table(with_clean_values(unique, medians), prepared_path)
+    outcome = Prepared(table, n_raw, n_raw - n_valid, n_valid - n_unique, medians)
     log.info(
         "prepared %d of %d rows: %d lacked a date, amount or account, %d were repeats; medians %s",
         n_unique,
@@ -76,20 +78,18 @@ def run(
 
 def surviving_rows(parsed: DataFrame) -> DataFrame:
     """The first valid row of each transaction id in a parsed export."""
-    return keep_first(parsed.where(is_valid()), ["transactionid"], ["row_no"])
+    return keep_first(parsed.where(IS_VALID), ["transactionid"], ["row_no"])
 
 
-def profile(spark: SparkSession, export_path: str) -> DataFrame:
+def profile(spark: SparkSession, export: Export) -> DataFrame:
     """Log the export's first three rows and return the profile of its columns."""
-    export = read_export(spark, export_path)
-    for row in export.orderBy("row_no").head(3):
+    text = export.read(spark)
+    for row in text.orderBy("row_no").head(3):
         log.info("%s", row.asDict())
-    return audit.profile_columns(export)
+    return audit.profile_columns(text)
 
 
-def quarantine(
-    spark: SparkSession, export_path: str, quarantine_path: str, timestamp_pattern: str | None = None
-) -> DataFrame:
+def quarantine(spark: SparkSession, export: Export, quarantine_path: str) -> DataFrame:
     """Write the rows that cleaning discards, whole and untouched, into one folder per reason."""
-    rejected = audit.rejected_rows(read_export(spark, export_path), timestamp_pattern=timestamp_pattern)
+    rejected = audit.rejected_rows(export.read(spark), export.timestamp_pattern)
     return write_table(rejected, quarantine_path, partition_by=["reason"])

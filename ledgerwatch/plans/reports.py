@@ -10,17 +10,22 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import charts, statistics
+from ledgerwatch.operators import charts
 from ledgerwatch.operators.density import zscore_density
 from ledgerwatch.operators.histograms import amount_histogram
+from ledgerwatch.operators.statistics import (
+    CORRELATED_COLUMNS,
+    feature_correlation,
+    flag_correlation,
+)
 from ledgerwatch.operators.summaries import risk_breakdown
 from ledgerwatch.schema import require_columns, row_id_of
 from ledgerwatch.sources.tables import read_output, write_table
-from ledgerwatch.workspace import concurrently
+from ledgerwatch.workspace import concurrently, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_REQUIRED = ("transactionid", "transactiondate", "transactionamount", "zscore_flag", "combined_flag", "risk_level")
+_REQUIRED = ("transactiondate", "transactionamount", "zscore_flag", "combined_flag", "risk_level")
 
 
 @dataclass(frozen=True)
@@ -37,32 +42,36 @@ class Report:
 
 REPORTS = (
     Report("daily_spend", charts.daily_spend),
-    Report("anomaly_overlay_points", lambda rows: charts.anomaly_overlay_points(rows, row_id_of(rows))),
+    Report("anomaly_overlay_points", charts.anomaly_overlay_points),
     Report("amount_histogram", amount_histogram),
     Report("summary_histogram", partial(amount_histogram, n_edges=40)),
     Report("risk_by_location", charts.risk_by_location, ("location",)),
     Report("anomaly_heatmap", charts.anomaly_heatmap),
     Report("zscore_density", partial(zscore_density, flag="combined_flag"), ("amount_zscore",)),
-    Report("feature_correlation", statistics.feature_correlation, statistics.CORRELATED_COLUMNS[1:]),
-    Report("flag_correlation", statistics.flag_correlation),
+    Report("feature_correlation", feature_correlation, CORRELATED_COLUMNS[1:]),
+    Report("flag_correlation", flag_correlation),
     Report("risk_breakdown", risk_breakdown),
 )
 
 
 def run(spark: SparkSession, results_path: str, output: str) -> DataFrame:
     """Replace the chart tables in the output folder, and return each one's name and size."""
-    results = require_columns(read_output(spark, results_path), _REQUIRED)
+    results = read_output(spark, results_path)
+    require_columns(results, [row_id_of(results), *_REQUIRED])
     possible = []
     for report in REPORTS:
         if report.needs_any and not set(report.needs_any) & set(results.columns):
-            log.warning("skipping %s: the results have no %s", report.name, " or ".join(report.needs_any))
+            lacking = " or ".join(report.needs_any)
+            log.warning("skipping %s: the results have no %s", report.name, lacking)
         else:
             possible.append(report)
 
     def publish(report: Report) -> int:
         return write_table(report.build(results), f"{output}/{report.name}").count()
 
-    n_results, *sizes = concurrently(spark, results.count, *(partial(publish, each) for each in possible))
+    with scratch_scope(spark):
+        steps = (partial(publish, report) for report in possible)
+        n_results, *sizes = concurrently(spark, results.count, *steps)
     written = {
         "report": [report.name for report in possible],
         "n_rows": sizes,

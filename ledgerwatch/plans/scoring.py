@@ -9,34 +9,43 @@ from ledgerwatch.operators.detection import Detector
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import with_velocity_after
-from ledgerwatch.sources.tables import read_posted
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.sources.batch_tables import UpsertTable
-from ledgerwatch.sources.tables import read_feed
-from ledgerwatch.workspace import materialize
+from ledgerwatch.sources.tables import read_feed, read_posted
+from ledgerwatch.workspace import concurrently, materialize, scratch_scope
 
 
-def feed_features(spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str) -> DataFrame:
+def feed_features(
+    spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str
+) -> DataFrame:
     """The feed's new transactions with features from the saved statistics.
 
     Only the seven-day figures look at other rows: the posted ones and all the new ones.
     """
-    statistics = FeatureStatistics.load(spark, model_folder)
     posted = read_posted(spark, ledger_path)
-    new = materialize(new_transactions(read_feed(spark, feed_path), posted))
+    statistics, new = concurrently(
+        spark,
+        lambda: FeatureStatistics.load(spark, model_folder),
+        lambda: materialize(new_transactions(read_feed(spark, feed_path), posted)),
+    )
     return statistics.apply(with_velocity_after(new, posted), new)
 
 
-def scale_feed(spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str) -> DataFrame:
+def scale_feed(
+    spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str
+) -> DataFrame:
     """The new transactions' features, standardised by the saved scaler."""
+    scaler = Scaler.load(spark, model_folder)
     features = feed_features(spark, feed_path, ledger_path, model_folder)
-    return Scaler.load(spark, model_folder).transform(features.select("transactionid", *FEATURES))
+    return scaler.transform(features.selectExpr("transactionid", *FEATURES))
 
 
 def score_feed(
     spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str, results_path: str
 ) -> DataFrame:
     """Give the new transactions a risk level and upsert them into the feed's results by id."""
-    features = feed_features(spark, feed_path, ledger_path, model_folder)
+    detector = Detector.load(spark, model_folder)
     results = UpsertTable(spark, results_path, ["transactionid"])
-    return results.write(results.next_batch_id(), Detector.load(spark, model_folder).apply(features))
+    with scratch_scope(spark):
+        features = feed_features(spark, feed_path, ledger_path, model_folder)
+        return results.write(results.next_batch_id(), detector.apply(features))

@@ -14,11 +14,10 @@ from ledgerwatch.workspace import scratch_path
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with both detectors' verdicts and its risk level, from the saved results."""
+    """The saved results: every transaction with both detectors' verdicts and its risk level."""
     saved = detect.run(spark, ledger_path(data_dir), scratch_path(spark, "detection")).results
-    return saved.select(
-        "transactionid", "accountid", "transactionamount", "transactiondate", "location", "amount_zscore", *VERDICT_COLUMNS
-    )
+    own = ("transactionid", "accountid", "transactionamount", "transactiondate", "location")
+    return saved.selectExpr(*own, "amount_zscore", *VERDICT_COLUMNS)
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +65,19 @@ def account_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which forest flags are firm, and which depend on the random seed."""
-    return forest_studies.seed_stability(features(spark, data_dir, "transactionid", *FEATURES))
+    return forest_studies.seed_stability(features(spark, data_dir))
 
 
 def monthly_forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month a forest fitted on the month before would have flagged."""
-    return forest_studies.monthly_backtest(features(spark, data_dir, "transactionid", "transactiondate", *FEATURES))
+    return forest_studies.monthly_backtest(features(spark, data_dir, "transactiondate"))
 
 
 def per_account_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of each busy account, scored by a forest of that account alone."""
-    return forest_studies.per_account_forests(features(spark, data_dir, "transactionid", "accountid", *FEATURES))
+    return forest_studies.per_account_forests(features(spark, data_dir, "accountid"))
 
 
 def iterative_forest_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's score once refitting without the flagged rows has come to rest."""
-    return forest_studies.iterative_refit(features(spark, data_dir, "transactionid", *FEATURES))
+    return forest_studies.iterative_refit(features(spark, data_dir))

@@ -14,8 +14,8 @@ from ledgerwatch.workspace import materialize
 
 
 def _flagged_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    flag = exceeds("amount_zscore", DEFAULTS.zscore_threshold).cast("int")
-    return with_zscores(posted(spark, data_dir)).withColumn("zscore_flag", flag)
+    flag = f"int({exceeds('amount_zscore', DEFAULTS.zscore_threshold)}) AS zscore_flag"
+    return with_zscores(posted(spark, data_dir)).selectExpr("*", flag)
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_zscore_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Density curves of the z-score inside and outside the rule, within 1% of each curve's peak."""
+    """Density curves of the z-score inside and outside the rule, within 1% of each one's peak."""
     scores = materialize(_flagged_by_rule(spark, data_dir).select("zscore_flag", "amount_zscore"))
     return zscore_density(scores, "zscore_flag", approximate=True)
 

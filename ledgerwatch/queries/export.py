@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.dates import calendar_fields
 from ledgerwatch.functions.parsing import MISSING_MARKERS
-from ledgerwatch.functions.validity import is_valid
+from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators import audit
 from ledgerwatch.operators.baselines import with_zscores
-from ledgerwatch.operators.cleaning import fit_medians, parse_fields
+from ledgerwatch.operators.cleaning import fit_medians
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.statistics import describe
 from ledgerwatch.plans import phases, prepare
-from ledgerwatch.queries import inputs
-from ledgerwatch.schema import CORE_COLUMNS, FILLED_COLUMNS, NUMERIC_COLUMNS, VELOCITY_COLUMNS, VERDICT_COLUMNS
-from ledgerwatch.sources.csv_files import read_export
+from ledgerwatch.queries import inputs, sql
+from ledgerwatch.schema import (
+    CORE_COLUMNS,
+    FILLED_COLUMNS,
+    NUMERIC_COLUMNS,
+    VELOCITY_COLUMNS,
+    VERDICT_COLUMNS,
+)
+from ledgerwatch.sources.exports import Export
 from ledgerwatch.sources.tables import read_output
 from ledgerwatch.workspace import materialize, scratch_path
 
 _IDENTITY = ("transactionid", "accountid", "transactionamount", "transactiondate")
 
-_NUMBER_SQL = r"""CASE WHEN regexp_full_match({0}, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
-    AND isfinite(TRY_CAST({0} AS DOUBLE)) THEN TRY_CAST({0} AS DOUBLE) END"""
-_TIMESTAMP_SQL = r"""CASE WHEN strftime(try_strptime({0}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {0}
-    AND {0} NOT LIKE '0000%' THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"""
+_NUMBER_SQL = r"""CASE
+    WHEN regexp_full_match({0}, '[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*')
+     AND isfinite(TRY_CAST({0} AS DOUBLE))
+    THEN TRY_CAST({0} AS DOUBLE) END"""
+_TIMESTAMP_SQL = """CASE
+    WHEN strftime(try_strptime({0}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {0}
+     AND {0} NOT LIKE '0000%'
+    THEN try_strptime({0}, '%Y-%m-%d %H:%M:%S') END"""
 
 _PARSED_CTE = f"""
 unmarked AS (
@@ -36,43 +46,43 @@ parsed AS (
         {", ".join(f"{_NUMBER_SQL.format(name)} AS {name}" for name in NUMERIC_COLUMNS)},
         {_TIMESTAMP_SQL.format("transactiondate")} AS transactiondate)
     FROM unmarked),
-posted AS (SELECT * FROM parsed WHERE {inputs.IS_VALID_SQL})"""
+posted AS (SELECT * FROM parsed WHERE {sql.IS_VALID_SQL})"""
 
 
-def _export_path(data_dir: str) -> str:
-    return inputs.table_path(data_dir, "raw_transactions")
+def _export(data_dir: str) -> Export:
+    return Export(inputs.table_path(data_dir, "raw_transactions"))
 
 
 def _parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parse_fields(read_export(spark, _export_path(data_dir)).select("row_no", *CORE_COLUMNS, *columns))
+    return _export(data_dir).read_parsed(spark).selectExpr("row_no", *CORE_COLUMNS, *columns)
 
 
 def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export parsed, cleaned and without repeats, with calendar fields and account baselines."""
-    return prepare.run(spark, _export_path(data_dir), scratch_path(spark, "prepared")).table
+    """The export parsed, cleaned and without repeats, with calendar fields and baselines."""
+    return prepare.run(spark, _export(data_dir), scratch_path(spark, "prepared")).table
 
 
 PREPARED_TRANSACTIONS_SQL = f"""
 WITH {_PARSED_CTE},
 survivors AS (
-    SELECT * REPLACE ({inputs.FILLED_SQL}, {inputs.STANDARD_TYPE_SQL} AS transactiontype)
+    SELECT * REPLACE ({sql.FILLED_SQL}, {sql.STANDARD_TYPE_SQL} AS transactiontype)
     FROM posted QUALIFY row_no = min(row_no) OVER (PARTITION BY transactionid))
-SELECT *, {inputs.CALENDAR_SQL}, {inputs.BASELINE_SQL}
+SELECT *, {sql.CALENDAR_SQL}, {sql.BASELINE_SQL}
 FROM survivors WINDOW w AS (PARTITION BY accountid)"""
 
 
 def run_all_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's transactions with features and risk levels, after all phases have run."""
     output = scratch_path(spark, "phases")
-    phases.run(spark, _export_path(data_dir), output)
-    return read_output(spark, f"{output}/results").select(
-        "row_no", *_IDENTITY, "amount_zscore", "amount_to_mean_ratio", *VELOCITY_COLUMNS, "location_freq", *VERDICT_COLUMNS
-    )
+    phases.run(spark, _export(data_dir), output)
+    features = ("amount_zscore", "amount_to_mean_ratio", *VELOCITY_COLUMNS, "location_freq")
+    results = read_output(spark, f"{output}/results")
+    return results.selectExpr("row_no", *_IDENTITY, *features, *VERDICT_COLUMNS)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw column are missing, numbers, timestamps or other text."""
-    return prepare.profile(spark, _export_path(data_dir))
+    return prepare.profile(spark, _export(data_dir))
 
 
 RAW_COLUMN_PROFILE_SQL = f"""
@@ -93,7 +103,7 @@ FROM positions LEFT JOIN cells USING (column_name) GROUP BY column_name, column_
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every raw row, with the medians used and the cells they fill."""
     parsed = materialize(_parsed(spark, data_dir, *FILLED_COLUMNS).drop("row_no"))
-    return audit.cleaning_report(parsed, fit_medians(parsed.where(is_valid())))
+    return audit.cleaning_report(parsed, fit_medians(parsed.where(IS_VALID)))
 
 
 CLEANING_REPORT_SQL = f"""
@@ -114,14 +124,15 @@ FROM posted"""
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that cleaning discards, with the reason and its original core fields."""
-    rejected = prepare.quarantine(spark, _export_path(data_dir), scratch_path(spark, "quarantine"))
+    rejected = prepare.quarantine(spark, _export(data_dir), scratch_path(spark, "quarantine"))
     return rejected.select("row_no", "reason", "kept_row_no", *_IDENTITY)
 
 
 REJECTED_ROWS_SQL = f"""
 WITH {_PARSED_CTE},
 verdicts AS (
-    SELECT row_no, 'repeated_id' AS reason, min(row_no) OVER (PARTITION BY transactionid) AS kept_row_no
+    SELECT row_no, 'repeated_id' AS reason,
+           min(row_no) OVER (PARTITION BY transactionid) AS kept_row_no
     FROM posted QUALIFY row_no > kept_row_no
     UNION ALL
     SELECT row_no, CASE WHEN transactiondate IS NULL THEN 'no_date'
@@ -148,8 +159,9 @@ FROM posted WHERE transactionid IS NOT NULL GROUP BY transactionid HAVING n_vers
 def describe_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the amounts, baselines and times of the prepared export."""
     rows = materialize(prepare.surviving_rows(_parsed(spark, data_dir)).drop("transactionid"))
-    prepared = with_zscores(rows, Grouping.of_accounts(rows, "row_no")).withColumns(calendar_fields())
-    return describe(materialize(prepared.select(*prepare.DESCRIBED_COLUMNS)), prepare.DESCRIBED_COLUMNS)
+    scored = with_zscores(rows, Grouping.of_accounts(rows, "row_no"))
+    described = scored.withColumns(calendar_fields()).selectExpr(*prepare.DESCRIBED_COLUMNS)
+    return describe(materialize(described), prepare.DESCRIBED_COLUMNS)
 
 
 PREPARED_STATISTICS_SQL = f"""
@@ -157,6 +169,6 @@ WITH prepared AS ({PREPARED_TRANSACTIONS_SQL}),
 cells AS (
     UNPIVOT (SELECT COLUMNS({list(prepare.DESCRIBED_COLUMNS)})::DOUBLE FROM prepared)
     ON COLUMNS(*) INTO NAME column_name VALUE value)
-SELECT column_name, {inputs.DESCRIBE_SQL}
+SELECT column_name, {sql.DESCRIBE_SQL}
 FROM (SELECT unnest({list(prepare.DESCRIBED_COLUMNS)}) AS column_name)
 LEFT JOIN cells USING (column_name) GROUP BY column_name"""

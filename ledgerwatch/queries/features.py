@@ -7,61 +7,61 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators import statistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.plans import features as feature_job
-from ledgerwatch.queries import inputs
-from ledgerwatch.queries.inputs import FEATURES_CTE, SCALER_CTE, features
+from ledgerwatch.queries import inputs, sql
+from ledgerwatch.queries.inputs import features
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.workspace import scratch_path
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of unscaled features, keyed by transaction."""
-    output = scratch_path(spark, "features")
-    return feature_job.run(spark, inputs.ledger_path(data_dir), f"{output}/features", f"{output}/model").table
+    table_path, model_folder = scratch_path(spark, "features"), scratch_path(spark, "model")
+    return feature_job.run(spark, inputs.ledger_path(data_dir), table_path, model_folder).table
 
 
-FEATURE_TABLE_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"
+FEATURE_TABLE_SQL = f"WITH {sql.FEATURES_CTE} SELECT * FROM features"
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of each feature."""
-    return statistics.describe(features(spark, data_dir, *FEATURES), FEATURES)
+    return statistics.describe(features(spark, data_dir), FEATURES)
 
 
 FEATURE_STATISTICS_SQL = f"""
-WITH {FEATURES_CTE}
-SELECT feature AS column_name, {inputs.DESCRIBE_SQL}
+WITH {sql.FEATURES_CTE}
+SELECT feature AS column_name, {sql.DESCRIBE_SQL}
 FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN feature_values USING (feature)
 GROUP BY feature"""
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved scaler: each feature's mean and scale."""
-    return Scaler.fit(features(spark, data_dir, *FEATURES)).save(spark, scratch_path(spark, "model"))
+    return Scaler.fit(features(spark, data_dir)).save(spark, scratch_path(spark, "model"))
 
 
-SCALER_SQL = f"WITH {SCALER_CTE} SELECT * FROM scaler"
+SCALER_SQL = f"WITH {sql.SCALER_CTE} SELECT * FROM scaler"
 
 
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input matrix: every feature with mean 0 and standard deviation 1."""
-    table = features(spark, data_dir, "transactionid", *FEATURES)
+    table = features(spark, data_dir)
     return Scaler.fit(table).transform(table)
 
 
 STANDARDISED_FEATURES_SQL = f"""
-WITH {SCALER_CTE}
-SELECT transactionid, {inputs.SCALED_COLUMNS_SQL}
+WITH {sql.SCALER_CTE}
+SELECT transactionid, {sql.SCALED_COLUMNS_SQL}
 FROM feature_values JOIN scaler USING (feature) GROUP BY transactionid"""
 
 
 def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature moves from month to month against the fitted scaler."""
-    table = features(spark, data_dir, "transactiondate", *FEATURES)
+    table = features(spark, data_dir, "transactiondate")
     return statistics.feature_drift_by_month(table, Scaler.fit(table))
 
 
 FEATURE_DRIFT_SQL = f"""
-WITH {SCALER_CTE}
+WITH {sql.SCALER_CTE}
 SELECT date_trunc('month', transactiondate)::DATE AS month_start, feature, count(*) AS n_rows,
        avg((value - mean_value) / scale_value) AS scaled_mean,
        stddev_pop((value - mean_value) / scale_value) AS scaled_std
@@ -71,10 +71,10 @@ GROUP BY month_start, feature"""
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of the nine numeric features that the chart shows."""
-    return statistics.feature_correlation(features(spark, data_dir, *statistics.CORRELATED_COLUMNS))
+    return statistics.feature_correlation(features(spark, data_dir))
 
 
-FEATURE_CORRELATION_SQL = f"WITH {FEATURES_CTE} " + " UNION ALL ".join(
+FEATURE_CORRELATION_SQL = f"WITH {sql.FEATURES_CTE} " + " UNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
                CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END
                    AS correlation

@@ -1,4 +1,4 @@
-"""Queries that bring ``posted_transactions`` and its figures up to date with ``transaction_feed``."""
+"""Queries that update ``posted_transactions`` and its figures from ``transaction_feed``."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators.deliveries import new_transactions
 from ledgerwatch.operators.outliers import flag_changes
 from ledgerwatch.plans import features, incremental, scoring
-from ledgerwatch.plans.batches import backfill
-from ledgerwatch.queries import inputs
-from ledgerwatch.queries.inputs import NEW_ROWS_CTE, POSTED_CTE, VELOCITY_SQL, feed_path, ledger_path
+from ledgerwatch.queries import inputs, sql
+from ledgerwatch.queries.inputs import feed_path, ledger_path
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VERDICT_COLUMNS
 from ledgerwatch.sources.tables import read_feed
 from ledgerwatch.workspace import scratch_path
@@ -19,7 +18,7 @@ _VALUES_SQL = """
     loginattempts, CASE WHEN isfinite(accountbalance) THEN accountbalance END AS accountbalance,
     ip_address"""
 
-_CORRECTED_CTE = f"""{POSTED_CTE}, {inputs.DELIVERED_CTE},
+_CORRECTED_CTE = f"""{sql.POSTED_CTE}, {sql.DELIVERED_CTE},
 corrected AS (
     SELECT * FROM (SELECT * FROM posted UNION ALL BY NAME SELECT * FROM delivered)
     QUALIFY 1 = row_number() OVER (
@@ -28,7 +27,7 @@ corrected AS (
 
 def _backfilled(job_type: type, spark: SparkSession, data_dir: str) -> DataFrame:
     job = job_type(spark, scratch_path(spark, "incremental"), ledger_path(data_dir))
-    return backfill(job, feed_path(data_dir))
+    return job.backfill(feed_path(data_dir))
 
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +36,9 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGED_LEDGER_SQL = f"""
-WITH {POSTED_CTE}, {NEW_ROWS_CTE}
-SELECT transactionid, if(delivery_no IS NULL, 'posted', 'feed') AS origin, delivery_no, {_VALUES_SQL}
+WITH {sql.POSTED_CTE}, {sql.NEW_ROWS_CTE}
+SELECT transactionid, if(delivery_no IS NULL, 'posted', 'feed') AS origin, delivery_no,
+       {_VALUES_SQL}
 FROM together"""
 
 
@@ -67,7 +67,7 @@ def update_account_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPDATED_BASELINES_SQL = f"""
-WITH {POSTED_CTE}, {NEW_ROWS_CTE}
+WITH {sql.POSTED_CTE}, {sql.NEW_ROWS_CTE}
 SELECT accountid, count(*) AS n_transactions, count(delivery_no) AS n_new,
        avg(transactionamount) AS acct_mean,
        if(count(DISTINCT transactionamount) > 1, stddev_samp(transactionamount), 0) AS acct_std,
@@ -96,12 +96,12 @@ def repair_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPAIRED_VELOCITY_SQL = f"""
-WITH {POSTED_CTE}, {NEW_ROWS_CTE}
+WITH {sql.POSTED_CTE}, {sql.NEW_ROWS_CTE}
 SELECT transactionid, repaired.accountid, repaired.transactiondate,
        stored.rolling_tx_count_7d AS old_count_7d, stored.rolling_spend_7d AS old_spend_7d,
        repaired.rolling_tx_count_7d, repaired.rolling_spend_7d
-FROM ({VELOCITY_SQL.format(rows="together")}) AS repaired
-LEFT JOIN ({VELOCITY_SQL.format(rows="posted")}) AS stored USING (transactionid)
+FROM ({sql.VELOCITY_SQL.format(rows="together")}) AS repaired
+LEFT JOIN ({sql.VELOCITY_SQL.format(rows="posted")}) AS stored USING (transactionid)
 WHERE repaired.rolling_tx_count_7d IS DISTINCT FROM stored.rolling_tx_count_7d"""
 
 
@@ -113,8 +113,8 @@ def zscore_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLAG_CHANGES_SQL = f"""
-WITH {inputs.SCORED_CTE}, {NEW_ROWS_CTE},
-rescored AS (SELECT *, {inputs.BASELINE_SQL} FROM together WINDOW w AS (PARTITION BY accountid))
+WITH {sql.SCORED_CTE}, {sql.NEW_ROWS_CTE},
+rescored AS (SELECT *, {sql.BASELINE_SQL} FROM together WINDOW w AS (PARTITION BY accountid))
 SELECT transactionid, scored.accountid, scored.transactionamount,
        scored.amount_zscore AS old_zscore, rescored.amount_zscore AS new_zscore,
        if(abs(new_zscore) > 3 + 1e-9, 'raised', 'withdrawn') AS alert_change
@@ -130,19 +130,20 @@ def scale_feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCALED_FEED_FEATURES_SQL = f"""
-WITH {inputs.SCALER_CTE}, {NEW_ROWS_CTE},
+WITH {sql.SCALER_CTE}, {sql.NEW_ROWS_CTE},
 feed_features AS (
-    WITH timed AS ({VELOCITY_SQL.format(rows="together")} QUALIFY delivery_no IS NOT NULL)
-    {inputs.FEATURES_OF_TIMED_SQL}),
+    WITH timed AS ({sql.VELOCITY_SQL.format(rows="together")} QUALIFY delivery_no IS NOT NULL)
+    {sql.FEATURES_OF_TIMED_SQL}),
 feed_values AS (
     UNPIVOT (SELECT transactionid, COLUMNS(* EXCLUDE transactionid)::DOUBLE FROM feed_features)
     ON COLUMNS(* EXCLUDE transactionid) INTO NAME feature VALUE value)
-SELECT transactionid, {inputs.SCALED_COLUMNS_SQL}
+SELECT transactionid, {sql.SCALED_COLUMNS_SQL}
 FROM feed_values JOIN scaler USING (feature) GROUP BY transactionid"""
 
 
 def score_feed_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transactions judged by the forest, cut-off and baselines saved for the ledger."""
-    model, results_path = inputs.saved_model(spark, data_dir), scratch_path(spark, "feed-results")
-    scored = scoring.score_feed(spark, feed_path(data_dir), ledger_path(data_dir), model, results_path)
-    return scored.select("transactionid", "accountid", "transactionamount", "amount_zscore", *VERDICT_COLUMNS)
+    model, results = inputs.saved_model(spark, data_dir), scratch_path(spark, "feed-results")
+    scored = scoring.score_feed(spark, feed_path(data_dir), ledger_path(data_dir), model, results)
+    own = ("transactionid", "accountid", "transactionamount")
+    return scored.selectExpr(*own, "amount_zscore", *VERDICT_COLUMNS)

@@ -9,8 +9,8 @@ from ledgerwatch.operators import audit, charts, outliers, sweeps, velocity
 from ledgerwatch.operators.baselines import with_zscores
 from ledgerwatch.operators.clipping import clip_outliers
 from ledgerwatch.operators.features import location_shares
-from ledgerwatch.queries import inputs
-from ledgerwatch.queries.inputs import POSTED_CTE, SCORED_CTE, posted
+from ledgerwatch.queries import inputs, sql
+from ledgerwatch.queries.inputs import posted
 from ledgerwatch.sources.csv_files import read_csv, write_csv
 from ledgerwatch.sources.tables import read_ledger
 from ledgerwatch.workspace import scratch_path
@@ -40,11 +40,11 @@ def transaction_type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TYPE_VARIANTS_SQL = f"""
-WITH {POSTED_CTE}
+WITH {sql.POSTED_CTE}
 SELECT standard AS transactiontype, count(*) AS n_transactions,
        count(DISTINCT spelling) AS n_spellings, sum(transactionamount) AS total_amount,
        coalesce(standard = 'Debit', false)::INT AS is_debit
-FROM (SELECT transactiontype AS spelling, {inputs.STANDARD_TYPE_SQL} AS standard, transactionamount
+FROM (SELECT transactiontype AS spelling, {sql.STANDARD_TYPE_SQL} AS standard, transactionamount
       FROM posted)
 GROUP BY standard"""
 
@@ -55,7 +55,7 @@ def location_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOCATION_FREQUENCIES_SQL = f"""
-WITH {POSTED_CTE}
+WITH {sql.POSTED_CTE}
 SELECT location, count(*) AS n_transactions, count(*) / sum(count(*)) OVER () AS location_freq
 FROM posted WHERE location IS NOT NULL GROUP BY location"""
 
@@ -66,7 +66,7 @@ def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_SPEND_SQL = f"""
-WITH {POSTED_CTE}
+WITH {sql.POSTED_CTE}
 SELECT transactiondate::DATE AS spend_date, sum(transactionamount) AS total_amount,
        count(*) AS n_transactions
 FROM posted GROUP BY spend_date"""
@@ -78,7 +78,7 @@ def account_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCOUNT_BASELINES_SQL = f"""
-WITH {SCORED_CTE}
+WITH {sql.SCORED_CTE}
 SELECT accountid, count(*) AS n_transactions, max(acct_mean) AS acct_mean,
        max(acct_std) AS acct_std, max(abs(amount_zscore)) AS max_abs_zscore,
        count(*) FILTER (abs(amount_zscore) > 3 + 1e-9) AS n_flagged,
@@ -92,7 +92,7 @@ def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZSCORE_OUTLIERS_SQL = f"""
-WITH {SCORED_CTE}
+WITH {sql.SCORED_CTE}
 SELECT transactionid, accountid, transactiondate, transactionamount, acct_mean, acct_std,
        amount_zscore, if(acct_mean > 0, transactionamount / acct_mean, 1) AS amount_to_mean_ratio
 FROM scored WHERE abs(amount_zscore) > 3 + 1e-9"""
@@ -104,7 +104,7 @@ def zscore_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 THRESHOLD_SWEEP_SQL = f"""
-WITH {SCORED_CTE}, {inputs.THRESHOLDS_CTE}
+WITH {sql.SCORED_CTE}, {sql.THRESHOLDS_CTE}
 SELECT zscore_threshold, count(transactionid) AS n_flagged, count(DISTINCT accountid) AS n_accounts,
        coalesce(sum(transactionamount), 0) AS flagged_amount,
        100 * n_flagged / (SELECT nullif(count(*), 0) FROM posted) AS flagged_pct
@@ -118,14 +118,14 @@ def spending_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPENDING_BURSTS_SQL = f"""
-WITH {POSTED_CTE}
+WITH {sql.POSTED_CTE}
 SELECT accountid, count(*) OVER w AS n_transactions, rolling_tx_count_7d AS peak_count,
        transactionid AS peak_transactionid, transactiondate AS peak_time,
        rolling_spend_7d AS spend_at_peak, max(rolling_spend_7d) OVER w AS max_spend_7d,
        avg(rolling_tx_count_7d) OVER w AS mean_count_7d
-FROM ({inputs.VELOCITY_SQL.format(rows="posted")})
+FROM ({sql.VELOCITY_SQL.format(rows="posted")})
 WINDOW w AS (PARTITION BY accountid)
-QUALIFY row_number() OVER (w ORDER BY rolling_tx_count_7d DESC, transactiondate, transactionid) = 1"""
+QUALIFY row_number() OVER (w ORDER BY peak_count DESC, transactiondate, transactionid) = 1"""
 
 
 def suspicious_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +134,12 @@ def suspicious_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUSPICIOUS_TIMES_SQL = f"""
-WITH {SCORED_CTE}
+WITH {sql.SCORED_CTE}
 SELECT accountid, count(*) AS n_transactions, sum(is_night)::BIGINT AS n_night,
        sum(is_weekend)::BIGINT AS n_weekend, avg(is_night) AS night_share,
        sum(is_night * transactionamount) AS night_spend,
        count(*) FILTER (is_night = 1 AND abs(amount_zscore) > 3 + 1e-9) AS n_night_outliers
-FROM (SELECT *, {inputs.CALENDAR_SQL} FROM scored) GROUP BY accountid"""
+FROM (SELECT *, {sql.CALENDAR_SQL} FROM scored) GROUP BY accountid"""
 
 
 def prior_history_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +148,10 @@ def prior_history_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRIOR_HISTORY_SQL = f"""
-WITH {POSTED_CTE}
+WITH {sql.POSTED_CTE}
 SELECT transactionid, accountid, n_prior, acct_mean AS prior_mean, acct_std AS prior_std,
        amount_zscore AS prior_zscore, (abs(amount_zscore) > 3 + 1e-9)::INT AS zscore_flag
-FROM (SELECT *, count(*) OVER w AS n_prior, {inputs.BASELINE_SQL}
+FROM (SELECT *, count(*) OVER w AS n_prior, {sql.BASELINE_SQL}
       FROM posted
       WINDOW w AS (PARTITION BY accountid ORDER BY transactiondate, transactionid
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
@@ -163,9 +163,9 @@ def leave_one_out_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEAVE_ONE_OUT_SQL = f"""
-WITH {SCORED_CTE},
+WITH {sql.SCORED_CTE},
 others AS (
-    SELECT *, count(*) OVER w AS n_others, {inputs.BASELINE_SQL}
+    SELECT *, count(*) OVER w AS n_others, {sql.BASELINE_SQL}
     FROM posted
     WINDOW w AS (PARTITION BY accountid
                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
@@ -181,13 +181,13 @@ def iterative_zscore_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLIPPED_OUTLIERS_SQL = f"""
-WITH RECURSIVE {POSTED_CTE},
+WITH RECURSIVE {sql.POSTED_CTE},
 passes AS (
     SELECT transactionid, accountid, transactionamount, 1 AS round_no,
-           count(*) OVER w AS n_remaining, {inputs.BASELINE_SQL}
+           count(*) OVER w AS n_remaining, {sql.BASELINE_SQL}
     FROM posted WINDOW w AS (PARTITION BY accountid)
     UNION ALL
-    SELECT *, count(*) OVER w, {inputs.BASELINE_SQL}
+    SELECT *, count(*) OVER w, {sql.BASELINE_SQL}
     FROM (SELECT transactionid, accountid, transactionamount, round_no + 1 FROM passes
           QUALIFY abs(amount_zscore) <= 3 + 1e-9
               AND max(abs(amount_zscore)) OVER (PARTITION BY accountid) > 3 + 1e-9)

@@ -43,7 +43,8 @@ def summary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_histogram_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of each risk level, in 40 bins over that level's own range."""
-    return histograms.amount_histogram_by_risk(results(spark, data_dir, "transactionid", "transactionamount"))
+    judged = results(spark, data_dir, "transactionid", "transactionamount")
+    return histograms.amount_histogram_by_risk(judged)
 
 
 def risk_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +79,5 @@ def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for the whole ledger."""
-    return summaries.kpi_summary(results(spark, data_dir, "transactionamount")).drop("n_zscore_flagged")
+    judged = results(spark, data_dir, "transactionamount")
+    return summaries.kpi_summary(judged).drop("n_zscore_flagged")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import reviews
 from ledgerwatch.operators.baselines import with_zscores
-from ledgerwatch.queries import inputs
-from ledgerwatch.schema import FEATURES
+from ledgerwatch.queries import inputs, sql
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +15,12 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zscore_rule_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frauds caught, frauds missed and false alarms at each z-score threshold."""
-    return reviews.rule_against_verdicts(with_zscores(inputs.posted(spark, data_dir)), _labels(spark, data_dir))
+    scored = with_zscores(inputs.posted(spark, data_dir))
+    return reviews.rule_against_verdicts(scored, _labels(spark, data_dir))
 
 
 RULE_AGAINST_VERDICTS_SQL = f"""
-WITH {inputs.SCORED_CTE}, {inputs.THRESHOLDS_CTE},
+WITH {sql.SCORED_CTE}, {sql.THRESHOLDS_CTE},
 labels AS (
     SELECT * FROM case_reviews WHERE is_fraud IS NOT NULL
     QUALIFY 1 = row_number() OVER (
@@ -38,10 +38,11 @@ FROM thresholds LEFT JOIN cases ON true GROUP BY zscore_threshold"""
 
 def tune_settings_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The F1 score of every pair of settings on the reviewed cases, with the best one marked."""
-    return reviews.tune_settings(inputs.results(spark, data_dir, "transactionid"), _labels(spark, data_dir))
+    scored = inputs.results(spark, data_dir, "transactionid")
+    return reviews.tune_settings(scored, _labels(spark, data_dir))
 
 
 def learn_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each transaction is to be confirmed as fraud, learned from the reviewed cases."""
-    features = inputs.features(spark, data_dir, "transactionid", "transactiondate", *FEATURES)
+    features = inputs.features(spark, data_dir, "transactiondate")
     return reviews.learn_outcomes(features, _labels(spark, data_dir)).probabilities

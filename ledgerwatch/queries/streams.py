@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.queries import inputs
-from ledgerwatch.queries.inputs import ACCEPTED_CTE, POSTED_CTE, ledger_path
+from ledgerwatch.queries import inputs, sql
+from ledgerwatch.queries.inputs import ledger_path
 from ledgerwatch.schema import VELOCITY_COLUMNS, VERDICT_COLUMNS
 from ledgerwatch.streaming import alerts, monitors, scoring
-from ledgerwatch.streaming.runner import replay
 from ledgerwatch.workspace import scratch_path
 
-_SCORED_COLUMNS = ("transactionid", "accountid", "amount_zscore", *VELOCITY_COLUMNS, *VERDICT_COLUMNS)
+_SCORED_COLUMNS = (
+    "transactionid",
+    "accountid",
+    "amount_zscore",
+    *VELOCITY_COLUMNS,
+    *VERDICT_COLUMNS,
+)
 
 
 def _streamed(job_type: type, spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
-    return replay(job_type(spark, scratch_path(spark, "stream"), *paths), inputs.feed_path(data_dir))
+    job = job_type(spark, scratch_path(spark, "stream"), *paths)
+    return job.replay(inputs.feed_path(data_dir))
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +30,11 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEANED_FEED_SQL = f"""
-WITH {POSTED_CTE}, {ACCEPTED_CTE}
+WITH {sql.POSTED_CTE}, {sql.ACCEPTED_CTE}
 SELECT * EXCLUDE (day_name, month) FROM (
     SELECT transactionid, delivery_no, accountid, transactionamount, transactiondate,
-           {inputs.STANDARD_TYPE_SQL} AS transactiontype, location, {inputs.FILLED_SQL},
-           ip_address, {inputs.CALENDAR_SQL}
+           {sql.STANDARD_TYPE_SQL} AS transactiontype, location, {sql.FILLED_SQL},
+           ip_address, {sql.CALENDAR_SQL}
     FROM accepted)"""
 
 
@@ -39,7 +45,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_QUALITY_SQL = f"""
 WITH judged AS (
-    SELECT *, {inputs.IS_VALID_SQL} AS is_valid,
+    SELECT *, {sql.IS_VALID_SQL} AS is_valid,
            is_valid AND 1 = row_number() OVER (
                PARTITION BY transactionid, is_valid ORDER BY received_at, delivery_no) AS is_first
     FROM transaction_feed)
@@ -58,7 +64,7 @@ def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_DAILY_SPEND_SQL = f"""
-WITH {ACCEPTED_CTE}
+WITH {sql.ACCEPTED_CTE}
 SELECT transactiondate::DATE AS spend_date, count(*) FILTER (NOT late) AS n_transactions,
        sum(if(late, 0, transactionamount)) AS total_amount, count(*) FILTER (late) AS n_late,
        sum(if(late, transactionamount, 0)) AS late_amount
@@ -71,9 +77,9 @@ def stream_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNNING_ALERTS_SQL = f"""
-WITH {POSTED_CTE}, {inputs.NEW_ROWS_CTE}
+WITH {sql.POSTED_CTE}, {sql.NEW_ROWS_CTE}
 SELECT transactionid, delivery_no, accountid, transactionamount, count(*) OVER w AS n_history,
-       {inputs.BASELINE_SQL}
+       {sql.BASELINE_SQL}
 FROM together
 WINDOW w AS (PARTITION BY accountid ORDER BY received_at NULLS FIRST, delivery_no)
 QUALIFY delivery_no IS NOT NULL AND abs(amount_zscore) > 3 + 1e-9"""
@@ -85,7 +91,7 @@ def stream_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARRIVAL_VELOCITY_SQL = f"""
-WITH {ACCEPTED_CTE}, timely AS (SELECT * FROM accepted WHERE NOT late)
+WITH {sql.ACCEPTED_CTE}, timely AS (SELECT * FROM accepted WHERE NOT late)
 SELECT t.transactionid, t.accountid, t.transactiondate, count(*) AS rolling_tx_count_7d,
        sum(seen.transactionamount) AS rolling_spend_7d
 FROM timely t JOIN timely seen
@@ -102,7 +108,7 @@ def stream_burst_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BURST_WINDOWS_SQL = f"""
-WITH {ACCEPTED_CTE}
+WITH {sql.ACCEPTED_CTE}
 SELECT accountid, period_start, count(*) AS n_transactions, sum(transactionamount) AS total_amount,
        max(transactionamount) AS max_amount
 FROM (SELECT *, transactiondate::DATE - unnest(range(7))::INT AS period_start
@@ -111,12 +117,12 @@ GROUP BY accountid, period_start HAVING count(*) >= 5"""
 
 
 def stream_baseline_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's unusual amounts by three-hour block and weekday, against the ledger's baselines."""
+    """The feed's unusual amounts by three-hour block and weekday, against stored baselines."""
     return _streamed(alerts.BaselineHeatmap, spark, data_dir, ledger_path(data_dir))
 
 
 BASELINE_HEATMAP_SQL = f"""
-WITH {inputs.BASELINES_CTE}, {ACCEPTED_CTE}
+WITH {sql.BASELINES_CTE}, {sql.ACCEPTED_CTE}
 SELECT (hour(transactiondate) // 3 * 3)::INT AS hour_bin,
        (isodow(transactiondate) - 1)::INT AS day_of_week, count(*) AS n_transactions,
        count(*) FILTER (acct_std > 0 AND abs(transactionamount - acct_mean) / acct_std > 3 + 1e-9)

@@ -1,4 +1,4 @@
-"""Queries on ``csv_uploads`` and on the ``detection_requests`` that dashboard users made for them."""
+"""Queries on ``csv_uploads`` and on the ``detection_requests`` that users made for them."""
 
 from __future__ import annotations
 
@@ -8,9 +8,8 @@ from ledgerwatch.operators import uploads
 from ledgerwatch.plans import dashboard, ingest
 from ledgerwatch.queries.inputs import table_path
 from ledgerwatch.schema import VELOCITY_COLUMNS, VERDICT_COLUMNS
-from ledgerwatch.sources.csv_files import read_uploads
+from ledgerwatch.sources.uploads import read_uploads
 from ledgerwatch.streaming.intake import UploadIntake
-from ledgerwatch.streaming.runner import replay
 from ledgerwatch.workspace import scratch_path
 
 
@@ -19,8 +18,8 @@ def _uploads_path(data_dir: str) -> str:
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> dashboard.Analysis:
-    requests_path = table_path(data_dir, "detection_requests")
-    return dashboard.run(spark, _uploads_path(data_dir), requests_path, scratch_path(spark, "dashboard"))
+    requests, output = table_path(data_dir, "detection_requests"), scratch_path(spark, "dashboard")
+    return dashboard.run(spark, _uploads_path(data_dir), requests, output)
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +66,4 @@ def export_flagged_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's status, earliest copy and counts, after all have been streamed in."""
-    return replay(UploadIntake(spark, scratch_path(spark, "intake")), _uploads_path(data_dir))
+    return UploadIntake(spark, scratch_path(spark, "intake")).replay(_uploads_path(data_dir))

@@ -91,17 +91,24 @@ def quoted(name: str) -> str:
 
 
 def row_id_of(table: DataFrame) -> str:
-    """The column that identifies and orders rows: an export's position, a ledger's id."""
-    return "row_no" if "row_no" in table.columns else "transactionid"
+    """The column that identifies and orders rows: the position in a file, or a ledger's id."""
+    positions = (name for name in ("row_no", "record_no") if name in table.columns)
+    return next(positions, "transactionid")
 
 
-def normalise_column_names(table: DataFrame) -> DataFrame:
-    """Strip the names, lower-case them and turn spaces into underscores."""
-    names = [name.strip().lower().replace(" ", "_") for name in table.columns]
+def is_prepared(table: DataFrame) -> bool:
+    """Whether the table is an export that the prepare phase has cleaned and given baselines."""
+    return {"row_no", "acct_mean", "amount_zscore", "is_night"} <= set(table.columns)
+
+
+def normalised_names(header: Iterable[str]) -> list[str]:
+    """Column names stripped, in lower case and with underscores for spaces. They must differ."""
+    stripped = (name.removeprefix("\N{BYTE ORDER MARK}").strip() for name in header)
+    names = [name.lower().replace(" ", "_") for name in stripped]
     repeated = sorted(name for name, count in Counter(names).items() if count > 1)
     if repeated:
         raise SchemaError(f"columns occur more than once: {', '.join(repeated)}")
-    return table.toDF(*names)
+    return names
 
 
 def require_columns(table: DataFrame, required: Iterable[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session for running on a single machine."""
+"""Spark sessions for the command line and for work on a single machine."""
 
 from __future__ import annotations
 
@@ -6,15 +6,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_EVERYWHERE = {
+    # Recording the call site of every column expression takes longer than most small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has more distinct stages than the default cache holds, and streams repeat all of theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+_ON_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+}
+
+
+def submitted_session() -> SparkSession:
+    """The session that ``spark-submit`` describes."""
+    return SparkSession.builder.appName("ledgerwatch").config(map=_EVERYWHERE).getOrCreate()
+
 
 def local_session(cores: int | str = "*", config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a local session sized for one machine. On a cluster, bring your own instead."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
-        # Recording the call site of every column expression takes longer than most small jobs.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    """Start a session sized for one machine, with any further Spark settings."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("ledgerwatch")
-    return builder.config(map=defaults | dict(config or {})).getOrCreate()
+    return builder.config(map={**_EVERYWHERE, **_ON_ONE_MACHINE, **(config or {})}).getOrCreate()

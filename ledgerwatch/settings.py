@@ -20,6 +20,10 @@ GROUP_ROWS_KEY = "spark.ledgerwatch.groupRows"
 BROADCAST_BYTES_KEY = "spark.ledgerwatch.broadcastBytes"
 
 
+class SettingsError(ValueError):
+    """A job was asked for something that it cannot do."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """Parameters of the features and the two detectors.
@@ -42,15 +46,15 @@ class Settings:
 
     def __post_init__(self) -> None:
         if not 0 < self.contamination <= 0.5:
-            raise ValueError(f"contamination must lie in (0, 0.5], got {self.contamination}")
+            raise SettingsError(f"contamination must lie in (0, 0.5], got {self.contamination}")
         if not self.zscore_threshold > 0:
-            raise ValueError(f"zscore_threshold must be positive, got {self.zscore_threshold}")
+            raise SettingsError(f"zscore_threshold must be positive, got {self.zscore_threshold}")
         if self.n_trees < 1 or self.sample_size < 2:
-            raise ValueError("a forest needs at least one tree and two rows per tree")
+            raise SettingsError("a forest needs at least one tree and two rows per tree")
         if self.seed < 0:
-            raise ValueError(f"seed must not be negative, got {self.seed}")
+            raise SettingsError(f"seed must not be negative, got {self.seed}")
         if not set(self.night_hours) <= set(range(24)):
-            raise ValueError(f"night_hours must lie between 0 and 23, got {self.night_hours}")
+            raise SettingsError(f"night_hours must lie between 0 and 23, got {self.night_hours}")
         object.__setattr__(self, "night_hours", tuple(self.night_hours))
 
 
@@ -65,3 +69,8 @@ def group_rows_limit(spark: SparkSession) -> int:
 def broadcast_bytes_limit(spark: SparkSession) -> int:
     """Stored size up to which a lookup table is broadcast instead of shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(16 * 2**20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

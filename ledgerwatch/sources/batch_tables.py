@@ -68,7 +68,8 @@ class AppendTable:
         if not numbers:
             return None
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{kind}={no}" for no in numbers))
+        folders = (f"{self.path}/{kind}={no}" for no in numbers)
+        rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.withColumnRenamed(kind, "_version") if numbered else rows.drop(kind)
 
 
@@ -136,8 +137,8 @@ class UpsertTable(AppendTable):
         both = additions if stored is None else additions.unionByName(stored)
         figures = {name: f"sum({name})" for name in additions.columns if name not in self.keys}
         figures.update(combine or {})
-        totals = both.groupBy(*self.keys).agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
-        return self.write(batch_id, totals)
+        totals = (F.expr(f"{sql} AS {name}") for name, sql in figures.items())
+        return self.write(batch_id, both.groupBy(*self.keys).agg(*totals))
 
     def compact(self, before: float | None = None) -> None:
         """Fold the batches into a snapshot, all but the last one, which may yet be run again.
@@ -149,6 +150,7 @@ class UpsertTable(AppendTable):
             self._write("snapshot", settled[-1], self.read(settled[-1] + 1))
 
     def _snapshot_and_changes(self, before: float) -> tuple[DataFrame | None, DataFrame | None]:
-        latest_snapshot = self._finished("snapshot", before)[-1:]
-        later = [no for no in self._finished("batch", before) if no > max(latest_snapshot, default=0)]
-        return self._read("snapshot", latest_snapshot, numbered=True), self._read("batch", later, numbered=True)
+        latest = self._finished("snapshot", before)[-1:]
+        later = [no for no in self._finished("batch", before) if no > max(latest, default=0)]
+        snapshot = self._read("snapshot", latest, numbered=True)
+        return snapshot, self._read("batch", later, numbered=True)

@@ -1,107 +1,70 @@
-"""CSV at the edges: the bank's export, uploaded files, handovers and downloads."""
+"""CSV at the edges: handovers to other tools, and the downloads of dashboard users."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerwatch.functions.parsing import finite_or_null, parse_text
-from ledgerwatch.operators.grouping import Grouping, shuffle_partitions
-from ledgerwatch.schema import TRANSACTION_COLUMNS, normalise_column_names, quoted, require_columns
+from ledgerwatch.functions.numbers import finite
+from ledgerwatch.functions.parsing import parse_text
+from ledgerwatch.schema import quoted
+from ledgerwatch.settings import shuffle_partitions
 from ledgerwatch.sources import files
-from ledgerwatch.workspace import Lookup, materialize
+from ledgerwatch.sources.tables import MARK_SUCCESS
 
 # RFC 4180 quoting. By default Spark would escape with backslashes and trim what it writes.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+_WRITE = {**DIALECT, **MARK_SUCCESS, "lineSep": "\n", "emptyValue": ""}
+_READ = {
+    **DIALECT,
+    "lineSep": "\n",
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
-_WRITE = {**_DIALECT, "lineSep": "\n", "emptyValue": ""}
-_READ = {**_DIALECT, "multiLine": True}
-
-
-def check_export(spark: SparkSession, path: str) -> None:
-    """Fail unless the export has all required columns. No more than its header is read."""
-    _open_export(spark, str(path))
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The raw export as text columns with normalised names, ordered by ``row_no``.
-
-    ``path`` is a Parquet table that has ``row_no``, or a CSV file or a folder of CSV files with
-    equal headers. Their records are numbered from 1, by file name and position.
-    """
-    export = _open_export(spark, str(path))
-    return export if "row_no" in export.columns else _with_row_numbers(export)
-
-
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Uploaded files, one per row, from a Parquet table, a CSV file or a folder of CSV files.
-
-    A file's ``upload_id`` is hashed from its name and text, so loading it again gives the same id.
-    """
-    names = files.names_in(spark, path)
-    if not names:
-        raise FileNotFoundError(f"no uploads at {path}")
-    if not any(name.lower().endswith(".csv") for name in names):
-        return require_columns(spark.read.parquet(str(path)), ["upload_id", "file_name", "csv_text"])
-
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(str(path))
-    texts = scan.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS uploaded_at",
-        "make_valid_utf8(string(content)) AS csv_text",
-    )
-    # A scan skips files of length zero, but their senders need an answer too.
-    listed = pa.table({"file_name": [unquote(uri.rsplit("/", 1)[1]) for uri in scan.inputFiles()]})
-    blank = spark.createDataFrame(listed).join(texts, "file_name", "anti").withColumn("csv_text", F.lit(""))
-    return texts.unionByName(blank, allowMissingColumns=True).selectExpr(
-        "shiftrightunsigned(xxhash64(file_name, csv_text), 1) AS upload_id",
-        "uploaded_at",
-        "file_name",
-        "csv_text",
-    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder with CSV files that have a header and keep the rows' order."""
-    rows.withColumns(_formatted(rows)).write.options(**_WRITE).csv(str(path), mode="overwrite")
+    writer = rows.withColumns(_formatted(rows)).write.options(**_WRITE)
+    writer.csv(str(path), mode="overwrite", header=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_csv` wrote, failing on anything that doesn't fit the schema."""
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"no finished CSV files at {path}")
-    reader = spark.read.schema(schema).options(**_READ, lineSep="\n", mode="FAILFAST")
-    rows = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(str(path), enforceSchema=False)
-    return rows.withColumns({name: parse_text(name) for name, kind in rows.dtypes if kind == "string"})
+    rows = spark.read.schema(schema).options(**_READ).csv(str(path), header=True)
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: parse_text(name) for name in texts})
 
 
-def write_downloads(rows: DataFrame, request_ids: DataFrame, columns: Sequence[str], path: str) -> None:
+def write_downloads(
+    rows: DataFrame, request_ids: DataFrame, columns: Sequence[str], path: str
+) -> None:
     """Write one CSV file per request, in ``rank_no`` order, leaving other requests' files alone.
 
-    A request without rows gets a bare header, which also replaces what an earlier run gave it.
+    The header is written as each request's row of rank 0. So a request without rows still gets a
+    file, which also replaces what an earlier run gave it.
     """
-    tasks = shuffle_partitions(rows)
-
-    def write(content: DataFrame, **options: str) -> None:
-        writer = content.write.options(**_WRITE, **options, partitionOverwriteMode="dynamic")
-        writer.partitionBy("request_id").csv(str(path), mode="overwrite")
-
-    ordered = rows.repartition(tasks, "request_id").sortWithinPartitions("request_id", "rank_no")
-    write(ordered.withColumns(_formatted(rows)).select("request_id", *columns))
-    # The writer needs a row to open a file, but skips one whose only field is null. That field's
-    # name supplies the header line, which another separator keeps from being quoted.
-    header_only = F.lit(None).cast("string").alias(",".join(columns))
-    without_rows = request_ids.join(rows.where("rank_no = 1"), "request_id", "anti")
-    write(without_rows.repartition(tasks, "request_id").select("request_id", header_only), sep=";")
+    names = (f"'{name}' AS {name}" for name in columns)
+    texts = (f"string({name}) AS {name}" for name in columns)
+    headers = request_ids.selectExpr("request_id", "0L AS rank_no", *names)
+    lines = (
+        rows.withColumns(_formatted(rows))
+        .selectExpr("request_id", "rank_no", *texts)
+        .unionByName(headers)
+        .repartition(shuffle_partitions(rows.sparkSession), "request_id")
+        .sortWithinPartitions("request_id", "rank_no")
+        .drop("rank_no")
+    )
+    writer = lines.write.options(**_WRITE, partitionOverwriteMode="dynamic")
+    writer.partitionBy("request_id").csv(str(path), mode="overwrite")
 
 
 def _formatted(rows: DataFrame) -> dict[str, Column]:
@@ -111,38 +74,6 @@ def _formatted(rows: DataFrame) -> dict[str, Column]:
         if kind == "timestamp_ntz":
             text = f"string({quoted(name)})"
             columns[name] = F.expr(f"if(contains({text}, '.'), rpad({text}, 26, '0'), {text})")
-        elif kind in ("double", "float"):
-            columns[name] = finite_or_null(F.col(quoted(name)))
+        elif kind == "double":
+            columns[name] = F.expr(finite(quoted(name)))
     return columns
-
-
-def _open_export(spark: SparkSession, path: str) -> DataFrame:
-    names = files.names_in(spark, path)
-    if not names:
-        raise FileNotFoundError(f"no export at {path}")
-    if not any(".csv" in name.lower() for name in names):
-        table = normalise_column_names(spark.read.parquet(path))
-        require_columns(table, ["row_no", *TRANSACTION_COLUMNS])
-        return table.withColumns({name: F.expr(f"string({name})") for name in TRANSACTION_COLUMNS})
-
-    header = spark.read.options(**{**_READ, "header": False}).csv(path).first() or ()
-    schema = StructType([StructField(name or "", StringType()) for name in header])
-    require_columns(normalise_column_names(spark.createDataFrame([], schema)), TRANSACTION_COLUMNS)
-    text = spark.read.schema(schema).options(**_READ).csv(path, enforceSchema=False)
-    return normalise_column_names(text).drop("row_no")
-
-
-def _with_row_numbers(text: DataFrame) -> DataFrame:
-    """Multi-line files are not split, so serial numbers are consecutive within each of them."""
-    places = {"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()}
-    records = materialize(text.withColumns(places))
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    n_earlier = F.coalesce(F.sum("n").over(earlier_files), F.lit(0))
-    shifts = (
-        records.groupBy("_file")
-        .agg(F.count("*").alias("n"), F.min("_serial").alias("first_serial"))
-        .select("_file", (n_earlier + 1 - F.col("first_serial")).alias("_shift"))
-    )
-    fields = [quoted(name) for name in records.columns if name not in (*places, "row_no")]
-    numbered = Grouping(records, ["_file"], "_serial").join(records, Lookup.store(shifts))
-    return numbered.selectExpr("_serial + _shift AS row_no", *fields)

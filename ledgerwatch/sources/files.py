@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+CSV_GLOB = "*.[cC][sS][vV]"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -41,6 +41,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a CSV file or a folder with some, compressed or not."""
+    system, location = _resolve(spark, path)
+    if system.getFileStatus(location).isFile():
+        return ".csv" in location.getName().lower()
+    _, pattern = _resolve(spark, f"{path}/{CSV_GLOB}*")
+    return len(system.globStatus(pattern)) > 0
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under the path."""
     system, location = _resolve(spark, path)
@@ -82,14 +91,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that goes away again when this Spark application ends."""
-    system, location = _resolve(spark, f"{parent}/{name}")
-    if system.exists(location):
-        raise FileExistsError(f"{parent}/{name} exists already")
-    system.mkdirs(location)
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name, which goes away again when this Spark application ends."""
+    system, location = _new_folder(spark, parent)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name, which goes away again when the block ends."""
+    system, location = _new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -97,3 +113,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _new_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _resolve(spark, f"{parent}/ledgerwatch-{uuid.uuid4().hex}")
+    if system.exists(location):
+        raise FileExistsError(f"{location.toString()} exists already")
+    system.mkdirs(location)
+    return system, system.makeQualified(location)

@@ -10,12 +10,13 @@ from ledgerwatch.sources import files
 
 
 class Journal:
-    """Numbered entries in a folder. All that matters is in their names, so none can be half written."""
+    """Numbered entries in a folder. All that matters is in their names, so none is half written."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        parts = (name.removesuffix(".json").partition("-") for name in files.names_in(spark, folder))
+        names = files.names_in(spark, folder)
+        parts = (name.removesuffix(".json").partition("-") for name in names)
         self.entries = {int(number): label for number, _, label in parts}
 
     @property
@@ -23,6 +24,11 @@ class Journal:
         """The number that the next entry will get, counted from 1."""
         return max(self.entries, default=0) + 1
 
+    def last_number(self, starting_with: str) -> int:
+        """The number of the latest entry whose label starts like this; 0 if there is none."""
+        matching = (no for no, label in self.entries.items() if label.startswith(starting_with))
+        return max(matching, default=0)
+
     def add(self, label: str, details: dict[str, Any] | None = None) -> int:
         """Record a step, with details for whoever looks into the folder, and return its number."""
         number = self.next_number

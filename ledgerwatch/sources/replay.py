@@ -15,8 +15,10 @@ from ledgerwatch.workspace import scratch_path
 _BYTES_PER_FILE = 16 * 2**20
 
 
-def cut_into_batches(spark: SparkSession, path: str, order: Sequence[str], n_batches: int) -> list[str]:
-    """Write all rows of a table as batches of similar size and return their folders, earliest first."""
+def cut_into_batches(
+    spark: SparkSession, path: str, order: Sequence[str], n_batches: int
+) -> list[str]:
+    """Write all rows of a table as batches of similar size; return the folders, earliest first."""
     rows = require_columns(spark.read.parquet(str(path)), order)
     folder = scratch_path(spark, "batches")
     files_per_batch = math.ceil(files.size_in_bytes(spark, path) / n_batches / _BYTES_PER_FILE)

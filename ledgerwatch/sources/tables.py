@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +10,19 @@ from ledgerwatch.functions.validity import valid_transactions
 from ledgerwatch.schema import ARRIVAL_ORDER, require_ledger
 from ledgerwatch.sources import files
 
+# Finished output is recognised by its marker file, which some clusters switch off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace the table at ``path`` and return it as read from there."""
-    rows.write.parquet(str(path), mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.options(**MARK_SUCCESS, **(options or {}))
+    writer.parquet(str(path), mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
@@ -37,3 +46,8 @@ def read_posted(spark: SparkSession, path: str) -> DataFrame:
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read deliveries of the live feed and check their columns."""
     return require_ledger(spark.read.parquet(str(path)), also=ARRIVAL_ORDER)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects of the rows, judging by their files. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

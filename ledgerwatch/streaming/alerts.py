@@ -10,18 +10,20 @@ from ledgerwatch.functions.moments import baseline_of, exceeds, merged, zscore
 from ledgerwatch.operators.baselines import account_moments, fit_baselines, with_baselines
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.running import with_running_moments
-from ledgerwatch.sources.tables import read_posted
 from ledgerwatch.schema import ARRIVAL_ORDER
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.sources import files
-from ledgerwatch.streaming.monitors import FeedMonitor
-from ledgerwatch.workspace import Lookup, concurrently
+from ledgerwatch.sources.tables import read_posted
+from ledgerwatch.streaming.feed import FeedJob, not_posted
+from ledgerwatch.workspace import Lookup, concurrently, materialize
 
 
-class ZscoreAlerts(FeedMonitor):
+class ZscoreAlerts(FeedJob):
     """Alert on amounts far from their account's running mean, which starts from the posted rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, ledger_path: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, ledger_path: str, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(spark, folder)
         self._posted = read_posted(spark, ledger_path)
         self._threshold = settings.zscore_threshold
@@ -30,22 +32,8 @@ class ZscoreAlerts(FeedMonitor):
         self.histories.initialise(account_moments(self._posted, "stored"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.accept(batch, batch_id, self._posted)
-        accounts = Grouping.of_accounts(new)
-        stored, running = concurrently(
-            self.spark,
-            lambda: Lookup.store(self.histories.find(new, batch_id)),
-            lambda: with_running_moments(new, accounts, ARRIVAL_ORDER, "added", include_row=True),
-        )
-        alerts = (
-            accounts.join(running, stored)
-            .withColumn("history", merged("stored", "added"))
-            .select("transactionid", "delivery_no", "accountid", "transactionamount", "history")
-            .withColumns({"n_history": F.col("history.n"), **baseline_of("history")})
-            .withColumn("amount_zscore", zscore())
-            .where(exceeds("amount_zscore", self._threshold))
-            .drop("history")
-        )
+        new = not_posted(batch, self._posted)
+        stored = Lookup.store(self.histories.find(new, batch_id))
         histories = (
             account_moments(new, "added")
             .join(stored.rows, "accountid", "left")
@@ -53,18 +41,33 @@ class ZscoreAlerts(FeedMonitor):
         )
         concurrently(
             self.spark,
-            lambda: self.alerts.write(batch_id, alerts),
+            lambda: self.alerts.write(batch_id, self._alerts(new, stored)),
             lambda: self.histories.write(batch_id, histories),
         )
 
     def result(self) -> DataFrame | None:
         return self.alerts.read()
 
+    def _alerts(self, new: DataFrame, stored: Lookup) -> DataFrame:
+        accounts = Grouping.of_accounts(new)
+        running = with_running_moments(new, accounts, ARRIVAL_ORDER, "added", include_row=True)
+        return (
+            accounts.join(running, stored)
+            .withColumn("history", merged("stored", "added"))
+            .selectExpr("transactionid", "delivery_no", "accountid", "transactionamount", "history")
+            .withColumns({"n_history": F.col("history.n"), **baseline_of("history")})
+            .withColumn("amount_zscore", zscore())
+            .where(exceeds("amount_zscore", self._threshold))
+            .drop("history")
+        )
+
 
-class BaselineHeatmap(FeedMonitor):
-    """Count unusual amounts by three-hour block and weekday, against the posted ledger's baselines."""
+class BaselineHeatmap(FeedJob):
+    """Count unusual amounts by three-hour block and weekday, against the ledger's baselines."""
 
-    def __init__(self, spark: SparkSession, folder: str, ledger_path: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, ledger_path: str, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(spark, folder)
         self._threshold = settings.zscore_threshold
         self.heatmap = self.summary_table("heatmap", "hour_bin", "day_of_week")
@@ -75,12 +78,16 @@ class BaselineHeatmap(FeedMonitor):
             self._baselines = Lookup.store(fit_baselines(read_posted(spark, ledger_path)), path)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.accept(batch, batch_id)
-        scored = with_baselines(new, Grouping.of_accounts(new), self._baselines)
-        cells = scored.groupBy(hour_bin().alias("hour_bin"), day_of_week().alias("day_of_week")).agg(
-            F.count("*").alias("n_transactions"),
-            F.count_if(exceeds("amount_zscore", self._threshold)).alias("n_flagged"),
-            F.expr("count_if(coalesce(acct_std, 0D) = 0) AS n_no_baseline"),
+        new = materialize(batch)
+        cells = (
+            with_baselines(new, Grouping.of_accounts(new), self._baselines)
+            .withColumns({"hour_bin": hour_bin(), "day_of_week": day_of_week()})
+            .groupBy("hour_bin", "day_of_week")
+            .agg(
+                F.expr("count(*) AS n_transactions"),
+                F.expr(f"count_if({exceeds('amount_zscore', self._threshold)}) AS n_flagged"),
+                F.expr("count_if(coalesce(acct_std, 0D) = 0) AS n_no_baseline"),
+            )
         )
         self.heatmap.accumulate(batch_id, cells)
 

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.moments import exceeds
+from ledgerwatch.operators import uploads
 from ledgerwatch.operators.baselines import with_zscores
 from ledgerwatch.operators.cleaning import keep_first
 from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.operators.uploads import clean_records, file_records, validate_files, with_content_hash
-from ledgerwatch.plans.batches import BatchJob
-from ledgerwatch.plans.ingest import rejected_files
-from ledgerwatch.schema import UPLOAD_ORDER, UPLOAD_SCHEMA, require_columns
+from ledgerwatch.schema import UPLOAD_ORDER, UPLOAD_SCHEMA
 from ledgerwatch.settings import DEFAULTS, Settings
+from ledgerwatch.streaming.job import StreamJob
 from ledgerwatch.workspace import Lookup, concurrently, materialize
 
 _COUNTS = ("clean_rows", "n_accounts", "n_zscore_flagged")
+_IDENTITY = ("content_hash", *UPLOAD_ORDER)
 
 
-class UploadIntake(BatchJob):
+class UploadIntake(StreamJob):
     """Append each usable file's cleaned records, set the others aside, and recognise copies."""
 
     input_schema = UPLOAD_SCHEMA
@@ -32,12 +32,11 @@ class UploadIntake(BatchJob):
         self.records = self.append_table("records")
         self.quarantine = self.append_table("quarantine")
 
-    def check(self, batch: DataFrame) -> DataFrame:
-        return require_columns(batch, [*UPLOAD_ORDER, "csv_text"])
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         files, counts = concurrently(
-            self.spark, lambda: self._sort_files(batch, batch_id), lambda: self._clean(batch, batch_id)
+            self.spark,
+            lambda: self._sort_files(batch, batch_id),
+            lambda: self._clean(batch, batch_id),
         )
         summary = files.join(counts, "upload_id", "left").selectExpr(
             "upload_id",
@@ -55,13 +54,13 @@ class UploadIntake(BatchJob):
 
     def _sort_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Quarantine the unusable files; return every file's status and earliest equal upload."""
-        identity = ["content_hash", *UPLOAD_ORDER]
-        checked = materialize(validate_files(with_content_hash(batch)).select(*identity, "status", "missing_names"))
-        self.quarantine.write(batch_id, rejected_files(batch, checked))
+        checked = uploads.validate_files(uploads.with_content_hash(batch))
+        checked = materialize(checked.selectExpr(*_IDENTITY, "status", "missing_names"))
+        self.quarantine.write(batch_id, uploads.rejected_files(batch, checked))
 
-        candidates = checked.select(*identity)
+        candidates = checked.selectExpr(*_IDENTITY)
         if (earlier := self.uploads.read(batch_id)) is not None:
-            originals = earlier.where("upload_id = first_upload_id").select(*identity)
+            originals = earlier.where("upload_id = first_upload_id").selectExpr(*_IDENTITY)
             arrived = checked.select("content_hash").distinct()
             candidates = candidates.unionByName(originals.join(arrived, "content_hash", "semi"))
         firsts = keep_first(candidates, ["content_hash"], UPLOAD_ORDER)
@@ -70,16 +69,19 @@ class UploadIntake(BatchJob):
 
     def _clean(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the cleaned records; return the counts of each file that has any."""
-        records = materialize(file_records(batch))
+        records = materialize(uploads.file_records(batch))
         files = Grouping(records, ["upload_id"], "record_no")
-        cleaned = self.records.write(batch_id, clean_records(records, files))
+        cleaned = self.records.write(batch_id, uploads.clean_records(records, files))
         accounts = files.refined(cleaned, "accountid")
-        per_account = with_zscores(cleaned, accounts).groupBy(*accounts.keys).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(exceeds("amount_zscore", self._threshold)).alias("n_flagged"),
-        )
-        return per_account.groupBy("upload_id").agg(
-            F.sum("n_rows").alias("clean_rows"),
-            F.count("*").alias("n_accounts"),
-            F.sum("n_flagged").alias("n_zscore_flagged"),
+        unusual = exceeds("amount_zscore", self._threshold)
+        return (
+            with_zscores(cleaned, accounts)
+            .groupBy(*accounts.keys)
+            .agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({unusual}) AS n_flagged"))
+            .groupBy("upload_id")
+            .agg(
+                F.expr("sum(n_rows) AS clean_rows"),
+                F.expr("count(*) AS n_accounts"),
+                F.expr("sum(n_flagged) AS n_zscore_flagged"),
+            )
         )

@@ -1,6 +1,8 @@
 """Jobs that clean the live feed and keep running figures about it.
 
 All of them accept a transaction once: its first valid delivery, however late a repeat may come.
+Lateness is judged by a row's own two times. A watermark would let one row that is dated far in the
+future push all others out.
 """
 
 from __future__ import annotations
@@ -9,35 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import arrived_later_than, calendar_fields, spend_date
-from ledgerwatch.functions.validity import fault, is_valid
+from ledgerwatch.functions.validity import IS_VALID, fault
 from ledgerwatch.operators.cleaning import fit_medians, with_clean_values
-from ledgerwatch.operators.deliveries import new_transactions
 from ledgerwatch.operators.velocity import with_arrival_velocity
-from ledgerwatch.plans.batches import BatchJob
-from ledgerwatch.sources.tables import read_posted
-from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VELOCITY_COLUMNS
+from ledgerwatch.schema import CORE_COLUMNS, VELOCITY_COLUMNS
 from ledgerwatch.sources import files
-from ledgerwatch.workspace import concurrently
-
-# A transaction received more than this many days after it happened is late.
-LATE_AFTER_DAYS = 7
-
-
-class FeedMonitor(BatchJob):
-    """A job that keeps the core columns of the transactions it has accepted."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.accepted = self.append_table("accepted")
+from ledgerwatch.sources.tables import read_posted
+from ledgerwatch.streaming.feed import FeedJob, first_deliveries, with_deliveries
+from ledgerwatch.workspace import concurrently, materialize
 
-    def accept(self, batch: DataFrame, batch_id: int, posted: DataFrame | None = None) -> DataFrame:
-        """Store and return the batch's transactions that are neither accepted yet nor ``posted``."""
-        deliveries = batch.select(*CORE_COLUMNS, *ARRIVAL_ORDER)
-        return self.accepted.write(batch_id, new_transactions(deliveries, self.accepted.read(batch_id), posted))
+# A transaction received more than seven days after it happened is late.
+IS_LATE = arrived_later_than(days=7)
 
 
-class CleanTransactions(BatchJob):
-    """Append each transaction once, cleaned with the ledger's medians; set invalid deliveries aside."""
+class CleanTransactions(FeedJob):
+    """Append each transaction once, cleaned with the ledger's medians; set invalid rows aside."""
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
@@ -48,12 +36,17 @@ class CleanTransactions(BatchJob):
             files.write_json(spark, medians_path, fit_medians(read_posted(spark, ledger_path)))
         self._medians = files.read_json(spark, medians_path)
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return with_deliveries(first_deliveries(arrivals), arrivals.where(f"NOT {IS_VALID}"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = new_transactions(batch, self.cleaned.read(batch_id))
-        values = [name for name in batch.columns if name not in ("transactionid", "received_at")]
-        cleaned = with_clean_values(new.select("transactionid", *values), self._medians)
-        cleaned = cleaned.withColumns(calendar_fields()).drop("day_name", "month")
-        invalid = batch.where(~is_valid()).withColumn("reason", fault())
+        rows = materialize(batch)
+        cleaned = (
+            with_clean_values(rows.where("accepted"), self._medians)
+            .withColumns(calendar_fields())
+            .drop("accepted", "received_at", "day_name", "month")
+        )
+        invalid = rows.where("NOT accepted").drop("accepted").withColumn("reason", fault())
         concurrently(
             self.spark,
             lambda: self.cleaned.write(batch_id, cleaned),
@@ -64,35 +57,34 @@ class CleanTransactions(BatchJob):
         return self.cleaned.read()
 
 
-class FeedQuality(FeedMonitor):
-    """Count invalid, repeated, late (by over a day) and future-dated deliveries per day of arrival."""
+class FeedQuality(FeedJob):
+    """Count invalid, repeated, late (by over a day) and future-dated rows per day of arrival."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.report = self.summary_table("report", "arrival_date")
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        accepted = super().transform(arrivals)
+        return with_deliveries(accepted, arrivals.selectExpr(*accepted.columns))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Count every valid delivery as a repeat, then move the accepted ones to their own figure."""
-        day = F.expr("date(received_at) AS arrival_date")
-        delivered = batch.groupBy(day).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~is_valid()).alias("n_invalid"),
-            F.count_if(is_valid()).alias("n_repeats"),
-        )
-        accepted = self.accept(batch, batch_id).groupBy(day).agg(
-            F.expr("-count(*) AS n_repeats"),
-            F.expr("count(*) AS n_accepted"),
-            F.count_if(arrived_later_than(days=1)).alias("n_late"),
-            F.expr("count_if(transactiondate > received_at) AS n_future"),
+        counts = batch.groupBy(F.expr("date(received_at) AS arrival_date")).agg(
+            F.expr("count_if(NOT accepted) AS n_rows"),
+            F.expr(f"count_if(NOT {IS_VALID}) AS n_invalid"),
+            F.expr(f"count_if(NOT accepted AND {IS_VALID}) - count_if(accepted) AS n_repeats"),
+            F.expr("count_if(accepted) AS n_accepted"),
+            F.expr(f"count_if(accepted AND {arrived_later_than(days=1)}) AS n_late"),
+            F.expr("count_if(accepted AND transactiondate > received_at) AS n_future"),
         )
-        self.report.accumulate(batch_id, delivered.unionByName(accepted, allowMissingColumns=True).fillna(0))
+        self.report.accumulate(batch_id, materialize(counts))
 
     def result(self) -> DataFrame | None:
         return self.report.read()
 
 
-class DailySpend(FeedMonitor):
-    """Keep each day's spend current, with late transactions counted apart and listed in ``late``."""
+class DailySpend(FeedJob):
+    """Keep each day's spend current; late transactions count apart and are listed in ``late``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -100,25 +92,25 @@ class DailySpend(FeedMonitor):
         self.late = self.append_table("late")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.accept(batch, batch_id).withColumn("late", arrived_later_than(LATE_AFTER_DAYS))
+        rows = materialize(batch)
         totals = rows.groupBy(spend_date().alias("spend_date")).agg(
-            F.expr("count_if(NOT late) AS n_transactions"),
-            F.expr("sum(if(late, 0D, transactionamount)) AS total_amount"),
-            F.expr("count_if(late) AS n_late"),
-            F.expr("sum(if(late, transactionamount, 0D)) AS late_amount"),
+            F.expr(f"count_if(NOT {IS_LATE}) AS n_transactions"),
+            F.expr(f"sum(if({IS_LATE}, 0D, transactionamount)) AS total_amount"),
+            F.expr(f"count_if({IS_LATE}) AS n_late"),
+            F.expr(f"sum(if({IS_LATE}, transactionamount, 0D)) AS late_amount"),
         )
         concurrently(
             self.spark,
             lambda: self.days.accumulate(batch_id, totals),
-            lambda: self.late.write(batch_id, rows.where("late").drop("late")),
+            lambda: self.late.write(batch_id, rows.where(IS_LATE)),
         )
 
     def result(self) -> DataFrame | None:
         return self.days.read()
 
 
-class BurstWindows(FeedMonitor):
-    """Watch seven-day periods, one starting at every midnight, for accounts with many transactions."""
+class BurstWindows(FeedJob):
+    """Watch seven-day periods, one from every midnight, for accounts with many transactions."""
 
     def __init__(self, spark: SparkSession, folder: str, min_transactions: int = 5) -> None:
         super().__init__(spark, folder)
@@ -127,24 +119,26 @@ class BurstWindows(FeedMonitor):
         self._min_transactions = min_transactions
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Sum up each account's days first, so that a day is copied seven times and not its rows."""
-        timely = self.accept(batch, batch_id).where(~arrived_later_than(LATE_AFTER_DAYS))
-        days = timely.groupBy("accountid", spend_date().alias("day")).agg(
-            F.count("*").alias("n_transactions"),
-            F.sum("transactionamount").alias("total_amount"),
-            F.max("transactionamount").alias("max_amount"),
-        )
-        additions = days.withColumn("days_back", F.expr("explode(sequence(0, 6))")).selectExpr(
-            "accountid", "date_sub(day, days_back) AS period_start", *days.columns[2:]
+        """Sum up each account's days first: a day is copied seven times, not all of its rows."""
+        days = materialize(
+            batch.where(f"NOT {IS_LATE}")
+            .groupBy("accountid", spend_date().alias("day"))
+            .agg(
+                F.expr("count(*) AS n_transactions"),
+                F.expr("sum(transactionamount) AS total_amount"),
+                F.expr("max(transactionamount) AS max_amount"),
+            )
         )
+        starts = "explode(transform(sequence(0, 6), back -> date_sub(day, back))) AS period_start"
+        additions = days.selectExpr("accountid", starts, *days.columns[2:])
         changed = self.periods.accumulate(batch_id, additions, {"max_amount": "max(max_amount)"})
-        self.bursts.write(batch_id, changed.where(F.col("n_transactions") >= self._min_transactions))
+        self.bursts.write(batch_id, changed.where(f"n_transactions >= {self._min_transactions}"))
 
     def result(self) -> DataFrame | None:
         return self.bursts.read()
 
 
-class Velocity(FeedMonitor):
+class Velocity(FeedJob):
     """Append each timely transaction with its account's seven-day figures as known on arrival."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -152,9 +146,9 @@ class Velocity(FeedMonitor):
         self.velocity = self.append_table("velocity")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        timely = self.accept(batch, batch_id).where(~arrived_later_than(LATE_AFTER_DAYS))
+        timely = materialize(batch.where(f"NOT {IS_LATE}"))
         measured = with_arrival_velocity(timely, self.velocity.read(batch_id))
-        self.velocity.write(batch_id, measured.select(*CORE_COLUMNS, *VELOCITY_COLUMNS))
+        self.velocity.write(batch_id, measured.selectExpr(*CORE_COLUMNS, *VELOCITY_COLUMNS))
 
     def result(self) -> DataFrame | None:
         rows = self.velocity.read()

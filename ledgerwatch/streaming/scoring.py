@@ -7,39 +7,45 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.deliveries import new_transactions
 from ledgerwatch.operators.detection import Detector, detect
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import with_arrival_velocity
-from ledgerwatch.plans.batches import BatchJob
-from ledgerwatch.sources.tables import read_posted
 from ledgerwatch.schema import CORE_COLUMNS
 from ledgerwatch.sources.journal import Journal
-from ledgerwatch.workspace import materialize
+from ledgerwatch.sources.tables import read_posted
+from ledgerwatch.streaming.feed import FeedJob, first_deliveries, not_posted
+from ledgerwatch.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
 
-class ForestScoring(BatchJob):
+class ForestScoring(FeedJob):
     """Append new transactions to ``results``, and the High and Medium ones to ``alerts`` as well.
 
     The seven-day figures cover the posted rows and what has arrived so far; no row is revised.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ledger_path: str, model_folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, ledger_path: str, model_folder: str
+    ) -> None:
         super().__init__(spark, folder)
-        self._posted = read_posted(spark, ledger_path).select(*CORE_COLUMNS)
-        self._statistics = FeatureStatistics.load(spark, model_folder)
-        self._detector = Detector.load(spark, model_folder)
+        self._posted, self._statistics, self._detector = concurrently(
+            spark,
+            lambda: read_posted(spark, ledger_path).selectExpr(*CORE_COLUMNS),
+            lambda: FeatureStatistics.load(spark, model_folder),
+            lambda: Detector.load(spark, model_folder),
+        )
         self.results = self.append_table("results")
         self.alerts = self.append_table("alerts")
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return first_deliveries(arrivals)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._posted
+        new, history = not_posted(batch, self._posted), self._posted
         if (earlier := self.results.read(batch_id)) is not None:
-            history = history.unionByName(earlier.select(*CORE_COLUMNS))
-        new = materialize(new_transactions(batch, history))
+            history = history.unionByName(earlier.selectExpr(*CORE_COLUMNS))
         features = self._statistics.apply(with_arrival_velocity(new, history), new)
         judged = self.results.write(batch_id, self.judge(features, batch_id))
         self.alerts.write(batch_id, judged.where("combined_flag = 1"))
@@ -57,7 +63,7 @@ class ForestRefresh(ForestScoring):
 
     A model is numbered after the batch that it was fitted behind; version 0 is the saved model.
     A batch uses the latest version below its own number, so there is always a model to score
-    with, and a batch that is run again meets the same one. Each result names its ``model_version``.
+    with, and a batch that is run again meets the same one. Each row names its ``model_version``.
 
     Args:
         window_days: a refit learns from the deliveries of so many days.
@@ -77,7 +83,8 @@ class ForestRefresh(ForestScoring):
         self._window_days, self._refit_days = window_days, refit_days
         self._scaler = Scaler.load(spark, model_folder)
         self._published = Journal(spark, f"{self.folder}/published")
-        self._in_use = (0, self._detector)
+        self._first_model = model_folder
+        self._version = 0
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
@@ -87,31 +94,32 @@ class ForestRefresh(ForestScoring):
 
     def judge(self, features: DataFrame, batch_id: int) -> DataFrame:
         version = max((no for no in self._refits() if no < batch_id), default=0)
-        if version != self._in_use[0]:
-            detector = Detector.load(self.spark, self._model_folder(version)) if version else self._detector
-            self._in_use = (version, detector)
-        return self._in_use[1].apply(features).withColumn("model_version", F.lit(version))
+        if version != self._version:
+            self._detector = Detector.load(self.spark, self._model_folder(version))
+            self._version = version
+        return super().judge(features, batch_id).withColumn("model_version", F.lit(version))
 
     def _refits(self) -> dict[int, int]:
         """For each published version, the number of the last day of arrival that it has seen."""
         labels = (label.split("_") for label in self._published.entries.values())
         return {int(version): int(day) for version, day in labels}
 
-    def _refit(self, batch_id: int, last_refit_day: int | None) -> None:
+    def _refit(self, batch_id: int, last_day: int | None) -> None:
         """Fit and publish a new version, if one is due and there are rows for a full sample."""
-        today = self.results.read_batch(batch_id).selectExpr("unix_date(date(max(received_at)))").first()[0]
-        if today is None or (last_refit_day is not None and today < last_refit_day + self._refit_days):
+        arrived = self.results.read_batch(batch_id)
+        (today,) = arrived.selectExpr("unix_date(date(max(received_at)))").first()
+        if today is None or (last_day is not None and today < last_day + self._refit_days):
             return
-        first_moment = f"CAST(date_from_unix_date({today - self._window_days + 1}) AS timestamp_ntz)"
-        recent = self.results.read(batch_id + 1).where(f"received_at >= {first_moment}")
+        since = f"CAST(date_from_unix_date({today - self._window_days + 1}) AS timestamp_ntz)"
+        recent = self.results.read(batch_id + 1).where(f"received_at >= {since}")
         settings = self._detector.settings
         if (n_recent := recent.count()) < settings.sample_size:
             return
         detector = detect(recent, settings, keep=()).detector
         detector.save(self.spark, self._model_folder(batch_id), self._scaler)
         self._published.add(f"{batch_id}_{today}", {"n_rows": n_recent, "cutoff": detector.cutoff})
-        self._in_use = (batch_id, detector)
+        self._version, self._detector = batch_id, detector
         log.info("published model %d, fitted on %d recent transactions", batch_id, n_recent)
 
     def _model_folder(self, version: int) -> str:
-        return f"{self.folder}/models/{version}"
+        return f"{self.folder}/models/{version}" if version else self._first_model

@@ -10,22 +10,28 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.settings import broadcast_bytes_limit
+from ledgerwatch.settings import SettingsError, broadcast_bytes_limit
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_output, write_table
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Dictionaries cost a short-lived table more than they save, and hide how large it is in memory.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,24 +41,30 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
+        raise SettingsError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder, which lasts as long as the application."""
-    with _run_folders_lock:
-        parent = shared_folder(spark)
-        if parent not in _run_folders:
-            name = f"ledgerwatch-{uuid.uuid4().hex}"
-            _run_folders[parent] = files.make_transient_folder(spark, parent, name)
-    return f"{_run_folders[parent]}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts as long as the application, or the enclosing scratch scope."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the block's intermediate tables when it ends, so that endless jobs leave none."""
+    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them with their lineage cut."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return write_table(rows, scratch_path(rows.sparkSession, "table"), options=_PLAIN_ENCODING)
 
 
 @dataclass(frozen=True)
@@ -67,7 +79,8 @@ class Lookup:
         """Write the rows to ``path``, or to a scratch folder without one."""
         spark = rows.sparkSession
         path = path or scratch_path(spark, "lookup")
-        return cls(write_table(rows, path), files.size_in_bytes(spark, path))
+        stored = write_table(rows, path, options=_PLAIN_ENCODING)
+        return cls(stored, files.size_in_bytes(spark, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Lookup:
@@ -82,6 +95,15 @@ class Lookup:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in the given order."""
+    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, with_job_properties(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _run_folder(spark: SparkSession) -> str:
+    with _run_folders_lock:
+        parent = shared_folder(spark)
+        if parent not in _run_folders:
+            _run_folders[parent] = files.application_folder(spark, parent)
+        return _run_folders[parent]
