@@ -90,9 +90,9 @@ class Slices:
         mean_gap = f"sum(own.n * gap) {earlier} / {n}"
         variance = f"sum(own.m2 + own.n * gap * gap) {earlier} / {n} - pow({mean_gap}, 2)"
         low, high = f"min(own.low) {earlier}", f"max(own.high) {earlier}"
-        carried = as_moments(n, f"anchor + {mean_gap}", variance, low, high).alias("_carried")
-        whole = {name: merged("_carried", name)}
-        return self._carry(rows, totals.select(*self.partition, carried), whole)
+        carried = as_moments(f"coalesce({n}, 0)", f"anchor + {mean_gap}", variance, low, high)
+        totals = totals.select(*self.partition, carried.alias("_carried"))
+        return self._carry(rows, totals, {name: merged("_carried", name)})
 
     def _carry(self, rows: DataFrame, totals: DataFrame, whole: dict[str, Column]) -> DataFrame:
         """A range partitioning leaves at most one total per hot group plus one per partition."""

@@ -68,7 +68,9 @@ class Trees:
         """Raw scores between -1 and 0; the lower, the fewer splits isolate the point."""
         if self.usual_path == 0:
             return np.full(points.shape[1], -0.5)
-        total = sum(self._paths.take(route[-1]).sum(axis=0) for route in self._routes(points))
+        total = np.zeros(points.shape[1])
+        for *_, leaves in self._routes(points):
+            total += self._paths.take(leaves).sum(axis=0)
         return -np.exp2(-total / self.n_trees / self.usual_path)
 
     def contributions(self, points: np.ndarray) -> np.ndarray:
@@ -183,11 +185,20 @@ class Grower:
 
     @cached_property
     def _choices(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per slot, the order in which it tries the features and how far into the range it cuts."""
-        random = np.random.default_rng([self._seed, 0])
-        n_slots = self._n_trees << math.ceil(math.log2(self._sample_size))
-        features = np.tile(np.arange(self._n_features, dtype=np.int8), (n_slots, 1))
-        return random.permuted(features, axis=1).T, random.random(n_slots)
+        """Per slot, the order in which it tries the features and how far into the range it cuts.
+
+        Each tree's choices are uniform and independent. Across the trees, those for the same
+        position are spread evenly (a Latin hypercube), so that no feature is neglected by chance.
+        """
+        random, n_trees = np.random.default_rng([self._seed, 0]), self._n_trees
+        by_level = [np.zeros(n_trees)]
+        for depth in range(math.ceil(math.log2(self._sample_size))):
+            by_level.append(random.random((n_trees, 1 << depth)).argsort(axis=0).ravel())
+        strata = np.concatenate(by_level)
+        uniform = (strata + random.random(len(strata))) / n_trees
+        first, fraction = np.divmod(uniform * self._n_features, 1)
+        order = random.random((len(strata), self._n_features)).argsort().T
+        return (order - order[0] + first.astype(int)) % self._n_features, fraction
 
 
 def _values_of(

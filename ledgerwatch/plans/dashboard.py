@@ -24,7 +24,7 @@ from ledgerwatch.schema import REVIEW_COLUMNS, require_columns
 from ledgerwatch.sources import files
 from ledgerwatch.sources.batch_tables import AppendTable
 from ledgerwatch.sources.csv_files import write_downloads
-from ledgerwatch.sources.tables import write_table
+from ledgerwatch.sources.tables import read_input, write_table
 from ledgerwatch.sources.uploads import read_uploads
 from ledgerwatch.workspace import Lookup, concurrently, materialize, scratch_scope
 
@@ -71,7 +71,7 @@ class Analysis:
 
 def run(spark: SparkSession, uploads_path: str, requests_path: str, output: str) -> Analysis:
     """Answer a table of requests. A bad file or request gets a reason and stops nothing."""
-    requests = require_columns(spark.read.parquet(str(requests_path)), _REQUEST_COLUMNS)
+    requests = require_columns(read_input(spark, requests_path), _REQUEST_COLUMNS)
     return analyse(read_uploads(spark, uploads_path), requests, output)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -47,7 +48,7 @@ class Settings:
     def __post_init__(self) -> None:
         if not 0 < self.contamination <= 0.5:
             raise SettingsError(f"contamination must lie in (0, 0.5], got {self.contamination}")
-        if not self.zscore_threshold > 0:
+        if not 0 < self.zscore_threshold < math.inf:
             raise SettingsError(f"zscore_threshold must be positive, got {self.zscore_threshold}")
         if self.n_trees < 1 or self.sample_size < 2:
             raise SettingsError("a forest needs at least one tree and two rows per tree")

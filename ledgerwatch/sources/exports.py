@@ -25,7 +25,8 @@ class Export:
             of CSV files with equal headers. Their records are numbered by file name and position.
         timestamp_pattern: a Spark datetime pattern, if times are not ``yyyy-MM-dd HH:mm:ss``.
         multiline: whether quoted CSV fields may hold line breaks. If so, a file is read by one
-            task; turn it off to let Spark split very large files.
+            task; turn it off to let Spark split very large files. Within a field, the file's own
+            kind of line ending is read as a line feed.
     """
 
     path: str

@@ -33,9 +33,16 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that comes from elsewhere."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no table at {path}")
+    return spark.read.parquet(str(path))
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read typed transactions and check their columns."""
-    return require_ledger(spark.read.parquet(str(path)))
+    return require_ledger(read_input(spark, path))
 
 
 def read_posted(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +52,7 @@ def read_posted(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read deliveries of the live feed and check their columns."""
-    return require_ledger(spark.read.parquet(str(path)), also=ARRIVAL_ORDER)
+    return require_ledger(read_input(spark, path), also=ARRIVAL_ORDER)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
