@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,15 @@ _LIMITS: Arguments = {
         "help": "standard deviations beyond which the rule fires (default: %(default)s)",
     },
 }
+_NIGHT: Arguments = {
+    "--night-hours": {
+        "nargs": "*",
+        "type": int,
+        "default": DEFAULTS.night_hours,
+        "metavar": "HOUR",
+        "help": "hours that count as night (default: 22 to 6); none switches the feature off",
+    },
+}
 _OUTPUT: Arguments = {"output": {"help": "where to write"}}
 _LEDGER: Arguments = {"ledger": {"help": "a Parquet table of typed transactions"}}
 _RESULTS: Arguments = {"results": {"help": "the results that detection saved"}}
@@ -121,10 +131,11 @@ def _export(args: Namespace) -> Export:
 
 
 def _settings(args: Namespace) -> Settings:
-    return Settings(args.contamination, args.zscore_threshold)
+    given = (field.name for field in fields(Settings) if field.name in args)
+    return Settings(**{name: getattr(args, name) for name in given})
 
 
-@_command("run", _EXPORT | _OUTPUT | _LIMITS | {"--only": {"choices": phases.PHASES}})
+@_command("run", _EXPORT | _OUTPUT | _LIMITS | _NIGHT | {"--only": {"choices": phases.PHASES}})
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run all phases on a raw export, skipping those that are finished."""
     phases.run(spark, _export(args), args.output, _settings(args), args.only)
@@ -136,10 +147,10 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     prepare.profile(spark, _export(args)).show(1000, truncate=False)
 
 
-@_command("prepare", _EXPORT | _OUTPUT)
+@_command("prepare", _EXPORT | _OUTPUT | _NIGHT)
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Clean a raw export and add calendar fields and account baselines."""
-    prepare.run(spark, _export(args), args.output)
+    prepare.run(spark, _export(args), args.output, _settings(args))
 
 
 @_command("quarantine", _EXPORT | _OUTPUT)
@@ -148,13 +159,14 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     prepare.quarantine(spark, _export(args), args.output)
 
 
-@_command("features", _LEDGER | _OUTPUT)
+@_command("features", _LEDGER | _OUTPUT | _NIGHT)
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table and fit the scaler."""
-    features.run(spark, args.ledger, f"{args.output}/features", f"{args.output}/model")
+    table_path, model_folder = f"{args.output}/features", f"{args.output}/model"
+    features.run(spark, args.ledger, table_path, model_folder, _settings(args))
 
 
-@_command("detect", _LEDGER | _OUTPUT | _LIMITS)
+@_command("detect", _LEDGER | _OUTPUT | _LIMITS | _NIGHT)
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Give every transaction a risk level; save features, model and results."""
     detect.run(spark, args.ledger, args.output, _settings(args))

@@ -19,7 +19,7 @@ from ledgerwatch.operators.baselines import (
 from ledgerwatch.operators.cleaning import Medians, fit_medians, with_clean_values
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.velocity import with_velocity
-from ledgerwatch.schema import FILLED_COLUMNS, is_prepared, row_id_of
+from ledgerwatch.schema import FILLED_COLUMNS, VELOCITY_COLUMNS, is_prepared, row_id_of
 from ledgerwatch.settings import NIGHT_HOURS
 from ledgerwatch.sources import files
 from ledgerwatch.workspace import Lookup, concurrently
@@ -64,11 +64,13 @@ def ledger_features(
     """Valid transactions with cleaned values and all features, from statistics fitted on them.
 
     The rows of a prepared export keep the values, calendar fields and z-scores they came with.
+    Any other features that the table has already are replaced.
 
     Args:
         folder: where to save the :class:`FeatureStatistics` for later transactions, if anywhere.
     """
     spark = transactions.sparkSession
+    transactions = transactions.drop(*VELOCITY_COLUMNS, "location_freq")
     row_id, prepared = row_id_of(transactions), is_prepared(transactions)
     accounts = Grouping.of_accounts(transactions, row_id)
     by_account = with_velocity if prepared else with_zscores_and_velocity

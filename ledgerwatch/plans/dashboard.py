@@ -112,7 +112,9 @@ def analyse(uploads: DataFrame, requests: DataFrame, output: str) -> Analysis:
         copies = Grouping(checked, ["content_hash"], "upload_id")
         sized = copies.join(checked, Lookup.store(_scored_contents(scores.rows)))
         requests = write_table(with_outcome(requests, sized), f"{output}/requests")
-        results = write_table(answer_requests(requests, scores), f"{output}/results")
+        # In request order, the reader of one request's rows can skip nearly all others.
+        answers = answer_requests(requests, scores).sortWithinPartitions("request_id", "record_no")
+        results = write_table(answers, f"{output}/results")
     return Analysis(str(output), requests, results)
 
 

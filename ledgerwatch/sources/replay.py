@@ -6,25 +6,35 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from ledgerwatch.schema import require_columns
+from ledgerwatch.settings import shuffle_partitions
 from ledgerwatch.sources import files
+from ledgerwatch.sources.tables import read_input
 from ledgerwatch.workspace import scratch_path
 
-_BYTES_PER_FILE = 16 * 2**20
+# A batch gets a file per shuffle partition, as far as that keeps the files between these sizes.
+_SMALLEST_FILE, _LARGEST_FILE = 2**20, 128 * 2**20
 
 
 def cut_into_batches(
     spark: SparkSession, path: str, order: Sequence[str], n_batches: int
 ) -> list[str]:
     """Write all rows of a table as batches of similar size; return the folders, earliest first."""
-    rows = require_columns(spark.read.parquet(str(path)), order)
+    rows = require_columns(read_input(spark, path), order)
+    batch_bytes = files.size_in_bytes(spark, path) / n_batches
+    wanted = min(shuffle_partitions(spark), batch_bytes / _SMALLEST_FILE)
+    files_per_batch = math.ceil(max(wanted, batch_bytes / _LARGEST_FILE))
+
+    # The split that a row came from breaks ties, so that copies of one delivery can be spread too.
+    ranged = (
+        rows.selectExpr("*", "spark_partition_id() AS _split")
+        .repartitionByRange(n_batches * files_per_batch, *order, "_split")
+        .drop("_split")
+    )
     folder = scratch_path(spark, "batches")
-    files_per_batch = math.ceil(files.size_in_bytes(spark, path) / n_batches / _BYTES_PER_FILE)
-    ranged = rows.repartitionByRange(n_batches * files_per_batch, *order)
-    batch_no = F.expr(f"lpad(spark_partition_id() DIV {files_per_batch}, 9, '0')")
-    ranged.withColumn("cut", batch_no).write.parquet(folder, partitionBy="cut")
+    batch_no = f"lpad(spark_partition_id() DIV {files_per_batch}, 9, '0') AS cut"
+    ranged.selectExpr("*", batch_no).write.parquet(folder, partitionBy="cut")
     if not files.names_in(spark, folder):
         rows.write.parquet(f"{folder}/cut=0")
     return [f"{folder}/{name}" for name in files.names_in(spark, folder)]
