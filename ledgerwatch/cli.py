@@ -25,7 +25,7 @@ from ledgerwatch.plans import (
     scoring,
 )
 from ledgerwatch.schema import FEATURES, SchemaError, require_columns
-from ledgerwatch.session import local_session, submitted_session
+from ledgerwatch.session import command_line_session
 from ledgerwatch.settings import DEFAULTS, Settings, SettingsError
 from ledgerwatch.sources.csv_files import write_csv
 from ledgerwatch.sources.exports import Export
@@ -99,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     try:
-        args.run(local_session() if args.local else submitted_session(), args)
+        args.run(command_line_session(), args)
     except (FileNotFoundError, SchemaError, SettingsError) as problem:
         print(f"ledgerwatch: {problem}", file=sys.stderr)
         return 1
@@ -108,7 +108,6 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("ledgerwatch", description="Find unusual transactions with Spark.")
-    parser.add_argument("--local", action="store_true", help="run on this machine alone")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _commands.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -227,13 +226,14 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 _FEED_AND_MODEL: Arguments = {
     "feed": {"help": "a Parquet table of deliveries"},
     "model": {"help": "the model folder that detection saved for the ledger"},
+    "--start-from": {"help": "the ledger's results, to keep all verdicts in one table"},
 }
 
 
 @_command("score", _LEDGER | _FEED_AND_MODEL | _OUTPUT)
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Judge new deliveries with a saved model."""
-    scoring.score_feed(spark, args.feed, args.ledger, args.model, args.output)
+    scoring.score_feed(spark, args.feed, args.ledger, args.model, args.output, args.start_from)
 
 
 _BATCHES: Arguments = {"batches": {"nargs": "+", "help": "Parquet deliveries, earliest first"}}

@@ -61,18 +61,22 @@ class Detection:
 
 
 def detect(
-    features: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] | None = None
+    features: DataFrame,
+    settings: Settings = DEFAULTS,
+    keep: Sequence[str] | None = None,
+    scores_path: str | None = None,
 ) -> Detection:
     """Fit the forest on a stored feature table, score it once and cut at the contamination.
 
     Args:
         keep: the input columns wanted in the results, if not all; fewer are cheaper to store.
+        scores_path: where to store the scored rows, if they must outlive the scratch scope.
     """
     forest = Forest.fit(features, settings)
     scored = features.withColumn("raw_score", forest.raw_score())
     if keep is not None:
         scored = scored.selectExpr(*dict.fromkeys([*keep, "amount_zscore", "raw_score"]))
-    scored = materialize(scored)
+    scored = materialize(scored, scores_path)
     cutoff = exact_quantile(scored, "raw_score", settings.contamination)
     detector = Detector(forest, cutoff, settings)
     return Detection(detector, detector.judge(scored))

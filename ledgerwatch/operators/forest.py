@@ -1,7 +1,7 @@
 """Isolation forests on Spark: distributed sampling, growing and scoring.
 
-Only the rows that the trees draw (about 27,000 by default) are ever brought together, whatever the
-size of the table. Scoring is a narrow step that sends nothing but the features to Python.
+A task that grows trees gets only the rows that they draw, about 3,000, whatever the size of the
+table. Scoring is a narrow step that sends nothing but the features to Python.
 
 A threshold is drawn uniformly between a feature's extremes in a node, so shifting or stretching a
 feature moves its thresholds along and changes no path. The forest of the standardised features is
@@ -27,6 +27,9 @@ from ledgerwatch.operators.trees import Grower, Trees, as_points
 from ledgerwatch.schema import FEATURES, row_id_of
 from ledgerwatch.settings import DEFAULTS, Settings, group_rows_limit, shuffle_partitions
 
+# A stand has as many trees as draw this many rows together.
+_ROWS_PER_STAND = 2560
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -101,22 +104,26 @@ class Forest:
 def fit_forests(
     features: DataFrame, seeds: Sequence[int], settings: Settings = DEFAULTS, usable: str = "true"
 ) -> list[Forest]:
-    """Fit one forest per seed, in one scan; each grows in a task from a sample of its own."""
+    """Fit one forest per seed, in one scan. A stand of a few trees has its own task and sample."""
     row_id, n_rows = row_id_of(features), features.count()
     growers, columns = {seed: _grower(settings, seed) for seed in seeds}, list(FEATURES)
-    every_seed = f"explode(array({', '.join(f'{seed}L' for seed in growers)})) AS seed"
+    stand_size = min(max(_ROWS_PER_STAND // settings.sample_size, 1), settings.n_trees)
+    stands = [(seed, first) for seed in growers for first in range(0, settings.n_trees, stand_size)]
+    every_stand = ", ".join(f"({seed}L, {first})" for seed, first in stands)
     pools = (
-        features.selectExpr(row_id, *FEATURES, f"{usable} AS _usable", every_seed)
-        .selectExpr("*", f"{lot(row_id, 'seed')} AS _lot")
-        .where(may_be_among_first("_lot", _pool_size(settings), n_rows))
+        features.selectExpr(row_id, *FEATURES, f"{usable} AS _usable")
+        .selectExpr("*", f"inline(array({every_stand})) AS (seed, first_tree)")
+        .selectExpr("*", f"{_lot_in_stand(row_id, 'seed', 'first_tree')} AS _lot")
+        .where(may_be_among_first("_lot", stand_size * settings.sample_size, n_rows))
+        .repartition(len(stands), "seed", "first_tree")
     )
 
     def grow(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("_lot", "ascending"), (row_id, "ascending")])
-        seed = pool["seed"][0].as_py()
-        points = as_points(pool.select(columns).columns)
-        trees = growers[seed].grow(points, n_rows, np.asarray(pool["_usable"]))
-        slots = np.union1d(trees.level(0), np.flatnonzero(trees.n_rows))
+        seed, first = pool["seed"][0].as_py(), pool["first_tree"][0].as_py()
+        points, stand = as_points(pool.select(columns).columns), slice(first, first + stand_size)
+        trees = growers[seed].grow(points, n_rows, stand, np.asarray(pool["_usable"]))
+        slots = np.union1d(trees.level(0)[stand], np.flatnonzero(trees.n_rows))
         depth = np.log2(slots // trees.n_trees).astype(np.int64)
         return pa.table(
             {
@@ -130,7 +137,7 @@ def fit_forests(
         )
 
     schema = "seed long, place long, depth long, n_rows int, feature byte, threshold double"
-    nodes = pools.groupBy("seed").applyInArrow(grow, schema).toArrow().to_pandas()
+    nodes = pools.groupBy("seed", "first_tree").applyInArrow(grow, schema).toArrow().to_pandas()
     return [_assemble(nodes[nodes.seed == seed]) for seed in seeds]
 
 
@@ -153,8 +160,8 @@ def score_within_groups(
         n_rows: SQL for the number of all the group's rows, if not all of them train.
     """
     spark, row_id = rows.sparkSession, row_id_of(rows)
-    row_lot = lot(row_id, settings.seed)
-    in_pool = may_be_among_first(row_lot, _pool_size(settings), n_train)
+    row_lot = _lot_in_stand(row_id, settings.seed, first_tree=0)
+    in_pool = may_be_among_first(row_lot, settings.n_trees * settings.sample_size, n_train)
     n_parts = f"ceil(({n_rows or n_train}) / {2 * group_rows_limit(spark)})"
     marked = rows.selectExpr(
         "*",
@@ -193,5 +200,5 @@ def _grower(settings: Settings, seed: int) -> Grower:
     return Grower(seed, settings.n_trees, settings.sample_size, len(FEATURES))
 
 
-def _pool_size(settings: Settings) -> int:
-    return settings.n_trees * settings.sample_size
+def _lot_in_stand(row_id: str, seed: int | str, first_tree: int | str) -> str:
+    return lot(row_id, f"xxhash64(bigint({seed}), {first_tree})")

@@ -26,6 +26,12 @@ _PARTS_PER_CELL = 16_384
 _BAND = f"if(value = 0, 0, sign(value) * floor({_BANDS_PER_DOUBLING} * (log2(abs(value)) + 1100)))"
 
 
+def as_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Numeric columns as rows of ``column_no`` and ``value``, for one aggregate to measure all."""
+    doubles = ", ".join(f"double({name})" for name in columns)
+    return rows.selectExpr(*keep, f"posexplode(array({doubles})) AS (column_no, value)")
+
+
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float | None]]:
@@ -34,12 +40,8 @@ def exact_quantiles(
     Each pass counts the values in cells and looks closer at only those cells that hold a wanted
     rank. Millions of rows take two passes and a trillion about four; no pass shuffles the rows.
     """
-    numbered = ", ".join(f"{no}, double({name})" for no, name in enumerate(columns))
-    values = (
-        rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, value)")
-        .where("abs(value) < double('inf')")
-        .selectExpr("*", f"int({_BAND}) AS band")
-    )
+    values = as_values(rows, columns).where("abs(value) < double('inf')")
+    values = values.selectExpr("*", f"int({_BAND}) AS band")
     cells = _count_cells(values)
     histograms = [
         _Histogram(cells[cells.column_no == no], probabilities) for no in range(len(columns))
@@ -129,12 +131,12 @@ def _count_cells(values: DataFrame, *finer_keys: str) -> pd.DataFrame:
 
 def _count_parts(values: DataFrame, coarse: pd.DataFrame) -> pd.DataFrame:
     """Cut coarse cells, at most two per quantile, into equal parts, or into values if small."""
-    bounds = coarse.rename(columns={"low": "start", "high": "end", "n": "size"})
+    bounds = coarse.rename(columns={"low": "bottom", "high": "top", "n": "size"})
     table = values.sparkSession.createDataFrame(pa.Table.from_pandas(bounds, preserve_index=False))
-    equal_part = f"floor((value - start) / (end - start) * {_PARTS_PER_CELL})"
+    equal_part = f"floor((value - bottom) / (top - bottom) * {_PARTS_PER_CELL})"
     inside = (
         values.join(F.broadcast(table), ["column_no", "band"])
-        .where("value BETWEEN start AND end")
+        .where("value BETWEEN bottom AND top")
         .selectExpr("*", f"if(size <= {_PARTS_PER_CELL}, value, {equal_part}) AS part")
     )
-    return _count_cells(inside, "start", "part")
+    return _count_cells(inside, "bottom", "part")

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numbers import literal
+from ledgerwatch.operators.quantiles import as_values
 from ledgerwatch.schema import FEATURES, quoted
 from ledgerwatch.sources.tables import read_output, write_table
 
@@ -37,16 +39,20 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = FEATURES) -> Scaler:
         """Measure the columns in one pass."""
-        measures = [
-            f"if(min({name}) = max({name}), array(double(min({name})), 1D),"
-            f" array(avg({name}), stddev_pop({name})))"
-            for name in columns
-        ]
-        n_rows, *measured = rows.selectExpr("count(*)", *measures).first()
-        if n_rows == 0:
-            return cls(0, {}, {})
-        means, scales = zip(*measured)
-        return cls(n_rows, dict(zip(columns, means)), dict(zip(columns, scales)))
+        is_constant = "min(value) = max(value)"
+        measured = (
+            as_values(rows, columns)
+            .groupBy("column_no")
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr(f"if({is_constant}, min(value), avg(value)) AS mean"),
+                F.expr(f"if({is_constant}, 1D, stddev_pop(value)) AS scale"),
+            )
+        )
+        found = sorted(measured.collect())
+        means = {columns[row.column_no]: row.mean for row in found}
+        scales = {columns[row.column_no]: row.scale for row in found}
+        return cls(found[0].n_rows if found else 0, means, scales)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scaler:

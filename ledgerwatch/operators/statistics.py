@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import month_start
 from ledgerwatch.functions.numbers import literal
-from ledgerwatch.operators.quantiles import exact_quantiles
+from ledgerwatch.operators.quantiles import as_values, exact_quantiles
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.schema import FEATURES
 
@@ -30,15 +30,27 @@ CORRELATED_COLUMNS = (
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, one row per column."""
     quartiles = exact_quantiles(rows, columns, [0.25, 0.5, 0.75])
-
-    def summary(name: str) -> str:
-        q25, q50, q75 = map(literal, quartiles[name])
-        return f"""struct(
-            '{name}' AS column_name, count({name}) AS n_values, avg({name}) AS mean_value,
-            stddev_samp({name}) AS std_value, double(min({name})) AS min_value,
-            {q25} AS q25, {q50} AS q50, {q75} AS q75, double(max({name})) AS max_value)"""
-
-    return _one_row_each(rows, [summary(name) for name in columns])
+    known = ", ".join(
+        f"({no}, '{name}', {', '.join(map(literal, quartiles[name]))})"
+        for no, name in enumerate(columns)
+    )
+    measured = (
+        as_values(rows, columns)
+        .groupBy("column_no")
+        .agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("avg(value) AS mean_value"),
+            F.expr("stddev_samp(value) AS std_value"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+        )
+    )
+    figures = ("mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value")
+    return (
+        rows.sparkSession.sql(f"VALUES {known} AS known(column_no, column_name, q25, q50, q75)")
+        .join(measured, "column_no", "left")
+        .selectExpr("column_name", "coalesce(n_values, 0) AS n_values", *figures)
+    )
 
 
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -55,7 +67,8 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         value = f"if({spread} > 0, greatest(-1D, least(1D, sum({a} * {b}) / {spread})), NULL)"
         return f"struct('{a}' AS column_a, '{b}' AS column_b, {value} AS correlation)"
 
-    return _one_row_each(scaled, [coefficient(a, b) for a, b in pairs])
+    side_by_side = ", ".join(coefficient(a, b) for a, b in pairs)
+    return scaled.selectExpr(f"array({side_by_side}) AS pairs").select(F.inline("pairs"))
 
 
 def feature_correlation(rows: DataFrame) -> DataFrame:
@@ -76,15 +89,14 @@ def flag_correlation(results: DataFrame) -> DataFrame:
 def feature_drift_by_month(features: DataFrame, scaler: Scaler) -> DataFrame:
     """Mean and spread of each standardised feature per month; 0 and 1 mean that nothing moved."""
     scaled = scaler.transform(features).withColumn("month_start", month_start())
-    summaries = [
-        f"""struct('{name}' AS feature, count(*) AS n_rows,
-                   avg({name}) AS scaled_mean, stddev_pop({name}) AS scaled_std)"""
-        for name in FEATURES
-    ]
-    return _one_row_each(scaled, summaries, ["month_start"])
-
-
-def _one_row_each(rows: DataFrame, structs: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Compute structs of aggregates side by side, then turn each struct into a row."""
-    wide = rows.groupBy(*keys).agg(F.expr(f"array({', '.join(structs)}) AS summaries"))
-    return wide.select(*keys, F.inline("summaries"))
+    return (
+        as_values(scaled, FEATURES, keep=["month_start"])
+        .groupBy("month_start", "column_no")
+        .agg(
+            F.expr(f"array{FEATURES}[column_no] AS feature"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("avg(value) AS scaled_mean"),
+            F.expr("stddev_pop(value) AS scaled_std"),
+        )
+        .drop("column_no")
+    )

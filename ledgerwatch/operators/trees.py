@@ -123,19 +123,27 @@ class Grower:
         self._seed, self._n_trees = seed, n_trees
         self._sample_size, self._n_features = sample_size, n_features
 
-    def grow(self, pool: np.ndarray, n_total: int, usable: np.ndarray | None = None) -> Trees:
+    def grow(
+        self,
+        pool: np.ndarray,
+        n_total: int,
+        which: slice = slice(None),
+        usable: np.ndarray | None = None,
+    ) -> Trees:
         """Grow each tree from its own uniform sample of a table of ``n_total`` rows.
 
         Args:
             pool: the table's first rows in a random order, as many as the trees can draw together.
-            usable: which of them may be used; a tree that drew another one goes without it.
+            which: the trees to grow, if other tasks grow the rest.
+            usable: which pool rows may be used; a tree that drew another one goes without it.
         """
-        samples = self._samples(n_total)
-        trees = Trees(self._n_trees, depth=math.ceil(math.log2(samples.shape[1])))
+        trees = Trees(self._n_trees, depth=math.ceil(math.log2(min(n_total, self._sample_size))))
+        slots = trees.level(0)[which]
+        samples = self._samples(n_total, len(slots))
         kept = np.ones(samples.shape, bool) if usable is None else usable[samples]
-        # The nodes of one level; `members` lists the points of one node after the other.
-        slots, sizes, members = trees.level(0), kept.sum(axis=1), samples[kept]
-        trees.n_rows[slots] = sizes
+        # The nodes of one level are `slots`; `members` lists the points of one after the other.
+        members = samples[kept]
+        trees.n_rows[slots] = sizes = kept.sum(axis=1)
         for _ in range(trees.depth):
             self._choose_splits(trees, pool, slots, members)
             splits = np.isfinite(trees.threshold[slots])
@@ -148,7 +156,7 @@ class Grower:
             trees.n_rows[slots] = sizes = np.concatenate([sizes - n_right, n_right])
         return trees
 
-    def _samples(self, n_total: int) -> np.ndarray:
+    def _samples(self, n_total: int, n_trees: int) -> np.ndarray:
         """The pool rows of each tree.
 
         The trees draw row numbers from the whole table. Rows are interchangeable under a random
@@ -156,12 +164,12 @@ class Grower:
         """
         size = self._sample_size
         if n_total <= size:
-            return np.tile(np.arange(n_total), (self._n_trees, 1))
+            return np.tile(np.arange(n_total), (n_trees, 1))
         draw = np.random.default_rng([self._seed, 1]).choice
-        drawn = [draw(n_total, size, replace=False, shuffle=False) for _ in range(self._n_trees)]
-        if n_total <= self._n_trees * size:
+        drawn = [draw(n_total, size, replace=False, shuffle=False) for _ in range(n_trees)]
+        if n_total <= n_trees * size:
             return np.array(drawn)
-        return np.unique(drawn, return_inverse=True)[1].reshape(self._n_trees, size)
+        return np.unique(drawn, return_inverse=True)[1].reshape(n_trees, size)
 
     def _choose_splits(
         self, trees: Trees, pool: np.ndarray, slots: np.ndarray, members: np.ndarray

@@ -14,7 +14,7 @@ from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.journal import Journal
 from ledgerwatch.sources.replay import cut_into_batches
 from ledgerwatch.sources.tables import read_feed
-from ledgerwatch.workspace import concurrently, scratch_scope
+from ledgerwatch.workspace import concurrently, scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +60,14 @@ class IncrementalJob(TableJob):
         return self.result()
 
     def backfill(self, table_path: str, n_batches: int = 3) -> DataFrame | None:
-        """Apply a whole stored table of deliveries, cut into batches in arrival order."""
+        """Apply a whole stored table of deliveries, cut into batches in arrival order.
+
+        After a stop, call it again: deliveries that were applied before change nothing.
+        """
         with scratch_scope(self.spark):
-            return self.load(cut_into_batches(self.spark, table_path, ARRIVAL_ORDER, n_batches))
+            folder = scratch_path(self.spark, "batches")
+            names = cut_into_batches(self.spark, table_path, ARRIVAL_ORDER, n_batches, folder)
+            return self.load(f"{folder}/{name}" for name in names)
 
     def _load_one(self, path: str, journal: Journal) -> None:
         spark = self.spark

@@ -9,9 +9,9 @@ from ledgerwatch.operators.detection import Detector
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import with_velocity_after
-from ledgerwatch.schema import FEATURES
+from ledgerwatch.schema import ARRIVAL_ORDER, FEATURES
 from ledgerwatch.sources.batch_tables import UpsertTable
-from ledgerwatch.sources.tables import read_feed, read_posted
+from ledgerwatch.sources.tables import read_feed, read_output, read_posted
 from ledgerwatch.workspace import concurrently, materialize, scratch_scope
 
 
@@ -41,11 +41,22 @@ def scale_feed(
 
 
 def score_feed(
-    spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str, results_path: str
+    spark: SparkSession,
+    feed_path: str,
+    ledger_path: str,
+    model_folder: str,
+    results_path: str,
+    start_from: str | None = None,
 ) -> DataFrame:
-    """Give the new transactions a risk level and upsert them into the feed's results by id."""
+    """Give the new transactions a risk level, upsert them into the results, and return them.
+
+    Args:
+        start_from: the saved results of the ledger, with which the table begins on first use.
+    """
     detector = Detector.load(spark, model_folder)
     results = UpsertTable(spark, results_path, ["transactionid"])
+    if start_from:
+        results.initialise(read_output(spark, start_from))
     with scratch_scope(spark):
-        features = feed_features(spark, feed_path, ledger_path, model_folder)
+        features = feed_features(spark, feed_path, ledger_path, model_folder).drop(*ARRIVAL_ORDER)
         return results.write(results.next_batch_id(), detector.apply(features))

@@ -9,7 +9,7 @@ from ledgerwatch.operators.features import ledger_features
 from ledgerwatch.plans.detect import train
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.sources.tables import read_posted
-from ledgerwatch.workspace import materialize, scratch_path
+from ledgerwatch.workspace import materialize, scratch_path, scratch_scope
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,7 +40,9 @@ def features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def detection(spark: SparkSession, data_dir: str, *columns: str) -> Detection:
     """Both detectors run on the ledger with default settings, keeping only some input columns."""
-    return detect(features(spark, data_dir, *columns), keep=columns)
+    scores_path = scratch_path(spark, "scores")
+    with scratch_scope(spark):
+        return detect(features(spark, data_dir, *columns), keep=columns, scores_path=scores_path)
 
 
 def results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

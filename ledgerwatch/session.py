@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,15 @@ _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
 }
 
 
-def submitted_session() -> SparkSession:
-    """The session that ``spark-submit`` describes."""
+def command_line_session() -> SparkSession:
+    """The session that ``spark-submit`` describes, or a local one under plain Python."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
     return SparkSession.builder.appName("ledgerwatch").config(map=_EVERYWHERE).getOrCreate()
 
 

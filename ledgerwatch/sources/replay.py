@@ -5,36 +5,40 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.schema import require_columns
 from ledgerwatch.settings import shuffle_partitions
 from ledgerwatch.sources import files
-from ledgerwatch.sources.tables import read_input
-from ledgerwatch.workspace import scratch_path
+from ledgerwatch.sources.tables import read_input, write_table
 
 # A batch gets a file per shuffle partition, as far as that keeps the files between these sizes.
 _SMALLEST_FILE, _LARGEST_FILE = 2**20, 128 * 2**20
 
 
 def cut_into_batches(
-    spark: SparkSession, path: str, order: Sequence[str], n_batches: int
+    spark: SparkSession, path: str, order: Sequence[str], n_batches: int, folder: str
 ) -> list[str]:
-    """Write all rows of a table as batches of similar size; return the folders, earliest first."""
-    rows = require_columns(read_input(spark, path), order)
-    batch_bytes = files.size_in_bytes(spark, path) / n_batches
-    wanted = min(shuffle_partitions(spark), batch_bytes / _SMALLEST_FILE)
-    files_per_batch = math.ceil(max(wanted, batch_bytes / _LARGEST_FILE))
-
-    # The split that a row came from breaks ties, so that copies of one delivery can be spread too.
-    ranged = (
+    """Write all rows of a table as batches of similar size, unless an earlier run has done so.
+
+    Returns the names of the batches that are in ``folder``, earliest first.
+    """
+    if not files.is_complete(spark, folder):
+        rows = require_columns(read_input(spark, path), order)
+        batch_bytes = files.size_in_bytes(spark, path) / n_batches
+        wanted = min(shuffle_partitions(spark), batch_bytes / _SMALLEST_FILE)
+        files_per_batch = math.ceil(max(wanted, batch_bytes / _LARGEST_FILE))
+        write_table(_with_cut(rows, order, n_batches, files_per_batch), folder, ["cut"])
+        if not files.names_in(spark, folder):
+            write_table(rows, f"{folder}/cut=0")
+    return files.names_in(spark, folder)
+
+
+def _with_cut(rows: DataFrame, order: Sequence[str], n_batches: int, n_files: int) -> DataFrame:
+    """The split that a row came from breaks ties, so that copies of one delivery are spread too."""
+    return (
         rows.selectExpr("*", "spark_partition_id() AS _split")
-        .repartitionByRange(n_batches * files_per_batch, *order, "_split")
+        .repartitionByRange(n_batches * n_files, *order, "_split")
         .drop("_split")
+        .selectExpr("*", f"lpad(spark_partition_id() DIV {n_files}, 9, '0') AS cut")
     )
-    folder = scratch_path(spark, "batches")
-    batch_no = f"lpad(spark_partition_id() DIV {files_per_batch}, 9, '0') AS cut"
-    ranged.selectExpr("*", batch_no).write.parquet(folder, partitionBy="cut")
-    if not files.names_in(spark, folder):
-        rows.write.parquet(f"{folder}/cut=0")
-    return [f"{folder}/{name}" for name in files.names_in(spark, folder)]

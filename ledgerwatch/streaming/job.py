@@ -6,6 +6,7 @@ number, and the job's tables make it harmless to write that batch again.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.plans.batches import TableJob
 from ledgerwatch.sources import files
 from ledgerwatch.sources.replay import cut_into_batches
-from ledgerwatch.workspace import scratch_path, scratch_scope
+from ledgerwatch.workspace import scratch_scope
 
 # State that grows with the feed belongs on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
@@ -24,6 +25,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_start_lock = threading.Lock()
 
 
 class StreamJob(TableJob):
@@ -60,16 +62,22 @@ class StreamJob(TableJob):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _session_defaults(self.spark, _STATE_ON_DISK):
+        with _start_lock, _session_defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def replay(self, table_path: str, n_batches: int = 3) -> DataFrame | None:
-        """Stream a whole stored table through the job, resuming from the checkpoint each batch."""
-        inbox = scratch_path(self.spark, "inbox")
-        files.make_folder(self.spark, inbox)
-        batches = cut_into_batches(self.spark, table_path, self.arrival_order, n_batches)
-        for no, batch in enumerate(batches):
-            files.move(self.spark, batch, f"{inbox}/{no}")
+        """Stream a whole stored table through the job, a batch at a time in arrival order.
+
+        The batches stay in the job's folder, so after a stop the same call goes on where it was.
+        """
+        spark = self.spark
+        staging = f"{self.folder}/replays/{files.fingerprint(spark, table_path)[:16]}"
+        waiting, inbox = f"{staging}/waiting", f"{staging}/inbox"
+        if files.exists(spark, inbox):
+            self.start(inbox).awaitTermination()
+        files.make_folder(spark, inbox)
+        for name in cut_into_batches(spark, table_path, self.arrival_order, n_batches, waiting):
+            files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             self.start(inbox).awaitTermination()
         return self.result()
 

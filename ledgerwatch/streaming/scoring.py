@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,16 @@ from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import with_arrival_velocity
 from ledgerwatch.schema import CORE_COLUMNS
+from ledgerwatch.settings import SettingsError
 from ledgerwatch.sources.journal import Journal
 from ledgerwatch.sources.tables import read_posted
 from ledgerwatch.streaming.feed import FeedJob, first_deliveries, not_posted
-from ledgerwatch.workspace import concurrently
+from ledgerwatch.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
+_PERIODS = ("week", "month", "quarter")
+
 
 class ForestScoring(FeedJob):
     """Append new transactions to ``results``, and the High and Medium ones to ``alerts`` as well.
@@ -59,15 +64,16 @@ class ForestScoring(FeedJob):
 
 
 class ForestRefresh(ForestScoring):
-    """Score like :class:`ForestScoring`, and refit forest and cut-off on the recent deliveries.
+    """Score like :class:`ForestScoring`, but refit forest and cut-off for each new period.
 
-    A model is numbered after the batch that it was fitted behind; version 0 is the saved model.
-    A batch uses the latest version below its own number, so there is always a model to score
-    with, and a batch that is run again meets the same one. Each row names its ``model_version``.
+    A delivery is judged by the model of the period in which it arrived, which has learned from the
+    days before that period. All of those have arrived by then, so the result is the same wherever
+    micro-batches are cut. Each row names its ``model_version``; 0 is the saved model.
 
     Args:
+        period: ``"week"``, ``"month"`` or ``"quarter"`` of arrival.
         window_days: a refit learns from the deliveries of so many days.
-        refit_days: days of arrivals between refits.
+        min_rows: with fewer deliveries than this to learn from, the previous model stays.
     """
 
     def __init__(
@@ -76,50 +82,57 @@ class ForestRefresh(ForestScoring):
         folder: str,
         ledger_path: str,
         model_folder: str,
+        period: str = "month",
         window_days: int = 30,
-        refit_days: int = 7,
+        min_rows: int = 100,
     ) -> None:
+        if period not in _PERIODS:
+            raise SettingsError(f"period must be one of {_PERIODS}, got {period!r}")
         super().__init__(spark, folder, ledger_path, model_folder)
-        self._window_days, self._refit_days = window_days, refit_days
-        self._scaler = Scaler.load(spark, model_folder)
+        self._period_start = f"trunc(date(received_at), '{period}')"
+        self._window, self._min_rows = timedelta(days=window_days), min_rows
+        self._saved_model = model_folder
         self._published = Journal(spark, f"{self.folder}/published")
-        self._first_model = model_folder
+        self._current_period: date | None = None
         self._version = 0
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        refits = self._refits()
-        if batch_id not in refits:
-            self._refit(batch_id, max(refits.values(), default=None))
-
     def judge(self, features: DataFrame, batch_id: int) -> DataFrame:
-        version = max((no for no in self._refits() if no < batch_id), default=0)
+        features = materialize(features)
+        starts = sorted(features.selectExpr(self._period_start).distinct().collect())
+        parts = []
+        for (start,) in starts:
+            if start != self._current_period:
+                self._enter_period(start, features, batch_id)
+            parts.append(self._judged(features.where(f"{self._period_start} = date'{start}'")))
+        return reduce(DataFrame.unionByName, parts) if parts else self._judged(features)
+
+    def _judged(self, features: DataFrame) -> DataFrame:
+        return self._detector.apply(features).withColumn("model_version", F.lit(self._version))
+
+    def _enter_period(self, start: date, features: DataFrame, batch_id: int) -> None:
+        """Switch to the period's model, fitting it unless an earlier run has published it."""
+        published = self._published.entries
+        if str(start) not in published.values():
+            self._refit(start, features, batch_id)
+        version = max((no for no, since in published.items() if since <= str(start)), default=0)
         if version != self._version:
             self._detector = Detector.load(self.spark, self._model_folder(version))
-            self._version = version
-        return super().judge(features, batch_id).withColumn("model_version", F.lit(version))
-
-    def _refits(self) -> dict[int, int]:
-        """For each published version, the number of the last day of arrival that it has seen."""
-        labels = (label.split("_") for label in self._published.entries.values())
-        return {int(version): int(day) for version, day in labels}
-
-    def _refit(self, batch_id: int, last_day: int | None) -> None:
-        """Fit and publish a new version, if one is due and there are rows for a full sample."""
-        arrived = self.results.read_batch(batch_id)
-        (today,) = arrived.selectExpr("unix_date(date(max(received_at)))").first()
-        if today is None or (last_day is not None and today < last_day + self._refit_days):
-            return
-        since = f"CAST(date_from_unix_date({today - self._window_days + 1}) AS timestamp_ntz)"
-        recent = self.results.read(batch_id + 1).where(f"received_at >= {since}")
-        settings = self._detector.settings
-        if (n_recent := recent.count()) < settings.sample_size:
+        self._current_period, self._version = start, version
+
+    def _refit(self, start: date, features: DataFrame, batch_id: int) -> None:
+        if (earlier := self.results.read(batch_id)) is not None:
+            features = features.unionByName(earlier.select(features.columns))
+        recent = features.where(f"""
+            received_at >= timestamp_ntz'{start - self._window}'
+            AND received_at < timestamp_ntz'{start}'""")
+        if (n_recent := recent.count()) < self._min_rows:
             return
-        detector = detect(recent, settings, keep=()).detector
-        detector.save(self.spark, self._model_folder(batch_id), self._scaler)
-        self._published.add(f"{batch_id}_{today}", {"n_rows": n_recent, "cutoff": detector.cutoff})
-        self._version, self._detector = batch_id, detector
-        log.info("published model %d, fitted on %d recent transactions", batch_id, n_recent)
+        detector = detect(recent, self._detector.settings, keep=()).detector
+        scaler = Scaler.load(self.spark, self._saved_model)
+        detector.save(self.spark, self._model_folder(self._published.next_number), scaler)
+        self._version = self._published.add(str(start), {"n_rows": n_recent})
+        self._detector = detector
+        log.info("model %d applies from %s; it saw %d rows", self._version, start, n_recent)
 
     def _model_folder(self, version: int) -> str:
-        return f"{self.folder}/models/{version}" if version else self._first_model
+        return f"{self.folder}/models/{version}" if version else self._saved_model

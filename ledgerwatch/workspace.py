@@ -62,9 +62,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them with their lineage cut."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"), options=_PLAIN_ENCODING)
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows now, into ``path`` or a scratch folder, and return them without lineage."""
+    path = path or scratch_path(rows.sparkSession, "table")
+    return write_table(rows, path, options=_PLAIN_ENCODING)
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,7 @@ class Lookup:
         """Write the rows to ``path``, or to a scratch folder without one."""
         spark = rows.sparkSession
         path = path or scratch_path(spark, "lookup")
-        stored = write_table(rows, path, options=_PLAIN_ENCODING)
-        return cls(stored, files.size_in_bytes(spark, path))
+        return cls(materialize(rows, path), files.size_in_bytes(spark, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Lookup:

@@ -175,7 +175,8 @@ def _typed(name: str, text: str | None):
         return None
     try:
         if name in NUMERIC_COLUMNS:
-            return float(text) if math.isfinite(float(text)) else None
+            is_plain = text.isascii() and "_" not in text
+            return float(text) if is_plain and math.isfinite(float(text)) else None
         if name == "transactiondate":
             return datetime.fromisoformat(text) if re.fullmatch(r"\S{10} \S{8}", text) else None
     except ValueError:

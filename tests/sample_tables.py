@@ -56,7 +56,7 @@ _TYPES = ["Debit"] * 6 + ["Credit", " debit\t", "DEBIT\xa0", "atm-debit", "créd
 _LOCATIONS = ["Ashby"] * 12 + [f"Town {no}" for no in range(12)]
 _LOCATIONS += ["ashby", " Ashby ", "Örby", "NA", "", None, 'The "Mill", 2', "a\nb\r\nc\rd", "x\\"]
 _NOT_FINITE = [None, math.nan, -math.inf]
-_BROKEN_TEXTS = ["", "NA", "null", "n/a", " ", "abc", "1,204.50", "12f", "inf", "1e999", None]
+_BROKEN_TEXTS = ["", "NA", "null", "n/a", " ", "1_0", "1,204.50", "12f", "inf", "1e999", None]
 _BROKEN_TEXTS += ["2023-02-30 10:00:00", "2023-01-05", "2023-01-05 24:00:00", " 1250e-2 ", "+.5"]
 
 

@@ -113,3 +113,14 @@ def values_of(rows: DataFrame, *columns: str, by: str = "transactionid") -> list
     """A column's values, or tuples of several, in the order of another column."""
     ordered = sorted(rows.collect(), key=itemgetter(by))
     return list(map(itemgetter(*columns), ordered))
+
+
+def stopping_after_its_work(job_type: type) -> type:
+    """The job, but failing once a batch's tables are written and before that has been recorded."""
+
+    class Stopping(job_type):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            raise InterruptedError("stopped on purpose")
+
+    return Stopping

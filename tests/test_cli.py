@@ -6,6 +6,7 @@ import pytest
 
 from ledgerwatch.cli import main
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
+from ledgerwatch.sources.tables import read_output
 from tests import sample_tables
 from tests.support import values_of
 
@@ -51,16 +52,19 @@ def test_a_file_gets_figures_charts_and_a_download(csv_path, tmp_path):
 
 
 def test_a_saved_model_scores_batches_and_streams(spark, ledger_path, tmp_path):
-    inbox, model = tmp_path / "inbox", tmp_path / "model"
+    inbox, model, posted, upserted, live = (
+        tmp_path / name for name in ("inbox", "model", "results", "upserted", "live")
+    )
     feed = sample_tables.write(inbox / "1.parquet", sample_tables.feed(), sample_tables.FEED)
     assert run("detect", ledger_path, tmp_path) == 0
     for _ in range(2):
-        assert run("score", ledger_path, feed, model, tmp_path / "scored") == 0
-    start_from = "--ledger", ledger_path, "--model", model
-    assert run("stream", "scoring", inbox, tmp_path / "live", *start_from) == 0
-
-    scored = UpsertTable(spark, tmp_path / "scored", ["transactionid"]).read()
-    results, alerts = (AppendTable(spark, tmp_path / "live" / t) for t in ("results", "alerts"))
-    assert values_of(scored, "transactionid") == values_of(results.read(), "transactionid")
-    flagged = results.read().where("risk_level != 'Normal'")
-    assert values_of(alerts.read(), "transactionid") == values_of(flagged, "transactionid") != []
+        assert run("score", ledger_path, feed, model, upserted, "--start-from", posted) == 0
+    assert run("stream", "scoring", inbox, live, "--ledger", ledger_path, "--model", model) == 0
+
+    def ids(rows):
+        return values_of(rows, "transactionid")
+
+    streamed, alerts = (AppendTable(spark, live / name).read() for name in ("results", "alerts"))
+    everything = UpsertTable(spark, upserted, ["transactionid"]).read()
+    assert ids(everything) == sorted(ids(read_output(spark, posted)) + ids(streamed))
+    assert ids(alerts) == ids(streamed.where("risk_level != 'Normal'")) != []

@@ -13,7 +13,7 @@ from ledgerwatch.streaming import alerts, monitors
 from ledgerwatch.streaming.job import StreamJob
 from tests import sample_tables
 from tests.sample_tables import FEED, NEW_YEAR, WEEK, delivery, transaction, write
-from tests.support import assert_same, frame, run_sql, values_of
+from tests.support import assert_same, frame, run_sql, stopping_after_its_work, values_of
 
 FROM_THE_LEDGER = {
     incremental.MergeFeed: feed.MERGED_LEDGER_SQL,
@@ -38,17 +38,6 @@ def cut_feed(*cuts):
     return [rows[start:end] for start, end in pairwise([0, *cuts, len(rows)])]
 
 
-def stopping_after_its_work(job_type):
-    """The job, but failing once a batch's tables are written and before that has been recorded."""
-
-    class Stopping(job_type):
-        def apply(self, batch, batch_id):
-            super().apply(batch, batch_id)
-            raise InterruptedError("stopped on purpose")
-
-    return Stopping
-
-
 def run_with_a_stop(spark, job_type, ledger_path, folder):
     arguments = [spark, folder / "job"] + [ledger_path] * (job_type in FROM_THE_LEDGER)
 

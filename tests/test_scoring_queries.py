@@ -3,11 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from ledgerwatch.queries import detection, features, feed, streams
-from ledgerwatch.schema import VELOCITY_COLUMNS
+from ledgerwatch.queries import detection, features, feed, inputs, streams
+from ledgerwatch.schema import FEATURES, VELOCITY_COLUMNS
+from ledgerwatch.streaming.scoring import ForestRefresh
 from tests import brute_force, sample_tables
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, frame, run_sql, stopping_after_its_work
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -62,8 +64,20 @@ def test_refreshed_models_take_over_without_a_gap(answers):
     unaffected = ["transactionid", "accountid", "amount_zscore", *VELOCITY_COLUMNS]
     assert_same(refreshed[unaffected], fixed[unaffected])
 
-    versions = refreshed.sort_values(["received_at", "model_version"]).model_version
-    assert versions.is_monotonic_increasing and versions.min() == 0 < versions.max()
+    assert (refreshed.model_version == refreshed.received_at.dt.month.map({4: 0, 5: 1})).all()
     assert ((refreshed.raw_score == fixed.raw_score) == (refreshed.model_version == 0)).all()
     for _, rows in refreshed.groupby("model_version"):
         assert_same(rows, brute_force.judged(rows, (rows.raw_score - rows.if_score).median()))
+
+
+def test_refits_depend_on_neither_cuts_nor_stops(spark, answers, sample_dir, ledger_path, tmp_path):
+    arguments = spark, tmp_path, ledger_path, inputs.saved_model(spark, sample_dir)
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        stopping_after_its_work(ForestRefresh)(*arguments).replay(inputs.feed_path(sample_dir), 1)
+    rows = frame(ForestRefresh(*arguments).replay(inputs.feed_path(sample_dir), 1))
+    in_three_batches = answers(streams.stream_forest_refresh)
+    assert_same(rows[in_three_batches.columns], in_three_batches)
+
+    april, may = (rows[rows.model_version == version] for version in (0, 1))
+    expected = brute_force.large_forest_scores(april[list(FEATURES)], may[list(FEATURES)])
+    assert ((may.raw_score - expected).abs() < 0.05).mean() >= 0.99
