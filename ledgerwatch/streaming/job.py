@@ -14,18 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.plans.batches import TableJob
+from ledgerwatch.settings import shuffle_partitions
 from ledgerwatch.sources import files
 from ledgerwatch.sources.replay import cut_into_batches
 from ledgerwatch.workspace import scratch_scope
 
-# State that grows with the feed belongs on the executors' disks, not on their heaps.
+# State that grows with the feed belongs on the executors' disks, unless the session says otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_start_lock = threading.Lock()
+# Every partition has a state store to open and commit, even if it holds nothing.
+_REPLAYED_BYTES_PER_PARTITION = 16 * 2**20
+
+_settings_lock = threading.Lock()
 
 
 class StreamJob(TableJob):
@@ -44,15 +48,21 @@ class StreamJob(TableJob):
         return arrivals
 
     def start(
-        self, inbox: str, interval: str | None = None, max_files_per_batch: int | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        max_files_per_batch: int | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Start or resume on the Parquet files in ``inbox``, which must land in arrival order.
 
         Args:
             interval: how often to look for files, such as ``"1 minute"``. Without it the query
                 processes what is there and ends.
+            partitions: shuffle partitions, if not the session's. The first start fixes them.
         """
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
+        spark = self.spark
+        reader = spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (
@@ -62,7 +72,10 @@ class StreamJob(TableJob):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _start_lock, _session_defaults(self.spark, _STATE_ON_DISK):
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _session_settings(spark, settings):
             return writer.start()
 
     def replay(self, table_path: str, n_batches: int = 3) -> DataFrame | None:
@@ -71,14 +84,18 @@ class StreamJob(TableJob):
         The batches stay in the job's folder, so after a stop the same call goes on where it was.
         """
         spark = self.spark
+        needed = files.size_in_bytes(spark, table_path) // _REPLAYED_BYTES_PER_PARTITION
+        cores = spark.sparkContext.defaultParallelism
+        partitions = min(max(needed, cores), shuffle_partitions(spark))
+
         staging = f"{self.folder}/replays/{files.fingerprint(spark, table_path)[:16]}"
         waiting, inbox = f"{staging}/waiting", f"{staging}/inbox"
         if files.exists(spark, inbox):
-            self.start(inbox).awaitTermination()
+            self.start(inbox, partitions=partitions).awaitTermination()
         files.make_folder(spark, inbox)
         for name in cut_into_batches(spark, table_path, self.arrival_order, n_batches, waiting):
             files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            self.start(inbox).awaitTermination()
+            self.start(inbox, partitions=partitions).awaitTermination()
         return self.result()
 
     def _absorb(self, batch: DataFrame, epoch: int) -> None:
@@ -87,13 +104,17 @@ class StreamJob(TableJob):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Make the settings that the session leaves open, for the query that starts in the block."""
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A query started in it keeps a copy of them."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
