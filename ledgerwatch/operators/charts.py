@@ -57,7 +57,7 @@ def risk_by_location(results: DataFrame, n: int = 15) -> DataFrame:
     """The locations with the most flagged transactions, with their counts per risk level."""
     totals = F.expr("count(*) AS n_total"), count_flag("zscore_flag", "n_zscore_flagged")
     counts = results.where("location IS NOT NULL").groupBy("location").agg(*level_counts(), *totals)
-    ranked = top(counts, [F.expr("n_high + n_medium").desc(), "location"], n)
+    ranked = top(counts, ["-(n_high + n_medium)", "location"], n)
     return ranked.selectExpr("location", "rank_no", *counts.columns[1:])
 
 

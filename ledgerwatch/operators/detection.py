@@ -39,7 +39,7 @@ class Detector:
 
     def save(self, spark: SparkSession, folder: str, scaler: Scaler) -> None:
         """Write the tree nodes, the settings and the cut-off into a model folder."""
-        write_table(self.forest.node_table(spark, scaler).coalesce(1), f"{folder}/nodes")
+        write_table(self.forest.node_table(spark, scaler), f"{folder}/nodes")
         saved = {"cutoff": self.cutoff, "settings": asdict(self.settings)}
         files.write_json(spark, f"{folder}/detector.json", saved)
 

@@ -22,7 +22,10 @@ from ledgerwatch.operators.velocity import with_velocity
 from ledgerwatch.schema import FILLED_COLUMNS, VELOCITY_COLUMNS, is_prepared, row_id_of
 from ledgerwatch.settings import NIGHT_HOURS
 from ledgerwatch.sources import files
-from ledgerwatch.workspace import Lookup, concurrently
+from ledgerwatch.workspace import Lookup, concurrently, materialize
+
+# Shares add up to 1, so no more locations than this can each have such a fraction of the rows.
+_MAX_COMMON_LOCATIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,23 +76,28 @@ def ledger_features(
     transactions = transactions.drop(*VELOCITY_COLUMNS, "location_freq")
     row_id, prepared = row_id_of(transactions), is_prepared(transactions)
     accounts = Grouping.of_accounts(transactions, row_id)
-    by_account = with_velocity if prepared else with_zscores_and_velocity
     shares = location_shares(transactions).drop("n_transactions")
-    steps = [
-        lambda: fit_medians(transactions),
-        lambda: Lookup.store(shares, folder and f"{folder}/locations"),
-        lambda: by_account(transactions, accounts),
-    ]
+    by_account = with_velocity if prepared else with_zscores_and_velocity
+
+    def relate_to_other_rows() -> DataFrame:
+        locations, _ = concurrently(
+            spark,
+            lambda: Lookup.store(shares, folder and f"{folder}/locations"),
+            lambda: accounts.hot,
+        )
+        return by_account(with_location_shares(transactions, locations), accounts)
+
+    steps = [relate_to_other_rows, lambda: fit_medians(transactions)]
     if folder:
         steps.append(lambda: Lookup.store(fit_baselines(transactions), f"{folder}/baselines"))
-    medians, locations, rows, *_ = concurrently(spark, *steps)
+    rows, medians, *_ = concurrently(spark, *steps)
     if folder:
         constants = {"medians": medians, "night_hours": list(night_hours)}
         files.write_json(spark, f"{folder}/statistics.json", constants)
 
     if not prepared:
         rows = with_clean_values(rows, medians).withColumns(calendar_fields(night_hours))
-    return with_encodings(Grouping(transactions, ["location"], row_id).join(rows, locations))
+    return with_encodings(rows)
 
 
 def features_by_scope(cleaned: DataFrame, data_sets: Grouping) -> DataFrame:
@@ -113,6 +121,24 @@ def location_shares(transactions: DataFrame) -> DataFrame:
     return counts.withColumn("location_freq", F.col("n_transactions") / total)
 
 
+def with_location_shares(rows: DataFrame, shares: Lookup) -> DataFrame:
+    """Add ``location_freq`` to the rows of a stored table; null where the location has none.
+
+    Locations have a long tail, but most rows name a common one. So when there are too many to
+    broadcast, the common ones still are, and only the remaining rows are shuffled.
+    """
+    locations = Grouping(rows, ["location"], row_id_of(rows))
+    if shares.fits_broadcast:
+        return locations.join(rows, shares)
+    common = Lookup.store(shares.rows.where(f"location_freq >= 1 / {_MAX_COMMON_LOCATIONS}"))
+    if not common.fits_broadcast:
+        return locations.join(rows, shares)
+    marked = locations.join(rows, common)
+    is_rare = "(location IS NOT NULL AND location_freq IS NULL)"
+    rare = locations.join(marked.where(is_rare).drop("location_freq"), shares)
+    return marked.where(f"NOT {is_rare}").unionByName(materialize(rare))
+
+
 def with_encodings(rows: DataFrame) -> DataFrame:
     """Finish the ratio, debit and location features, and drop the rows that still lack a feature.
 

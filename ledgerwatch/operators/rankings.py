@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.risk import FLAGGED_LEVELS, count_flag, level_counts
@@ -25,15 +25,26 @@ TOP_ANOMALY_COLUMNS = (
 )
 
 
-def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first n rows with their ``rank_no``. Each task passes on only its own best n."""
-    best = rows.orderBy(*order).limit(n)
-    return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+def top(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The first n rows by ascending SQL expressions, with their ``rank_no``.
+
+    Each task passes on only its own best n, and the winners are numbered within a single row.
+    """
+    ranking = f"sort_array(collect_list(struct({', '.join(order)}, struct(*) AS row))) AS ranking"
+    return (
+        rows.orderBy(*map(F.expr, order))
+        .limit(n)
+        .selectExpr(ranking)
+        .selectExpr("posexplode(ranking) AS (place, entry)")
+        .selectExpr("entry.row.*", "place + 1 AS rank_no")
+    )
 
 
 def top_anomalies(results: DataFrame, n: int = 10) -> DataFrame:
     """The flagged transactions with the lowest forest scores."""
-    ranked = top(results.where("combined_flag = 1"), ["if_score", row_id_of(results)], n)
+    row_id = row_id_of(results)
+    needed = [name for name in results.columns if name in (row_id, *TOP_ANOMALY_COLUMNS)]
+    ranked = top(results.where("combined_flag = 1").selectExpr(*needed), ["if_score", row_id], n)
     return ranked.selectExpr(*(name for name in TOP_ANOMALY_COLUMNS if name in ranked.columns))
 
 

@@ -10,12 +10,13 @@ from fractions import Fraction
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators import sweeps
 from ledgerwatch.operators.cleaning import keep_last
+from ledgerwatch.operators.rankings import top
 from ledgerwatch.operators.running import with_global_rank
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.workspace import materialize
@@ -68,15 +69,15 @@ def tune_settings(scored: DataFrame, labels: DataFrame) -> DataFrame:
         "false_positives": "(by_forest OR by_rule) AND NOT is_fraud",
     }
     f1 = "coalesce(try_divide(2 * true_positives, n_fraud + true_positives + false_positives), 0D)"
-    best_first = Window.orderBy(F.desc("f1"), "contamination_pct", F.desc("zscore_threshold"))
     cases = scored.join(labels, "transactionid")
-    return (
+    settings = (
         sweeps.per_setting(cases, sweeps.score_cutoffs(scored), ["is_fraud"])
         .groupBy("contamination_pct", "zscore_threshold")
         .agg(*(F.expr(f"sum(if({test}, n, 0)) AS {name}") for name, test in conditions.items()))
         .withColumn("f1", F.expr(f1))
-        .withColumn("chosen", F.row_number().over(best_first) == 1)
     )
+    ranked = top(settings, ["-f1", "contamination_pct", "-zscore_threshold"], sweeps.N_SETTINGS)
+    return ranked.selectExpr("* EXCEPT (rank_no)", "rank_no = 1 AS chosen")
 
 
 def learn_outcomes(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.risk import count_flag, level_counts, percent
+from ledgerwatch.functions.risk import RISK_LEVELS, count_flag, level_counts, percent
 
 
 def kpi_summary(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -28,15 +28,19 @@ def kpi_summary(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def risk_breakdown(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Count, share and rank of each risk level that occurs."""
-    levels = Window.partitionBy(*scope)
-    by_size = levels.orderBy(F.desc("n_transactions"), "risk_level")
+    levels = ", ".join(f"(-n_{name.lower()} AS minus_n, '{name}' AS name)" for name in RISK_LEVELS)
     return (
-        results.groupBy(*scope, "risk_level")
-        .agg(F.expr("count(*) AS n_transactions"))
-        .withColumn("n_all", F.sum("n_transactions").over(levels))
-        .withColumn("share_pct", percent("n_transactions", "n_all"))
-        .withColumn("rank_no", F.row_number().over(by_size))
-        .drop("n_all")
+        results.groupBy(*scope)
+        .agg(F.expr("count(*) AS n_all"), *level_counts())
+        .selectExpr("*", f"posexplode(sort_array(array({levels}))) AS (place, level)")
+        .where("level.minus_n < 0")
+        .selectExpr(
+            *scope,
+            "level.name AS risk_level",
+            "-level.minus_n AS n_transactions",
+            "-100D * level.minus_n / n_all AS share_pct",
+            "place + 1 AS rank_no",
+        )
     )
 
 

@@ -17,6 +17,8 @@ from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.settings import CONTAMINATION_PERCENTS, ZSCORE_THRESHOLDS
 
+N_SETTINGS = len(CONTAMINATION_PERCENTS) * len(ZSCORE_THRESHOLDS)
+
 
 def thresholds_exceeded() -> Column:
     """``z_level``: how many of the offered thresholds ``amount_zscore`` exceeds."""

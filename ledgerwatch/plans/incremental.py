@@ -77,7 +77,7 @@ class UpsertCorrections(IncrementalJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = amendments(batch, self.ledger.find(batch, batch_id))
+        winners = amendments(batch, self.ledger.find(batch, batch_id, [*ARRIVAL_ORDER, "posted"]))
         rows = winners.selectExpr("transactionid", *ARRIVAL_ORDER, "replaced.posted", *self._values)
         self.ledger.write(batch_id, rows)
 

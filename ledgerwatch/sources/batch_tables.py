@@ -118,11 +118,15 @@ class UpsertTable(AppendTable):
         """The latest of the given versions for each key."""
         return keep_last(versions, self.keys, ["_version"]).drop("_version")
 
-    def find(self, wanted: DataFrame, before: float = math.inf) -> DataFrame | None:
-        """The latest rows of only the keys that occur in ``wanted``."""
+    def find(
+        self, wanted: DataFrame, before: float = math.inf, columns: Sequence[str] = ()
+    ) -> DataFrame | None:
+        """The latest rows of the keys that occur in ``wanted``; whole, or only some columns."""
         versions = self.versions(before)
         if versions is None:
             return None
+        if columns:
+            versions = versions.selectExpr(*self.keys, *columns, "_version")
         return self.latest(versions.join(wanted.select(*self.keys).distinct(), self.keys, "semi"))
 
     def accumulate(

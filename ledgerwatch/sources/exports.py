@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -65,13 +66,17 @@ class Export:
 
 
 def _with_row_numbers(text: DataFrame) -> DataFrame:
-    """Serial numbers are consecutive within a file split; the splits' sizes close the gaps."""
+    """Serial numbers are consecutive within a file split; the splits' sizes close the gaps.
+
+    One row per split is collected, no more than Spark holds to plan the scan.
+    """
     split = "concat(input_file_name(), ' ', lpad(input_file_block_start(), 19, '0')) AS _split"
     records = materialize(text.selectExpr("*", split, "monotonically_increasing_id() AS _serial"))
-    shifts = (
-        records.groupBy("_split")
-        .agg(F.expr("count(*) AS n"), F.expr("max(_serial) AS last_serial"))
-        .selectExpr("_split", "sum(n) OVER (ORDER BY _split) - last_serial AS _shift")
+    sizes = records.groupBy("_split").agg(F.expr("count(*) AS n"), F.expr("max(_serial) AS last"))
+    splits = sizes.toArrow().sort_by("_split")
+    shift = pc.subtract(pc.cumulative_sum(splits["n"]), splits["last"])
+    shifts = text.sparkSession.createDataFrame(splits.append_column("_shift", shift))
+    numbered = Grouping(records, ["_split"], "_serial").join(
+        records, Lookup.store(shifts.select("_split", "_shift"))
     )
-    numbered = Grouping(records, ["_split"], "_serial").join(records, Lookup.store(shifts))
     return numbered.selectExpr("_serial + _shift AS row_no", *map(quoted, text.columns))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.moments import baseline_of
-from ledgerwatch.operators.features import ledger_features
+from ledgerwatch.operators.features import ledger_features, location_shares, with_location_shares
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.outliers import prior_history_zscores
 from ledgerwatch.operators.running import with_global_rank, with_position, with_running_moments
@@ -52,6 +52,19 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, cramped, table):
         assert ("SortMergeJoin" in plan_of(groups.join(rows, lookup, "inner"))) == is_shuffled
 
 
+def test_only_the_rows_of_rare_locations_are_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_KEY, "20000")
+    place = "CASE id % 20 WHEN 0 THEN NULL WHEN 1 THEN md5(string(id)) ELSE string(id % 7) END"
+    rows = session.range(120_000).selectExpr("id AS transactionid", f"{place} AS location")
+    shares = Lookup.store(location_shares(rows).drop("n_transactions"))
+    joined = with_location_shares(rows, shares)
+    assert not shares.fits_broadcast and "Exchange hashpartitioning" not in plan_of(joined)
+    expected = frame(rows)
+    expected["location_freq"] = expected.location.map(expected.location.value_counts(True))
+    assert_same(frame(joined), expected)
+
+
 def test_aggregates_cover_the_whole_group(either, table):
     rows, groups = grouped(either, table)
     found = groups.with_aggregates(rows, {"n": "count(*)", "top": "max(id)"})

@@ -47,6 +47,11 @@ def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
     assert_reads_as(session, Export(tmp_path / "export.csv", multiline=False), records)
 
 
+def test_a_bare_header_is_an_export_without_rows(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(csv_text([]))
+    assert_reads_as(spark, Export(tmp_path), [])
+
+
 def test_an_export_is_refused_before_it_is_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no export"):
         Export(tmp_path / "export.csv").check(spark)
