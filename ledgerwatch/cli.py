@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import Any
@@ -24,12 +24,13 @@ from ledgerwatch.plans import (
     reports,
     scoring,
 )
+from ledgerwatch.queries.catalogue import QUERIES
 from ledgerwatch.schema import FEATURES, SchemaError, require_columns
 from ledgerwatch.session import command_line_session
 from ledgerwatch.settings import DEFAULTS, Settings, SettingsError
 from ledgerwatch.sources.csv_files import write_csv
 from ledgerwatch.sources.exports import Export
-from ledgerwatch.sources.tables import read_output
+from ledgerwatch.sources.tables import read_output, write_table
 from ledgerwatch.streaming import alerts, intake, monitors
 from ledgerwatch.streaming.scoring import ForestRefresh, ForestScoring
 
@@ -110,7 +111,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("ledgerwatch", description="Find unusual transactions with Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _commands.items():
-        subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawTextHelpFormatter
+        )
         subcommand.set_defaults(run=run)
         for argument, options in arguments.items():
             subcommand.add_argument(argument, **options)
@@ -262,3 +265,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         raise SettingsError(f"the job {args.job} needs {' and '.join(lacking)}")
     job = job_type(spark, args.output, *(getattr(args, option) for option in needed))
     job.start(args.inbox, args.every).awaitTermination()
+
+
+_PURPOSES = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+_QUERY: Arguments = {
+    "name": {"choices": QUERIES, "metavar": "name", "help": _PURPOSES.replace("%", "%%")},
+    "tables": {"help": "the folder that holds the tables"},
+    "--output": {"help": "save the whole result here instead of showing its first rows"},
+}
+
+
+@_command("query", _QUERY)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Answer one of the ready-made questions about a folder of tables."""
+    result = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show()

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators import reviews
 from ledgerwatch.operators.baselines import with_zscores
 from ledgerwatch.queries import inputs, sql
+from ledgerwatch.sources.tables import read_input
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviews.latest_verdicts(spark.read.parquet(inputs.table_path(data_dir, "case_reviews")))
+    return reviews.latest_verdicts(read_input(spark, inputs.table_path(data_dir, "case_reviews")))
 
 
 def zscore_rule_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import numpy as np
@@ -15,11 +13,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.queries.catalogue import Query
 from ledgerwatch.schema import FEED_SCHEMA, LEDGER_SCHEMA
 from tests import sample_tables
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 
 class Answers:
     """The results of queries on one folder of tables, each computed once.
@@ -57,17 +54,6 @@ class Answers:
         return frame(query(self._spark, str(self.folder)))
 
 
-def queries_in(*modules: ModuleType) -> list[Query]:
-    """The public functions that the query modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__
-        if not name.startswith("_")
-    ]
-
-
 def frame(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 

@@ -34,6 +34,14 @@ def test_unusable_input_gives_a_message_and_a_status(tmp_path, capsys):
         assert expected in messages
 
 
+def test_queries_are_listed_with_their_purpose_and_can_be_saved(sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "Total spend per day" in capsys.readouterr().out
+    assert run("query", "daily_spend", sample_dir, "--output", tmp_path) == 0
+    assert (tmp_path / "_SUCCESS").exists()
+
+
 def test_from_an_export_to_a_handover(csv_path, tmp_path, capsys):
     assert run("profile", csv_path) == 0
     assert run("prepare", csv_path, tmp_path / "prepared") == 0

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 
 from ledgerwatch.queries import detection, features, reviews
+from ledgerwatch.queries.catalogue import queries_in
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.settings import CONTAMINATION_PERCENTS, ZSCORE_THRESHOLDS
 from tests import brute_force, sample_tables
-from tests.support import assert_same, queries_in, run_sql
+from tests.support import assert_same, run_sql
 
 SPREAD = [
     detection.detect_anomalies,

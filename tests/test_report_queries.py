@@ -6,8 +6,9 @@ import pytest
 
 from ledgerwatch.operators.statistics import CORRELATED_COLUMNS
 from ledgerwatch.queries import detection, estimates, features, reports
+from ledgerwatch.queries.catalogue import queries_in
 from tests import brute_force, sample_tables
-from tests.support import assert_same, queries_in, run_sql
+from tests.support import assert_same, run_sql
 
 DAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 

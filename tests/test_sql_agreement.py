@@ -12,10 +12,10 @@ from ledgerwatch.queries import (
     reports,
     reviews,
     streams,
-    uploads,
 )
+from ledgerwatch.queries.catalogue import MODULES, QUERIES
 from tests import sample_tables
-from tests.support import Answers, assert_same, queries_in, run_sql
+from tests.support import Answers, assert_same, run_sql
 
 STATEMENTS = {
     export.prepare_transactions: export.PREPARED_TRANSACTIONS_SQL,
@@ -58,7 +58,6 @@ STATEMENTS = {
     streams.stream_baseline_heatmap: streams.BASELINE_HEATMAP_SQL,
     reviews.zscore_rule_vs_reviews: reviews.RULE_AGAINST_VERDICTS_SQL,
 }
-MODULES = detection, estimates, export, features, feed, ledger, reports, reviews, streams, uploads
 
 # Of the queries without a statement, these have a fixed shape; the others give no rows for none.
 ROWS_FROM_NOTHING = {
@@ -108,9 +107,9 @@ def test_on_odd_rows_with_hot_keys(cramped_answers, query):
     assert_same(cramped_answers(query), expected)
 
 
-@each_of(queries_in(*MODULES))
+@each_of(QUERIES.values())
 def test_on_empty_tables(empty_answers, query):
-    empty_answers.start(queries_in(*MODULES))
+    empty_answers.start(QUERIES.values())
     if query in STATEMENTS:
         assert_same(empty_answers(query), run_sql(STATEMENTS[query], empty_answers.folder))
     else:

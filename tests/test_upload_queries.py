@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from ledgerwatch.queries import export, uploads
+from ledgerwatch.queries.catalogue import queries_in
 from ledgerwatch.schema import FEATURES, FILLED_COLUMNS
 from tests import brute_force, sample_tables
-from tests.support import assert_same, queries_in, run_sql
+from tests.support import assert_same, run_sql
 
 TEXTS = {row["upload_id"]: row["csv_text"] for row in sample_tables.uploads()}
 CHECKS = {no: brute_force.check_file(text) for no, text in TEXTS.items()}
