@@ -101,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerwatch").setLevel(logging.INFO)
     try:
         args.run(command_line_session(), args)
-    except (FileNotFoundError, SchemaError, SettingsError) as problem:
+    except (FileExistsError, FileNotFoundError, SchemaError, SettingsError) as problem:
         print(f"ledgerwatch: {problem}", file=sys.stderr)
         return 1
     return 0

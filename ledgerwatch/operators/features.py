@@ -80,6 +80,7 @@ def ledger_features(
     by_account = with_velocity if prepared else with_zscores_and_velocity
 
     def relate_to_other_rows() -> DataFrame:
+        """Count the locations while the hot accounts are being looked for, then plan with both."""
         locations, _ = concurrently(
             spark,
             lambda: Lookup.store(shares, folder and f"{folder}/locations"),

@@ -15,21 +15,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ledgerwatch.functions.numbers import literal
 from ledgerwatch.operators.sampling import lot, may_be_among_first
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.trees import Grower, Trees, as_points
 from ledgerwatch.schema import FEATURES, row_id_of
 from ledgerwatch.settings import DEFAULTS, Settings, group_rows_limit, shuffle_partitions
 
-# A stand has as many trees as draw this many rows together.
+# Trees are grown in groups, called stands, that together draw this many rows.
 _ROWS_PER_STAND = 2560
 
+_NODE_COLUMNS = ("tree_id", "node_id", "depth", "n_rows")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -47,15 +50,12 @@ class Forest:
     @classmethod
     def from_node_table(cls, nodes: DataFrame) -> Forest:
         """Rebuild a forest from its :meth:`node_table`."""
-        names = ", ".join(f"'{name}'" for name in FEATURES)
-        slots = nodes.selectExpr(
-            "shiftleft(tree_id - 1, depth) + node_id + 1 AS place",
-            "depth",
-            "n_rows",
-            f"coalesce(array_position(array({names}), feature) - 1, 0) AS feature",
-            "coalesce(unscaled_threshold, double('inf')) AS threshold",
+        plain = nodes.selectExpr(
+            *_NODE_COLUMNS,
+            f"coalesce(array_position(array{FEATURES}, feature) - 1, 0) AS feature_no",
+            "coalesce(unscaled_threshold, double('inf')) AS cut",
         )
-        return _assemble(slots.toArrow().to_pandas())
+        return cls(Trees.from_nodes(plain.toArrow()))
 
     def raw_score(self) -> Column:
         """The score of a row's features, between -1 (anomalous) and 0."""
@@ -79,26 +79,19 @@ class Forest:
 
     def node_table(self, spark: SparkSession, scaler: Scaler) -> DataFrame:
         """One row per node. ``threshold`` applies to the standardised feature."""
-        trees = self.trees
-        slots = np.flatnonzero(trees.n_rows).astype(np.int32)
-        depth = np.log2(slots // max(trees.n_trees, 1)).astype(np.int32)
-        node_id = slots % (1 << depth) + (1 << depth) - 1
-        feature, threshold = trees.feature[slots], trees.threshold[slots]
-        mean = np.array([scaler.means.get(name, 0.0) for name in FEATURES])[feature]
-        scale = np.array([scaler.scales.get(name, 1.0) for name in FEATURES])[feature]
-        leaf = np.isinf(threshold)
-        columns = {
-            "tree_id": (slots >> depth) - trees.n_trees,
-            "node_id": node_id,
-            "depth": depth,
-            "n_rows": trees.n_rows[slots],
-            "feature": pa.array(np.array(FEATURES)[feature], pa.string(), mask=leaf),
-            "threshold": pa.array((threshold - mean) / scale, mask=leaf),
-            "left_id": pa.array(2 * node_id + 1, mask=leaf),
-            "right_id": pa.array(2 * node_id + 2, mask=leaf),
-            "unscaled_threshold": pa.array(threshold, mask=leaf),
+        means = ", ".join(literal(scaler.means.get(name)) for name in FEATURES)
+        scales = ", ".join(literal(scaler.scales.get(name)) for name in FEATURES)
+        of_splits = {
+            "feature": f"array{FEATURES}[feature_no]",
+            "threshold": f"(cut - array({means})[feature_no]) / array({scales})[feature_no]",
+            "left_id": "2 * node_id + 1",
+            "right_id": "2 * node_id + 2",
+            "unscaled_threshold": "cut",
         }
-        return spark.createDataFrame(pa.table(columns))
+        return spark.createDataFrame(self.trees.nodes()).selectExpr(
+            *_NODE_COLUMNS,
+            *(f"if(cut < double('inf'), {sql}, NULL) AS {name}" for name, sql in of_splits.items()),
+        )
 
 
 def fit_forests(
@@ -123,22 +116,13 @@ def fit_forests(
         seed, first = pool["seed"][0].as_py(), pool["first_tree"][0].as_py()
         points, stand = as_points(pool.select(columns).columns), slice(first, first + stand_size)
         trees = growers[seed].grow(points, n_rows, stand, np.asarray(pool["_usable"]))
-        slots = np.union1d(trees.level(0)[stand], np.flatnonzero(trees.n_rows))
-        depth = np.log2(slots // trees.n_trees).astype(np.int64)
-        return pa.table(
-            {
-                "seed": np.full(len(slots), seed),
-                "place": slots - (trees.n_trees << depth),
-                "depth": depth,
-                "n_rows": trees.n_rows[slots],
-                "feature": trees.feature[slots],
-                "threshold": trees.threshold[slots],
-            }
-        )
+        nodes = trees.nodes(stand)
+        return nodes.append_column("seed", pa.repeat(seed, len(nodes)))
 
-    schema = "seed long, place long, depth long, n_rows int, feature byte, threshold double"
-    nodes = pools.groupBy("seed", "first_tree").applyInArrow(grow, schema).toArrow().to_pandas()
-    return [_assemble(nodes[nodes.seed == seed]) for seed in seeds]
+    schema = ", ".join(f"{name} int" for name in _NODE_COLUMNS)
+    schema += ", feature_no tinyint, cut double, seed bigint"
+    grown = pools.groupBy("seed", "first_tree").applyInArrow(grow, schema).toArrow()
+    return [Forest(Trees.from_nodes(grown.filter(pc.field("seed") == seed))) for seed in seeds]
 
 
 def score_within_groups(
@@ -185,17 +169,6 @@ def score_within_groups(
     return dealt.groupBy(*keys, "_part").applyInArrow(grow_and_score, schema)
 
 
-def _assemble(nodes: pd.DataFrame) -> Forest:
-    """A forest from its nodes, each with its ``place`` among the slots of its ``depth``."""
-    depth, place = nodes.depth.to_numpy(np.int64), nodes.place.to_numpy(np.int64)
-    trees = Trees(int((place >> depth).max(initial=-1)) + 1, int(depth.max(initial=0)))
-    slots = (trees.n_trees << depth) + place
-    trees.n_rows[slots] = nodes.n_rows
-    trees.feature[slots] = nodes.feature
-    trees.threshold[slots] = nodes.threshold
-    return Forest(trees)
-
-
 def _grower(settings: Settings, seed: int) -> Grower:
     return Grower(seed, settings.n_trees, settings.sample_size, len(FEATURES))
 

@@ -55,6 +55,31 @@ class Trees:
         self.feature = np.zeros(n_slots, np.int8)
         self.threshold = np.full(n_slots, np.inf)
 
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> Trees:
+        """Put a forest together from the :meth:`nodes` of all its trees."""
+        tree, node, depth = (np.asarray(nodes[name]) for name in ("tree_id", "node_id", "depth"))
+        trees = cls(int(tree.max(initial=-1)) + 1, int(depth.max(initial=0)))
+        slots = ((trees.n_trees + tree - 1) << depth) + node + 1
+        trees.n_rows[slots] = nodes["n_rows"]
+        trees.feature[slots] = nodes["feature_no"]
+        trees.threshold[slots] = nodes["cut"]
+        return trees
+
+    def nodes(self, which: slice = slice(None)) -> pa.Table:
+        """One row per node of some trees. Within a tree, node i has children 2i + 1 and 2i + 2."""
+        slots = np.union1d(self.level(0)[which], np.flatnonzero(self.n_rows)).astype(np.int32)
+        depth = np.log2(slots // max(self.n_trees, 1)).astype(np.int32)
+        columns = {
+            "tree_id": (slots >> depth) - self.n_trees,
+            "node_id": slots % (1 << depth) + (1 << depth) - 1,
+            "depth": depth,
+            "n_rows": self.n_rows[slots],
+            "feature_no": self.feature[slots],
+            "cut": self.threshold[slots],
+        }
+        return pa.table(columns)
+
     def level(self, depth: int) -> np.ndarray:
         """The slots at one depth, tree by tree."""
         return np.arange(self.n_trees << depth, self.n_trees << (depth + 1))

@@ -47,10 +47,6 @@ class AppendTable:
         """The table as it was before a batch; ``None`` if nothing had been written."""
         return self._read("batch", self._finished("batch", before))
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one finished batch wrote."""
-        return self._read("batch", [batch_id])
-
     def next_batch_id(self) -> int:
         """The number after that of the last finished batch."""
         return max(self._finished("batch"), default=0) + 1

@@ -30,7 +30,8 @@ _READ = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder with CSV files that have a header and keep the rows' order."""
+    """Write CSV files that have a header and keep the rows' order, in place of earlier ones."""
+    files.require_replaceable(rows.sparkSession, path)
     writer = rows.withColumns(_formatted(rows)).write.options(**_WRITE)
     writer.csv(str(path), mode="overwrite", header=True)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -26,6 +26,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Fail if writing a table to the path would replace anything but an earlier table."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return
+    own = ["part-*", "_*", ".*.crc", ".spark-staging-*", *(f"{name}=*" for name in partition_by)]
+    _, pattern = _resolve(spark, f"{path}/{{{','.join(own)}}}")
+    if len(system.globStatus(pattern) or ()) < len(system.listStatus(location)):
+        raise FileExistsError(f"{path} holds more than a table; refusing to replace it")
+
+
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Names of the folders that match a glob pattern and were written to their end."""
     system, markers = _resolve(spark, f"{pattern}/_SUCCESS")

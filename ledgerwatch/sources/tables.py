@@ -21,7 +21,8 @@ def write_table(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the table at ``path`` and return it as read from there."""
-    writer = rows.write.options(**MARK_SUCCESS, **(options or {}))
+    files.require_replaceable(rows.sparkSession, path, partition_by)
+    writer = rows.write.options(partitionOverwriteMode="static", **MARK_SUCCESS, **(options or {}))
     writer.parquet(str(path), mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 

@@ -100,6 +100,25 @@ def test_absent_or_half_written_output_is_refused(spark, tmp_path):
         read_output(spark, tmp_path / "table")
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_nothing_but_an_earlier_table_is_replaced(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(3), tmp_path)
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="refusing to replace"):
+            write(spark.range(3), target)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_partitioned_table_is_replaced_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for n_rows in (3, 1):
+        table = write_table(session.range(n_rows).selectExpr("id", "id AS key"), tmp_path, ["key"])
+    assert table.count() == 1
+
+
 def test_a_rerun_replaces_only_its_own_downloads(spark, tmp_path):
     rows = spark.range(4).selectExpr("id % 2 AS request_id", "4 - id AS rank_no", "id / 2 AS x")
     write_downloads(rows, rows.select("request_id").distinct(), ["x"], tmp_path)
