@@ -74,16 +74,21 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(tuple(summary.first())).encode()).hexdigest()
 
 
-def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Write a small JSON document, such as the settings of a model."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Write a small JSON document, such as the settings of a model."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a document written by :func:`write_json`."""
     system, location = _resolve(spark, path)

@@ -48,13 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the application, or the enclosing scratch scope."""
-    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_step_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the block's intermediate tables when it ends, so that endless jobs leave none."""
-    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+    with files.temporary_folder(spark, run_folder(spark)) as folder:
         token = _step_folder.set(folder)
         try:
             yield
@@ -101,7 +101,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """The folder of this application within the shared one."""
     with _run_folders_lock:
         parent = shared_folder(spark)
         if parent not in _run_folders:
