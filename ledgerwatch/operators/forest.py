@@ -32,6 +32,7 @@ from ledgerwatch.settings import DEFAULTS, Settings, group_rows_limit, shuffle_p
 _ROWS_PER_STAND = 2560
 
 _NODE_COLUMNS = ("tree_id", "node_id", "depth", "n_rows")
+_SUMMED_FEATURES = ("amount_zscore", "amount_to_mean_ratio", "rolling_spend_7d")
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,8 @@ def score_within_groups(
 
 
 def _grower(settings: Settings, seed: int) -> Grower:
-    return Grower(seed, settings.n_trees, settings.sample_size, len(FEATURES))
+    summed = [FEATURES.index(name) for name in _SUMMED_FEATURES]
+    return Grower(seed, settings.n_trees, settings.sample_size, len(FEATURES), summed)
 
 
 def _lot_in_stand(row_id: str, seed: int | str, first_tree: int | str) -> str:

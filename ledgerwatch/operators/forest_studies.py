@@ -6,6 +6,7 @@ Every function takes a stored feature table keyed by ``transactionid``.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,27 +97,22 @@ def per_account_forests(
     )
 
 
-def iterative_refit(
-    features: DataFrame, settings: Settings = DEFAULTS, tolerance: float = 0.02, max_fits: int = 12
-) -> DataFrame:
-    """Refit the forest without the rows it flagged, until the flagged set settles.
+def iterative_refit(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refit the forest without the rows it flagged, until two fits in a row flag the same set.
 
     Anomalies in a tree's sample stretch its ranges and hide milder ones. A row that any fit has
     flagged stays out of all later fits. The trees keep their samples and random choices otherwise,
     so the samples only shrink and the fits must come to rest.
 
     Returns each transaction's first and final raw score, its final ``if_score`` and ``if_flag``,
-    the fit that flagged it first, the number of fits, and whether they ``settled``.
-
-    Args:
-        tolerance: the set has settled when a fit replaces at most this share of it.
-        max_fits: stop here even if it has not.
+    the fit that flagged it first, and the number of fits.
     """
     carried = ("transactionid", *FEATURES, "first_raw_score", "first_flagged_by", "if_flag")
     state = features.selectExpr(
         "*", "double(NULL) AS first_raw_score", "int(NULL) AS first_flagged_by", "0 AS if_flag"
     )
-    for fit_no in range(1, max_fits + 1):
+    n_before = 0
+    for fit_no in count(1):
         forest = Forest.fit(state, settings, usable="first_flagged_by IS NULL")
         scored = materialize(state.selectExpr(*carried).withColumn("raw_score", forest.raw_score()))
         cutoff = literal(exact_quantile(scored, "raw_score", settings.contamination))
@@ -131,8 +127,9 @@ def iterative_refit(
             "if_flag": f"int({flagged})",
         }
         state = scored.withColumns({name: F.expr(sql) for name, sql in updates.items()})
-        if settled := n_new <= tolerance * n_flagged:
+        if n_new == 0 and n_flagged == n_before:
             break
+        n_before = n_flagged
     return state.selectExpr(
         "transactionid",
         "first_raw_score",
@@ -141,7 +138,6 @@ def iterative_refit(
         "if_flag",
         "first_flagged_by",
         f"{fit_no} AS n_fits",
-        f"{settled} AS settled",
     )
 
 

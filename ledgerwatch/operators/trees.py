@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 # The code travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Values this close, relative to their size, differ only by the order in which sums were taken.
+# Sums this close, relative to their size, differ only by the order in which they were taken.
 _NOISE = 1e-10
 # Path lengths are multiples of this, so that they add up to the same score in any order.
 _PATH_UNIT = 2.0**-38
@@ -142,11 +142,18 @@ class Grower:
 
     The random choices belong to the slots and are made before any data is seen. Equal input thus
     gives equal trees in every task, and a slightly different input gives slightly different trees.
+
+    Args:
+        summed: the features that derive from sums, whose rounding errors must not cause a split.
+            All others are compared exactly.
     """
 
-    def __init__(self, seed: int, n_trees: int, sample_size: int, n_features: int) -> None:
+    def __init__(
+        self, seed: int, n_trees: int, sample_size: int, n_features: int, summed: Sequence[int] = ()
+    ) -> None:
         self._seed, self._n_trees = seed, n_trees
         self._sample_size, self._n_features = sample_size, n_features
+        self._noise = _NOISE * np.isin(np.arange(n_features), summed)
 
     def grow(
         self,
@@ -211,8 +218,8 @@ class Grower:
             values = _values_of(pool, candidates[slots], sizes, members)
             starts = sizes.cumsum() - sizes
             low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-            undecided = high - low <= _NOISE * np.maximum(np.abs(high), 1)
-            between = low + fraction[slots] * (high - low)
+            undecided = high - low <= self._noise[candidates[slots]] * np.maximum(np.abs(high), 1)
+            between = np.minimum(low + fraction[slots] * (high - low), np.nextafter(high, low))
             trees.feature[slots] = candidates[slots]
             trees.threshold[slots] = np.where(undecided, np.inf, between)
 

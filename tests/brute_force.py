@@ -166,6 +166,21 @@ def density(scores: pd.Series) -> pd.DataFrame:
     return curve.assign(n_rows=len(scores), bandwidth=bandwidth)
 
 
+def logistic_scores(train: pd.DataFrame, labels: pd.Series, points: pd.DataFrame) -> pd.Series:
+    """The log odds by a plain logistic model, up to a constant, fitted with Newton's method."""
+    inputs = train.assign(intercept=1.0).to_numpy(float)
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(25):
+        chance = np.exp(-np.logaddexp(0, -inputs @ weights))
+        curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None])
+        weights += np.linalg.pinv(curvature) @ inputs.T @ (labels.to_numpy(float) - chance)
+    return points @ weights[:-1]
+
+
+def auc(scores: pd.Series, labels: pd.Series) -> float:
+    return np.mean(scores[labels].to_numpy()[:, None] > scores[~labels].to_numpy())
+
+
 def _names(header: list[str]) -> list[str]:
     return [name.strip().lower().replace(" ", "_") for name in header]
 

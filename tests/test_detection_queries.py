@@ -6,12 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerwatch.operators.forest import Forest, score_within_groups
 from ledgerwatch.queries import detection, features, reviews
 from ledgerwatch.queries.catalogue import queries_in
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.settings import CONTAMINATION_PERCENTS, ZSCORE_THRESHOLDS
 from tests import brute_force, sample_tables
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, frame, run_sql
 
 SPREAD = [
     detection.detect_anomalies,
@@ -201,6 +202,18 @@ def test_each_month_is_judged_by_the_one_before(answers, results, scaled):
         assert row.flagged_pct == pytest.approx(100 * row.n_flagged / row.n_scored)
 
 
+def test_a_month_is_flagged_by_the_forest_and_cutoff_of_the_one_before(
+    spark, answers, results, unscaled
+):
+    month = results.transactiondate.dt.month
+    rows = unscaled.assign(trains=month == 2, n_train=(month == 2).sum())[month.isin([2, 3])]
+    rows = spark.createDataFrame(rows.reset_index())
+    scored = frame(score_within_groups(rows, ["n_train"], "n_train", trains="trains"))
+    cutoff = brute_force.cutoff(scored.raw_score[scored.trains], 0.05)
+    march = answers(detection.monthly_forest_backtest).sort_values("month_start").iloc[1]
+    assert march.n_flagged == (scored.raw_score[~scored.trains] < cutoff).sum() > 0
+
+
 def test_a_busy_account_gets_its_own_forest(answers, results, unscaled):
     own = by_id(answers(detection.per_account_forests))
     busy = unscaled[results.accountid == sample_tables.BUSY_ACCOUNT]
@@ -212,7 +225,7 @@ def test_a_busy_account_gets_its_own_forest(answers, results, unscaled):
 
 def test_refits_settle_and_push_the_flagged_rows_further_out(answers, results):
     refitted = by_id(answers(detection.iterative_forest_refit))
-    assert refitted.settled.all() and refitted.n_fits.min() > 1
+    assert refitted.n_fits.min() > 1
     assert (refitted.first_raw_score == results.raw_score).all()
     assert ((refitted.first_flagged_by == 1) == (results.if_flag == 1)).all()
     assert refitted.if_flag.sum() == results.if_flag.sum()
@@ -220,6 +233,14 @@ def test_refits_settle_and_push_the_flagged_rows_further_out(answers, results):
     assert flagged.raw_score.mean() < flagged.first_raw_score.mean()
 
 
+def test_one_more_refit_changes_no_flag(spark, answers, unscaled):
+    refitted = by_id(answers(detection.iterative_forest_refit))
+    rows = spark.createDataFrame(unscaled.assign(clean=refitted.first_flagged_by.isna()).reset_index())
+    forest = Forest.fit(rows, usable="clean")
+    scores = by_id(frame(rows.withColumn("raw_score", forest.raw_score()))).raw_score
+    assert ((scores < brute_force.cutoff(scores, 0.05)) == refitted.if_flag).all()
+
+
 @pytest.mark.parametrize("query", SPREAD)
 def test_spreading_hot_groups_changes_no_score(answers, cramped_answers, query):
     cramped_answers.start(SPREAD)
@@ -239,7 +260,7 @@ def test_settings_are_tuned_on_the_latest_verdicts(answers, results, labels):
     assert_same(tuned, pd.DataFrame([(*row, row == best) for row in rows], columns=tuned.columns))
 
 
-def test_outcomes_learned_from_earlier_cases_predict_later_ones(answers, results, labels):
+def test_outcomes_learned_from_earlier_cases_predict_later_ones(answers, results, labels, scaled):
     learned = by_id(answers(reviews.learn_review_outcomes))
     cases = results[results.index.isin(labels.index)]
     in_order = cases.sort_values(["transactiondate", "transactionid"]).index
@@ -251,5 +272,6 @@ def test_outcomes_learned_from_earlier_cases_predict_later_ones(answers, results
 
     probability = learned.fraud_probability
     assert probability[train].mean() == pytest.approx(labels[train].mean(), abs=0.01)
-    frauds, others = probability[test][labels[test]], probability[test][~labels[test]]
-    assert np.mean(frauds.to_numpy()[:, None] > others.to_numpy()) > 0.7
+    plain = brute_force.logistic_scores(scaled.loc[train], labels[train], scaled.loc[test])
+    ours, theirs = (brute_force.auc(scores, labels[test]) for scores in (probability[test], plain))
+    assert ours > 0.7 and ours >= theirs - 0.05

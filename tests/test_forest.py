@@ -42,6 +42,19 @@ def test_splits_are_uniform_over_the_features_that_vary():
     np.testing.assert_allclose(np.histogram(trees.threshold[roots], 3, (0, 1))[0], 1000, rtol=0.1)
 
 
+@pytest.mark.parametrize(
+    ("feature", "other", "n_nodes"),
+    [
+        ("accountbalance", 1e9 + 0.05, 300),
+        ("accountbalance", np.nextafter(1e9, 2e9), 300),
+        ("rolling_spend_7d", np.nextafter(1e9, 2e9), 100),
+    ],
+)
+def test_inputs_are_split_however_close_but_rounded_sums_are_not(spark, feature, other, n_nodes):
+    table = cloud(2).assign(**dict.fromkeys(FEATURES, 1.5) | {feature: [1e9, other]})
+    assert len(Forest.fit(spark.createDataFrame(table)).trees.nodes()) == n_nodes
+
+
 def test_a_planted_point_scores_lowest(spark):
     table = cloud(101)
     table.loc[17, list(FEATURES)] = 9.0
