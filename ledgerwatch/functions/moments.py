@@ -2,7 +2,8 @@
 
 The moments of a set of values are a struct of their count ``n``, their ``mean``, the sum ``m2`` of
 their squared deviations, and the extremes ``low`` and ``high``. The extremes tell for certain when
-all values are equal, which a computed variance cannot.
+all values are equal, which a computed variance cannot. Deviations are shrunk before they are
+squared (see :mod:`ledgerwatch.functions.numbers`), and ``m2`` stays in that unit.
 """
 
 from __future__ import annotations
@@ -10,23 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numbers import shrunk, unshrunk
 from ledgerwatch.settings import TOLERANCE
 
-# The aggregate functions whose results :func:`as_moments` takes, in its order.
-MOMENT_AGGREGATES = ("count", "avg", "var_pop", "min", "max")
-
 _MOMENTS_TYPE = "struct<n: bigint, mean: double, m2: double, low: double, high: double>"
 
 
 def as_moments(n: str, mean: str, variance: str, low: str, high: str) -> Column:
-    """Moments from SQL expressions for their parts, the variance being that of the population."""
+    """Moments from SQL expressions for their parts, with the shrunk values' population variance."""
     parts = f"{n}, {mean}, ({variance}) * ({n}), {low}, {high}"
     return F.expr(f"CAST(struct({parts}) AS {_MOMENTS_TYPE})")
 
 
+def moment_aggregates(value: str = "transactionamount") -> dict[str, str]:
+    """The aggregate calls whose results :func:`as_moments` takes, in its order."""
+    arguments = {"count": value, "avg": value, "var_pop": shrunk(value), "min": value, "max": value}
+    return {name: f"{name}({argument})" for name, argument in arguments.items()}
+
+
 def moments(value: str = "transactionamount", over: str = "") -> Column:
     """Aggregate a value to its moments, for a group or with an ``OVER`` clause for a window."""
-    return as_moments(*(f"{aggregate}({value}) {over}" for aggregate in MOMENT_AGGREGATES))
+    return as_moments(*(f"{call} {over}" for call in moment_aggregates(value).values()))
 
 
 def repeated_value(value: str, times: str) -> Column:
@@ -44,7 +49,7 @@ def merged(a: str, b: str) -> Column:
              ELSE named_struct(
                  'n', {a}.n + {b}.n,
                  'mean', {a}.mean + {gap} * {share},
-                 'm2', {a}.m2 + {b}.m2 + {gap} * {gap} * {a}.n * {share},
+                 'm2', {a}.m2 + {b}.m2 + pow({shrunk(gap)}, 2) * {a}.n * {share},
                  'low', least({a}.low, {b}.low),
                  'high', greatest({a}.high, {b}.high))
         END""")
@@ -61,7 +66,8 @@ def mean_of(name: str) -> Column:
 
 def std_of(name: str) -> Column:
     """The sample standard deviation; exactly 0 for no value, one value or equal values."""
-    return F.expr(f"if({name}.low < {name}.high, sqrt({name}.m2 / ({name}.n - 1)), 0D)")
+    deviation = unshrunk(f"sqrt({name}.m2 / ({name}.n - 1))")
+    return F.expr(f"if({name}.low < {name}.high, {deviation}, 0D)")
 
 
 def baseline_of(name: str, prefix: str = "acct") -> dict[str, Column]:
@@ -70,8 +76,9 @@ def baseline_of(name: str, prefix: str = "acct") -> dict[str, Column]:
 
 
 def zscore(prefix: str = "acct") -> Column:
-    """Standard deviations between the amount and a baseline's mean; 0 without a deviation."""
-    return F.expr(f"if({prefix}_std > 0, (transactionamount - {prefix}_mean) / {prefix}_std, 0D)")
+    """Standard deviations between the amount and a baseline's mean; 0 without a finite one."""
+    varies = f"{prefix}_std > 0 AND {prefix}_std < double('inf')"
+    return F.expr(f"if({varies}, (transactionamount - {prefix}_mean) / {prefix}_std, 0D)")
 
 
 def ratio_to_mean() -> Column:

@@ -2,10 +2,41 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
+# Values are multiplied by this before they are squared, so that amounts up to 1e260 cause no
+# overflow. As a power of two it changes no digit of any difference above 1e-30.
+SHRINK = 2.0**-400
+
 
 def literal(number: float | None) -> str:
     """SQL for exactly this double, or for a null one."""
-    return "double(NULL)" if number is None else f"({float(number)!r}D)"
+    if number is None:
+        return "double(NULL)"
+    return f"({float(number)!r}D)" if math.isfinite(number) else f"double('{number}')"
+
+
+def shrunk(number: str) -> str:
+    """SQL for a number in the unit in which it can safely be squared."""
+    return f"(({number}) * {literal(SHRINK)})"
+
+
+def unshrunk(number: str) -> str:
+    """SQL that undoes :func:`shrunk`, for a standard deviation of shrunk numbers."""
+    return f"(({number}) * {literal(1 / SHRINK)})"
+
+
+def summable_parts(number: str, exponents: Sequence[int]) -> list[str]:
+    """SQL for a number cut at some powers of two, the largest first, into one more parts.
+
+    Each part has few significant bits, so sums of such parts are exact in a double, and a huge
+    number that is taken out of a total again leaves no rounding error behind.
+    """
+    units = (literal(2.0**exponent) for exponent in exponents)
+    roundings = [*(f"rint({number} / {unit}) * {unit}" for unit in units), number]
+    return [roundings[0], *(f"{finer} - {coarser}" for coarser, finer in pairwise(roundings))]
 
 
 def finite(number: str) -> str:

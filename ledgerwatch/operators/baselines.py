@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerwatch.functions.moments import (
-    MOMENT_AGGREGATES,
     as_moments,
     baseline_of,
+    moment_aggregates,
     moments,
     zscore,
 )
@@ -45,7 +45,7 @@ def with_zscores(transactions: DataFrame, accounts: Grouping | None = None) -> D
 
 def with_zscores_and_velocity(transactions: DataFrame, accounts: Grouping) -> DataFrame:
     """All that a transaction learns from the rest of its account, for the price of one shuffle."""
-    parts = {f"_amount_{name}": f"{name}(transactionamount)" for name in MOMENT_AGGREGATES}
+    parts = {f"_amount_{name}": call for name, call in moment_aggregates().items()}
     return (
         with_velocity(transactions, accounts, parts)
         .withColumn("_moments", as_moments(*parts))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.moments import zscore
-from ledgerwatch.functions.numbers import literal
+from ledgerwatch.functions.numbers import SHRINK, literal, shrunk, unshrunk
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.settings import DEFAULTS, TOLERANCE, Settings, group_rows_limit, shuffle_partitions
 from ledgerwatch.workspace import Lookup, materialize
@@ -56,8 +56,8 @@ def _clip_in_tasks(amounts: DataFrame, limit: float) -> DataFrame:
             amount, weight = left.transactionamount.to_numpy(), left.n.to_numpy()
             n = np.bincount(account, weight)[account]
             mean = np.bincount(account, weight * amount)[account] / n
-            squares = np.bincount(account, weight * (amount - mean) ** 2)[account]
-            std = np.sqrt(squares / np.maximum(n - 1, 1))
+            squares = np.bincount(account, weight * ((amount - mean) * SHRINK) ** 2)[account]
+            std = np.sqrt(squares / np.maximum(n - 1, 1)) / SHRINK
             out = (np.bincount(account)[account] > 1) & (np.abs(amount - mean) > limit * std)
             baseline = {"n_remaining": n.astype(np.int64), "acct_mean": mean, "acct_std": std}
             removed.append(left.assign(round_no=len(removed) + 1, **baseline)[out])
@@ -94,12 +94,12 @@ def _clip_in_passes(amounts: DataFrame, rows: DataFrame, limit: float) -> DataFr
         unsettled = (
             amounts.join(F.broadcast(spark.createDataFrame(unsettled)), "accountid")
             .where("transactionamount BETWEEN kept_from AND kept_to")
-            .selectExpr(*amounts.columns, "centre", "transactionamount - centre AS gap")
+            .selectExpr(*amounts.columns, "centre", f"{shrunk('transactionamount - centre')} gap")
             .groupBy("accountid", "centre")
             .agg(
                 F.expr("sum(n) AS n_remaining"),
-                F.expr("centre + sum(n * gap) / sum(n) AS acct_mean"),
-                F.expr(f"sqrt({variance}) AS acct_std"),
+                F.expr(f"centre + {unshrunk('sum(n * gap) / sum(n)')} AS acct_mean"),
+                F.expr(f"{unshrunk(f'sqrt({variance})')} AS acct_std"),
                 F.expr("min(transactionamount) AS low"),
                 F.expr("max(transactionamount) AS high"),
             )

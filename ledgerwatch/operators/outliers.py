@@ -18,6 +18,7 @@ from ledgerwatch.functions.moments import (
     repeated_value,
     zscore,
 )
+from ledgerwatch.functions.numbers import shrunk, unshrunk
 from ledgerwatch.operators.baselines import account_moments, with_zscores
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.running import with_running_moments
@@ -104,13 +105,14 @@ def leave_one_out_outliers(transactions: DataFrame, settings: Settings = DEFAULT
     rows = transactions.selectExpr(*_AMOUNT_COLUMNS)
     accounts, threshold = Grouping.of_accounts(transactions), settings.zscore_threshold
     gap = "(transactionamount - acct_mean)"
+    deviation = unshrunk(f"sqrt((m2 - pow({shrunk(gap)}, 2) * n / (n - 1)) / (n - 2))")
     others = {
         "others_mean": F.expr(f"""
             CASE transactionamount WHEN low THEN no_low_mean WHEN high THEN no_high_mean
             ELSE acct_mean - {gap} / (n - 1) END"""),
         "others_std": F.expr(f"""
             CASE transactionamount WHEN low THEN no_low_std WHEN high THEN no_high_std
-            ELSE sqrt((m2 - {gap} * {gap} * n / (n - 1)) / (n - 2)) END"""),
+            ELSE {deviation} END"""),
     }
     return (
         accounts.join(rows, Lookup.store(_baselines_without_extremes(rows, accounts)), "inner")

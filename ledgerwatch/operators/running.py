@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.moments import as_moments, merged, moments
+from ledgerwatch.functions.numbers import shrunk
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.workspace import materialize
 
@@ -88,7 +89,8 @@ class Slices:
         earlier = so_far(self._keys, ["_slice"], include_row=False)
         n = f"sum(own.n) {earlier}"
         mean_gap = f"sum(own.n * gap) {earlier} / {n}"
-        variance = f"sum(own.m2 + own.n * gap * gap) {earlier} / {n} - pow({mean_gap}, 2)"
+        squares = f"sum(own.m2 + own.n * pow({shrunk('gap')}, 2)) {earlier}"
+        variance = f"{squares} / {n} - pow({shrunk(mean_gap)}, 2)"
         low, high = f"min(own.low) {earlier}", f"max(own.high) {earlier}"
         carried = as_moments(f"coalesce({n}, 0)", f"anchor + {mean_gap}", variance, low, high)
         totals = totals.select(*self.partition, carried.alias("_carried"))

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.numbers import literal
-from ledgerwatch.operators.quantiles import as_values
+from ledgerwatch.functions.numbers import literal, shrunk, unshrunk
 from ledgerwatch.schema import FEATURES, quoted
 from ledgerwatch.sources.tables import read_output, write_table
 
@@ -38,21 +37,18 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = FEATURES) -> Scaler:
-        """Measure the columns in one pass."""
-        is_constant = "min(value) = max(value)"
-        measured = (
-            as_values(rows, columns)
-            .groupBy("column_no")
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr(f"if({is_constant}, min(value), avg(value)) AS mean"),
-                F.expr(f"if({is_constant}, 1D, stddev_pop(value)) AS scale"),
-            )
-        )
-        found = sorted(measured.collect())
-        means = {columns[row.column_no]: row.mean for row in found}
-        scales = {columns[row.column_no]: row.scale for row in found}
-        return cls(found[0].n_rows if found else 0, means, scales)
+        """Measure the columns in one aggregate."""
+
+        def mean_and_scale(value: str) -> str:
+            scale = unshrunk(f"stddev_pop({shrunk(value)})")
+            constant, varying = f"array(min({value}), 1D)", f"array(avg({value}), {scale})"
+            return f"if(min({value}) = max({value}), {constant}, {varying})"
+
+        measures = (mean_and_scale(f"double({name})") for name in columns)
+        n_rows, *pairs = rows.selectExpr("count(*)", *measures).first()
+        found = dict(zip(columns, pairs, strict=True)) if n_rows else {}
+        means = {name: mean for name, (mean, _) in found.items()}
+        return cls(n_rows, means, {name: scale for name, (_, scale) in found.items()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scaler:
