@@ -28,14 +28,20 @@ def daily_spend(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     )
 
 
-def anomaly_overlay_points(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each flagged transaction as a point, with the total of its day."""
+def anomaly_overlay_points(
+    results: DataFrame, scope: Sequence[str] = (), spend: Lookup | None = None
+) -> DataFrame:
+    """Each flagged transaction as a point, with the total of its day.
+
+    Args:
+        spend: the :func:`daily_spend` of the results, if it is stored already.
+    """
     points = results.where("combined_flag = 1").withColumn("spend_date", spend_date())
     days = Grouping(points, [*scope, "spend_date"], row_id_of(results))
-    totals = daily_spend(results, scope).selectExpr(*days.keys, "total_amount AS day_total")
-    return days.join(points, Lookup.store(totals), "inner").selectExpr(
-        *scope, days.row_id, "spend_date", "transactionamount", "day_total", "risk_level"
-    )
+    shown = [*scope, days.row_id, "spend_date", "transactionamount"]
+    spend = spend or Lookup.store(daily_spend(results, scope))
+    joined = days.join(points.select(*shown, "risk_level"), spend, "inner")
+    return joined.selectExpr(*shown, "total_amount AS day_total", "risk_level")
 
 
 def sample_chart_points(results: DataFrame, per_level: int = 1000, seed: int = 0) -> DataFrame:

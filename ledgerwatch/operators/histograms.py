@@ -22,13 +22,20 @@ from ledgerwatch.workspace import Lookup, materialize
 log = logging.getLogger(__name__)
 
 
-def amount_histogram(results: DataFrame, n_edges: int = 50) -> DataFrame:
-    """Normal against flagged amounts, from the smallest one up to the 99th percentile.
+def amount_range(results: DataFrame) -> list[float | None]:
+    """The smallest amount and the 99th percentile."""
+    return exact_quantiles(results, ["transactionamount"], [0, 0.99])["transactionamount"]
+
+
+def amount_histogram(
+    results: DataFrame, n_edges: int = 50, known_range: Sequence[float | None] | None = None
+) -> DataFrame:
+    """Normal against flagged amounts over the :func:`amount_range`, which may be known already.
 
     Larger amounts are in no bin; their number is logged.
     """
     n_bins = n_edges - 1
-    low, high = exact_quantiles(results, ["transactionamount"], [0, 0.99])["transactionamount"]
+    low, high = known_range or amount_range(results)
     bounds = f"{literal(low)} AS low", f"{literal(high)} AS high"
     bin_no = f"if(transactionamount > high + {TOLERANCE}D, NULL, {_bin_no(n_bins)}) AS bin_no"
     counts = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import month_start
-from ledgerwatch.functions.numbers import literal
+from ledgerwatch.functions.numbers import literal, shrunk, unshrunk
 from ledgerwatch.operators.quantiles import as_values, exact_quantiles
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.schema import FEATURES
@@ -25,6 +25,7 @@ CORRELATED_COLUMNS = (
     "rolling_tx_count_7d",
     "rolling_spend_7d",
 )
+_FLAGS = ("combined_flag", "zscore_flag")
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("count(value) AS n_values"),
             F.expr("avg(value) AS mean_value"),
-            F.expr("stddev_samp(value) AS std_value"),
+            F.expr(unshrunk(f"stddev_samp({shrunk('value')})")).alias("std_value"),
             F.expr("min(value) AS min_value"),
             F.expr("max(value) AS max_value"),
         )
@@ -71,19 +72,22 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     return scaled.selectExpr(f"array({side_by_side}) AS pairs").select(F.inline("pairs"))
 
 
-def feature_correlation(rows: DataFrame) -> DataFrame:
-    """The lower triangle of the correlation chart, over those of its columns that are present."""
-    columns = [name for name in CORRELATED_COLUMNS if name in rows.columns]
+def chart_correlations(rows: DataFrame) -> DataFrame:
+    """The coefficients between those of the chart's columns and the two flags that are present."""
+    columns = [name for name in (*CORRELATED_COLUMNS, *_FLAGS) if name in rows.columns]
     return correlations(rows, [(a, b) for no, a in enumerate(columns) for b in columns[:no]])
 
 
-def flag_correlation(results: DataFrame) -> DataFrame:
-    """How strongly each column of the correlation chart goes with being flagged."""
-    flags = ["combined_flag", "zscore_flag"]
-    columns = [name for name in CORRELATED_COLUMNS if name in results.columns]
-    pairs = correlations(results, [(name, flag) for name in columns for flag in flags])
-    by_flag = pairs.groupBy("column_a").pivot("column_b", flags).max("correlation")
-    return by_flag.toDF("feature", *(f"with_{flag}" for flag in flags))
+def feature_correlation(coefficients: DataFrame) -> DataFrame:
+    """The lower triangle of the correlation chart, out of :func:`chart_correlations`."""
+    return coefficients.where(f"column_a NOT IN {_FLAGS}")
+
+
+def flag_correlation(coefficients: DataFrame) -> DataFrame:
+    """How strongly each column goes with being flagged, out of :func:`chart_correlations`."""
+    pairs = coefficients.where(f"column_a IN {_FLAGS} AND column_b NOT IN {_FLAGS}")
+    by_flag = pairs.groupBy("column_b").pivot("column_a", list(_FLAGS)).max("correlation")
+    return by_flag.toDF("feature", *(f"with_{flag}" for flag in _FLAGS))
 
 
 def feature_drift_by_month(features: DataFrame, scaler: Scaler) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Phase three: from saved results to one table per chart."""
+"""Phase three: from saved results to one table per chart, and to the summary of a run."""
 
 from __future__ import annotations
 
@@ -10,64 +10,103 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import charts
+from ledgerwatch.operators import charts, statistics
 from ledgerwatch.operators.density import zscore_density
-from ledgerwatch.operators.histograms import amount_histogram
-from ledgerwatch.operators.statistics import (
-    CORRELATED_COLUMNS,
-    feature_correlation,
-    flag_correlation,
-)
+from ledgerwatch.operators.histograms import amount_histogram, amount_range
+from ledgerwatch.operators.rankings import top_anomalies
 from ledgerwatch.operators.summaries import risk_breakdown
-from ledgerwatch.schema import require_columns, row_id_of
+from ledgerwatch.plans.prepare import DESCRIBED_COLUMNS
+from ledgerwatch.schema import FEATURES, require_columns, row_id_of
+from ledgerwatch.settings import USUAL_LENGTHS, ListLengths
+from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_output, write_table
-from ledgerwatch.workspace import concurrently, scratch_scope
+from ledgerwatch.workspace import Lookup, concurrently, materialize, once, scratch_scope
 
 log = logging.getLogger(__name__)
 
+SUMMARIES = ("statistics", "top_anomalies")
+
 _REQUIRED = ("transactiondate", "transactionamount", "zscore_flag", "combined_flag", "risk_level")
 
 
+class Basis:
+    """The results, and the figures that several charts need, each computed once."""
+
+    def __init__(self, results: DataFrame, lengths: ListLengths) -> None:
+        self.results, self.lengths = results, lengths
+        self.spend = once(lambda: Lookup.store(charts.daily_spend(results)))
+        self.amount_range = once(lambda: amount_range(results))
+        self.coefficients = once(lambda: materialize(statistics.chart_correlations(results)))
+
+
 @dataclass(frozen=True)
 class Report:
-    """A chart's table, how to compute it from the results, and the optional columns it needs.
+    """A chart's table, how to compute it, and the optional columns it needs.
 
     The chart is skipped unless at least one of the columns in ``needs_any`` is present.
     """
 
     name: str
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[[Basis], DataFrame]
     needs_any: tuple[str, ...] = ()
 
 
 REPORTS = (
-    Report("daily_spend", charts.daily_spend),
-    Report("anomaly_overlay_points", charts.anomaly_overlay_points),
-    Report("amount_histogram", amount_histogram),
-    Report("summary_histogram", partial(amount_histogram, n_edges=40)),
-    Report("risk_by_location", charts.risk_by_location, ("location",)),
-    Report("anomaly_heatmap", charts.anomaly_heatmap),
-    Report("zscore_density", partial(zscore_density, flag="combined_flag"), ("amount_zscore",)),
-    Report("feature_correlation", feature_correlation, CORRELATED_COLUMNS[1:]),
-    Report("flag_correlation", flag_correlation),
-    Report("risk_breakdown", risk_breakdown),
+    Report("daily_spend", lambda basis: basis.spend().rows),
+    Report(
+        "anomaly_overlay_points",
+        lambda basis: charts.anomaly_overlay_points(basis.results, spend=basis.spend()),
+    ),
+    Report(
+        "amount_histogram",
+        lambda basis: amount_histogram(basis.results, known_range=basis.amount_range()),
+    ),
+    Report(
+        "summary_histogram",
+        lambda basis: amount_histogram(basis.results, 40, basis.amount_range()),
+    ),
+    Report(
+        "risk_by_location",
+        lambda basis: charts.risk_by_location(basis.results, basis.lengths.locations),
+        needs_any=("location",),
+    ),
+    Report("anomaly_heatmap", lambda basis: charts.anomaly_heatmap(basis.results)),
+    Report(
+        "zscore_density",
+        lambda basis: zscore_density(basis.results, flag="combined_flag"),
+        needs_any=("amount_zscore",),
+    ),
+    Report(
+        "feature_correlation",
+        lambda basis: statistics.feature_correlation(basis.coefficients()),
+        needs_any=statistics.CORRELATED_COLUMNS[1:],
+    ),
+    Report("flag_correlation", lambda basis: statistics.flag_correlation(basis.coefficients())),
+    Report("risk_breakdown", lambda basis: risk_breakdown(basis.results)),
 )
 
 
-def run(spark: SparkSession, results_path: str, output: str) -> DataFrame:
-    """Replace the chart tables in the output folder, and return each one's name and size."""
+def run(
+    spark: SparkSession, results_path: str, output: str, lengths: ListLengths = USUAL_LENGTHS
+) -> DataFrame:
+    """Replace the chart tables in the output folder, and return each one's name and size.
+
+    The earlier table of a chart that is skipped now is left without rows.
+    """
     results = read_output(spark, results_path)
     require_columns(results, [row_id_of(results), *_REQUIRED])
-    possible = []
+    basis, possible = Basis(results, lengths), []
     for report in REPORTS:
         if report.needs_any and not set(report.needs_any) & set(results.columns):
             lacking = " or ".join(report.needs_any)
             log.warning("skipping %s: the results have no %s", report.name, lacking)
+            if files.is_complete(spark, path := f"{output}/{report.name}"):
+                write_table(spark.createDataFrame([], read_output(spark, path).schema), path)
         else:
             possible.append(report)
 
     def publish(report: Report) -> int:
-        return write_table(report.build(results), f"{output}/{report.name}").count()
+        return write_table(report.build(basis), f"{output}/{report.name}").count()
 
     with scratch_scope(spark):
         steps = (partial(publish, report) for report in possible)
@@ -78,3 +117,15 @@ def run(spark: SparkSession, results_path: str, output: str) -> DataFrame:
         "n_transactions": [n_results] * len(possible),
     }
     return spark.createDataFrame(pa.table(written))
+
+
+def summarise(
+    spark: SparkSession, results_path: str, output: str, lengths: ListLengths = USUAL_LENGTHS
+) -> None:
+    """Write and log the statistics of prepared columns and features, and the worst anomalies."""
+    results = read_output(spark, results_path)
+    described = statistics.describe(results, list(dict.fromkeys([*DESCRIBED_COLUMNS, *FEATURES])))
+    tables = described, top_anomalies(results, lengths.anomalies)
+    for name, table in zip(SUMMARIES, tables, strict=True):
+        for row in write_table(table, f"{output}/{name}").collect():
+            log.info("%s: %s", name, row.asDict())

@@ -71,7 +71,7 @@ GROUP BY month_start, feature"""
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of the nine numeric features that the chart shows."""
-    return statistics.feature_correlation(features(spark, data_dir))
+    return statistics.feature_correlation(statistics.chart_correlations(features(spark, data_dir)))
 
 
 FEATURE_CORRELATION_SQL = f"WITH {sql.FEATURES_CTE} " + " UNION ALL ".join(

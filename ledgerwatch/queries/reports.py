@@ -69,7 +69,8 @@ def zscore_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each numeric feature goes with being flagged."""
-    return statistics.flag_correlation(results(spark, data_dir, *statistics.CORRELATED_COLUMNS))
+    judged = results(spark, data_dir, *statistics.CORRELATED_COLUMNS)
+    return statistics.flag_correlation(statistics.chart_correlations(judged))
 
 
 def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from ledgerwatch.settings import SettingsError
+
+CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+
 _EVERYWHERE = {
     # Recording the call site of every column expression takes longer than most small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,3 +41,16 @@ def local_session(cores: int | str = "*", config: Mapping[str, str] | None = Non
     """Start a session sized for one machine, with any further Spark settings."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("ledgerwatch")
     return builder.config(map={**_EVERYWHERE, **_ON_ONE_MACHINE, **(config or {})}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, whose settings are never changed.
+
+    A cluster must name one. On a single machine, every task can reach the temporary folder.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise SettingsError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
+    return Path(tempfile.gettempdir()).as_uri()

@@ -59,7 +59,20 @@ class Settings:
         object.__setattr__(self, "night_hours", tuple(self.night_hours))
 
 
+@dataclass(frozen=True)
+class ListLengths:
+    """How many of the most anomalous transactions, and of the riskiest locations, are listed."""
+
+    anomalies: int = 10
+    locations: int = 15
+
+    def __post_init__(self) -> None:
+        if min(self.anomalies, self.locations) < 1:
+            raise SettingsError("a list must have room for at least one entry")
+
+
 DEFAULTS = Settings()
+USUAL_LENGTHS = ListLengths()
 
 
 def group_rows_limit(spark: SparkSession) -> int:

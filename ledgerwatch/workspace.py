@@ -6,8 +6,6 @@ executor, later steps read only the columns they need, and its true size is know
 
 from __future__ import annotations
 
-import re
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,17 +13,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.settings import SettingsError, broadcast_bytes_limit
+from ledgerwatch.session import shared_folder
+from ledgerwatch.settings import broadcast_bytes_limit
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_output, write_table
 
-CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-
 # Dictionaries cost a short-lived table more than they save, and hide how large it is in memory.
 _PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
@@ -34,18 +32,6 @@ _run_folders_lock = threading.Lock()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of the session. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise SettingsError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-"))
-    return context.getCheckpointDir()
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the application, or the enclosing scratch scope."""
     return f"{_step_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -101,6 +87,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def once[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """A value for concurrent steps to share: the first that asks computes it, the others wait."""
+    lock, cached = threading.Lock(), cache(compute)
+
+    def value() -> T:
+        with lock:
+            return cached()
+
+    return value
+
+
 def run_folder(spark: SparkSession) -> str:
     """The folder of this application within the shared one."""
     with _run_folders_lock:

@@ -48,6 +48,8 @@ def either(request: pytest.FixtureRequest) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def generated_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
 
 

@@ -122,9 +122,11 @@ def test_reports_skip_a_chart_whose_column_is_absent(spark, detected, tmp_path,
         reports.run(spark, tmp_path / "results", tmp_path)
     results = read_output(spark, detected / "results").drop("location", "amount_zscore")
     write_table(results, tmp_path / "results")
+    write_table(spark.range(3), tmp_path / "risk_by_location")
     published = frame(reports.run(spark, tmp_path / "results", tmp_path)).set_index("report")
     assert len(published) == 8 and published.n_rows["feature_correlation"] == 28
     assert "skipping risk_by_location" in caplog.text and "skipping zscore_density" in caplog.text
+    assert read_output(spark, tmp_path / "risk_by_location").isEmpty()
 
 
 @pytest.fixture

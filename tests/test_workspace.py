@@ -10,9 +10,10 @@ import pytest
 from ledgerwatch.operators.features import ledger_features
 from ledgerwatch.queries import ledger
 from ledgerwatch.schema import FEATURES
+from ledgerwatch.session import shared_folder
 from ledgerwatch.settings import SettingsError
 from ledgerwatch.sources.tables import read_posted
-from ledgerwatch.workspace import concurrently, materialize, scratch_scope, shared_folder
+from ledgerwatch.workspace import concurrently, materialize, scratch_scope
 from tests.support import plan_of
 
 
