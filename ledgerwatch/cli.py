@@ -28,6 +28,7 @@ from ledgerwatch.queries.catalogue import QUERIES
 from ledgerwatch.schema import FEATURES, SchemaError, require_columns
 from ledgerwatch.session import command_line_session
 from ledgerwatch.settings import DEFAULTS, Settings, SettingsError
+from ledgerwatch.sources.batch_tables import tables_in
 from ledgerwatch.sources.csv_files import write_csv
 from ledgerwatch.sources.exports import Export
 from ledgerwatch.sources.tables import read_output, write_table
@@ -267,6 +268,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.inbox, args.every).awaitTermination()
 
 
+@_command("compact", {"folder": {"help": "the output of a load, stream or score command"}})
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold each table's batches into a snapshot. The job may keep running meanwhile."""
+    for table in tables_in(spark, args.folder):
+        if number := table.compact():
+            print(f"{table.path}: snapshot={number} replaces all folders up to batch={number}")
+
+
 _PURPOSES = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
 _QUERY: Arguments = {
     "name": {"choices": QUERIES, "metavar": "name", "help": _PURPOSES.replace("%", "%%")},

@@ -11,8 +11,10 @@ from ledgerwatch.settings import NIGHT_HOURS
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# Number of the seven-day block in which a transaction happened, counted from 1970-01-01.
-WEEK_NO = "floor(unix_date(date(transactiondate)) / 7)"
+
+def week_no(moment: str = "transactiondate") -> str:
+    """SQL for the number of the seven-day block of a date or time, counted from 1970-01-01."""
+    return f"floor(unix_date(date({moment})) / 7)"
 
 
 def calendar_fields(night_hours: Sequence[int] = NIGHT_HOURS) -> dict[str, Column]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from ledgerwatch.functions.validity import valid_transactions
@@ -11,20 +9,19 @@ from ledgerwatch.operators.cleaning import keep_first, keep_last
 from ledgerwatch.schema import ARRIVAL_ORDER
 
 
-def known_ids(delivered: DataFrame, *stored: DataFrame | None) -> DataFrame:
-    """Those of some distinct delivered ids that any of the stored tables holds.
+def known_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of some distinct delivered ids that the stored rows hold.
 
     Narrowing the stored ids first means that a small batch costs one scan of the id column, and
     that the history is not shuffled.
     """
-    ids = (table.select("transactionid") for table in stored if table is not None)
-    return reduce(DataFrame.union, ids).join(delivered, "transactionid", "semi")
+    return stored.select("transactionid").join(delivered, "transactionid", "semi")
 
 
-def new_transactions(deliveries: DataFrame, *stored: DataFrame | None) -> DataFrame:
-    """The first valid delivery of each transaction that none of the stored tables holds."""
+def new_transactions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first valid delivery of each transaction that the stored rows do not hold."""
     valid = valid_transactions(deliveries)
-    known = known_ids(valid.select("transactionid").distinct(), *stored)
+    known = known_ids(valid.select("transactionid").distinct(), stored)
     return keep_first(valid, ["transactionid"], ARRIVAL_ORDER).join(known, "transactionid", "anti")
 
 

@@ -15,12 +15,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.dates import WEEK_NO
+from ledgerwatch.functions.dates import week_no
+from ledgerwatch.functions.numbers import summable_parts
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.running import Slices, so_far, with_position
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VELOCITY_COLUMNS, quoted
 from ledgerwatch.workspace import Lookup
 
+# The weeks, counted from a row's own, that its trailing seven days can reach.
+TRAILING_WEEKS = (-1, 0)
+
 
 def with_velocity(
     rows: DataFrame, accounts: Grouping, aggregates: Mapping[str, str] | None = None
@@ -40,7 +44,7 @@ def with_velocity(
 
 def with_velocity_after(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The velocity of new transactions, counting each other and the earlier ones in ``history``."""
-    context = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, weeks=(-1, 0))
+    context = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, TRAILING_WEEKS)
     both = rows.selectExpr("*", "true AS _new").unionByName(context, allowMissingColumns=True)
     return with_velocity(both, Grouping.of_accounts(both)).where("_new").drop("_new")
 
@@ -64,7 +68,7 @@ def with_arrival_velocity(deliveries: DataFrame, history: DataFrame | None) -> D
         "_level < 0 OR bit_get(_nth - 1, greatest(_level, 0)) = 1 AS _asks",
     )
     if history is not None:
-        history = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, weeks=(-1, 0))
+        history = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, TRAILING_WEEKS)
         earliest = history.selectExpr("*", "-1 AS _level", "0L AS _pair", "false AS _asks")
         halves = halves.unionByName(earliest)
         rows = rows.unionByName(history, allowMissingColumns=True)
@@ -85,9 +89,9 @@ def with_arrival_velocity(deliveries: DataFrame, history: DataFrame | None) -> D
 
 def nearby_rows(history: DataFrame, rows: DataFrame, weeks: Sequence[int]) -> DataFrame:
     """The part of ``history`` that lies so many weeks from a row of the same account."""
-    neighbours = ", ".join(f"{WEEK_NO} + {offset}" for offset in weeks)
+    neighbours = ", ".join(f"{week_no()} + {offset}" for offset in weeks)
     wanted = rows.selectExpr("accountid", f"explode(array({neighbours})) AS _week").distinct()
-    by_week = history.selectExpr("*", f"{WEEK_NO} AS _week")
+    by_week = history.selectExpr("*", f"{week_no()} AS _week")
     weeks_of_accounts = Grouping(by_week, ["accountid", "_week"], "transactionid")
     return weeks_of_accounts.join(by_week, Lookup.store(wanted), "semi").drop("_week")
 
@@ -148,14 +152,8 @@ def _summable_terms(amount: str) -> dict[str, str]:
     Sums of such parts are exact in a double. So a huge amount that has expired leaves no rounding
     error behind, and equal weeks have equal sums whatever came before them.
     """
-    value = f"coalesce({amount}, 0D)"
-    coarse, fine = (f"rint({value} / {unit!r}D) * {unit!r}D" for unit in (2.0**16, 2.0**-20))
-    return {
-        "_count": f"int({amount} IS NOT NULL)",
-        "_coarse": coarse,
-        "_fine": f"{fine} - {coarse}",
-        "_dust": f"{value} - {fine}",
-    }
+    coarse, fine, dust = summable_parts(f"coalesce({amount}, 0D)", (16, -20))
+    return {"_count": f"int({amount} IS NOT NULL)", "_coarse": coarse, "_fine": fine, "_dust": dust}
 
 
 def _hot_groups_by_week(rows: DataFrame, groups: Grouping, needed: Sequence[str]) -> DataFrame:
@@ -169,7 +167,7 @@ def _hot_groups_by_week(rows: DataFrame, groups: Grouping, needed: Sequence[str]
         .selectExpr(
             "* EXCEPT (_parts)",
             "NOT _copy AS _own",
-            f"if(_hot, {WEEK_NO} + int(_copy), 0) AS _week",
+            f"if(_hot, {week_no()} + int(_copy), 0) AS _week",
             "if(_copy, transactiondate + INTERVAL 7 DAYS, transactiondate) AS _moment",
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.schema import ARRIVAL_ORDER
 from ledgerwatch.sources import files
-from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
+from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable, id_range
 from ledgerwatch.sources.journal import Journal
 from ledgerwatch.sources.replay import cut_into_batches
 from ledgerwatch.sources.tables import read_feed
@@ -36,17 +36,24 @@ class TableJob(ABC):
     def result(self) -> DataFrame | None:
         """The job's main table as it stands; ``None`` while nothing has been written."""
 
-    def append_table(self, name: str) -> AppendTable:
+    def append_table(self, name: str, partition: str | None = None) -> AppendTable:
         """A table of the job to which batches add rows."""
-        return AppendTable(self.spark, f"{self.folder}/{name}")
+        return AppendTable(self.spark, f"{self.folder}/{name}", partition)
+
+    def id_table(self, name: str, posted: DataFrame) -> AppendTable:
+        """A table of transaction ids by range, which starts with the posted ones."""
+        table = self.append_table(name, id_range())
+        table.initialise(posted.select("transactionid"))
+        return table
 
     def summary_table(self, name: str, *keys: str) -> UpsertTable:
-        """A table of figures per key, small enough to be compacted as the job goes."""
+        """A table of figures per day or chart cell, small enough to be compacted as the job goes."""
         return UpsertTable(self.spark, f"{self.folder}/{name}", keys, _COMPACT_EVERY)
 
-    def transaction_table(self, name: str) -> UpsertTable:
-        """A table with one row per transaction."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", ["transactionid"])
+    def large_table(self, name: str, *keys: str, partition: str | None = None) -> UpsertTable:
+        """A table with a row per transaction or account; by default in ranges of its first key."""
+        path = f"{self.folder}/{name}"
+        return UpsertTable(self.spark, path, keys, partition=partition or id_range(keys[0]))
 
 
 class IncrementalJob(TableJob):

@@ -10,16 +10,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.dates import spend_date, week_no
 from ledgerwatch.functions.moments import mean_of, merged, std_of
-from ledgerwatch.functions.numbers import finite
+from ledgerwatch.functions.numbers import finite, summable_parts
 from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators.baselines import account_moments
-from ledgerwatch.operators.charts import daily_spend
 from ledgerwatch.operators.deliveries import amendments, new_transactions
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.velocity import nearby_rows, with_velocity
 from ledgerwatch.plans.batches import IncrementalJob
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VELOCITY_COLUMNS, quoted
+from ledgerwatch.sources.batch_tables import AppendTable, id_range
 from ledgerwatch.sources.tables import read_posted
 from ledgerwatch.workspace import concurrently, materialize
 
@@ -36,13 +37,13 @@ class MergeFeed(IncrementalJob):
         super().__init__(spark, folder)
         posted = read_posted(spark, ledger_path)
         self._values = _stored_values(posted)
-        self.ledger = self.append_table("ledger")
+        self.ledger = self.append_table("ledger", id_range())
         self.ledger.initialise(
             posted.selectExpr("transactionid", "'posted' AS origin", _NO_DELIVERY, *self._values)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = new_transactions(batch, self.ledger.read(batch_id))
+        new = _unknown_to(self.ledger, batch, batch_id)
         inserted = new.selectExpr("transactionid", "'feed' AS origin", "delivery_no", *self._values)
         n_inserted, (n_rows, n_valid) = concurrently(
             self.spark,
@@ -70,7 +71,7 @@ class UpsertCorrections(IncrementalJob):
         super().__init__(spark, folder)
         posted = read_posted(spark, ledger_path)
         self._values = _stored_values(posted)
-        self.ledger = self.transaction_table("ledger")
+        self.ledger = self.large_table("ledger", "transactionid")
         as_posted = f"{self._COMPARED} AS posted"
         self.ledger.initialise(
             posted.selectExpr("transactionid", *_NO_ARRIVAL, as_posted, *self._values)
@@ -103,15 +104,14 @@ class UpdateBaselines(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
-        self._posted = read_posted(spark, ledger_path)
-        self.absorbed = self.append_table("absorbed")
-        self.baselines = self.summary_table("baselines", "accountid")
-        as_posted = account_moments(self._posted, "posted")
+        posted = read_posted(spark, ledger_path)
+        self.absorbed = self.id_table("absorbed", posted)
+        self.baselines = self.large_table("baselines", "accountid")
+        as_posted = account_moments(posted, "posted")
         self.baselines.initialise(as_posted.selectExpr("*", "posted AS whole"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = new_transactions(_core_of(batch), self._posted, self.absorbed.read(batch_id))
-        new = self.absorbed.write(batch_id, new)
+        new = _register_new(self.absorbed, batch, batch_id)
         touched = (
             account_moments(new, "added")
             .join(self.baselines.find(new, batch_id), "accountid", "left")
@@ -131,22 +131,24 @@ class UpdateBaselines(IncrementalJob):
 
 
 class RefreshDailySpend(IncrementalJob):
-    """Restate daily totals: an amendment takes its old amount off one day and adds the new one."""
+    """Restate daily totals: an amendment takes its old amount off one day and adds the new one.
+
+    A total is stored in parts that add up exactly, so a corrected huge amount leaves no trace.
+    """
+
+    _PARTS = ("total_vast", "total_coarse", "total_fine", "total_dust")
+    _CUTS = (52, 16, -12)
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
         posted = read_posted(spark, ledger_path)
-        self.versions = self.transaction_table("versions")
+        self.versions = self.large_table("versions", "transactionid")
         self.days = self.summary_table("daily_spend", "spend_date")
         nothing_replaced = ("date(NULL) AS replaced_date", "double(NULL) AS replaced_amount")
         versions = posted.selectExpr(*CORE_COLUMNS, *_NO_ARRIVAL, *nothing_replaced)
-        days = daily_spend(posted).selectExpr(
-            "spend_date",
-            "n_transactions AS old_count",
-            "total_amount AS old_total",
-            "n_transactions",
-            "total_amount",
-        )
+        entries = posted.withColumns({"spend_date": spend_date(), "n": F.lit(1)})
+        as_posted = "n_transactions AS old_count", f"{' + '.join(self._PARTS)} AS old_total"
+        days = self._by_day(entries).selectExpr("*", *as_posted)
         concurrently(
             spark, lambda: self.versions.initialise(versions), lambda: self.days.initialise(days)
         )
@@ -159,15 +161,23 @@ class RefreshDailySpend(IncrementalJob):
             "replaced.transactionamount AS replaced_amount",
         )
         movements = self.versions.write(batch_id, changes).selectExpr("""
-            stack(2, date(transactiondate), 0L, 0D, 1L, transactionamount,
-                     replaced_date, 0L, 0D, -1L, -replaced_amount)
-            AS (spend_date, old_count, old_total, n_transactions, total_amount)""")
-        # A day that has lost all its rows must not keep their rounding error.
-        total = {"total_amount": "if(sum(n_transactions) = 0, 0D, sum(total_amount))"}
-        self.days.accumulate(batch_id, movements.where("spend_date IS NOT NULL"), total)
+            stack(2, date(transactiondate), 1, transactionamount, replaced_date, -1, -replaced_amount)
+            AS (spend_date, n, transactionamount)""")
+        days = self._by_day(movements.where("spend_date IS NOT NULL"))
+        # A day that has lost all its rows must not keep even the rounding error of its dust.
+        dust = {"total_dust": "if(sum(n_transactions) = 0, 0D, sum(total_dust))"}
+        self.days.accumulate(batch_id, days.selectExpr("*", "0L old_count", "0D old_total"), dust)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        """The days that had rows as posted or have some now."""
+        total = f"{' + '.join(self._PARTS)} AS total_amount"
+        days = self.days.read().where("old_count > 0 OR n_transactions > 0")
+        return days.selectExpr("spend_date", "old_count", "old_total", "n_transactions", total)
+
+    def _by_day(self, entries: DataFrame) -> DataFrame:
+        parts = zip(summable_parts("transactionamount", self._CUTS), self._PARTS, strict=True)
+        totals = (F.expr(f"sum({part}) AS {name}") for part, name in parts)
+        return entries.groupBy("spend_date").agg(F.expr("sum(n) AS n_transactions"), *totals)
 
 
 class RepairVelocity(IncrementalJob):
@@ -177,9 +187,10 @@ class RepairVelocity(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
-        self.velocity = self.transaction_table("velocity")
+        posted = read_posted(spark, ledger_path)
+        self.absorbed = self.id_table("absorbed", posted)
+        self.velocity = self.large_table("velocity", "transactionid", partition=week_no())
         if not self.velocity.is_initialised():
-            posted = read_posted(spark, ledger_path)
             measured = with_velocity(posted, Grouping.of_accounts(posted)).selectExpr(
                 "*", "rolling_tx_count_7d AS old_count_7d", "rolling_spend_7d AS old_spend_7d"
             )
@@ -191,9 +202,9 @@ class RepairVelocity(IncrementalJob):
         A new row affects its own week and the next, and these look back into the week before.
         Rows at the rim of what is read see too little, so only a count that rose is a change.
         """
-        versions = self.velocity.versions(batch_id)
-        new = materialize(new_transactions(_core_of(batch), versions).selectExpr(*CORE_COLUMNS))
-        context = self.velocity.latest(nearby_rows(versions, new, weeks=(-1, 0, 1))).selectExpr(
+        new, weeks = _register_new(self.absorbed, batch, batch_id), (-1, 0, 1)
+        versions = self.velocity.versions(batch_id, self.velocity.partitions_of(new, weeks))
+        context = self.velocity.latest(nearby_rows(versions, new, weeks)).selectExpr(
             *CORE_COLUMNS, "old_count_7d", "old_spend_7d", "rolling_tx_count_7d AS stored_count"
         )
         both = materialize(context.unionByName(new, allowMissingColumns=True))
@@ -211,6 +222,18 @@ def _core_of(batch: DataFrame) -> DataFrame:
     return batch.selectExpr(*CORE_COLUMNS, *ARRIVAL_ORDER)
 
 
+def _unknown_to(table: AppendTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's new transactions, by the ranges of stored ids that it touches."""
+    return new_transactions(batch, table.read(batch_id, table.partitions_of(batch)))
+
+
+def _register_new(ids: AppendTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add the ids of the batch's new transactions to a table, and return their core columns."""
+    new = materialize(_unknown_to(ids, _core_of(batch), batch_id).selectExpr(*CORE_COLUMNS))
+    ids.write(batch_id, new.select("transactionid"))
+    return new
+
+
 def _stored_values(posted: DataFrame) -> list[str]:
     """SQL for what the ledger keeps of a row beside its id: all of it but a non-finite balance."""
     return [

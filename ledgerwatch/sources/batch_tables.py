@@ -3,13 +3,16 @@
 A batch writes only its own folder and reads only those of earlier batches, so running it again
 gives the same table. Readers skip a folder whose write did not finish. This is all that the
 incremental and streaming jobs need to survive a stop at any point.
+
+A large table is also partitioned, by week or by range of ids. A batch then opens only the
+partitions that its own rows name, however old those are, so its cost does not follow the history.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,72 +22,150 @@ from ledgerwatch.operators.cleaning import keep_last
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import write_table
 
+IDS_PER_RANGE = 2**22
+
+# Ranges of ids take turns among so many partitions, so that scattered ids make no more than these.
+_ID_PARTITIONS = 1024
+_PARTITION = "partition_no"
+_DESCRIPTION = "_table.json"
+
+
+def id_range(column: str = "transactionid") -> str:
+    """SQL for the partition of an id. Ids that are not whole numbers all share one."""
+    return f"pmod(coalesce(try_cast({column} AS bigint), 0) DIV {IDS_PER_RANGE}, {_ID_PARTITIONS})"
+
 
 class AppendTable:
-    """A table to which each batch, numbered from 1, adds rows."""
+    """A table to which each batch, numbered from 1, adds rows.
+
+    Reading starts from the latest snapshot: the initial load, or the result of :meth:`compact`.
+
+    Args:
+        partition: SQL for the number of a row's partition, if the table has any. It is never null.
+    """
 
-    _INITIAL = "batch"
+    keys: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
         self.path = str(path)
         self._spark = spark
-        self._schema: StructType | None = None
+        self._partition = partition
 
     def is_initialised(self) -> bool:
         """Whether rows that precede the first batch have been stored."""
-        return bool(self._finished(self._INITIAL))
+        return self._last("snapshot") is not None
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the rows that precede the first batch, unless an earlier run has done so."""
         if not self.is_initialised():
-            self._write(self._INITIAL, 0, rows)
+            self._write("snapshot", 0, rows)
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
         return self._write("batch", batch_id, rows)
 
-    def read(self, before: float = math.inf) -> DataFrame | None:
-        """The table as it was before a batch; ``None`` if nothing had been written."""
-        return self._read("batch", self._finished("batch", before))
+    def read(
+        self, before: float = math.inf, partitions: Collection[int] | None = None
+    ) -> DataFrame | None:
+        """The table, or some partitions, as before a batch; ``None`` if nothing had been written."""
+        versions = self.versions(before, partitions)
+        return None if versions is None else versions.drop("_version")
+
+    def versions(
+        self, before: float = math.inf, partitions: Collection[int] | None = None
+    ) -> DataFrame | None:
+        """A plain scan of the stored rows, each with the number of its batch as ``_version``."""
+        parts = [part for part in self._snapshot_and_changes(before, partitions) if part is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def partitions_of(self, rows: DataFrame, offsets: Sequence[int] = (0,)) -> set[int] | None:
+        """The partitions at some distances from those of the rows; ``None`` if there are none."""
+        if not self._partition:
+            return None
+        own = rows.selectExpr(self._partition).dropna().distinct().collect()
+        return {number + offset for (number,) in own for offset in offsets}
 
     def next_batch_id(self) -> int:
         """The number after that of the last finished batch."""
-        return max(self._finished("batch"), default=0) + 1
+        return (self._last("batch") or 0) + 1
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
-        stored = write_table(rows, f"{self.path}/{kind}={number}")
-        self._schema = stored.schema
-        return stored
+    def compact(self, before: float | None = None) -> int | None:
+        """Fold the batches into a snapshot, all but the last one, which may yet be run again.
+
+        Returns the snapshot's number. Readers no longer need older snapshots, nor batches up to
+        that number; removing those folders is left to their owner.
+        """
+        settled = self._last("batch", self.next_batch_id() - 1 if before is None else before)
+        if settled and settled > (self._last("snapshot") or 0):
+            self._write("snapshot", settled, self.read(settled + 1))
+        return self._last("snapshot")
 
-    def _finished(self, kind: str, before: float = math.inf) -> list[int]:
-        folders = files.complete_folders(self._spark, f"{self.path}/{kind}=*")
-        return sorted(no for name in folders if (no := int(name.partition("=")[2])) < before)
+    @cached_property
+    def _schema(self) -> StructType:
+        described = files.read_json(self._spark, f"{self.path}/{_DESCRIPTION}")
+        return StructType.fromJson(described["schema"])
 
-    def _read(self, kind: str, numbers: Sequence[int], numbered: bool = False) -> DataFrame | None:
-        if not numbers:
-            return None
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        folders = (f"{self.path}/{kind}={no}" for no in numbers)
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        return rows.withColumnRenamed(kind, "_version") if numbered else rows.drop(kind)
+    def _write(self, kind: str, number: int, rows: DataFrame) -> DataFrame:
+        if not files.exists(self._spark, description := f"{self.path}/{_DESCRIPTION}"):
+            layout = {"keys": list(self.keys), "partition": self._partition}
+            draft = f"{description}.draft"
+            files.write_json(self._spark, draft, {**layout, "schema": rows.schema.jsonValue()})
+            files.move(self._spark, draft, description)
+        folder = f"{self.path}/{kind}={number}"
+        if not self._partition:
+            return write_table(rows, folder)
+        placed = rows.withColumn(_PARTITION, F.expr(self._partition)).hint("rebalance", _PARTITION)
+        return write_table(placed, folder, [_PARTITION]).drop(_PARTITION)
+
+    def _numbers(self, kind: str, before: float) -> list[int]:
+        names = (name.partition("=") for name in files.names_in(self._spark, self.path))
+        return sorted(int(no) for found, _, no in names if found == kind and int(no) < before)
+
+    def _is_finished(self, kind: str, number: int) -> bool:
+        return files.is_complete(self._spark, f"{self.path}/{kind}={number}")
+
+    def _last(self, kind: str, before: float = math.inf) -> int | None:
+        latest_first = reversed(self._numbers(kind, before))
+        return next((no for no in latest_first if self._is_finished(kind, no)), None)
+
+    def _snapshot_and_changes(
+        self, before: float, partitions: Collection[int] | None
+    ) -> tuple[DataFrame | None, DataFrame | None]:
+        latest = self._last("snapshot", before)
+        later = (no for no in self._numbers("batch", before) if no > (latest or 0))
+        finished = [no for no in later if self._is_finished("batch", no)]
+        snapshot = None if latest is None else self._scan("snapshot", [latest], partitions)
+        return snapshot, self._scan("batch", finished, partitions) if finished else None
+
+    def _scan(self, kind: str, numbers: list[int], partitions: Collection[int] | None) -> DataFrame:
+        """Partitions are chosen by path, so that the files of the others are not even listed."""
+        folders = [f"{self.path}/{kind}={no}" for no in numbers]
+        if partitions is not None:
+            wanted = [f"{_PARTITION}={number}" for number in partitions]
+            folders = [path for each in folders for path in files.present(self._spark, each, wanted)]
+        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
+        rows = reader.parquet(*folders).drop(_PARTITION)
+        return rows.withColumn("_version", F.col(kind) if folders else F.lit(0)).drop(kind)
 
 
 class UpsertTable(AppendTable):
     """A table in which each batch replaces the rows of some keys, and writes only those.
 
-    Reading starts from the latest snapshot: the initial load, or the result of :meth:`compact`.
-
     Args:
         compact_every: write a snapshot after so many batches. Leave it out for a large table,
             and compact that one on a schedule of its own.
+        partition: must be the same for all versions of a key.
     """
 
-    _INITIAL = "snapshot"
-
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_every: int | None = None,
+        partition: str | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition)
         self.keys = list(keys)
         self._compact_every = compact_every
 
@@ -95,9 +176,11 @@ class UpsertTable(AppendTable):
             self.compact(before=batch_id)
         return stored
 
-    def read(self, before: float = math.inf) -> DataFrame | None:
+    def read(
+        self, before: float = math.inf, partitions: Collection[int] | None = None
+    ) -> DataFrame | None:
         """The latest row of each key. The snapshot is filtered by changed keys, not aggregated."""
-        snapshot, changes = self._snapshot_and_changes(before)
+        snapshot, changes = self._snapshot_and_changes(before, partitions)
         if changes is None:
             return None if snapshot is None else snapshot.drop("_version")
         if snapshot is None:
@@ -105,11 +188,6 @@ class UpsertTable(AppendTable):
         unchanged = snapshot.join(changes, self.keys, "anti").drop("_version")
         return self.latest(changes).unionByName(unchanged)
 
-    def versions(self, before: float = math.inf) -> DataFrame | None:
-        """All stored versions of all rows: a plain scan, to be narrowed before :meth:`latest`."""
-        parts = [part for part in self._snapshot_and_changes(before) if part is not None]
-        return reduce(DataFrame.unionByName, parts) if parts else None
-
     def latest(self, versions: DataFrame) -> DataFrame:
         """The latest of the given versions for each key."""
         return keep_last(versions, self.keys, ["_version"]).drop("_version")
@@ -118,7 +196,7 @@ class UpsertTable(AppendTable):
         self, wanted: DataFrame, before: float = math.inf, columns: Sequence[str] = ()
     ) -> DataFrame | None:
         """The latest rows of the keys that occur in ``wanted``; whole, or only some columns."""
-        versions = self.versions(before)
+        versions = self.versions(before, self.partitions_of(wanted))
         if versions is None:
             return None
         if columns:
@@ -140,17 +218,17 @@ class UpsertTable(AppendTable):
         totals = (F.expr(f"{sql} AS {name}") for name, sql in figures.items())
         return self.write(batch_id, both.groupBy(*self.keys).agg(*totals))
 
-    def compact(self, before: float | None = None) -> None:
-        """Fold the batches into a snapshot, all but the last one, which may yet be run again.
 
-        Readers no longer need the older folders afterwards; removing them is left to their owner.
-        """
-        settled = self._finished("batch", self.next_batch_id() - 1 if before is None else before)
-        if settled and settled[-1] not in self._finished("snapshot"):
-            self._write("snapshot", settled[-1], self.read(settled[-1] + 1))
-
-    def _snapshot_and_changes(self, before: float) -> tuple[DataFrame | None, DataFrame | None]:
-        latest = self._finished("snapshot", before)[-1:]
-        later = [no for no in self._finished("batch", before) if no > max(latest, default=0)]
-        snapshot = self._read("snapshot", latest, numbered=True)
-        return snapshot, self._read("batch", later, numbered=True)
+def tables_in(spark: SparkSession, folder: str) -> list[AppendTable]:
+    """Open the tables of a job's folder, or the one table that the folder itself is."""
+    tables: list[AppendTable] = []
+    for path in (folder, *(f"{folder}/{name}" for name in files.names_in(spark, folder))):
+        if files.exists(spark, f"{path}/{_DESCRIPTION}"):
+            described = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+            if keys := described["keys"]:
+                tables.append(UpsertTable(spark, path, keys, partition=described["partition"]))
+            else:
+                tables.append(AppendTable(spark, path, described["partition"]))
+    if not tables:
+        raise FileNotFoundError(f"no tables that grow by batch at {folder}")
+    return tables

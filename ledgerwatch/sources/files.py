@@ -37,10 +37,12 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
         raise FileExistsError(f"{path} holds more than a table; refusing to replace it")
 
 
-def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the folders that match a glob pattern and were written to their end."""
-    system, markers = _resolve(spark, f"{pattern}/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or ()]
+def present(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths of those of the named entries that a folder has."""
+    if not names:
+        return []
+    system, pattern = _resolve(spark, f"{folder}/{{{','.join(names)}}}")
+    return [entry.getPath().toString() for entry in system.globStatus(pattern) or ()]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

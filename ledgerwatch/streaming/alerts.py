@@ -14,7 +14,7 @@ from ledgerwatch.schema import ARRIVAL_ORDER
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_posted
-from ledgerwatch.streaming.feed import FeedJob, not_posted
+from ledgerwatch.streaming.feed import FeedJob, first_deliveries, not_posted
 from ledgerwatch.workspace import Lookup, concurrently, materialize
 
 
@@ -25,14 +25,15 @@ class ZscoreAlerts(FeedJob):
         self, spark: SparkSession, folder: str, ledger_path: str, settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(spark, folder)
-        self._posted = read_posted(spark, ledger_path)
+        posted = read_posted(spark, ledger_path)
+        self._posted_ids = self.id_table("posted_ids", posted)
         self._threshold = settings.zscore_threshold
         self.alerts = self.append_table("alerts")
-        self.histories = self.summary_table("histories", "accountid")
-        self.histories.initialise(account_moments(self._posted, "stored"))
+        self.histories = self.large_table("histories", "accountid")
+        self.histories.initialise(account_moments(posted, "stored"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = not_posted(batch, self._posted)
+        new = not_posted(first_deliveries(batch), self._posted_ids)
         stored = Lookup.store(self.histories.find(new, batch_id))
         histories = (
             account_moments(new, "added")
@@ -78,7 +79,7 @@ class BaselineHeatmap(FeedJob):
             self._baselines = Lookup.store(fit_baselines(read_posted(spark, ledger_path)), path)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch)
+        new = materialize(first_deliveries(batch))
         cells = (
             with_baselines(new, Grouping.of_accounts(new), self._baselines)
             .withColumns({"hour_bin": hour_bin(), "day_of_week": day_of_week()})

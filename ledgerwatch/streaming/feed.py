@@ -1,63 +1,65 @@
-"""The live feed as a stream in which every transaction occurs once."""
+"""The live feed as a stream in which the first delivery of every transaction can be told."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators.deliveries import known_ids
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, FEED_SCHEMA
+from ledgerwatch.sources.batch_tables import AppendTable
 from ledgerwatch.streaming.job import StreamJob
 from ledgerwatch.workspace import materialize
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The first valid delivery of each transaction, emitted once by a query in update mode.
+class FeedJob(StreamJob):
+    """A job on the live feed. Its micro-batches hold the deliveries, and a count for each id.
 
-    ``dropDuplicates`` would keep any one of the deliveries that share a micro-batch, so the first
-    is found by an aggregate, which also folds a much repeated id before the shuffle. Update mode
-    emits an id whenever a micro-batch touches it; it is new if no other micro-batch has. In a
-    stream, ``current_timestamp`` tells them apart and stays the same when one is run again.
+    The count of an id's valid deliveries so far is all the state there is. As an aggregate, it
+    folds a much repeated id before the shuffle. A repeat may come months late, so no watermark ever
+    clears it. A micro-batch updates the state each time it is computed, so :meth:`apply` must store
+    it before using it twice.
 
-    A repeat may come months late, so no watermark ever clears this state.
+    Attributes:
+        columns: the part of a delivery that the job needs.
     """
-    values = ", ".join(name for name in feed.columns if name != "transactionid")
+
+    input_schema = FEED_SCHEMA
+    arrival_order = ARRIVAL_ORDER
+    columns: Sequence[str] = (*CORE_COLUMNS, *ARRIVAL_ORDER)
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        counts = arrivals.where(IS_VALID).groupBy("transactionid").agg(F.expr("count(*) _n_so_far"))
+        return arrivals.selectExpr(*self.columns).unionByName(counts, allowMissingColumns=True)
+
+
+def all_deliveries(batch: DataFrame) -> DataFrame:
+    """The deliveries of a micro-batch as they came."""
+    return batch.where("_n_so_far IS NULL").drop("_n_so_far")
+
+
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The first valid delivery of each transaction whose deliveries so far are all in this batch."""
+    values = ", ".join(name for name in batch.columns if name not in ("transactionid", "_n_so_far"))
+    arrival = f"if(_n_so_far IS NULL, struct({', '.join(ARRIVAL_ORDER)}), NULL)"
     return (
-        feed.where(IS_VALID)
-        .withColumn("batch_time", F.current_timestamp())
+        batch.where(f"_n_so_far IS NOT NULL OR {IS_VALID}")
         .groupBy("transactionid")
         .agg(
-            F.expr(f"min_by(struct({values}), struct({', '.join(ARRIVAL_ORDER)})) AS earliest"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.expr(f"min_by(struct({values}), {arrival}) AS earliest"),
+            F.expr("count_if(_n_so_far IS NULL) = max(_n_so_far) AS is_new"),
         )
         .where("is_new")
         .selectExpr("transactionid", "earliest.*")
     )
 
 
-def with_deliveries(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One stream of first deliveries and of deliveries as they came, told apart by ``accepted``."""
-    marked = accepted.withColumn("accepted", F.lit(True))
-    return marked.unionByName(deliveries.withColumn("accepted", F.lit(False)))
-
-
-def not_posted(accepted: DataFrame, posted: DataFrame) -> DataFrame:
+def not_posted(accepted: DataFrame, posted_ids: AppendTable) -> DataFrame:
     """Those transactions of a micro-batch that the ledger doesn't hold, stored for further use."""
     accepted = materialize(accepted)
-    known = known_ids(accepted.select("transactionid"), posted)
+    nearby = posted_ids.read(partitions=posted_ids.partitions_of(accepted))
+    known = known_ids(accepted.select("transactionid"), nearby)
     return materialize(accepted.join(known, "transactionid", "anti"))
-
-
-class FeedJob(StreamJob):
-    """A job on the live feed. By default it sees the core columns of each transaction, once.
-
-    A micro-batch updates the state each time it is computed, so :meth:`apply` must store it before
-    using it twice.
-    """
-
-    input_schema = FEED_SCHEMA
-    arrival_order = ARRIVAL_ORDER
-
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_deliveries(arrivals.selectExpr(*CORE_COLUMNS, *ARRIVAL_ORDER))

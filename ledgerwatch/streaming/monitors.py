@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.dates import arrived_later_than, calendar_fields, spend_date
+from ledgerwatch.functions.dates import arrived_later_than, calendar_fields, spend_date, week_no
 from ledgerwatch.functions.validity import IS_VALID, fault
 from ledgerwatch.operators.cleaning import fit_medians, with_clean_values
-from ledgerwatch.operators.velocity import with_arrival_velocity
+from ledgerwatch.operators.velocity import TRAILING_WEEKS, with_arrival_velocity
 from ledgerwatch.schema import CORE_COLUMNS, VELOCITY_COLUMNS
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_posted
-from ledgerwatch.streaming.feed import FeedJob, first_deliveries, with_deliveries
+from ledgerwatch.streaming.feed import FeedJob, all_deliveries, first_deliveries
 from ledgerwatch.workspace import concurrently, materialize
 
 # A transaction received more than seven days after it happened is late.
@@ -27,6 +27,8 @@ IS_LATE = arrived_later_than(days=7)
 class CleanTransactions(FeedJob):
     """Append each transaction once, cleaned with the ledger's medians; set invalid rows aside."""
 
+    columns = ("*",)
+
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
         self.cleaned = self.append_table("cleaned")
@@ -36,17 +38,14 @@ class CleanTransactions(FeedJob):
             files.write_json(spark, medians_path, fit_medians(read_posted(spark, ledger_path)))
         self._medians = files.read_json(spark, medians_path)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return with_deliveries(first_deliveries(arrivals), arrivals.where(f"NOT {IS_VALID}"))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         cleaned = (
-            with_clean_values(rows.where("accepted"), self._medians)
+            with_clean_values(first_deliveries(rows), self._medians)
             .withColumns(calendar_fields())
-            .drop("accepted", "received_at", "day_name", "month")
+            .drop("received_at", "day_name", "month")
         )
-        invalid = rows.where("NOT accepted").drop("accepted").withColumn("reason", fault())
+        invalid = all_deliveries(rows).where(f"NOT {IS_VALID}").withColumn("reason", fault())
         concurrently(
             self.spark,
             lambda: self.cleaned.write(batch_id, cleaned),
@@ -64,12 +63,11 @@ class FeedQuality(FeedJob):
         super().__init__(spark, folder)
         self.report = self.summary_table("report", "arrival_date")
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        accepted = super().transform(arrivals)
-        return with_deliveries(accepted, arrivals.selectExpr(*accepted.columns))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.expr("date(received_at) AS arrival_date")).agg(
+        rows = materialize(batch)
+        accepted = first_deliveries(rows).selectExpr("*", "true AS accepted")
+        both = accepted.unionByName(all_deliveries(rows).selectExpr("*", "false AS accepted"))
+        counts = both.groupBy(F.expr("date(received_at) AS arrival_date")).agg(
             F.expr("count_if(NOT accepted) AS n_rows"),
             F.expr(f"count_if(NOT {IS_VALID}) AS n_invalid"),
             F.expr(f"count_if(NOT accepted AND {IS_VALID}) - count_if(accepted) AS n_repeats"),
@@ -92,7 +90,7 @@ class DailySpend(FeedJob):
         self.late = self.append_table("late")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
+        rows = materialize(first_deliveries(batch))
         totals = rows.groupBy(spend_date().alias("spend_date")).agg(
             F.expr(f"count_if(NOT {IS_LATE}) AS n_transactions"),
             F.expr(f"sum(if({IS_LATE}, 0D, transactionamount)) AS total_amount"),
@@ -114,14 +112,16 @@ class BurstWindows(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, min_transactions: int = 5) -> None:
         super().__init__(spark, folder)
-        self.periods = self.summary_table("periods", "accountid", "period_start")
-        self.bursts = self.summary_table("bursts", "accountid", "period_start")
+        period, week = ("accountid", "period_start"), week_no("period_start")
+        self.periods = self.large_table("periods", *period, partition=week)
+        self.bursts = self.large_table("bursts", *period, partition=week)
         self._min_transactions = min_transactions
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Sum up each account's days first: a day is copied seven times, not all of its rows."""
         days = materialize(
-            batch.where(f"NOT {IS_LATE}")
+            first_deliveries(batch)
+            .where(f"NOT {IS_LATE}")
             .groupBy("accountid", spend_date().alias("day"))
             .agg(
                 F.expr("count(*) AS n_transactions"),
@@ -143,11 +143,12 @@ class Velocity(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.velocity = self.append_table("velocity")
+        self.velocity = self.append_table("velocity", week_no())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        timely = materialize(batch.where(f"NOT {IS_LATE}"))
-        measured = with_arrival_velocity(timely, self.velocity.read(batch_id))
+        timely = materialize(first_deliveries(batch).where(f"NOT {IS_LATE}"))
+        history = self.velocity.read(batch_id, self.velocity.partitions_of(timely, TRAILING_WEEKS))
+        measured = with_arrival_velocity(timely, history)
         self.velocity.write(batch_id, measured.selectExpr(*CORE_COLUMNS, *VELOCITY_COLUMNS))
 
     def result(self) -> DataFrame | None:

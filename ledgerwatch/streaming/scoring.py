@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.dates import week_no
 from ledgerwatch.operators.detection import Detector, detect
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
-from ledgerwatch.operators.velocity import with_arrival_velocity
+from ledgerwatch.operators.velocity import TRAILING_WEEKS, with_arrival_velocity
 from ledgerwatch.schema import CORE_COLUMNS
 from ledgerwatch.settings import SettingsError
 from ledgerwatch.sources.journal import Journal
@@ -31,28 +32,33 @@ class ForestScoring(FeedJob):
     The seven-day figures cover the posted rows and what has arrived so far; no row is revised.
     """
 
+    columns = ("*",)
+
     def __init__(
         self, spark: SparkSession, folder: str, ledger_path: str, model_folder: str
     ) -> None:
         super().__init__(spark, folder)
-        self._posted, self._statistics, self._detector = concurrently(
+        posted = read_posted(spark, ledger_path)
+        self._history = self.append_table("history", week_no())
+        self._statistics, self._detector, self._posted_ids, _ = concurrently(
             spark,
-            lambda: read_posted(spark, ledger_path).selectExpr(*CORE_COLUMNS),
             lambda: FeatureStatistics.load(spark, model_folder),
             lambda: Detector.load(spark, model_folder),
+            lambda: self.id_table("posted_ids", posted),
+            lambda: self._history.initialise(posted.selectExpr(*CORE_COLUMNS)),
         )
-        self.results = self.append_table("results")
+        self.results = self.append_table("results", week_no("received_at"))
         self.alerts = self.append_table("alerts")
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return first_deliveries(arrivals)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new, history = not_posted(batch, self._posted), self._posted
-        if (earlier := self.results.read(batch_id)) is not None:
-            history = history.unionByName(earlier.selectExpr(*CORE_COLUMNS))
+        new = not_posted(first_deliveries(batch), self._posted_ids)
+        history = self._history.read(batch_id, self._history.partitions_of(new, TRAILING_WEEKS))
         features = self._statistics.apply(with_arrival_velocity(new, history), new)
-        judged = self.results.write(batch_id, self.judge(features, batch_id))
+        judged, _ = concurrently(
+            self.spark,
+            lambda: self.results.write(batch_id, self.judge(features, batch_id)),
+            lambda: self._history.write(batch_id, new.selectExpr(*CORE_COLUMNS)),
+        )
         self.alerts.write(batch_id, judged.where("combined_flag = 1"))
 
     def judge(self, features: DataFrame, batch_id: int) -> DataFrame:
@@ -72,8 +78,8 @@ class ForestRefresh(ForestScoring):
 
     Args:
         period: ``"week"``, ``"month"`` or ``"quarter"`` of arrival.
-        window_days: a refit learns from the deliveries of so many days.
-        min_rows: with fewer deliveries than this to learn from, the previous model stays.
+        window_days: a refit learns from the deliveries of so many days. If those are fewer than the
+            two that a tree needs, the previous model stays.
     """
 
     def __init__(
@@ -84,13 +90,12 @@ class ForestRefresh(ForestScoring):
         model_folder: str,
         period: str = "month",
         window_days: int = 30,
-        min_rows: int = 100,
     ) -> None:
         if period not in _PERIODS:
             raise SettingsError(f"period must be one of {_PERIODS}, got {period!r}")
         super().__init__(spark, folder, ledger_path, model_folder)
         self._period_start = f"trunc(date(received_at), '{period}')"
-        self._window, self._min_rows = timedelta(days=window_days), min_rows
+        self._window = timedelta(days=window_days)
         self._saved_model = model_folder
         self._published = Journal(spark, f"{self.folder}/published")
         self._current_period: date | None = None
@@ -120,12 +125,15 @@ class ForestRefresh(ForestScoring):
         self._current_period, self._version = start, version
 
     def _refit(self, start: date, features: DataFrame, batch_id: int) -> None:
-        if (earlier := self.results.read(batch_id)) is not None:
+        days = f"explode(sequence(date'{start - self._window}', date'{start}')) AS received_at"
+        weeks = self.results.partitions_of(self.spark.sql(f"SELECT {days}"))
+        if (earlier := self.results.read(batch_id, weeks)) is not None:
             features = features.unionByName(earlier.select(features.columns))
         recent = features.where(f"""
             received_at >= timestamp_ntz'{start - self._window}'
             AND received_at < timestamp_ntz'{start}'""")
-        if (n_recent := recent.count()) < self._min_rows:
+        if (n_recent := recent.count()) < 2:
+            log.warning("no refit for %s: only %d deliveries to learn from", start, n_recent)
             return
         detector = detect(recent, self._detector.settings, keep=()).detector
         scaler = Scaler.load(self.spark, self._saved_model)

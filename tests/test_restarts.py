@@ -3,15 +3,17 @@
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerwatch.plans import incremental
-from ledgerwatch.queries import feed, streams
+from ledgerwatch.queries import feed, streams, uploads
 from ledgerwatch.schema import SchemaError
 from ledgerwatch.streaming import alerts, monitors
+from ledgerwatch.streaming.intake import UploadIntake
 from ledgerwatch.streaming.job import StreamJob
-from tests import sample_tables
+from tests import brute_force, sample_tables
 from tests.sample_tables import FEED, NEW_YEAR, WEEK, delivery, transaction, write
 from tests.support import assert_same, frame, run_sql, stopping_after_its_work, values_of
 
@@ -72,6 +74,25 @@ def test_a_stopped_job_resumes_without_loss_or_repeats(resumed, sample_dir, job_
     assert_same(resumed[job_type].result(), run_sql(STATEMENTS[job_type], sample_dir))
 
 
+def test_a_stopped_intake_stores_every_file_once(spark, answers, sample_dir, tmp_path):
+    path = str(sample_dir / "csv_uploads.parquet")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        stopping_after_its_work(UploadIntake)(spark, tmp_path).replay(path, 2)
+    job = UploadIntake(spark, tmp_path)
+    assert_same(frame(job.replay(path, 2)), answers(uploads.stream_upload_intake))
+
+    texts = {row["upload_id"]: row["csv_text"] for row in sample_tables.uploads()}
+    checked = [(no, brute_force.check_file(text)["status"], text) for no, text in texts.items()]
+    set_aside = values_of(job.quarantine.read(), "upload_id", "reason", "csv_text", by="upload_id")
+    assert set_aside == [each for each in checked if each[1] != "ok"]
+    cleaned = pd.concat(
+        brute_force.cleaned(brute_force.typed_records(text)).assign(upload_id=no)
+        for no, status, text in checked
+        if status == "ok"
+    )
+    assert_same(frame(job.records.read()), cleaned.drop(columns="amount_zscore"))
+
+
 def test_corrections_may_come_in_any_order(spark, sample_dir, ledger_path, tmp_path):
     parts = cut_feed(300)[::-1]
     paths = [write(tmp_path / f"{no}.parquet", rows, FEED) for no, rows in enumerate(parts)]

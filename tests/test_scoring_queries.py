@@ -1,5 +1,7 @@
 """New deliveries judged by a saved model: as a batch, as a stream, and with refits on the way."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,8 @@ from ledgerwatch.queries import detection, features, feed, inputs, streams
 from ledgerwatch.schema import FEATURES, VELOCITY_COLUMNS
 from ledgerwatch.streaming.scoring import ForestRefresh
 from tests import brute_force, sample_tables
-from tests.support import assert_same, frame, run_sql, stopping_after_its_work
+from tests.sample_tables import transaction
+from tests.support import assert_same, frame, run_sql, stopping_after_its_work, values_of
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -81,3 +84,15 @@ def test_refits_depend_on_neither_cuts_nor_stops(spark, answers, sample_dir, led
     april, may = (rows[rows.model_version == version] for version in (0, 1))
     expected = brute_force.large_forest_scores(april[list(FEATURES)], may[list(FEATURES)])
     assert ((may.raw_score - expected).abs() < 0.05).mean() >= 0.99
+
+
+def test_two_deliveries_are_enough_for_a_refit(spark, sample_dir, ledger_path, tmp_path, caplog):
+    arrivals = [datetime(2024, month, 20) for month in (4, 4, 5, 6)]
+    rows = [
+        {**transaction(10**6 + no, amount=10.0 + no), "delivery_no": no, "received_at": arrival}
+        for no, arrival in enumerate(arrivals)
+    ]
+    feed_path = sample_tables.write(tmp_path / "feed", rows, sample_tables.FEED)
+    job = ForestRefresh(spark, tmp_path / "job", ledger_path, inputs.saved_model(spark, sample_dir))
+    assert values_of(job.replay(feed_path, 1), "model_version") == [0, 0, 1, 1]
+    assert "no refit for 2024-06-01: only 1 deliveries" in caplog.text
