@@ -120,6 +120,47 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(body, chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS gram
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (
+    SELECT doc_id, unnest([place, place + 1, place + 2]) AS covered
+    FROM windows WHERE gram IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1),
+counts AS (
+    SELECT *, len(words) AS n_words, len(lines) AS n_lines,
+           length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+           n_lines - len(list_distinct(lines)) AS n_dup_lines,
+           (SELECT count(DISTINCT covered) FROM repeated WHERE doc_id = texts.doc_id)
+               AS n_repeat_words,
+           len([word FOR word IN words IF lower(word) IN {quality.STOP_WORDS}]) AS n_stop_words,
+           len([line FOR line IN lines IF regexp_matches(line, '^\s*[-*•]\s')]) AS n_bullets,
+           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) AS n_trailing
+    FROM texts)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       concat_ws(',',
+           if(n_words < 50, 'n_words', NULL),
+           if(word_chars / greatest(n_words, 1) NOT BETWEEN 3 AND 12, 'mean_word_length', NULL),
+           if(5 * n_symbols > n_words, 'symbols_per_word', NULL),
+           if(10 * len(regexp_extract_all(body, '!')) > 3 * n_words, 'exclamations_per_word', NULL),
+           if(50 * n_stop_words < greatest(n_words, 1), 'stop_word_share', NULL),
+           if(2 * n_repeat_words > n_words, 'repeat_word_share', NULL),
+           if(2 * n_dup_lines > n_lines, 'dup_line_share', NULL),
+           if(10 * n_bullets > 9 * n_lines, 'bullet_line_share', NULL),
+           if(10 * n_trailing > 3 * n_lines, 'ellipsis_line_share', NULL)) AS failed_rules,
+       failed_rules = '' AS kept
+FROM counts"""
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names; the base columns count only the literal phrases."""
     found = licenses.find_notices(read_table(spark, data_dir))
