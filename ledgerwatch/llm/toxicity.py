@@ -23,7 +23,7 @@ from ledgerwatch.llm.tasks import Batches, in_slices, map_batches, map_texts, sh
 from ledgerwatch.sources import files
 from ledgerwatch.workspace import materialize
 
-GRAM_SIZES = range(4, 7)
+GRAM_SIZES = range(3, 7)
 
 # ASCII punctuation and white space all read as a space.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
@@ -58,7 +58,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_examples: int = 50_000,
         max_features: int = 2048,
-        penalty: float = 1.0,
+        penalty: float = 0.3,
     ) -> ToxicityModel:
         """Learn from the documents that have a label.
 
@@ -70,7 +70,7 @@ class ToxicityModel:
             labels: ``doc_id`` and ``toxic``, 0 or 1.
             max_examples: bound on the labelled documents used, which are chosen by a hash.
             max_features: bound on the n-grams; those that best tell the labels apart are taken.
-            penalty: the weight of the squared coefficients in the loss.
+            penalty: the weight in the loss of the coefficients and of half their squares.
         """
         examples = _examples(docs, labels, max_examples)
         n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
