@@ -40,8 +40,10 @@ class Vocabulary:
         }
         scores = {piece: score for piece, score in given.items() if b" " not in piece[1:]}
         if all(score.is_integer() for score in scores.values()):
-            scores = {piece: -np.log1p(min(abs(rank), len(given))) for piece, rank in scores.items()}
-        scores = dict.fromkeys((bytes([byte]) for byte in range(256)), min(scores.values())) | scores
+            ranks = np.minimum(np.abs(list(scores.values())), len(given))
+            scores = dict(zip(scores, -np.log1p(ranks), strict=True))
+        single_bytes = (bytes([byte]) for byte in range(256))
+        scores = dict.fromkeys(single_bytes, min(scores.values())) | scores
         total = np.logaddexp.reduce(list(scores.values()))
         return cls({piece: score - total for piece, score in scores.items()})
 

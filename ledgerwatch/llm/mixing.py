@@ -33,8 +33,8 @@ _KNOTS = """CASE WHEN exists(schedule, w -> w IS NULL OR w < 0 OR w >= double('i
                  THEN raise_error('the weights of a schedule must be finite and not negative')
                  WHEN size(schedule) > 1 THEN schedule
                  ELSE array_repeat(coalesce(get(schedule, 0), 0D), 2) END"""
-_AREAS = """aggregate(sequence(1, size(knots) - 1), array(0D),
-                      (areas, i) -> array_append(areas, areas[i - 1] + (knots[i - 1] + knots[i]) / 2))"""
+_AREAS = """aggregate(sequence(1, size(knots) - 1), array(0D), (areas, i) ->
+                      array_append(areas, areas[i - 1] + (knots[i - 1] + knots[i]) / 2))"""
 
 
 @dataclass(frozen=True)

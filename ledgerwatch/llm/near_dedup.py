@@ -53,7 +53,8 @@ class Similarity:
     crowd: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_slots) < 1:
+        sizes = self.shingle_words, self.n_bands, self.band_slots
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise SettingsError("the threshold must lie in (0, 1], and all sizes must be positive")
 
 
@@ -83,9 +84,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     own = "struct(doc_id IS NULL AS unnamed, doc_id, digest) AS own"
     classed = _with_root(nodes, roots).selectExpr("digest", "root", own)
-    heads = classed.join(roots, "root", "semi").groupBy("root").agg(F.expr("min(own) AS head"))
-    headed = classed.join(lookup(heads), "root", "left")
-    by_digest = lookup(headed.selectExpr("digest", "coalesce(head, own) AS head"))
+    heads = materialize(classed.groupBy("root").agg(F.expr("min(own) AS head")))
+    by_digest = classed.join(heads, "root").select("digest", "head")
     return sketches.join(by_digest, "digest").selectExpr(
         "doc_id",
         "digest",

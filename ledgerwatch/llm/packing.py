@@ -50,7 +50,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
             piece = spans(np.zeros_like(n_pieces), n_pieces)
             start = piece * capacity
             bounds = np.append(offsets[owner] + start, len(ids))
-            yield [batch["doc_id"].take(owner), piece, start, np.diff(bounds), binaries(ids, bounds)]
+            doc_id = batch["doc_id"].take(owner)
+            yield [doc_id, piece, start, np.diff(bounds), binaries(ids, bounds)]
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -223,8 +224,9 @@ def _places(patterns: list[Pattern]) -> pa.Table:
     for lengths, n_sequences in patterns:
         offset = 0
         for length, each in Counter(lengths).items():
-            rows.append((length, n_placed[length], each * n_sequences, each, first_sequence, offset))
-            n_placed[length] += each * n_sequences
+            n_pieces = each * n_sequences
+            rows.append((length, n_placed[length], n_pieces, each, first_sequence, offset))
+            n_placed[length] += n_pieces
             offset += each * length
         first_sequence += n_sequences
     columns = np.array(rows, np.int64).reshape(-1, len(_PLACE_COLUMNS)).T

@@ -143,7 +143,7 @@ counts AS (
                AS n_repeat_words,
            len([word FOR word IN words IF lower(word) IN {quality.STOP_WORDS}]) AS n_stop_words,
            len([line FOR line IN lines IF regexp_matches(line, '^\s*[-*•]\s')]) AS n_bullets,
-           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) AS n_trailing
+           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) AS n_cut_off
     FROM texts)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
@@ -156,7 +156,7 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
            if(2 * n_repeat_words > n_words, 'repeat_word_share', NULL),
            if(2 * n_dup_lines > n_lines, 'dup_line_share', NULL),
            if(10 * n_bullets > 9 * n_lines, 'bullet_line_share', NULL),
-           if(10 * n_trailing > 3 * n_lines, 'ellipsis_line_share', NULL)) AS failed_rules,
+           if(10 * n_cut_off > 3 * n_lines, 'ellipsis_line_share', NULL)) AS failed_rules,
        failed_rules = '' AS kept
 FROM counts"""
 

@@ -68,7 +68,8 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     places = manifest.groupBy("doc_id", "digest", "shard").agg(F.expr("min(slot) AS slot"))
     keyed = boxed(docs.drop("shard"), "doc_id", f"{DIGEST} AS digest")
     placed = join_with_nulls(keyed, lookup(places), ["doc_id", "digest"])
-    placed.orderBy("shard", "slot").select("row.*", "shard").write.parquet(path, partitionBy="shard")
+    in_order = placed.orderBy("shard", "slot").select("row.*", "shard")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 class _Line:

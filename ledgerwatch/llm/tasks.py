@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -24,6 +25,7 @@ BATCH_BYTES = 2 * 2**20
 
 _PACKAGE = __name__.partition(".")[0]
 _supplied_applications: set[str] = set()
+_supply_lock = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -71,16 +73,17 @@ def in_slices(batches: Batches, column: str = "text", n_bytes: int = BATCH_BYTES
 def ship_package(spark: SparkSession) -> None:
     """Send this library's source to the executors, once, so that it need not be installed there."""
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    path = f"{run_folder(spark)}/{_PACKAGE}-source.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)
+    with _supply_lock:
+        if context.applicationId in _supplied_applications:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
+                archive.writestr(name, source)
+        path = f"{run_folder(spark)}/{_PACKAGE}-source.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _supplied_applications.add(context.applicationId)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

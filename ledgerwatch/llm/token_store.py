@@ -7,12 +7,14 @@ where each task's part of the token stream begins; it is written last and marks
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import binaries, offsets_of, run_starts
 from ledgerwatch.llm.grammar import Grammar
@@ -40,6 +42,7 @@ class TokenStore:
         starts = files.read_json(spark, f"{path}/manifest.json")["part_starts"]
         shards = _read_shards(spark, path)
         self._shards = shards.withColumn("start", shards["offset"] + entry_of(starts, "part"))
+        self._part_starts: list[int] = starts
         self.n_tokens: int = starts[-1]
 
     @classmethod
@@ -49,7 +52,7 @@ class TokenStore:
         """Encode whole texts, each followed by ``end_id``, into a store that must not exist yet.
 
         A null or empty text is its end id alone. Null ids come first, rows with equal ids follow
-        in the order of their texts, and no rows make an empty store.
+        in the order of their texts' CRC-32, and no rows make an empty store.
 
         Args:
             shard_tokens: about how many tokens share a grammar. No document is divided.
@@ -64,13 +67,18 @@ class TokenStore:
                 firsts = run_starts(offsets[:-1] // shard_tokens)
                 for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=True):
                     own = ids[offsets[first] : offsets[end]]
-                    index = batch["doc_id"][first:end].to_pylist(), np.diff(offsets[first : end + 1])
+                    index = batch["doc_id"][first:end].to_pylist(), np.diff(offsets)[first:end]
                     shard = n_written, len(own), *index, *Grammar.compress(own).to_bytes()
                     yield [[value] for value in shard]
                     n_written += len(own)
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        # The split that a row came from breaks ties, so that even one much repeated row is spread.
+        ordered = (
+            texts.select("*", F.crc32("text").alias("crc"), F.spark_partition_id().alias("split"))
+            .repartitionByRange("doc_id", "crc", "split")
+            .sortWithinPartitions("doc_id", "crc", "text")
+        )
         shards = map_batches(ordered, compress, _SHARD).selectExpr("spark_partition_id() part", "*")
         shards.write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
 
@@ -91,9 +99,11 @@ class TokenStore:
                 lengths = shard["doc_lengths"].values
                 offsets = offsets_of(lengths.to_numpy())
                 starts = shard["start"].as_py() + offsets[:-1]
-                yield [shard["doc_ids"].values, starts, lengths, binaries(grammar.decode(), offsets)]
+                ids = binaries(grammar.decode(), offsets)
+                yield [shard["doc_ids"].values, starts, lengths, ids]
 
-        return map_batches(self._shards, decode, "doc_id long, start long, n_tokens long, ids binary")
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        return map_batches(self._shards, decode, schema)
 
     def window(self, start: int, stop: int) -> DataFrame:
         """Decode only tokens ``start`` up to ``stop``: ``start`` and ``ids`` per shard touched."""
@@ -104,7 +114,10 @@ class TokenStore:
                 first = max(start, origin)
                 yield [[first], [grammar.decode(first - origin, stop - origin).tobytes()]]
 
-        touched = self._shards.filter(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+        # By the statistics of this stored column, the files of all other parts are skipped.
+        parts = bisect_right(self._part_starts, start) - 1, bisect_left(self._part_starts, stop) - 1
+        nearby = self._shards.filter(F.col("part").between(*parts))
+        touched = nearby.filter(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
         return map_batches(touched, decode, "start long, ids binary")
 
 

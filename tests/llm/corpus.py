@@ -28,8 +28,9 @@ LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
 # Names that the operators use for results and working columns.
-CLASHING = """row start length size score kept digest shard slot position epoch rank count node words
-              body c ids piece offset toxic matches serial target _slice _other_doc_id""".split()
+CLASHING = """row start length size score kept digest shard slot position epoch rank count node c
+              words body ids piece offset toxic matches serial target _slice _other_doc_id
+           """.split()
 INSULTS = ("grumbleworm", "vexpoodle", "zorkface")
 
 _SYLLABLES = ("ka", "lo", "mi", "ren", "tas", "ul", "ven", "dor", "é", "sha")

@@ -82,7 +82,8 @@ def test_odd_documents_score_alike_however_many_words_are_broadcast(spark, vocab
 
 
 def test_learning_makes_unseen_prose_likelier_and_gibberish_less_so(spark, vocabulary):
-    training, unseen = numbered(spark, [prose(0, 30_000)]), numbered(spark, [prose(1), "qz7 " * 120])
+    training = numbered(spark, [prose(0, 30_000)])
+    unseen = numbered(spark, [prose(1), "qz7 " * 120])
     (before, noise_before), (after, noise_after) = (
         values_of(LanguageModel.fit(training, vocabulary, n).score(unseen), "score", by="doc_id")
         for n in (0, 2)

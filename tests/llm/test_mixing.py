@@ -22,7 +22,8 @@ def shared_out(docs):
     weights, targets = {name: no % 3 + 1 for no, name in enumerate(names)}, {}
     while True:
         level = (sizes.total() - sum(targets.values())) / sum(weights.values())
-        above = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        caps = {name: 3 * sizes[name] for name in weights}
+        above = {name: cap for name, cap in caps.items() if level * weights[name] > cap}
         if not above:
             return targets | {name: level * weight for name, weight in weights.items()}
         targets |= above

@@ -62,7 +62,8 @@ def test_signatures_estimate_the_exact_index_of_weighted_shingles():
     first, second = probminhash.signatures(shingles, weights, offsets, 20_000)
     assert (first == second).mean() == pytest.approx(exact, abs=0.01)
     wins = [(first == shingle).mean() for shingle in shingles[: offsets[1]]]
-    np.testing.assert_allclose(wins, weights[: offsets[1]] / weights[: offsets[1]].sum(), atol=0.005)
+    own = weights[: offsets[1]]
+    np.testing.assert_allclose(wins, own / own.sum(), atol=0.005)
 
 
 def test_stopping_early_and_other_texts_change_no_signature(monkeypatch):
@@ -100,7 +101,8 @@ def test_crowds_cost_a_few_comparisons_per_text(spark, monkeypatch):
 
 
 def test_one_row_of_each_odd_class_stays_as_it_is(spark):
-    near = [(None, changed(prose(27), [5], 0), None), (50, changed(prose(23, 30_000), [9], 0), None)]
+    originals = {None: prose(27), 50: prose(23, 30_000)}
+    near = [(no, changed(text, [5], 0), None) for no, text in originals.items()]
     docs = documents(spark, odd_docs() + near)
     gone = {(21, ""), (None, None), (26, prose(3, 111))}
     expected = [doc for doc in dict.fromkeys(odd_docs()) if doc[:2] not in gone]
@@ -113,5 +115,6 @@ def test_no_documents_give_no_classes(spark):
 
 def test_a_long_path_is_one_component(spark):
     path = Random(0).sample(range(1, 121), 120)
-    links = spark.createDataFrame([*pairwise(path), (300, 200), (200, 300), (7, 7)], "a long, b long")
+    pairs = [*pairwise(path), (300, 200), (200, 300), (7, 7)]
+    links = spark.createDataFrame(pairs, "a long, b long")
     assert dict(component_roots(links).collect()) == dict.fromkeys(range(2, 121), 1) | {300: 200}

@@ -40,7 +40,8 @@ def assert_gapless(packed, capacity):
 @given(st.lists(st.integers(1, 30), max_size=80))
 def test_a_plan_places_every_piece_once(lengths):
     plan = packing.plan_patterns(Counter(lengths), 30)
-    assert sorted(length for pattern, times in plan for length in pattern * times) == sorted(lengths)
+    placed = Counter(length for pattern, times in plan for length in pattern * times)
+    assert placed == Counter(lengths)
     assert all(sum(pattern) <= 30 and times > 0 for pattern, times in plan)
     assert n_sequences(lengths, 30) <= best_fit_decreasing(lengths, 30)
 

@@ -100,7 +100,7 @@ def test_license_notices(results, docs):
         expected.append((no, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
     assert_same(found.iloc[:, :6], pd.DataFrame(expected, columns=found.columns[:6]))
     labels = by_id(found).labels
-    for label, line in [("mit", "MIT License"), ("apache", "Apache License"), ("gpl", "GNU General")]:
+    for label, line in {"mit": "MIT License", "apache": "Apache License", "gpl": "GNU Gen"}.items():
         assert labels.str.contains(label).equals(docs.text.str.contains(line))
 
 
@@ -121,13 +121,15 @@ def test_lattice_scores(results, docs):
 
 
 def test_toxicity_scores(results, folder):
-    scores = by_id(results(queries.toxicity_scores).merge(pd.read_parquet(folder / "labels.parquet")))
+    labels = pd.read_parquet(folder / "labels.parquet")
+    scores = by_id(results(queries.toxicity_scores).merge(labels))
     assert (scores.held_out == (folds(scores) == 0)).all()
     assert (scores.predicted == scores.toxic)[scores.held_out].mean() > 0.95
 
 
 def test_nearest_neighbours(results, folder):
-    points = np.stack(pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding)
+    table = pd.read_parquet(folder / "embeddings.parquet")
+    points = np.stack(table.sort_values("vec_id").embedding)
     found = results(queries.nearest_neighbours)
     assert sorted(set(found.query_id)) == list(range(0, len(points), 20))
     assert recall_of(found, points, 20) >= 0.9

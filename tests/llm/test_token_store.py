@@ -58,7 +58,7 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path):
         for doc, own, start in zip(in_order, ids, starts, strict=False)
     ]
     store, stream = TokenStore(spark, tmp_path), sum(ids, [])
-    assert values_of(store.documents(), "doc_id", "start", "n_tokens", "ids", by="start") == expected
+    assert sorted(store.documents().collect(), key=lambda row: row.start) == expected
     assert store.n_tokens == len(stream)
     for start, stop in [(0, 1), (333, 9000), (40_000, 40_003), (len(stream) - 2, 10**12), (7, 7)]:
         parts = values_of(store.window(start, stop), "ids", by="start")
