@@ -3,10 +3,10 @@
 Equal texts become one node before anything is compared. Nodes that share a band are candidates,
 and a class is a connected component of the candidates whose exact similarity reaches the threshold.
 
-A bucket of a few nodes yields its candidates directly. A crowded one, be it of thousands of near
-copies or of unrelated texts around one passage, is never expanded into pairs. Its nodes are indexed
-by their rarest shingles, compared with one pivot per shingle, and afterwards only with nodes that
-are still in another class. That separates no two nodes that comparing all of them would join.
+No bucket is expanded into its pairs. Its nodes are compared with one pivot, and afterwards only
+with nodes that are still in another class. Crowded buckets, be they of thousands of near copies or
+of unrelated texts around one passage, first give way to buckets by rare shingles, whose bounds rule
+out most pairs unseen. None of this separates two nodes that comparing all pairs would join.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ from ledgerwatch.workspace import materialize
 _IDENTITY = ("doc_id", f"{DIGEST} AS digest")
 # Sums of doubles must not push a pair that is exactly at the threshold below it.
 _ROUNDING = 1e-9
+# A rest that rules out no partner; see _by_rare_shingles.
+_ANYTHING = "struct(1D AS total, 1L AS n, 0D AS excess) AS rest"
+_RATIO = "rest.total / (rest.n + rest.excess)"
 
 
 @dataclass(frozen=True)
@@ -109,15 +112,14 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     """The components of the verified links between nodes."""
     members = materialize(_shared(nodes.selectExpr("node", "explode(buckets) AS bucket")))
     sets = _shingle_sets(docs, nodes.join(members, "node", "semi"), similarity)
-    few = members.filter(f"n < {similarity.crowd}").select("bucket", "node")
-    direct = few.toDF("bucket", "a").join(few.toDF("bucket", "b"), "bucket").filter("a > b")
+    few = members.filter(f"n < {similarity.crowd}").selectExpr("bucket", "node", _ANYTHING)
     crowded = sets.join(members.filter(f"n >= {similarity.crowd}"), "node", "semi")
-    leeway = 1 / similarity.threshold - 1 + _ROUNDING
-    index = _rare_shingle_index(crowded, leeway)
+    limit = 1 + 1 / similarity.threshold + 10 * _ROUNDING
+    index = _with_pivots(materialize(few.union(_by_rare_shingles(crowded, limit))), limit)
 
-    with_pivots = index.filter("node != pivot").selectExpr("node AS a", "pivot AS b")
-    roots = component_roots(_verified(direct.drop("bucket").union(with_pivots), sets, similarity))
-    remaining = materialize(_pairs_across_classes(index, roots, leeway))
+    hopeful = index.filter(f"node != pivot AND {_may_match('rest', 'pivot_rest', limit)}")
+    roots = component_roots(_verified(hopeful.selectExpr("node a", "pivot b"), sets, similarity))
+    remaining = materialize(_pairs_across_classes(index, roots, limit))
     if remaining.isEmpty() or (links := _verified(remaining, sets, similarity)).isEmpty():
         return roots
     return component_roots(links.union(roots))
@@ -144,41 +146,60 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) ->
     return materialize(map_texts(texts, lists, schema, ["node"]))
 
 
-def _rare_shingle_index(sets: DataFrame, leeway: float) -> DataFrame:
+def _by_rare_shingles(sets: DataFrame, limit: float) -> DataFrame:
     """List the nodes under those of their shingles (``bucket``) that can be a pair's rarest.
 
-    A node's ``slack`` at a shingle is the weight of its rarer shingles over that of the rest. Two
-    nodes that share none of the rarer ones are at most 1 / (1 + both slacks) alike, so the slacks
-    of near copies add up to at most ``leeway``. A bucket's ``pivot`` is its node of least slack.
+    A pair can then share only the ``rest``: this shingle and the more common ones. Those are ``n``
+    shingles that weigh ``n + excess``, out of the node's ``total``.
     """
     total = "aggregate(weights, 0D, (total, weight) -> total + weight) AS total"
     entries = sets.selectExpr("*", total).selectExpr(
         "node", "total", "inline(arrays_zip(shingles, weights)) AS (bucket, weight)"
     )
-    rest = f"sum(weight) {so_far(['node'], ['n DESC', 'bucket'])}"
-    slacks = _shared(entries).selectExpr("bucket", "node", f"total / {rest} - 1 AS slack")
-    listed = materialize(slacks.filter(f"slack <= {leeway}D"))
-    pivots = listed.groupBy("bucket").agg(F.expr("min(struct(slack, node)) best"), F.count("*"))
+    onwards = so_far(["node"], ["n DESC", "bucket"])
+    rest = f"struct(total, count(*) {onwards} AS n, sum(weight - 1) {onwards} AS excess) AS rest"
+    return _shared(entries).selectExpr("bucket", "node", rest).filter(f"{_RATIO} + 1 <= {limit}D")
+
+
+def _with_pivots(listed: DataFrame, limit: float) -> DataFrame:
+    """The entries that could have a partner; a ``pivot`` has the most of its weight in its rest."""
+    buckets = listed.groupBy("bucket").agg(
+        F.expr(f"min(struct({_RATIO} AS ratio, node, rest)) AS best"),
+        F.expr("min(rest.total) AS least_total"),
+        F.expr("max(rest.excess) AS most_excess"),
+        F.expr("count(*) AS size"),
+    )
+    best_partner = "greatest(best.ratio, least_total / (rest.n + most_excess))"
     return (
-        listed.join(lookup(pivots.filter("`count(1)` > 1").select("bucket", "best")), "bucket")
-        .filter(f"slack + best.slack <= {leeway}D")
-        .selectExpr("bucket", "node", "slack", "best.node AS pivot")
+        listed.join(lookup(buckets.filter("size > 1")), "bucket")
+        .filter(f"{_RATIO} + {best_partner} <= {limit}D")
+        .selectExpr("bucket", "node", "rest", "best.node AS pivot", "best.rest AS pivot_rest")
     )
 
 
-def _pairs_across_classes(index: DataFrame, roots: DataFrame, leeway: float) -> DataFrame:
+def _may_match(one: str, other: str, limit: float) -> str:
+    """Whether two nodes could reach the threshold if they shared as much of their rests as can be.
+
+    If they share the parts 1 / p and 1 / q of their weights, the index is at most 1 / (p + q - 1).
+    """
+    shared = f"least({one}.n, {other}.n)"
+    p, q = (f"{rest}.total / ({shared} + {rest}.excess)" for rest in (one, other))
+    return f"{p} + {q} <= {limit}D"
+
+
+def _pairs_across_classes(index: DataFrame, roots: DataFrame, limit: float) -> DataFrame:
     """The pairs that could still join two classes; one of each is outside its pivot's class."""
     roots = lookup(roots)
     classed = _with_root(index, roots)
     outsiders = (
         classed.join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
         .filter("root != coalesce(pivot_root, pivot)")
-        .selectExpr("bucket", "node AS other", "root AS other_root", "slack AS other_slack")
+        .selectExpr("bucket", "node AS other", "root AS other_root", "rest AS other_rest")
     )
     return (
         classed.filter("node != pivot")
         .join(outsiders, "bucket")
-        .filter(f"root != other_root AND slack + other_slack <= {leeway}D")
+        .filter(f"root != other_root AND {_may_match('rest', 'other_rest', limit)}")
         .selectExpr("greatest(node, other) AS a", "least(node, other) AS b")
         .distinct()
     )
