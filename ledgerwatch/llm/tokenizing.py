@@ -2,13 +2,15 @@
 
 The library needs about a second per megabyte, nearly all of it for words that it has seen before.
 So texts are cut where its own pre-tokenizer would cut, and only unseen fragments are passed to it.
+Of those, plain words go straight to its model, which skips most of the bookkeeping.
 """
 
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from functools import cached_property
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm.arrays import binaries, flat, offsets_of
+from ledgerwatch.llm.arrays import binaries, flat
 
 ID = np.dtype("<u4")
 TEXT_BYTES = 8 * 2**20
 
 _MEMO_BYTES = 64 * 2**20
-_FRAGMENTS_PER_CALL = 256
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = "One, two.\nIt's  3.5 café,\n\n  words.and,more \n x  y... (z)"
 
 
@@ -61,20 +63,22 @@ class Encoder:
         unseen = wanted.filter(places < 0)
         places[places < 0] = len(self._ids) + np.arange(len(unseen))
         self._fragments = pa.concat_arrays([self._fragments, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(unseen)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(unseen, self._ignores_cuts)])
         return self._ids.take(places)
 
-    def _tokenize(self, fragments: pa.BinaryArray) -> pa.BinaryArray:
-        ids, sizes = [np.empty(0, ID)], []
-        for texts in batched(fragments.cast(pa.string()).to_pylist(), _FRAGMENTS_PER_CALL):
-            lists = self._plain(texts)
-            ids.append(np.fromiter(chain.from_iterable(lists), ID))
-            sizes += map(len, lists)
-        return binaries(np.concatenate(ids), offsets_of(sizes))
-
-    def _plain(self, texts: tuple[str, ...]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _tokenize(self, fragments: pa.BinaryArray, by_words: bool) -> pa.BinaryArray:
+        texts = fragments.cast(pa.string())
+        are_words = pc.and_(pc.match_substring_regex(texts, f"^ ?[{_LETTERS}]+$"), by_words)
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, offsets = array("I"), array("q", [0])
+        for text, is_word in zip(np.asarray(texts), np.asarray(are_words), strict=True):
+            if is_word:
+                ids.fromlist([token.id for token in merge(text.translate(spelling))])
+            else:
+                (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+                ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+        return binaries(np.array(ids, ID), np.array(offsets))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,16 +89,31 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the model gets to see of each letter, and of the space before a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelt(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer is not None else text
+            parts = splitter.pre_tokenize_str(text) if splitter is not None else [(text, None)]
+            return "".join(part for part, _ in parts)
+
+        return str.maketrans({" ": spelt(" a")[:-1], **{each: spelt(each) for each in _LETTERS}})
+
     @cached_property
     def _ignores_cuts(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.isalpha() or set(token.content) & set(" \n.,") for token in added):
+            return False
         data, bounds = flat(pa.array([_PROBE]))
-        fragments = binaries(data, _cuts(data, bounds)).cast(pa.string()).to_pylist()
-        whole, *parts = self._plain((_PROBE, *fragments))
-        return whole == list(chain.from_iterable(parts))
+        whole = self._tokenize(binaries(data, bounds), by_words=False)
+        in_parts = self._tokenize(binaries(data, _cuts(data, bounds)), by_words=True)
+        return np.array_equal(flat(whole)[0], flat(in_parts)[0])
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, before the last blank ahead of a word, and before a word's . or ,"""
+    """Cut between texts, before the last blank ahead of a word, and at its full stop or comma."""
     before, after = data[:-1], data[1:]
     # In UTF-8, white space outside ASCII begins with C2, E1, E2 or E3.
     word_follows = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
