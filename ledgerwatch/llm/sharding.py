@@ -49,7 +49,8 @@ def assign_shards(docs: DataFrame, n_shards: int, probes: int = 512) -> DataFram
     groups = sized.groupBy("digest").agg(F.expr("min(doc_id) first_id"), F.expr("sum(size) weight"))
     oversized_first = f"if(weight > {total // n_shards}L, -weight, 0)"
     order = [oversized_first, "first_id", "digest", "doc_id"]
-    grouped = sized.join(lookup(groups), "digest")
+    # Stored, the groups get a plain shuffle, and Spark can split the partition of a huge one.
+    grouped = sized.join(materialize(groups), "digest")
     placed = materialize(with_totals_before(grouped, order, first_byte="size", row_no="1"))
 
     line = _Line(placed, total, probes)
