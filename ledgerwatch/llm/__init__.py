@@ -1,6 +1,6 @@
 """Prepare text corpora for training language models: filter, score, mix, pack and search.
 
-The operators read the columns ``doc_id`` and ``text`` unless they say otherwise, and take a null
-text as empty. Other columns are ignored whatever their names; the operators that return documents
-give them back unchanged.
+The operators read the columns ``doc_id`` and ``text`` unless they say otherwise. They take a null
+text as empty, and bytes that are not UTF-8 as replacement characters. Other columns are ignored
+whatever their names; the operators that return documents give them back unchanged.
 """

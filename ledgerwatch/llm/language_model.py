@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import Words, offsets_of
 from ledgerwatch.llm.lattice import Lattice, Vocabulary
-from ledgerwatch.llm.tables import TEXT, number
+from ledgerwatch.llm.tables import TEXT, nth_largest, number
 from ledgerwatch.llm.tasks import BATCH_BYTES, Batches, in_slices, map_batches, map_texts
 from ledgerwatch.workspace import materialize
 
@@ -111,9 +111,7 @@ class LanguageModel:
     def _common_words(self, limit: int) -> pa.Table:
         """The short words above the lowest count that leaves at most ``limit`` of them."""
         short = self.word_counts.filter(f"octet_length(word) <= {_COMMON_WORD_BYTES}")
-        tally = short.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).toArrow()
-        too_many = np.cumsum(tally["count"].to_numpy()) > limit
-        return short.filter(f"n > {tally['n'].to_numpy()[too_many].max(initial=0)}").toArrow()
+        return short.filter(F.col("n") > (nth_largest(short, "n", limit + 1) or 0)).toArrow()
 
 
 class _Scorer:

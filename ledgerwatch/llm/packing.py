@@ -6,7 +6,8 @@ has at most ``capacity`` entries for any corpus, and the pieces then queue up fo
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -203,19 +204,17 @@ class _Stock:
 
 def _best_fit(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Longest first, put pieces into the fullest sequences that have room; equal ones in bulk."""
-    by_gap: dict[int, list[Pattern]] = defaultdict(list)
-    by_gap[capacity].append(((), sum(histogram.values())))
+    by_gap = [(capacity, (), sum(histogram.values()))]
     for length, n_left in sorted(histogram.items(), reverse=True):
         while n_left:
-            gap = next(gap for gap in range(length, capacity + 1) if by_gap.get(gap))
-            held, n_open = by_gap[gap].pop()
+            gap, held, n_open = by_gap.pop(bisect_left(by_gap, (length,)))
             each = min(gap // length, n_left)
             n_used = min(n_open, n_left // each)
-            by_gap[gap - each * length].append((held + (length,) * each, n_used))
+            insort(by_gap, (gap - each * length, held + (length,) * each, n_used))
             if n_used < n_open:
-                by_gap[gap].append((held, n_open - n_used))
+                insort(by_gap, (gap, held, n_open - n_used))
             n_left -= each * n_used
-    return [pattern for patterns in by_gap.values() for pattern in patterns if pattern[0]]
+    return [(held, n_sequences) for _, held, n_sequences in by_gap if held]
 
 
 def _places(patterns: list[Pattern]) -> pa.Table:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.running import so_far
 from ledgerwatch.workspace import Lookup, materialize
 
-TEXT = "coalesce(string(text), '')"
+TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 WORD = r"r'[^\x20\x09-\x0D]+'"
 # Texts count as equal if these 128 bits are.
 DIGEST = f"substr(unhex(sha2({TEXT}, 256)), 1, 16)"
@@ -51,6 +51,13 @@ def number(value: int | float) -> str:
     return f"{value}L" if isinstance(value, int) else f"{float(value)!r}D"
 
 
+def nth_largest(rows: DataFrame, column: str, n: int) -> int | float | None:
+    """The value that comes n-th from the top, or ``None``; only distinct values are gathered."""
+    tally = rows.groupBy(column).count().orderBy(F.desc(column)).limit(n).collect()
+    reached = accumulate(row["count"] for row in tally)
+    return next((row[0] for row, n_rows in zip(tally, reached, strict=True) if n_rows >= n), None)
+
+
 def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: str) -> DataFrame:
     """Add, under each given name, the sum of that amount over all rows earlier in the order.
 

@@ -58,6 +58,11 @@ def test_spans_point_into_the_original_at_the_end_of_a_long_text(spark):
     assert text[match.start : match.end] == match.passage == "under the  (Apahce) LICENSE"
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), ' CC BY') AS text")
+    assert find_notices(docs).selectExpr("n_words", "matches.start").first() == (3, [2])
+
+
 def test_no_documents_give_no_findings(spark):
     assert find_notices(documents(spark, [])).isEmpty()
 

@@ -1,5 +1,6 @@
 """Grammars and stores give back exactly the ids that went in."""
 
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +22,11 @@ def write(spark, docs, path):
     return TokenStore.write(documents(spark, docs), path, tokenizer_file(TOKENIZER), 2, 500)
 
 
+def place_of(doc):
+    no, text, _ = doc
+    return no is not None, no, zlib.crc32((text or "").encode())
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 1, 1, 70_000]), min_size=1, max_size=300), st.data())
 def test_any_range_of_any_ids_decodes(ids, data):
@@ -50,7 +56,7 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path):
     write(session, odd_docs(), tmp_path)
     assert len(list(tmp_path.glob("shards/*.parquet"))) > 3
 
-    in_order = sorted(odd_docs(), key=lambda doc: (doc[0] is not None, doc[0], doc[1] or ""))
+    in_order = sorted(odd_docs(), key=place_of)
     ids = [plain_ids(TOKENIZER, text, 2) for _, text, _ in in_order]
     starts = accumulate(map(len, ids), initial=0)
     expected = [
