@@ -17,17 +17,19 @@ from ledgerwatch.plans import (
     dashboard,
     detect,
     features,
+    foreign,
     incremental,
     ingest,
     phases,
     prepare,
     reports,
+    retrain,
     scoring,
 )
 from ledgerwatch.queries.catalogue import QUERIES
 from ledgerwatch.schema import FEATURES, SchemaError, require_columns
 from ledgerwatch.session import command_line_session
-from ledgerwatch.settings import DEFAULTS, Settings, SettingsError
+from ledgerwatch.settings import DEFAULTS, USUAL_LENGTHS, ListLengths, Settings, SettingsError
 from ledgerwatch.sources.batch_tables import tables_in
 from ledgerwatch.sources.csv_files import write_csv
 from ledgerwatch.sources.exports import Export
@@ -60,10 +62,28 @@ STREAM_JOBS = {
     "uploads": (intake.UploadIntake, []),
 }
 
+_PATTERN: Arguments = {
+    "--timestamp-pattern": {"help": "a Spark datetime pattern for the dates, such as dd.MM.yyyy"},
+}
 _EXPORT: Arguments = {
     "export": {"help": "a CSV file, a folder of CSV files, or a Parquet table of text columns"},
-    "--timestamp-pattern": {"help": "a Spark datetime pattern, unless yyyy-MM-dd HH:mm:ss"},
-    "--splittable": {"action": "store_true", "help": "no field holds a line break"},
+    **_PATTERN,
+}
+_TOP: Arguments = {
+    "--top-anomalies": {
+        "dest": "anomalies",
+        "type": int,
+        "default": USUAL_LENGTHS.anomalies,
+        "help": "how many of the most anomalous transactions are listed (default: %(default)s)",
+    },
+}
+_LOCATIONS: Arguments = {
+    "--top-locations": {
+        "dest": "locations",
+        "type": int,
+        "default": USUAL_LENGTHS.locations,
+        "help": "how many locations the chart shows (default: %(default)s)",
+    },
 }
 _LIMITS: Arguments = {
     "--contamination": {
@@ -130,18 +150,22 @@ def _command(name: str, arguments: Arguments) -> Callable[[Command], Command]:
 
 
 def _export(args: Namespace) -> Export:
-    return Export(args.export, args.timestamp_pattern, multiline=not args.splittable)
+    return Export(args.export, args.timestamp_pattern)
+
 
+def _settings[T](args: Namespace, kind: type[T] = Settings) -> T:
+    given = (field.name for field in fields(kind) if field.name in args)
+    return kind(**{name: getattr(args, name) for name in given})
 
-def _settings(args: Namespace) -> Settings:
-    given = (field.name for field in fields(Settings) if field.name in args)
-    return Settings(**{name: getattr(args, name) for name in given})
 
+_ONLY: Arguments = {"--only": {"choices": phases.PHASES}}
 
-@_command("run", _EXPORT | _OUTPUT | _LIMITS | _NIGHT | {"--only": {"choices": phases.PHASES}})
+
+@_command("run", _EXPORT | _OUTPUT | _LIMITS | _NIGHT | _TOP | _LOCATIONS | _ONLY)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run all phases on a raw export, skipping those that are finished."""
-    phases.run(spark, _export(args), args.output, _settings(args), args.only)
+    lengths = _settings(args, ListLengths)
+    phases.run(spark, _export(args), args.output, _settings(args), args.only, lengths)
 
 
 @_command("profile", _EXPORT)
@@ -172,13 +196,13 @@ def _features(spark: SparkSession, args: Namespace) -> None:
 @_command("detect", _LEDGER | _OUTPUT | _LIMITS | _NIGHT)
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Give every transaction a risk level; save features, model and results."""
-    detect.run(spark, args.ledger, args.output, _settings(args))
+    detect.run(spark, args.ledger, args.output, _settings(args), _settings(args, ListLengths))
 
 
 @_command("reports", _RESULTS | _OUTPUT)
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the table behind each chart."""
-    reports.run(spark, args.results, args.output).show(truncate=False)
+    reports.run(spark, args.results, args.output, _settings(args, ListLengths)).show(truncate=False)
 
 
 @_command("describe", _SAVED_TABLE)
@@ -215,20 +239,38 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 _REQUESTS: Arguments = {"--requests": {"help": "a table of requests, each with its own settings"}}
 
 
-@_command("dashboard", _UPLOADS | _OUTPUT | _LIMITS | _REQUESTS)
+@_command("dashboard", _UPLOADS | _OUTPUT | _LIMITS | _REQUESTS | _PATTERN)
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Analyse each uploaded file on its own; write figures, charts and downloads."""
+    pattern = args.timestamp_pattern
     if args.requests:
-        analysis = dashboard.run(spark, args.uploads, args.requests, args.output)
+        analysis = dashboard.run(spark, args.uploads, args.requests, args.output, pattern)
     else:
         limits = args.contamination, args.zscore_threshold
-        analysis = dashboard.run_on_files(spark, args.uploads, args.output, *limits)
+        analysis = dashboard.run_on_files(spark, args.uploads, args.output, *limits, pattern)
     analysis.export_downloads()
     analysis.publish_charts().show()
 
 
+@_command("foreign", _UPLOADS | _OUTPUT | _LIMITS | _PATTERN)
+def _foreign(spark: SparkSession, args: Namespace) -> None:
+    """Analyse other systems' files, each in its own date form and with all its extra columns."""
+    outcome = foreign.run(spark, args.uploads, args.output, _settings(args), args.timestamp_pattern)
+    outcome.files.show()
+
+
+_FEED: Arguments = {"feed": {"help": "a Parquet table of deliveries"}}
+
+
+@_command("retrain", _LEDGER | _FEED | _RESULTS | _OUTPUT | _LIMITS | _NIGHT | _TOP | _LOCATIONS)
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Correct the ledger by the feed, rerun everything and publish it as a new release."""
+    paths = args.ledger, args.feed, args.results, args.output
+    print(retrain.run(spark, *paths, _settings(args), _settings(args, ListLengths)).folder)
+
+
 _FEED_AND_MODEL: Arguments = {
-    "feed": {"help": "a Parquet table of deliveries"},
+    **_FEED,
     "model": {"help": "the model folder that detection saved for the ledger"},
     "--start-from": {"help": "the ledger's results, to keep all verdicts in one table"},
 }

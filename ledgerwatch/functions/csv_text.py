@@ -7,7 +7,10 @@ All quantifiers are possessive: matching takes linear time and no stack, however
 
 from __future__ import annotations
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+from ledgerwatch.functions.text import header_name
+
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE}"'
 _FIELD = rf'(?>{_QUOTED}|(?!")[^,\r\n]*+)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
@@ -38,6 +41,18 @@ def is_well_formed(text: str, max_fields: str) -> str:
     return f"regexp_like({text}, concat(r'{before}', string({max_fields} - 1), r'{after}'))"
 
 
+def is_one_record(text: str, max_fields: int) -> str:
+    """Whether the text is a single well-formed record without its line end."""
+    return rf"({text} RLIKE r'\A{_FIELD}(?:,{_FIELD}){{0,{max_fields - 1}}}+\z')"
+
+
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether a quoted field is still open at the end of a line."""
+    opens = rf'(?:{_FIELD},)*+"{_INSIDE}\z'
+    pattern = rf'{_INSIDE}(?:\z|",{opens})' if starts_inside else opens
+    return rf"""if(contains({line}, '"'), {line} RLIKE r'\A{pattern}', {starts_inside})"""
+
+
 def fields(record: str) -> str:
     """A record's fields, still with their quotes."""
     return f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
@@ -47,3 +62,8 @@ def unquoted(field: str) -> str:
     """A field's value: without enclosing quotes, and with doubled quotes single again."""
     inner = f"substr({field}, 2, length({field}) - 2)"
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+
+
+def column_names(header: str) -> str:
+    """The normalised names in a header record."""
+    return f"transform({fields(header)}, field -> {header_name(unquoted('field'))})"

@@ -35,12 +35,41 @@ MISSING_MARKERS = (
 _NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+# The forms of dates that are recognised without being named: each Spark pattern, with the shape of
+# such a text and how that is rewritten as yyyy-MM-dd HH:mm:ss.
+DATE_FORMS = {
+    "yyyy-MM-dd HH:mm:ss": ("(....-..-..) (..:..:..)", "$1 $2"),
+    "yyyy-MM-dd'T'HH:mm:ss": ("(....-..-..)T(..:..:..)", "$1 $2"),
+    "yyyy-MM-dd": ("(....-..-..)", "$1 00:00:00"),
+    "MM/dd/yyyy HH:mm": ("(..)/(..)/(....) (..:..)", "$3-$1-$2 $4:00"),
+    "MM/dd/yyyy": ("(..)/(..)/(....)", "$3-$1-$2 00:00:00"),
+}
+
+
+def unless_missing(text: str) -> str:
+    """SQL for the text as it is, unless it is a missing marker."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return f"if({text} IN ({markers}), NULL, {text})"
+
+
+def strict_timestamp(text: str) -> str:
+    """SQL for the wall-clock time that a text names in exactly ``yyyy-MM-dd HH:mm:ss``."""
+    return f"if({text} RLIKE r'{_TIMESTAMP}', try_cast({text} AS timestamp_ntz), NULL)"
+
+
+def in_standard_form(text: str) -> str:
+    """SQL for a struct: the number of the date ``form`` with the text's shape, and its ``text``."""
+    cases = (
+        rf"WHEN {text} RLIKE r'\A{shape}\z' "
+        f"THEN struct({no} AS form, regexp_replace({text}, '{shape}', '{layout}') AS text)"
+        for no, (shape, layout) in enumerate(DATE_FORMS.values())
+    )
+    return f"CASE {' '.join(cases)} END"
+
 
 def parse_text(name: str) -> Column:
     """The text as it is, unless it is a missing marker."""
-    text = quoted(name)
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"if({text} IN ({markers}), NULL, {text})")
+    return F.expr(unless_missing(quoted(name)))
 
 
 def parse_number(name: str) -> Column:
@@ -53,7 +82,7 @@ def parse_timestamp(name: str, pattern: str | None = None) -> Column:
     """A wall-clock time from exactly ``yyyy-MM-dd HH:mm:ss``, or from another Spark pattern."""
     text = quoted(name)
     if pattern is None:
-        return F.expr(f"if({text} RLIKE r'{_TIMESTAMP}', try_cast({text} AS timestamp_ntz), NULL)")
+        return F.expr(strict_timestamp(text))
     # Only the file parsers read a pattern without a time zone and give null for a bad value.
     document = F.expr(f"to_json(named_struct('time', {text}))")
     return F.from_json(document, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]

@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.validity import valid_transactions
 from ledgerwatch.operators.cleaning import keep_first, keep_last
 from ledgerwatch.schema import ARRIVAL_ORDER
+from ledgerwatch.workspace import materialize
+
+# What must be equal for a delivery to be a mere resend of the ``posted`` row.
+COMPARED = "struct(accountid, transactionamount, transactiondate)"
+OUTCOME = f"""
+    CASE WHEN delivery_no IS NULL THEN 'untouched'
+         WHEN posted IS NULL THEN 'inserted'
+         WHEN posted = {COMPARED} THEN 'resent'
+         ELSE 'updated'
+    END"""
 
 
 def known_ids(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -38,3 +49,18 @@ def amendments(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.join(replaced, "transactionid", "left").where("""
         replaced.delivery_no IS NULL
         OR (received_at, delivery_no) > (replaced.received_at, replaced.delivery_no)""")
+
+
+def corrected_ledger(posted: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each transaction's latest valid delivery, or else its posted row, with the ``outcome``."""
+    valid = valid_transactions(deliveries)
+    latest = materialize(keep_last(valid, ["transactionid"], ARRIVAL_ORDER))
+    replaced, untouched = (posted.join(latest, "transactionid", how) for how in ("semi", "anti"))
+    as_posted = replaced.selectExpr("transactionid", f"{COMPARED} AS posted")
+    changed = (
+        latest.join(as_posted, "transactionid", "left")
+        .withColumn("outcome", F.expr(OUTCOME))
+        .drop("posted", *ARRIVAL_ORDER)
+    )
+    kept = untouched.withColumn("outcome", F.lit("untouched"))
+    return kept.unionByName(changed, allowMissingColumns=True)

@@ -77,21 +77,24 @@ def ledger_features(
     row_id, prepared = row_id_of(transactions), is_prepared(transactions)
     accounts = Grouping.of_accounts(transactions, row_id)
     shares = location_shares(transactions).drop("n_transactions")
-    by_account = with_velocity if prepared else with_zscores_and_velocity
 
     def relate_to_other_rows() -> DataFrame:
-        """Count the locations while the hot accounts are being looked for, then plan with both."""
-        locations, _ = concurrently(
+        """Store the lookups while the hot accounts are being looked for, then plan with them."""
+        locations, baselines, _ = concurrently(
             spark,
             lambda: Lookup.store(shares, folder and f"{folder}/locations"),
+            lambda: folder and Lookup.store(fit_baselines(transactions), f"{folder}/baselines"),
             lambda: accounts.hot,
         )
-        return by_account(with_location_shares(transactions, locations), accounts)
-
-    steps = [relate_to_other_rows, lambda: fit_medians(transactions)]
-    if folder:
-        steps.append(lambda: Lookup.store(fit_baselines(transactions), f"{folder}/baselines"))
-    rows, medians, *_ = concurrently(spark, *steps)
+        located = with_location_shares(transactions, locations)
+        if prepared:
+            return with_velocity(located, accounts)
+        if baselines and baselines.fits_broadcast:
+            return with_baselines(with_velocity(located, accounts), accounts, baselines)
+        # Joining a large table of baselines would cost a second shuffle; windows need none.
+        return with_zscores_and_velocity(located, accounts)
+
+    rows, medians = concurrently(spark, relate_to_other_rows, lambda: fit_medians(transactions))
     if folder:
         constants = {"medians": medians, "night_hours": list(night_hours)}
         files.write_json(spark, f"{folder}/statistics.json", constants)

@@ -19,12 +19,13 @@ from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.quantiles import quantile_of_ranked
 from ledgerwatch.operators.running import with_position
 from ledgerwatch.operators.summaries import kpi_summary
-from ledgerwatch.operators.uploads import clean_records, file_records
+from ledgerwatch.operators.uploads import clean_records
 from ledgerwatch.schema import REVIEW_COLUMNS
 from ledgerwatch.settings import (
     CONTAMINATION_PERCENTS,
     DEFAULTS,
     ZSCORE_THRESHOLDS,
+    Settings,
     shuffle_partitions,
 )
 from ledgerwatch.workspace import Lookup, materialize
@@ -32,20 +33,18 @@ from ledgerwatch.workspace import Lookup, materialize
 _RECORDS_PER_BLOCK = 64
 
 
-def score_contents(contents: DataFrame) -> DataFrame:
-    """Cleaned records with features and raw scores, for files with distinct ``content_hash``.
+def score_records(records: DataFrame, files: Grouping, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean the stored, typed records of each file, and add features and raw scores.
 
     ``score_rank`` numbers a file's ``n_scored`` records from the lowest score.
     """
-    records = materialize(file_records(contents, "content_hash"))
-    files = Grouping(records, ["content_hash"], "record_no")
 
     def stored_if_hot(rows: DataFrame) -> DataFrame:
         """The steps that spread a hot file read their input more than once."""
         return materialize(rows) if files.hot else rows
 
     features = features_by_scope(stored_if_hot(clean_records(records, files)), files)
-    scored = stored_if_hot(score_within_groups(features, files.keys, "n_scored"))
+    scored = stored_if_hot(score_within_groups(features, files.keys, "n_scored", settings))
     return with_position(scored, files, ["raw_score", "record_no"], "score_rank")
 
 
@@ -91,7 +90,7 @@ def answer_requests(requests: DataFrame, scores: Lookup) -> DataFrame:
 
     Args:
         requests: stored rows of :func:`with_outcome`.
-        scores: stored rows of :func:`score_contents`.
+        scores: stored rows of :func:`score_records`, by ``content_hash``.
     """
     accepted = requests.where("status = 'ok'").selectExpr(
         "request_id", "upload_id", "content_hash", "n_scored", "contamination", "zscore_threshold"

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numbers import literal, shrunk, unshrunk
 from ledgerwatch.schema import FEATURES, quoted

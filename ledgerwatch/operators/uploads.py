@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions import csv_text
-from ledgerwatch.functions.text import header_name
+from ledgerwatch.functions import csv_text, parsing
 from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators.audit import cleaning_counts
 from ledgerwatch.operators.cleaning import (
@@ -24,25 +25,45 @@ RECORD_COLUMNS = (*TRANSACTION_COLUMNS, "ip_address", "memo")
 VALIDATION_COLUMNS = ("status", "missing_names", "n_columns", "n_records")
 
 _RECORDS_PER_RUN = 1000
+_TEXT = csv_text.without_byte_order_mark("csv_text")
+_IS_READABLE = "status NOT IN ('empty', 'malformed')"
 
 
-def with_content_hash(uploads: DataFrame) -> DataFrame:
-    """Add ``content_hash``, which equal texts share; null for a null text."""
-    return uploads.selectExpr("*", "left(sha2(csv_text, 256), 32) AS content_hash")
+def with_content_hash(uploads: DataFrame, timestamp_pattern: str | None = None) -> DataFrame:
+    """Add ``content_hash``, which equal texts share if read alike; null for a null text."""
+    digest = F.sha2("csv_text", 256)
+    if timestamp_pattern:
+        digest = F.sha2(F.concat(digest, F.lit(timestamp_pattern)), 256)
+    return uploads.withColumn("content_hash", digest.substr(1, 32))
 
 
-def validate_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``status``, the required columns it lacks, and its shape.
+def inspect_files(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``header``, its ``status``, and the required columns it lacks.
 
     The status is the first that applies of empty, malformed, duplicate_header, missing_columns and
-    ok. For the first two, the other figures are null.
+    ok. For the first two, ``missing_names`` is null.
     """
-    readable = "status NOT IN ('empty', 'malformed')"
-    return _inspect(uploads).selectExpr(
-        "* EXCEPT (_text, _header, _missing)",
-        f"if({readable}, array_join(_missing, ','), NULL) AS missing_names",
-        f"if({readable}, size(_header), NULL) AS n_columns",
-        f"if({readable}, size({csv_text.records('_text')}) - 1L, NULL) AS n_records",
+    missing = f"array_except(array{tuple(sorted(TRANSACTION_COLUMNS))}, header)"
+    status = f"""
+        CASE WHEN NOT {csv_text.has_records(_TEXT)} THEN 'empty'
+             WHEN NOT {csv_text.is_well_formed(_TEXT, "size(header)")} THEN 'malformed'
+             WHEN size(array_distinct(header)) < size(header) THEN 'duplicate_header'
+             WHEN size({missing}) > 0 THEN 'missing_columns'
+             ELSE 'ok'
+        END"""
+    return (
+        uploads.selectExpr("*", f"{csv_text.column_names(csv_text.first_record(_TEXT))} AS header")
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr("*", f"if({_IS_READABLE}, array_join({missing}, ','), NULL) AS missing_names")
+    )
+
+
+def validate_files(uploads: DataFrame) -> DataFrame:
+    """Like :func:`inspect_files`, but with each readable file's shape instead of its header."""
+    return inspect_files(uploads).selectExpr(
+        "* EXCEPT (header)",
+        f"if({_IS_READABLE}, size(header), NULL) AS n_columns",
+        f"if({_IS_READABLE}, size({csv_text.records(_TEXT)}) - 1L, NULL) AS n_records",
     )
 
 
@@ -53,30 +74,51 @@ def rejected_files(uploads: DataFrame, checked: DataFrame) -> DataFrame:
     return uploads.join(reasons, "upload_id")
 
 
-def file_records(uploads: DataFrame, key: str = "upload_id") -> DataFrame:
-    """The typed records of the usable files, numbered from 1 in each by ``record_no``.
+def file_records(uploads: DataFrame) -> DataFrame:
+    """The typed records of the usable files, numbered from 1 in each by ``record_no``."""
+    records = _split(inspect_files(uploads), "upload_id", RECORD_COLUMNS)
+    return parse_fields(records.select("upload_id", "record_no", *RECORD_COLUMNS))
 
-    Records are dealt over the cluster before their fields are read, so that a very large file
-    keeps one task busy only for the split.
+
+def file_fields(uploads: DataFrame, usable: DataFrame, key: str = "upload_id") -> DataFrame:
+    """The records of files that were inspected before, as text and with all their extra columns.
+
+    Files differ in those, so they come as two arrays, ``extra_names`` and ``extra_values``.
+
+    Args:
+        usable: the ``upload_id``, ``header`` and key of the wanted files. If that is little enough
+            to broadcast, no text is shuffled whole.
     """
-    places = ", ".join(f"int(array_position(_header, '{name}')) - 1" for name in RECORD_COLUMNS)
-    lines = f"if(status = 'ok', {csv_text.records('_text')}, NULL)"
-    run_no = F.expr(f"record_no DIV {_RECORDS_PER_RUN}")
-    texts = (
-        _inspect(uploads)
-        .selectExpr("*", f"array({places}) AS _places")
-        .selectExpr(key, "_places", f"posexplode({lines}) AS (record_no, _record)")
-        .where("record_no > 0")
-        .repartition(shuffle_partitions(uploads.sparkSession), key, run_no)
-        .selectExpr("*", f"{csv_text.fields('_record')} AS _fields")
-        .selectExpr(
-            key,
-            "bigint(record_no) AS record_no",
-            *(f"get(_fields, _places[{no}]) AS {name}" for no, name in enumerate(RECORD_COLUMNS)),
-        )
-        .withColumns({name: F.expr(csv_text.unquoted(name)) for name in RECORD_COLUMNS})
+    chosen = Grouping(usable, ["upload_id"], key).join(uploads, Lookup.store(usable), "inner")
+    is_extra = f"header[place] NOT IN {TRANSACTION_COLUMNS}"
+    files = chosen.selectExpr(
+        "*",
+        "'ok' AS status",
+        f"array_except(header, array{TRANSACTION_COLUMNS}) AS extra_names",
+        f"filter(sequence(0, size(header) - 1), place -> {is_extra}) AS _extras",
     )
-    return parse_fields(texts, verbatim=[key])
+    texts = f"transform(_extras, place -> {csv_text.unquoted('get(_fields, place)')})"
+    values = f"transform({texts}, text -> {parsing.unless_missing('text')}) AS extra_values"
+    records = _split(files, key, TRANSACTION_COLUMNS, carry=["extra_names", "_extras"])
+    return records.selectExpr(key, "record_no", *TRANSACTION_COLUMNS, "extra_names", values)
+
+
+def parse_in_own_date_form(fields: DataFrame, key: str, pattern: str | None = None) -> DataFrame:
+    """Typed records with their file's ``date_form``; dates in any other form become null.
+
+    Unless a pattern is given, a file's form is that of its first real date in a known one.
+    """
+    if pattern:
+        form = {known: no for no, known in enumerate(parsing.DATE_FORMS)}.get(pattern)
+        return parse_fields(fields, [key], pattern).withColumn("date_form", F.lit(form).cast("int"))
+    shaped = fields.selectExpr("*", f"{parsing.in_standard_form('transactiondate')} AS _date")
+    parts = {"transactiondate": F.col("_date.text"), "_form": F.col("_date.form")}
+    records = materialize(parse_fields(shaped.withColumns(parts).drop("_date"), [key]))
+    dated = records.where("transactiondate IS NOT NULL")
+    forms = Lookup.store(dated.groupBy(key).agg(F.expr("min_by(_form, record_no) AS date_form")))
+    own = F.expr("if(_form = date_form, transactiondate, NULL)")
+    joined = Grouping(records, [key], "record_no").join(records, forms)
+    return joined.withColumn("transactiondate", own).drop("_form")
 
 
 def clean_records(records: DataFrame, files: Grouping) -> DataFrame:
@@ -122,21 +164,29 @@ def upload_cleaning_report(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _inspect(uploads: DataFrame) -> DataFrame:
-    """Add ``status`` and the working columns ``_text``, ``_header`` and ``_missing``."""
-    header_fields = csv_text.fields(csv_text.first_record("_text"))
-    header = f"transform({header_fields}, field -> {header_name(csv_text.unquoted('field'))})"
-    required = f"array{tuple(sorted(TRANSACTION_COLUMNS))}"
-    status = f"""
-        CASE WHEN NOT {csv_text.has_records("_text")} THEN 'empty'
-             WHEN NOT {csv_text.is_well_formed("_text", "size(_header)")} THEN 'malformed'
-             WHEN size(array_distinct(_header)) < size(_header) THEN 'duplicate_header'
-             WHEN size(_missing) > 0 THEN 'missing_columns'
-             ELSE 'ok'
-        END"""
+def _split(
+    files: DataFrame, key: str, names: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """A row per record of the usable files, with its ``_fields`` and the named columns as text.
+
+    Records are dealt over the cluster before their fields are read, so that a very large file
+    keeps one task busy only for the split.
+    """
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in names)
+    lines = f"if(status = 'ok', {csv_text.records(_TEXT)}, NULL)"
+    run_no = F.expr(f"record_no DIV {_RECORDS_PER_RUN}")
     return (
-        uploads.selectExpr("*", f"{csv_text.without_byte_order_mark('csv_text')} AS _text")
-        .selectExpr("*", f"{header} AS _header")
-        .selectExpr("*", f"array_except({required}, _header) AS _missing")
-        .selectExpr("*", f"{status} AS status")
+        files.selectExpr("*", f"array({places}) AS _places")
+        .selectExpr(key, *carry, "_places", f"posexplode({lines}) AS (record_no, _record)")
+        .where("record_no > 0")
+        .repartition(shuffle_partitions(files.sparkSession), key, run_no)
+        .selectExpr("*", f"{csv_text.fields('_record')} AS _fields")
+        .selectExpr(
+            key,
+            *carry,
+            "bigint(record_no) AS record_no",
+            "_fields",
+            *(f"get(_fields, _places[{no}]) AS {name}" for no, name in enumerate(names)),
+        )
+        .withColumns({name: F.expr(csv_text.unquoted(name)) for name in names})
     )

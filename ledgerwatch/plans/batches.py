@@ -47,7 +47,7 @@ class TableJob(ABC):
         return table
 
     def summary_table(self, name: str, *keys: str) -> UpsertTable:
-        """A table of figures per day or chart cell, small enough to be compacted as the job goes."""
+        """A table of figures per day or chart cell, small enough to compact as the job goes."""
         return UpsertTable(self.spark, f"{self.folder}/{name}", keys, _COMPACT_EVERY)
 
     def large_table(self, name: str, *keys: str, partition: str | None = None) -> UpsertTable:

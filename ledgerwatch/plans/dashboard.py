@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import charts
+from ledgerwatch.operators.cleaning import keep_first, parse_fields
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.histograms import amount_histogram_by_risk
 from ledgerwatch.operators.requests import (
     answer_requests,
     download_rows,
     request_kpis,
-    score_contents,
+    score_records,
     with_outcome,
 )
 from ledgerwatch.operators.summaries import risk_breakdown
-from ledgerwatch.operators.uploads import validate_files, with_content_hash
+from ledgerwatch.operators.uploads import file_fields, inspect_files, with_content_hash
 from ledgerwatch.schema import REVIEW_COLUMNS, require_columns
-from ledgerwatch.sources import files
 from ledgerwatch.sources.batch_tables import AppendTable
 from ledgerwatch.sources.csv_files import write_downloads
 from ledgerwatch.sources.tables import read_input, write_table
@@ -62,17 +62,25 @@ class Analysis:
         return kpis
 
     def export_downloads(self) -> DataFrame:
-        """Write a CSV download for each answered request, and return the rows in them."""
+        """Write each request's CSV download, and return the rows in them.
+
+        A failed request gets only a header, which replaces whatever an earlier run gave it.
+        """
         rows = materialize(download_rows(self.requests, self.results))
-        answered = self.requests.where("status = 'ok'")
-        write_downloads(rows, answered, REVIEW_COLUMNS, f"{self.output}/downloads")
+        write_downloads(rows, self.requests, REVIEW_COLUMNS, f"{self.output}/downloads")
         return rows
 
 
-def run(spark: SparkSession, uploads_path: str, requests_path: str, output: str) -> Analysis:
+def run(
+    spark: SparkSession,
+    uploads_path: str,
+    requests_path: str,
+    output: str,
+    timestamp_pattern: str | None = None,
+) -> Analysis:
     """Answer a table of requests. A bad file or request gets a reason and stops nothing."""
     requests = require_columns(read_input(spark, requests_path), _REQUEST_COLUMNS)
-    return analyse(read_uploads(spark, uploads_path), requests, output)
+    return analyse(read_uploads(spark, uploads_path), requests, output, timestamp_pattern)
 
 
 def run_on_files(
@@ -81,6 +89,7 @@ def run_on_files(
     output: str,
     contamination: float | None = None,
     zscore_threshold: float | None = None,
+    timestamp_pattern: str | None = None,
 ) -> Analysis:
     """Analyse a CSV file, or each file of a folder, with one pair of settings."""
     uploads = read_uploads(spark, csv_path)
@@ -92,25 +101,31 @@ def run_on_files(
         F.lit(zscore_threshold).cast("double").alias("zscore_threshold"),
         F.lit(None).cast("array<string>").alias("risk_filter"),
     )
-    return analyse(uploads, requests, output)
+    return analyse(uploads, requests, output, timestamp_pattern)
 
 
-def analyse(uploads: DataFrame, requests: DataFrame, output: str) -> Analysis:
+def analyse(
+    uploads: DataFrame, requests: DataFrame, output: str, timestamp_pattern: str | None = None
+) -> Analysis:
     """Replace ``requests`` and ``results`` in the output folder.
 
-    The table ``scores`` there is kept from run to run: a text that was scored once is not scored
-    again, whatever its file is called and whatever settings are asked for.
+    The table ``scores`` there is kept from run to run: a text that was scored once with the same
+    pattern is not scored again, whatever its file is called and whatever settings are asked for.
+
+    Args:
+        timestamp_pattern: a Spark datetime pattern, if times are not ``yyyy-MM-dd HH:mm:ss``.
     """
-    requested = uploads.join(requests.select("upload_id").distinct(), "upload_id", "semi")
     with scratch_scope(uploads.sparkSession):
+        wanted = Lookup.store(requests.select("upload_id").distinct())
+        requested = Grouping(wanted.rows, ["upload_id"], "upload_id").join(uploads, wanted, "semi")
         checked = materialize(
-            validate_files(with_content_hash(requested)).selectExpr(
-                "upload_id", "content_hash", "status AS file_status", "missing_names"
+            inspect_files(with_content_hash(requested, timestamp_pattern)).selectExpr(
+                "upload_id", "content_hash", "status AS file_status", "missing_names", "header"
             )
         )
-        scores = _score_new_contents(uploads, checked, f"{output}/scores")
+        scores = _scores(uploads, checked, f"{output}/scores", timestamp_pattern)
         copies = Grouping(checked, ["content_hash"], "upload_id")
-        sized = copies.join(checked, Lookup.store(_scored_contents(scores.rows)))
+        sized = copies.join(checked.drop("header"), Lookup.store(_scored_contents(scores.rows)))
         requests = write_table(with_outcome(requests, sized), f"{output}/requests")
         # In request order, the reader of one request's rows can skip nearly all others.
         answers = answer_requests(requests, scores).sortWithinPartitions("request_id", "record_no")
@@ -118,17 +133,20 @@ def analyse(uploads: DataFrame, requests: DataFrame, output: str) -> Analysis:
     return Analysis(str(output), requests, results)
 
 
-def _score_new_contents(uploads: DataFrame, checked: DataFrame, scores_path: str) -> Lookup:
-    """Score one upload of each usable text that has no saved scores; return all that are saved."""
-    spark = uploads.sparkSession
-    scores = AppendTable(spark, scores_path)
-    usable = checked.where("file_status = 'ok'")
-    new = usable.groupBy("content_hash").agg(F.expr("min(upload_id) AS upload_id"))
+def _scores(uploads: DataFrame, checked: DataFrame, path: str, pattern: str | None) -> Lookup:
+    """The scores of the usable texts; of each that has none saved, one upload is scored now."""
+    scores = AppendTable(uploads.sparkSession, path)
+    usable = checked.where("file_status = 'ok'").select("content_hash", "upload_id", "header")
+    new = keep_first(usable, ["content_hash"], ["upload_id"])
     if (saved := scores.read()) is not None:
         new = materialize(new.join(_scored_contents(saved), "content_hash", "anti"))
     if saved is None or not new.isEmpty():
-        scores.write(scores.next_batch_id(), score_contents(uploads.join(new, "upload_id")))
-    return Lookup(scores.read(), files.size_in_bytes(spark, scores_path))
+        fields = file_fields(uploads, new, "content_hash")
+        records = materialize(parse_fields(fields, ["content_hash"], pattern))
+        by_content = Grouping(records, ["content_hash"], "record_no")
+        scores.write(scores.next_batch_id(), score_records(records, by_content))
+    saved, hashes = scores.read(), Lookup.store(usable.select("content_hash").distinct())
+    return Lookup.store(Grouping(saved, ["content_hash"], "record_no").join(saved, hashes, "semi"))
 
 
 def _scored_contents(scores: DataFrame) -> DataFrame:

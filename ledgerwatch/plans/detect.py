@@ -13,8 +13,9 @@ from ledgerwatch.operators.rankings import review_list, top_anomalies
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.summaries import detector_agreement
 from ledgerwatch.plans import features
+from ledgerwatch.plans.models import ModelFolder
 from ledgerwatch.schema import REVIEW_COLUMNS
-from ledgerwatch.settings import DEFAULTS, Settings
+from ledgerwatch.settings import DEFAULTS, USUAL_LENGTHS, ListLengths, Settings
 from ledgerwatch.sources.csv_files import write_csv
 from ledgerwatch.sources.tables import read_output, write_table
 from ledgerwatch.workspace import concurrently, scratch_path, scratch_scope
@@ -23,12 +24,16 @@ log = logging.getLogger(__name__)
 
 
 def run(
-    spark: SparkSession, table_path: str, output: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    table_path: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+    lengths: ListLengths = USUAL_LENGTHS,
 ) -> Detection:
     """All of phase two: write ``features``, ``model`` and ``results`` into the output folder."""
     features_path, model_folder = f"{output}/features", f"{output}/model"
-    built = features.run(spark, table_path, features_path, model_folder, settings, all_columns=True)
-    return _detect_and_save(built.table, built.scaler, f"{output}/results", model_folder, settings)
+    features.run(spark, table_path, features_path, model_folder, settings, all_columns=True)
+    return score(spark, features_path, f"{output}/results", model_folder, settings, lengths)
 
 
 def score(
@@ -37,20 +42,46 @@ def score(
     results_path: str,
     model_folder: str,
     settings: Settings = DEFAULTS,
+    lengths: ListLengths = USUAL_LENGTHS,
 ) -> Detection:
-    """Fit and apply both detectors to a saved feature table; replace the results and the model."""
-    table, scaler = read_output(spark, features_path), Scaler.load(spark, model_folder)
-    return _detect_and_save(table, scaler, results_path, model_folder, settings)
+    """Fit and apply both detectors to a saved feature table; replace the results and the model.
+
+    Only the scores are stored to find the cut-off. Scoring again on the way to the results costs
+    less than another copy of all columns.
+    """
+    table, models = read_output(spark, features_path), ModelFolder(spark, model_folder)
+    statistics = models.statistics_of(features_path)
+    with scratch_scope(spark):
+        found, scaler = concurrently(
+            spark, lambda: detect(table, settings, keep=()), lambda: Scaler.load(spark, statistics)
+        )
+        results, flags = concurrently(
+            spark,
+            lambda: write_table(found.detector.apply(table), results_path),
+            lambda: detector_agreement(found.results).first(),
+        )
+    worst, _ = concurrently(
+        spark,
+        top_anomalies(results, lengths.anomalies).collect,
+        lambda: models.publish(found.detector, statistics, scaler),
+    )
+    log.info("the forest flags %d rows, the rule %d", flags.n_if_flagged, flags.n_zscore_flagged)
+    n_medium, n_normal = flags.n_either - flags.n_both, flags.n_transactions - flags.n_either
+    log.info("risk levels: %d High, %d Medium, %d Normal", flags.n_both, n_medium, n_normal)
+    for row in worst:
+        log.info("most anomalous: %s", row.asDict())
+    return Detection(found.detector, results)
 
 
 def train(
     spark: SparkSession, table_path: str, model_folder: str, settings: Settings = DEFAULTS
 ) -> None:
-    """Save a complete model (statistics, scaler, tree nodes, settings, cut-off) without results."""
+    """Publish a whole model (statistics, scaler, tree nodes, settings, cut-off), but no results."""
     with scratch_scope(spark):
         features_path = scratch_path(spark, "features")
         built = features.run(spark, table_path, features_path, model_folder, settings)
-        detect(built.table, settings, keep=()).detector.save(spark, model_folder, built.scaler)
+        detector = detect(built.table, settings, keep=()).detector
+    ModelFolder(spark, model_folder).publish(detector, built.statistics, built.scaler)
 
 
 def export_review_list(
@@ -61,24 +92,3 @@ def export_review_list(
     shown = [name for name in REVIEW_COLUMNS if name in ranked.columns]
     write_csv(ranked.orderBy("rank_no").selectExpr(*shown), csv_path)
     return ranked
-
-
-def _detect_and_save(
-    table: DataFrame, scaler: Scaler, results_path: str, model_folder: str, settings: Settings
-) -> Detection:
-    spark = table.sparkSession
-    with scratch_scope(spark):
-        found = detect(table, settings)
-        results, _, flags, worst = concurrently(
-            spark,
-            lambda: write_table(found.results, results_path),
-            lambda: found.detector.save(spark, model_folder, scaler),
-            lambda: detector_agreement(found.results).first(),
-            lambda: top_anomalies(found.results).collect(),
-        )
-    log.info("the forest flags %d rows, the rule %d", flags.n_if_flagged, flags.n_zscore_flagged)
-    n_medium, n_normal = flags.n_either - flags.n_both, flags.n_transactions - flags.n_either
-    log.info("risk levels: %d High, %d Medium, %d Normal", flags.n_both, n_medium, n_normal)
-    for row in worst:
-        log.info("most anomalous: %s", row.asDict())
-    return Detection(found.detector, results)

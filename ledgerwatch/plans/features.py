@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators.features import ledger_features
 from ledgerwatch.operators.scaler import Scaler
+from ledgerwatch.plans.models import ModelFolder
 from ledgerwatch.schema import FEATURES, row_id_of
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.sources.tables import read_posted, write_table
-from ledgerwatch.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The written table of unscaled features, and the scaler fitted on it."""
+    """The written table of unscaled features, its scaler, and the folder of its statistics."""
 
     table: DataFrame
     scaler: Scaler
+    statistics: str
     dropped_for_null_features: int
 
 
@@ -34,23 +35,22 @@ def run(
     settings: Settings = DEFAULTS,
     all_columns: bool = False,
 ) -> FeatureTable:
-    """Replace the feature table, and save the statistics and the scaler behind it.
+    """Replace the feature table, and publish the statistics and the scaler behind it.
 
     Args:
         table_path: the typed ledger, or the output of the prepare phase.
         all_columns: keep the cleaned and extra columns beside the key and the features.
     """
-    transactions = read_posted(spark, table_path)
-    features, n_valid = concurrently(
-        spark,
-        lambda: ledger_features(transactions, str(model_folder), settings.night_hours),
-        transactions.count,
-    )
-    if not all_columns:
-        features = features.selectExpr(row_id_of(features), *FEATURES)
-    table = write_table(features, features_path)
-    scaler = Scaler.fit(table)
-    scaler.save(spark, model_folder)
-    dropped = n_valid - scaler.n_rows
+    transactions, models = read_posted(spark, table_path), ModelFolder(spark, model_folder)
+    with models.statistics.draft() as statistics:
+        features = ledger_features(transactions, statistics, settings.night_hours)
+        if not all_columns:
+            features = features.selectExpr(row_id_of(features), *FEATURES)
+        table = write_table(features, features_path)
+        scaler = Scaler.fit(table)
+        scaler.save(spark, statistics)
+        models.link(features_path, statistics)
+    # A feature is null only for want of a median, and then it is null in every row.
+    dropped = 0 if scaler.n_rows else transactions.count()
     log.info("%d rows of features; %d rows dropped for a null feature", scaler.n_rows, dropped)
-    return FeatureTable(table, scaler, dropped)
+    return FeatureTable(table, scaler, statistics, dropped)

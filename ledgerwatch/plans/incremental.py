@@ -15,7 +15,7 @@ from ledgerwatch.functions.moments import mean_of, merged, std_of
 from ledgerwatch.functions.numbers import finite, summable_parts
 from ledgerwatch.functions.validity import IS_VALID
 from ledgerwatch.operators.baselines import account_moments
-from ledgerwatch.operators.deliveries import amendments, new_transactions
+from ledgerwatch.operators.deliveries import COMPARED, OUTCOME, amendments, new_transactions
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.velocity import nearby_rows, with_velocity
 from ledgerwatch.plans.batches import IncrementalJob
@@ -65,14 +65,12 @@ class MergeFeed(IncrementalJob):
 class UpsertCorrections(IncrementalJob):
     """Let the latest valid delivery replace a transaction, in whatever order the batches come."""
 
-    _COMPARED = "struct(accountid, transactionamount, transactiondate)"
-
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str) -> None:
         super().__init__(spark, folder)
         posted = read_posted(spark, ledger_path)
         self._values = _stored_values(posted)
         self.ledger = self.large_table("ledger", "transactionid")
-        as_posted = f"{self._COMPARED} AS posted"
+        as_posted = f"{COMPARED} AS posted"
         self.ledger.initialise(
             posted.selectExpr("transactionid", *_NO_ARRIVAL, as_posted, *self._values)
         )
@@ -84,15 +82,9 @@ class UpsertCorrections(IncrementalJob):
 
     def result(self) -> DataFrame:
         """The ledger, each row with its ``outcome`` and the amount that was posted for it."""
-        outcome = f"""
-            CASE WHEN delivery_no IS NULL THEN 'untouched'
-                 WHEN posted IS NULL THEN 'inserted'
-                 WHEN posted = {self._COMPARED} THEN 'resent'
-                 ELSE 'updated'
-            END"""
         return self.ledger.read().selectExpr(
             "transactionid",
-            f"{outcome} AS outcome",
+            f"{OUTCOME} AS outcome",
             "delivery_no",
             "posted.transactionamount AS previous_amount",
             *self._values,
@@ -161,7 +153,8 @@ class RefreshDailySpend(IncrementalJob):
             "replaced.transactionamount AS replaced_amount",
         )
         movements = self.versions.write(batch_id, changes).selectExpr("""
-            stack(2, date(transactiondate), 1, transactionamount, replaced_date, -1, -replaced_amount)
+            stack(2, date(transactiondate), 1, transactionamount,
+                     replaced_date, -1, -replaced_amount)
             AS (spend_date, n, transactionamount)""")
         days = self._by_day(movements.where("spend_date IS NOT NULL"))
         # A day that has lost all its rows must not keep even the rounding error of its dust.

@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from ledgerwatch.plans import detect, features, prepare, reports
-from ledgerwatch.settings import DEFAULTS, Settings, SettingsError
+from ledgerwatch.plans.models import ModelFolder
+from ledgerwatch.settings import DEFAULTS, USUAL_LENGTHS, ListLengths, Settings, SettingsError
 from ledgerwatch.sources import files
 from ledgerwatch.sources.exports import Export
 from ledgerwatch.sources.journal import Journal
-from ledgerwatch.workspace import scratch_scope
+from ledgerwatch.sources.versions import Versions
+from ledgerwatch.workspace import concurrently, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +25,16 @@ PHASES = ("prepare", "features", "detect", "reports")
 
 @dataclass(frozen=True)
 class _Phase:
-    """A step of the chain, the tables it writes, and what besides its input decides them."""
+    """A step of the chain, what it saves, and what besides its input decides that."""
 
     run: Callable[[], object]
     tables: Sequence[str]
     parameters: object = None
+    versions: Versions | None = None
+
+    def is_saved(self, spark: SparkSession) -> bool:
+        is_published = self.versions is None or self.versions.exist()
+        return is_published and all(files.is_complete(spark, table) for table in self.tables)
 
 
 def run(
@@ -36,6 +43,7 @@ def run(
     output: str,
     settings: Settings = DEFAULTS,
     only: str | None = None,
+    lengths: ListLengths = USUAL_LENGTHS,
 ) -> list[str]:
     """Bring the tables in the output folder up to date, and return the phases that had to run.
 
@@ -53,13 +61,11 @@ def run(
     journal = Journal(spark, f"{output}/journal")
     upstream: str | int = files.fingerprint(spark, export.path)
     ran = []
-    for name, phase in zip(PHASES, _phases(spark, export, output, settings), strict=True):
+    for name, phase in zip(PHASES, _phases(spark, export, output, settings, lengths), strict=True):
         digest = hashlib.sha256(repr((upstream, phase.parameters)).encode()).hexdigest()
         finished = f"{name}-finished-{digest[:16]}"
         entry_no = journal.last_number(starting_with=name)
-        is_current = journal.entries.get(entry_no) == finished and all(
-            files.is_complete(spark, table) for table in phase.tables
-        )
+        is_current = journal.entries.get(entry_no) == finished and phase.is_saved(spark)
         if is_current and name != only:
             log.info("phase %s is finished already", name)
         elif only not in (None, name):
@@ -76,27 +82,37 @@ def run(
     return ran
 
 
-def _phases(spark: SparkSession, export: Export, output: str, settings: Settings) -> list[_Phase]:
+def _phases(
+    spark: SparkSession, export: Export, output: str, settings: Settings, lengths: ListLengths
+) -> list[_Phase]:
     prepared, table, model, results, charts = (
         f"{output}/{name}" for name in ("prepared", "features", "model", "results", "reports")
     )
+    reported = [*(report.name for report in reports.REPORTS), *reports.SUMMARIES]
     return [
         _Phase(
             lambda: prepare.run(spark, export, prepared, settings),
             tables=[prepared],
-            parameters=(export.timestamp_pattern, export.multiline, settings.night_hours),
+            parameters=(export.timestamp_pattern, settings.night_hours),
         ),
         _Phase(
             lambda: features.run(spark, prepared, table, model, settings, all_columns=True),
-            tables=[table, f"{model}/scaler"],
+            tables=[table],
+            versions=ModelFolder(spark, model).statistics,
         ),
         _Phase(
-            lambda: detect.score(spark, table, results, model, settings),
-            tables=[results, f"{model}/nodes"],
+            lambda: detect.score(spark, table, results, model, settings, lengths),
+            tables=[results],
             parameters=settings,
+            versions=ModelFolder(spark, model).detectors,
         ),
         _Phase(
-            lambda: reports.run(spark, results, charts),
-            tables=[f"{charts}/{report.name}" for report in reports.REPORTS],
+            lambda: concurrently(
+                spark,
+                lambda: reports.run(spark, results, charts, lengths),
+                lambda: reports.summarise(spark, results, charts, lengths),
+            ),
+            tables=[f"{charts}/{name}" for name in reported],
+            parameters=lengths,
         ),
     ]

@@ -13,7 +13,6 @@ from ledgerwatch.operators import audit
 from ledgerwatch.operators.baselines import with_zscores
 from ledgerwatch.operators.cleaning import Medians, fit_medians, keep_first, with_clean_values
 from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.schema import FILLED_COLUMNS
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.sources.exports import Export
 from ledgerwatch.sources.tables import write_table
@@ -47,13 +46,12 @@ def run(
     spark: SparkSession, export: Export, prepared_path: str, settings: Settings = DEFAULTS
 ) -> Prepared:
     """Clean the export, add calendar fields and account baselines, and replace the saved table."""
-    parsed = export.read_parsed(spark)
+    parsed = materialize(export.read_parsed(spark))
 
     def measure() -> tuple[int, int, Medians]:
-        numbers = materialize(parsed.selectExpr(f"{IS_VALID} AS valid", *FILLED_COLUMNS))
-        counts = numbers.selectExpr("count(*)", "count_if(valid)").first
+        counts = parsed.selectExpr("count(*)", f"count_if({IS_VALID})").first
         (n_raw, n_valid), medians = concurrently(
-            spark, counts, lambda: fit_medians(numbers.where("valid"))
+            spark, counts, lambda: fit_medians(parsed.where(IS_VALID))
         )
         return n_raw, n_valid, medians
 

@@ -9,6 +9,7 @@ from ledgerwatch.operators.detection import Detector
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import with_velocity_after
+from ledgerwatch.plans.models import ModelFolder
 from ledgerwatch.schema import ARRIVAL_ORDER, FEATURES
 from ledgerwatch.sources.batch_tables import UpsertTable
 from ledgerwatch.sources.tables import read_feed, read_output, read_posted
@@ -16,7 +17,7 @@ from ledgerwatch.workspace import concurrently, materialize, scratch_scope
 
 
 def feed_features(
-    spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str
+    spark: SparkSession, feed_path: str, ledger_path: str, statistics_folder: str
 ) -> DataFrame:
     """The feed's new transactions with features from the saved statistics.
 
@@ -25,7 +26,7 @@ def feed_features(
     posted = read_posted(spark, ledger_path)
     statistics, new = concurrently(
         spark,
-        lambda: FeatureStatistics.load(spark, model_folder),
+        lambda: FeatureStatistics.load(spark, statistics_folder),
         lambda: materialize(new_transactions(read_feed(spark, feed_path), posted)),
     )
     return statistics.apply(with_velocity_after(new, posted), new)
@@ -35,8 +36,9 @@ def scale_feed(
     spark: SparkSession, feed_path: str, ledger_path: str, model_folder: str
 ) -> DataFrame:
     """The new transactions' features, standardised by the saved scaler."""
-    scaler = Scaler.load(spark, model_folder)
-    features = feed_features(spark, feed_path, ledger_path, model_folder)
+    statistics = ModelFolder(spark, model_folder).statistics.latest()
+    scaler = Scaler.load(spark, statistics)
+    features = feed_features(spark, feed_path, ledger_path, statistics)
     return scaler.transform(features.selectExpr("transactionid", *FEATURES))
 
 
@@ -53,10 +55,11 @@ def score_feed(
     Args:
         start_from: the saved results of the ledger, with which the table begins on first use.
     """
-    detector = Detector.load(spark, model_folder)
+    statistics, detector_folder = ModelFolder(spark, model_folder).latest()
+    detector = Detector.load(spark, detector_folder)
     results = UpsertTable(spark, results_path, ["transactionid"])
     if start_from:
         results.initialise(read_output(spark, start_from))
     with scratch_scope(spark):
-        features = feed_features(spark, feed_path, ledger_path, model_folder).drop(*ARRIVAL_ORDER)
+        features = feed_features(spark, feed_path, ledger_path, statistics).drop(*ARRIVAL_ORDER)
         return results.write(results.next_batch_id(), detector.apply(features))

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import explanations, forest_studies, rankings, summaries, sweeps
 from ledgerwatch.operators.scaler import Scaler
-from ledgerwatch.plans import detect
-from ledgerwatch.queries.inputs import detection, features, ledger_path, results, saved_model
-from ledgerwatch.schema import CORE_COLUMNS, FEATURES, VERDICT_COLUMNS
-from ledgerwatch.sources.tables import read_output
+from ledgerwatch.plans import detect, retrain
+from ledgerwatch.plans.models import ModelFolder
+from ledgerwatch.queries.inputs import (
+    detection,
+    features,
+    feed_path,
+    ledger_path,
+    results,
+    saved_model,
+)
+from ledgerwatch.schema import CORE_COLUMNS, FEATURES, VELOCITY_COLUMNS, VERDICT_COLUMNS
+from ledgerwatch.sources.tables import read_output, write_table
 from ledgerwatch.workspace import scratch_path
 
 
@@ -22,7 +30,8 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest as a table of tree nodes, with thresholds on the standardised features."""
-    return read_output(spark, f"{saved_model(spark, data_dir)}/nodes").drop("unscaled_threshold")
+    _, detector = ModelFolder(spark, saved_model(spark, data_dir)).latest()
+    return read_output(spark, f"{detector}/nodes").drop("unscaled_threshold")
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +90,14 @@ def per_account_forests(spark: SparkSession, data_dir: str) -> DataFrame:
 def iterative_forest_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's score once refitting without the flagged rows has come to rest."""
     return forest_studies.iterative_refit(features(spark, data_dir))
+
+
+def retrain_on_corrected_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction judged anew after the feed's corrections, and how its level changed."""
+    earlier, output = scratch_path(spark, "results"), scratch_path(spark, "releases")
+    write_table(results(spark, data_dir, "transactionid"), earlier)
+    release = retrain.run(spark, ledger_path(data_dir), feed_path(data_dir), earlier, output)
+    own = ("transactionid", "outcome", "accountid", "transactionamount", "amount_zscore")
+    change = ("old_zscore", "old_risk_level", "risk_change")
+    shown = (*own, *VELOCITY_COLUMNS, "location_freq", *VERDICT_COLUMNS, *change)
+    return release.compared.select(*shown)

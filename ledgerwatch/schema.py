@@ -82,7 +82,7 @@ _LEDGER_TYPES = {
 
 
 class SchemaError(ValueError):
-    """The input does not have the columns that a job needs."""
+    """The input does not have the columns that a job needs, or records that fit them."""
 
 
 def quoted(name: str) -> str:
@@ -111,11 +111,16 @@ def normalised_names(header: Iterable[str]) -> list[str]:
     return names
 
 
-def require_columns(table: DataFrame, required: Iterable[str]) -> DataFrame:
-    """Return the table, or fail with the names of all required columns that it lacks."""
-    missing = sorted(set(required) - set(table.columns))
+def require_names(present: Iterable[str], required: Iterable[str]) -> None:
+    """Fail with the names of all required columns that are not present."""
+    missing = sorted(set(required) - set(present))
     if missing:
         raise SchemaError(f"missing required columns: {', '.join(missing)}")
+
+
+def require_columns(table: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Return the table, or fail with the names of all required columns that it lacks."""
+    require_names(table.columns, required)
     return table
 
 

@@ -67,7 +67,7 @@ class AppendTable:
     def read(
         self, before: float = math.inf, partitions: Collection[int] | None = None
     ) -> DataFrame | None:
-        """The table, or some partitions, as before a batch; ``None`` if nothing had been written."""
+        """The table, or some partitions, as before a batch; ``None`` if nothing was written."""
         versions = self.versions(before, partitions)
         return None if versions is None else versions.drop("_version")
 
@@ -75,7 +75,8 @@ class AppendTable:
         self, before: float = math.inf, partitions: Collection[int] | None = None
     ) -> DataFrame | None:
         """A plain scan of the stored rows, each with the number of its batch as ``_version``."""
-        parts = [part for part in self._snapshot_and_changes(before, partitions) if part is not None]
+        both = self._snapshot_and_changes(before, partitions)
+        parts = [part for part in both if part is not None]
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def partitions_of(self, rows: DataFrame, offsets: Sequence[int] = (0,)) -> set[int] | None:
@@ -142,10 +143,13 @@ class AppendTable:
         folders = [f"{self.path}/{kind}={no}" for no in numbers]
         if partitions is not None:
             wanted = [f"{_PARTITION}={number}" for number in partitions]
-            folders = [path for each in folders for path in files.present(self._spark, each, wanted)]
+            found = (files.present(self._spark, folder, wanted) for folder in folders)
+            folders = [path for paths in found for path in paths]
         reader = self._spark.read.schema(self._schema).option("basePath", self.path)
         rows = reader.parquet(*folders).drop(_PARTITION)
-        return rows.withColumn("_version", F.col(kind) if folders else F.lit(0)).drop(kind)
+        # Without any file, Spark learns of no folder's number.
+        version = F.col(kind) if kind in rows.columns else F.lit(0)
+        return rows.withColumn("_version", version).drop(kind)
 
 
 class UpsertTable(AppendTable):

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerwatch.functions import csv_text
 from ledgerwatch.operators.cleaning import parse_fields
-from ledgerwatch.operators.grouping import Grouping
-from ledgerwatch.schema import TRANSACTION_COLUMNS, normalised_names, quoted, require_columns
+from ledgerwatch.schema import (
+    TRANSACTION_COLUMNS,
+    SchemaError,
+    normalised_names,
+    quoted,
+    require_columns,
+    require_names,
+)
 from ledgerwatch.sources import files
 from ledgerwatch.sources.csv_files import DIALECT
-from ledgerwatch.workspace import Lookup, materialize
+from ledgerwatch.sources.csv_records import read_records
 
 
 @dataclass(frozen=True)
@@ -23,60 +28,70 @@ class Export:
 
     Attributes:
         path: a Parquet table with the record's position in ``row_no``, or a CSV file, or a folder
-            of CSV files with equal headers. Their records are numbered by file name and position.
+            of CSV files with equal headers. Their records are numbered by file name and position,
+            and a column of their own called ``row_no`` becomes ``exported_row_no``.
         timestamp_pattern: a Spark datetime pattern, if times are not ``yyyy-MM-dd HH:mm:ss``.
-        multiline: whether quoted CSV fields may hold line breaks. If so, a file is read by one
-            task; turn it off to let Spark split very large files. Within a field, the file's own
-            kind of line ending is read as a line feed.
     """
 
     path: str
     timestamp_pattern: str | None = None
-    multiline: bool = True
 
     def check(self, spark: SparkSession) -> None:
         """Fail unless the export has all required columns. No more than its header is read."""
-        self._open(spark)
+        open_export = self._header if self._is_csv(spark) else self._table
+        open_export(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records as text columns with normalised names, and their ``row_no``."""
-        text = self._open(spark)
-        return text if "row_no" in text.columns else _with_row_numbers(text)
+        """The records as text columns with normalised names, and their ``row_no``.
+
+        A short CSV record lacks its last values. Broken quoting, a record with too many fields or a
+        file with another header is an error that names the place: nothing is cut or guessed.
+        """
+        if not self._is_csv(spark):
+            return self._table(spark)
+        header, records = self._header(spark), read_records(spark, str(self.path))
+        _refuse_faults(records, header)
+        names = normalised_names("exported_row_no" if name == "row_no" else name for name in header)
+        values = (csv_text.unquoted(f"get(fields, {no})") for no in range(len(names)))
+        return (
+            records.where("record_no > 0")
+            .selectExpr("row_no", f"{csv_text.fields('record')} AS fields")
+            .selectExpr("row_no", *values)
+            .toDF("row_no", *names)
+            .withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in names})
+        )
 
     def read_parsed(self, spark: SparkSession) -> DataFrame:
         """The records with typed values, in which whatever is missing or unreadable is null."""
         return parse_fields(self.read(spark), timestamp_pattern=self.timestamp_pattern)
 
-    def _open(self, spark: SparkSession) -> DataFrame:
-        path = str(self.path)
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"no export at {path}")
-        if not files.holds_csv(spark, path):
-            table = spark.read.parquet(path)
-            table = table.toDF(*normalised_names(table.columns))
-            as_text = {name: F.expr(f"string({name})") for name in TRANSACTION_COLUMNS}
-            return require_columns(table, ["row_no", *TRANSACTION_COLUMNS]).withColumns(as_text)
-
-        options = {**DIALECT, "multiLine": self.multiline}
-        header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
-        names = normalised_names(header)
-        schema = StructType([StructField(name, StringType()) for name in header])
-        text = spark.read.options(**options).csv(path, schema, header=True, enforceSchema=False)
-        return require_columns(text.toDF(*names), TRANSACTION_COLUMNS).drop("row_no")
-
-
-def _with_row_numbers(text: DataFrame) -> DataFrame:
-    """Serial numbers are consecutive within a file split; the splits' sizes close the gaps.
-
-    One row per split is collected, no more than Spark holds to plan the scan.
-    """
-    split = "concat(input_file_name(), ' ', lpad(input_file_block_start(), 19, '0')) AS _split"
-    records = materialize(text.selectExpr("*", split, "monotonically_increasing_id() AS _serial"))
-    sizes = records.groupBy("_split").agg(F.expr("count(*) AS n"), F.expr("max(_serial) AS last"))
-    splits = sizes.toArrow().sort_by("_split")
-    shift = pc.subtract(pc.cumulative_sum(splits["n"]), splits["last"])
-    shifts = text.sparkSession.createDataFrame(splits.append_column("_shift", shift))
-    numbered = Grouping(records, ["_split"], "_serial").join(
-        records, Lookup.store(shifts.select("_split", "_shift"))
-    )
-    return numbered.selectExpr("_serial + _shift AS row_no", *map(quoted, text.columns))
+    def _is_csv(self, spark: SparkSession) -> bool:
+        if not files.exists(spark, self.path):
+            raise FileNotFoundError(f"no export at {self.path}")
+        return files.holds_csv(spark, self.path)
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        table = spark.read.parquet(str(self.path))
+        table = table.toDF(*normalised_names(table.columns))
+        as_text = {name: F.expr(f"string({name})") for name in TRANSACTION_COLUMNS}
+        return require_columns(table, ["row_no", *TRANSACTION_COLUMNS]).withColumns(as_text)
+
+    def _header(self, spark: SparkSession) -> list[str]:
+        first = spark.read.options(**DIALECT, multiLine=True).csv(str(self.path)).first()
+        names = normalised_names(name or "" for name in first or ())
+        require_names(names, TRANSACTION_COLUMNS)
+        return names
+
+
+def _refuse_faults(records: DataFrame, header: list[str]) -> None:
+    same_header = F.expr(csv_text.column_names("record")) == F.lit(header)
+    fits = F.expr(csv_text.is_one_record("record", len(header)))
+    faulty = records.where(~F.when(F.expr("record_no = 0"), same_header).otherwise(fits))
+    n_faults, first = faulty.selectExpr("count(*)", "min(struct(file, record_no))").first()
+    if n_faults and first.record_no == 0:
+        raise SchemaError(f"the header of {first.file} is not {', '.join(header)}")
+    if n_faults:
+        raise SchemaError(
+            f"record {first.record_no} of {first.file} has broken quoting or more than "
+            f"{len(header)} fields ({n_faults} such records in all)"
+        )

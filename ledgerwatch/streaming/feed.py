@@ -42,7 +42,7 @@ def all_deliveries(batch: DataFrame) -> DataFrame:
 
 
 def first_deliveries(batch: DataFrame) -> DataFrame:
-    """The first valid delivery of each transaction whose deliveries so far are all in this batch."""
+    """The first valid delivery of each transaction that has had none outside this micro-batch."""
     values = ", ".join(name for name in batch.columns if name not in ("transactionid", "_n_so_far"))
     arrival = f"if(_n_so_far IS NULL, struct({', '.join(ARRIVAL_ORDER)}), NULL)"
     return (

@@ -14,6 +14,7 @@ from ledgerwatch.operators.detection import Detector, detect
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import TRAILING_WEEKS, with_arrival_velocity
+from ledgerwatch.plans.models import ModelFolder
 from ledgerwatch.schema import CORE_COLUMNS
 from ledgerwatch.settings import SettingsError
 from ledgerwatch.sources.journal import Journal
@@ -39,11 +40,12 @@ class ForestScoring(FeedJob):
     ) -> None:
         super().__init__(spark, folder)
         posted = read_posted(spark, ledger_path)
+        self._saved_statistics, self._saved_detector = ModelFolder(spark, model_folder).latest()
         self._history = self.append_table("history", week_no())
         self._statistics, self._detector, self._posted_ids, _ = concurrently(
             spark,
-            lambda: FeatureStatistics.load(spark, model_folder),
-            lambda: Detector.load(spark, model_folder),
+            lambda: FeatureStatistics.load(spark, self._saved_statistics),
+            lambda: Detector.load(spark, self._saved_detector),
             lambda: self.id_table("posted_ids", posted),
             lambda: self._history.initialise(posted.selectExpr(*CORE_COLUMNS)),
         )
@@ -96,7 +98,6 @@ class ForestRefresh(ForestScoring):
         super().__init__(spark, folder, ledger_path, model_folder)
         self._period_start = f"trunc(date(received_at), '{period}')"
         self._window = timedelta(days=window_days)
-        self._saved_model = model_folder
         self._published = Journal(spark, f"{self.folder}/published")
         self._current_period: date | None = None
         self._version = 0
@@ -136,11 +137,11 @@ class ForestRefresh(ForestScoring):
             log.warning("no refit for %s: only %d deliveries to learn from", start, n_recent)
             return
         detector = detect(recent, self._detector.settings, keep=()).detector
-        scaler = Scaler.load(self.spark, self._saved_model)
+        scaler = Scaler.load(self.spark, self._saved_statistics)
         detector.save(self.spark, self._model_folder(self._published.next_number), scaler)
         self._version = self._published.add(str(start), {"n_rows": n_recent})
         self._detector = detector
         log.info("model %d applies from %s; it saw %d rows", self._version, start, n_recent)
 
     def _model_folder(self, version: int) -> str:
-        return f"{self.folder}/models/{version}" if version else self._saved_model
+        return f"{self.folder}/models/{version}" if version else self._saved_detector

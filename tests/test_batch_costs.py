@@ -49,7 +49,10 @@ EXPECTED = {
 
 def absorb(job, folder, name, rows):
     path = write(folder / "inbox" / name, rows, FEED)
-    job.start(folder / "inbox").awaitTermination() if isinstance(job, StreamJob) else job.load([path])
+    if isinstance(job, StreamJob):
+        job.start(folder / "inbox").awaitTermination()
+    else:
+        job.load([path])
 
 
 def run_with_unreadable_history(spark, job_type, folder, model):
@@ -98,7 +101,7 @@ def test_the_state_of_a_stream_holds_nothing_but_ids_and_counts(spark, ledger_pa
 
 
 def test_after_compaction_a_job_goes_on_from_the_snapshot(spark, tmp_path, capsys):
-    job = incremental.MergeFeed(spark, tmp_path / "job", write(tmp_path / "ledger", TOUCHED, LEDGER))
+    job = incremental.MergeFeed(spark, tmp_path, write(tmp_path / "posted", TOUCHED, LEDGER))
     for no in (3, 4, 5):
         absorb(job, tmp_path, str(no), [delivery(no, transaction(no))])
     assert main(["compact", job.folder]) == 0 and "snapshot=2" in capsys.readouterr().out

@@ -1,12 +1,13 @@
 """The batch jobs as a whole: what they write, what they report, and how they resume."""
 
 import csv
+import re
 from random import Random
 
 import pytest
 
 from ledgerwatch import Settings
-from ledgerwatch.plans import dashboard, detect, features, ingest, phases, prepare, reports
+from ledgerwatch.plans import dashboard, detect, features, foreign, ingest, phases, prepare, reports
 from ledgerwatch.schema import FEATURES, REVIEW_COLUMNS, VERDICT_COLUMNS
 from ledgerwatch.settings import SettingsError
 from ledgerwatch.sources.batch_tables import AppendTable
@@ -154,7 +155,42 @@ def test_other_settings_reuse_a_files_saved_scores(spark, inbox, tmp_path, monke
     assert bad[0] == "bad_upload" and bad[1].startswith("missing_columns: accountbalance")
     scores = values_of(first.results, "raw_score")
 
-    monkeypatch.setattr(dashboard, "score_contents", stop)
+    monkeypatch.setattr(dashboard, "score_records", stop)
     second = dashboard.run_on_files(spark, inbox / "good.csv", tmp_path, 0.2, 1.0)
     assert values_of(second.results, "raw_score") == scores
     assert set(values_of(second.results, "contamination")) == {0.2}
+
+
+def test_a_request_that_fails_later_loses_its_download(spark, inbox, tmp_path):
+    sizes = []
+    for contamination in (0.2, 0.3):
+        analysis = dashboard.run_on_files(spark, inbox / "good.csv", tmp_path, contamination)
+        analysis.export_downloads()
+        (download,) = tmp_path.glob("downloads/*/*.csv")
+        sizes.append(len(download.read_text().splitlines()))
+    assert sizes == [2, 1]
+
+
+def test_an_upload_is_read_by_a_named_date_pattern_and_keeps_its_extras(spark, tmp_path):
+    path = tmp_path / "days.csv"
+    path.write_text(re.sub(r" \d\d:00:00", "", DIRTY_EXPORT))
+    strict = dashboard.run_on_files(spark, path, tmp_path)
+    assert values_of(strict.requests, "status", by="file_name") == ["no_rows"]
+    named = dashboard.run_on_files(spark, path, tmp_path, timestamp_pattern="yyyy-MM-dd")
+    extras = values_of(named.results, "extra_names", "extra_values")
+    assert extras == [([EXTRA_COLUMN], [name]) for name in ("Ana", None, "Bo", None)]
+
+
+def test_foreign_files_are_read_in_the_form_of_their_first_real_date(spark, inbox, tmp_path):
+    american = re.sub(r"(2024)-(..)-(..) (..:..):00", r"\2/\3/\1 \4", DIRTY_EXPORT)
+    mixed = american.replace("01/01/2024 23:00", "2024-02-30").replace(",bad,", ",2024-01-09,")
+    (inbox / "mixed.csv").write_text(mixed)
+    outcome = foreign.run(spark, inbox, tmp_path)
+    assert values_of(outcome.files, "status", "date_form", "dropped_rows", by="file_name") == [
+        ("missing_columns", None, 0),
+        ("ok", 0, 4),
+        ("ok", 3, 5),
+    ]
+    assert values_of(outcome.results.where("date_form = 3"), "hour") == [3, 23, 23]
+    named = foreign.run(spark, inbox / "mixed.csv", tmp_path, timestamp_pattern="yyyy-MM-dd")
+    assert values_of(named.results, "date_form", "extra_values") == [(2, ["Flo"])]

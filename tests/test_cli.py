@@ -8,7 +8,7 @@ from ledgerwatch.cli import main
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.tables import read_output
 from tests import sample_tables
-from tests.support import values_of
+from tests.support import frame, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -52,9 +52,23 @@ def test_from_an_export_to_a_handover(csv_path, tmp_path, capsys):
     assert next((tmp_path / "handover").glob("*.csv")).read_text().startswith("row_no,")
 
 
-def test_a_file_gets_figures_charts_and_a_download(csv_path, tmp_path):
+def test_a_file_gets_figures_charts_and_a_download(spark, csv_path, tmp_path):
     assert run("dashboard", csv_path, tmp_path / "out", "--contamination", 0.2) == 0
-    assert len(list(tmp_path.glob("out/charts/*/_SUCCESS"))) == 5
+    results = frame(read_output(spark, tmp_path / "out/results"))
+    results["spend_date"] = results.transactiondate.dt.date
+    results["hour_bin"] = results.hour // 3 * 3
+    flagged = results[results.combined_flag == 1]
+    for name, keys, figure, expected in [
+        ("daily_spend", ["spend_date"], "total_amount", results.transactionamount),
+        ("flagged_points", ["record_no"], "transactionamount", flagged.transactionamount),
+        ("risk_shares", ["risk_level"], "n_transactions", results.record_no > 0),
+        ("amount_histogram", ["risk_level"], "n_transactions", results.record_no > 0),
+        ("heatmap", ["hour_bin", "day_of_week"], "n_flagged", flagged.combined_flag),
+    ]:
+        chart = frame(read_output(spark, tmp_path / "out/charts" / name))
+        totals = chart[chart[figure] != 0].groupby(keys)[figure].sum()
+        by_hand = expected.groupby([results[key] for key in keys]).sum()
+        assert dict(totals) == pytest.approx(dict(by_hand))
     (download,) = tmp_path.glob("out/downloads/request_id=*/*.csv")
     assert download.read_text().count("Medium") > 3
 

@@ -207,7 +207,7 @@ def test_a_month_is_flagged_by_the_forest_and_cutoff_of_the_one_before(
 ):
     month = results.transactiondate.dt.month
     rows = unscaled.assign(trains=month == 2, n_train=(month == 2).sum())[month.isin([2, 3])]
-    rows = spark.createDataFrame(rows.reset_index())
+    rows = spark.createDataFrame(rows.reset_index(names="transactionid"))
     scored = frame(score_within_groups(rows, ["n_train"], "n_train", trains="trains"))
     cutoff = brute_force.cutoff(scored.raw_score[scored.trains], 0.05)
     march = answers(detection.monthly_forest_backtest).sort_values("month_start").iloc[1]
@@ -235,7 +235,8 @@ def test_refits_settle_and_push_the_flagged_rows_further_out(answers, results):
 
 def test_one_more_refit_changes_no_flag(spark, answers, unscaled):
     refitted = by_id(answers(detection.iterative_forest_refit))
-    rows = spark.createDataFrame(unscaled.assign(clean=refitted.first_flagged_by.isna()).reset_index())
+    marked = unscaled.assign(clean=refitted.first_flagged_by.isna())
+    rows = spark.createDataFrame(marked.reset_index(names="transactionid"))
     forest = Forest.fit(rows, usable="clean")
     scores = by_id(frame(rows.withColumn("raw_score", forest.raw_score()))).raw_score
     assert ((scores < brute_force.cutoff(scores, 0.05)) == refitted.if_flag).all()

@@ -30,7 +30,8 @@ def folder(tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [ledger.zscore_outliers, ledger.leave_one_out_outliers, ledger.iterative_zscore_clipping]
+    "query",
+    [ledger.zscore_outliers, ledger.leave_one_out_outliers, ledger.iterative_zscore_clipping],
 )
 def test_only_the_huge_amount_stands_out(either, folder, query):
     assert values_of(query(either, folder), "transactionid") == [20]

@@ -5,7 +5,6 @@ import gzip
 from random import Random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from ledgerwatch.schema import SchemaError
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
@@ -25,8 +24,7 @@ def lines_in(folder):
 
 
 def assert_reads_as(spark, export, records):
-    with_line_feeds = csv_text(records).replace("\r\n", "\n")
-    expected = brute_force.typed_records(with_line_feeds).rename(columns={"record_no": "row_no"})
+    expected = brute_force.typed_records(csv_text(records)).rename(columns={"record_no": "row_no"})
     assert_same(frame(export.read_parsed(spark)), expected)
 
 
@@ -39,12 +37,49 @@ def test_an_export_is_numbered_across_its_files(spark, tmp_path):
     assert_reads_as(spark, Export(tmp_path), records)
 
 
-def test_a_file_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
-    records = [each for each in text_records(Random(0), 400) if "\\n" not in repr(each)]
-    (tmp_path / "export.csv").write_text(csv_text(records))
+@pytest.fixture
+def small_splits(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    assert_reads_as(session, Export(tmp_path / "export.csv", multiline=False), records)
+    return session
+
+
+def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(small_splits, tmp_path):
+    records = [each for each in text_records(Random(0), 400) if "\\n" not in repr(each)]
+    (tmp_path / "export.csv").write_text(csv_text(records, lineterminator="\r\n\r\n"))
+    assert_reads_as(small_splits, Export(tmp_path / "export.csv"), records)
+    assert len(Export(tmp_path).read(small_splits).inputFiles()) > 5
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_quoted_line_ends_stay_even_across_splits(small_splits, tmp_path, line_end):
+    memos = ["a\r\nb", '",\n"', "\n\n", "a,\rb", "many,lines\n" * 600, 'said "so"\n' * 300, "plain"]
+    records = text_records(Random(1), 21)
+    records = [[*each[:-1], memos[no % len(memos)]] for no, each in enumerate(records)]
+    text = csv_text(records, lineterminator=line_end) + f'5" nail,"x\ny"{line_end}bare"quote'
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    assert_reads_as(small_splits, Export(tmp_path), [*records, ['5" nail', "x\ny"], ['bare"quote']])
+
+
+@pytest.mark.parametrize(
+    ("location", "message"),
+    [
+        ('"Austin', "export.csv ends inside a quoted field"),
+        ("Austin, TX", "record 2 of .*export.csv has broken quoting or more than 9 fields"),
+        ('"Austin" TX', "record 2 of .*export.csv has broken quoting"),
+    ],
+)
+def test_a_broken_record_is_named_instead_of_cut_or_lost(small_splits, tmp_path, location, message):
+    places = ["Ashby", location, *["Ashby"] * 98]
+    lines = (f"T{no},A,5,2024-01-01 10:00:00,Debit,{at},30,1,100\n" for no, at in enumerate(places))
+    (tmp_path / "export.csv").write_text(csv_text([], HEADER[:9]) + "".join(lines))
+    with pytest.raises(SchemaError, match=message):
+        Export(tmp_path).read(small_splits)
+
+
+def test_a_files_own_row_numbers_are_kept_under_another_name(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(csv_text([["seven", "T1"]], ["Row No", *HEADER]))
+    assert values_of(Export(tmp_path).read(spark), "row_no", "exported_row_no") == [(1, "seven")]
 
 
 def test_a_bare_header_is_an_export_without_rows(spark, tmp_path):
@@ -64,7 +99,7 @@ def test_files_whose_columns_come_in_another_order_are_not_mixed_up(spark, tmp_p
     records = text_records(Random(0), 20)
     (tmp_path / "a.csv").write_text(csv_text(records))
     (tmp_path / "b.csv").write_text(csv_text([each[::-1] for each in records], HEADER[::-1]))
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+    with pytest.raises(SchemaError, match="the header of .*csv is not"):
         Export(tmp_path).read(spark)
 
 
