@@ -7,9 +7,12 @@ stage's ``docs``. All stages but the last return the columns of the documents.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.llm import near_dedup, quality, queries
+from ledgerwatch.session import command_line_session
 from ledgerwatch.workspace import materialize, scratch_path, scratch_scope
 
 
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    args = parser.parse_args()
+    run(command_line_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
