@@ -25,8 +25,8 @@ _SPLIT = ["file", "split_start"]
 _SPLIT_FIELDS = {"file": pa.string(), "split_start": pa.int64()}
 _IS_FILLED = r"line NOT IN ('', '\r')"
 # Whether a line ends inside quotes, if it starts outside or inside. Most leave that as it was.
-_TURNS = f"""struct(int({csv_text.ends_inside_quotes("line", starts_inside=False)}) AS outside,
-                    int({csv_text.ends_inside_quotes("line", starts_inside=True)}) AS inside)"""
+_OPENS, _STAYS_OPEN = (csv_text.ends_inside_quotes("line", inside) for inside in (False, True))
+_TURNS = f"struct(int({_OPENS}) AS outside, int({_STAYS_OPEN}) AS inside)"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -42,20 +42,22 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line_no",
         "value AS line",
     )
-    entries = _entry_states(lines)
-    if entries is None:
+    spans_lines = not lines.where(_OPENS).isEmpty()
+    if spans_lines:
+        # Splits depend on the number of executors, so both passes must read the same stored ones.
+        lines = materialize(lines.selectExpr("*", f"{_TURNS} AS turn"))
+        pieces = _pieces(_join_splits(lines, _entry_states(lines)))
+    else:
         pieces = lines.where(_IS_FILLED).selectExpr(
             "*", "monotonically_increasing_id() AS serial", "true AS starts", "true AS whole"
         )
-    else:
-        pieces = _pieces(_join_splits(lines, entries))
     pieces = materialize(pieces)
     numbered = _join_splits(pieces, _shifts(pieces)).selectExpr(
         "*", "serial + in_file AS record_no", "serial + in_all AS row_no"
     )
     identity = "file", "record_no", "row_no"
     records = numbered.where("whole").select(*identity, "line")
-    if entries is not None:
+    if spans_lines:
         in_order = F.expr("sort_array(collect_list(struct(split_start, line_no, line))).line")
         parts = numbered.where("NOT whole").groupBy(*identity)
         records = records.union(parts.agg(F.array_join(in_order, separator)))
@@ -80,24 +82,16 @@ def _with_state(lines: DataFrame) -> DataFrame:
     return flipped.selectExpr("*", f"last({settles}, true) {up_to_line} AS settled")
 
 
-def _entry_states(lines: DataFrame) -> pa.Table | None:
-    """For each split, 1 if it begins inside quotes; ``None`` if no record spans lines."""
+def _entry_states(lines: DataFrame) -> pa.Table:
+    """For each split, 1 if it begins inside quotes."""
     # All lines that keep the state fold into one row per split before the shuffle.
-    turning = lines.selectExpr("*", f"{_TURNS} AS turn").groupBy(
-        *_SPLIT, F.expr("if(turn.outside < turn.inside, -1, line_no) AS line_no"), "turn"
-    )
-    summaries = (
-        _with_state(turning.count())
-        .groupBy(*_SPLIT)
-        .agg(F.expr("max_by(struct(flips, settled), line_no) AS last"), F.max("turn.outside"))
-    )
-    splits = sorted(summaries.collect(), key=attrgetter(*_SPLIT))
-    if not any(opens for *_, opens in splits):
-        return None
+    folded = "if(turn.outside < turn.inside, -1, line_no) AS line_no"
+    turning = _with_state(lines.selectExpr(*_SPLIT, folded, "turn").distinct())
+    ends = turning.groupBy(*_SPLIT).agg(F.expr("max_by(struct(flips, settled), line_no)"))
     entries = []
-    for file, own in groupby(splits, attrgetter("file")):
+    for file, own in groupby(sorted(ends.collect()), attrgetter("file")):
         state = 0
-        for _, split_start, (flips, settled), _ in own:
+        for _, split_start, (flips, settled) in own:
             entries.append({"file": file, "split_start": split_start, "entry": state})
             state = ((state if settled is None else settled) + flips) % 2
         if state:
@@ -109,7 +103,7 @@ def _pieces(lines: DataFrame) -> DataFrame:
     """Number the records within each split; lines that finish an earlier split's record get 0."""
     in_order = f"OVER (PARTITION BY {', '.join(_SPLIT)} ORDER BY line_no)"
     return (
-        _with_state(lines.selectExpr("*", f"{_TURNS} AS turn"))
+        _with_state(lines)
         .selectExpr("*", "(coalesce(settled, entry) + flips) % 2 AS after")
         .selectExpr("*", f"coalesce(lag(after) {in_order}, entry) = 0 AS starts")
         .where(f"NOT starts OR {_IS_FILLED}")
