@@ -8,6 +8,7 @@ Of those, plain words go straight to its model, which skips most of the bookkeep
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import cached_property
@@ -25,6 +26,8 @@ TEXT_BYTES = 8 * 2**20
 
 _MEMO_BYTES = 64 * 2**20
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# Special tokens of this shape can be neither cut nor taken for a word.
+_BRACKETED = re.compile(r"[<\[][^\s.,]*")
 _PROBE = "One, two.\nIt's  3.5 café,\n\n  words.and,more \n x  y... (z)"
 
 
@@ -103,9 +106,9 @@ class Encoder:
 
     @cached_property
     def _ignores_cuts(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.content.isalpha() or set(token.content) & set(" \n.,") for token in added):
-            return False
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            if token.lstrip or token.rstrip or not _BRACKETED.fullmatch(token.content):
+                return False
         data, bounds = flat(pa.array([_PROBE]))
         whole = self._tokenize(binaries(data, bounds), by_words=False)
         in_parts = self._tokenize(binaries(data, _cuts(data, bounds)), by_words=True)
@@ -113,13 +116,20 @@ class Encoder:
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, before the last blank ahead of a word, and at its full stop or comma."""
+    """Cut between texts, at a word's full stop or comma, and before the first or last blank."""
     before, after = data[:-1], data[1:]
+    is_blank = (data == ord(" ")) | (data == ord("\n"))
     # In UTF-8, white space outside ASCII begins with C2, E1, E2 or E3.
-    word_follows = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
-    letter_precedes = (before >= ord("a")) & (before <= ord("z"))
+    is_letter = _within(after | 0x20, "a", "z") | ((after > 0xC2) & ~_within(after, "\xe1", "\xe3"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = ((before == ord(" ")) | (before == ord("\n"))) & word_follows
-    is_cut[1:-1] |= letter_precedes & ((after == ord(".")) | (after == ord(",")))
+    is_cut[:-2] = is_blank[:-1] & is_letter
+    # The last blank of a text has no word to go with.
+    is_cut[bounds - 1] = False
+    is_cut[1:-1] |= _within(before, "!", "~") & is_blank[1:]
+    is_cut[1:-1] |= _within(before, "a", "z") & ((after == ord(".")) | (after == ord(",")))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
+
+
+def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))

@@ -1,7 +1,7 @@
 """Encoding by remembered fragments gives the ids that the library gives for whole texts."""
 
 import json
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,6 +34,14 @@ def test_cutting_changes_no_id(name):
     agrees()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_before_the_next_text_or_a_special_token_stays_whole(name):
+    parts = ["a", "é", ".", " ", "\n", "\xa0", "<|endoftext|>"]
+    texts = ["".join(each) for size in range(6) for each in product(parts, repeat=size)]
+    encoder = tokenizing.Encoder(tokenizer_file(name), 7)
+    assert encoded(encoder, texts) == [plain_ids(name, text, 7) for text in texts]
+
+
 def test_forgetting_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
     encoder = tokenizing.Encoder(tokenizer_file("byte_bpe_50k.json"), 2)
