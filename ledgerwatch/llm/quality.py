@@ -88,15 +88,20 @@ def keep_good(
     return docs.filter(_verdicts(rules, stop_words)[0]["kept"])
 
 
+def spellings(words: Sequence[str]) -> tuple[str, ...]:
+    """The words in lower case, capitalised and in upper case, as which stop words are known."""
+    return tuple(case(word) for word in words for case in (str.lower, str.capitalize, str.upper))
+
+
 def _verdicts(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
     """An array with a single struct of counts and verdict."""
-    common = ", ".join(_quoted(word.lower()) for word in stop_words) or "''"
+    common = ", ".join(map(_quoted, spellings(stop_words))) or "''"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": "regexp_count(body, '[#*$%&|<>]')",
         "n_exclamations": "octet_length(body) - octet_length(replace(body, '!'))",
-        "n_stop_words": f"size(filter(words, word -> lower(word) IN ({common})))",
+        "n_stop_words": f"size(filter(words, word -> word IN ({common})))",
         "n_repeat_words": f"if(size(words) < 4, 0, {_repeat_words()})",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
@@ -118,8 +123,15 @@ def _verdicts(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
 
 
 def _repeat_words() -> str:
-    """Sorting puts equal windows side by side; each then covers its words up to the next one."""
-    windows = """sort_array(transform(sequence(0, size(words) - 3),
+    """Sorting puts equal windows side by side; each then covers its words up to the next one.
+
+    Numbers sort much faster than texts, so only windows whose hash recurs are compared as texts.
+    """
+    hashed = "shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), 32) + i"
+    keys = f"sort_array(transform(sequence(0, size(words) - 3), i -> {hashed}))"
+    recurs = " OR ".join(f"shiftright(key ^ get(keys, i {side} 1), 32) = 0" for side in "-+")
+    recurring = _let("keys", keys, f"filter(keys, (key, i) -> {recurs})")
+    windows = f"""sort_array(transform(transform({recurring}, key -> int(key & {2**32 - 1})),
         i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS gram, i AS first)))"""
     twice = "(w, i) -> w.gram IN (get(windows, i - 1).gram, get(windows, i + 1).gram)"
     firsts = _let("windows", windows, f"sort_array(filter(windows, {twice}).first)")

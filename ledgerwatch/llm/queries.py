@@ -141,7 +141,8 @@ counts AS (
            n_lines - len(list_distinct(lines)) AS n_dup_lines,
            (SELECT count(DISTINCT covered) FROM repeated WHERE doc_id = texts.doc_id)
                AS n_repeat_words,
-           len([word FOR word IN words IF lower(word) IN {quality.STOP_WORDS}]) AS n_stop_words,
+           len([word FOR word IN words IF word IN {quality.spellings(quality.STOP_WORDS)}])
+               AS n_stop_words,
            len([line FOR line IN lines IF regexp_matches(line, '^\s*[-*•]\s')]) AS n_bullets,
            len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')]) AS n_cut_off
     FROM texts)
