@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import run_starts
-from ledgerwatch.llm.tables import TEXT
+from ledgerwatch.llm.tables import TEXT, nth_largest
 from ledgerwatch.llm.tasks import Batches, in_slices, map_batches, map_texts, ship_package
 from ledgerwatch.sources import files
 from ledgerwatch.workspace import materialize
@@ -170,16 +170,14 @@ def _log_count_ratios(
     # Each class is smoothed in proportion to its size, so that a rare n-gram leans to neither.
     prior = 2 / (n_toxic + n_clean)
     ratio = f"ln((p / {n_toxic} + {prior}D) / (q / {n_clean} + {prior}D))"
-    best = (
+    tested = materialize(
         map_batches(examples, count, "gram long, p long, q long")
         .groupBy("gram")
         .agg(F.expr("sum(p) AS p"), F.expr("sum(q) AS q"))
         .selectExpr("gram", f"{ratio} AS ratio", f"{gain} AS gain")
-        .orderBy(F.desc("gain"), "gram")
-        .limit(limit)
-        .toArrow()
-        .sort_by("gram")
     )
+    contenders = tested.filter(F.col("gain") >= (nth_largest(tested, "gain", limit) or 0))
+    best = contenders.orderBy(F.desc("gain"), "gram").limit(limit).toArrow().sort_by("gram")
     return best["gram"].to_numpy().astype(np.uint32), best["ratio"].to_numpy()
 
 
