@@ -11,6 +11,7 @@ import pytest
 from ledgerwatch.llm.language_model import LanguageModel
 from ledgerwatch.llm.lattice import Lattice, Vocabulary
 from ledgerwatch.llm.queries import tokenizer_file
+from tests.llm.brute_force import by_word_counts, tokens_of
 from tests.llm.corpus import documents, numbered, odd_docs, prose
 from tests.support import values_of
 
@@ -29,16 +30,6 @@ def segmentations(text):
     return [[head, *rest] for head in heads for rest in segmentations(text[len(head) :])] or [[]]
 
 
-def tokens_of(text):
-    return [*(text or "").encode().lower().split(), None]
-
-
-def by_word_counts(text, counts):
-    tokens, total = tokens_of(text), counts.total() + 0.5 * (len(counts) + 1)
-    score = sum(math.log10((counts[token] + 0.5) / total) for token in tokens)
-    return len(tokens), sum(token in counts for token in tokens), score
-
-
 def by_forward_recursion(text, scores, end):
     """Over the whole text at once, one byte at a time."""
     joined, mass = b"".join(b" " + word for word in tokens_of(text)[:-1]), [0.0]

@@ -1,20 +1,15 @@
 """Seeded search against edit distances over whole texts. The damaged notices are made up."""
 
-import re
 from random import Random
 
 import pytest
 
 from ledgerwatch.llm.licenses import Notice, NoticeFinder, find_notices
 from ledgerwatch.settings import SettingsError
+from tests.llm.brute_force import license_words
 from tests.llm.corpus import bag, documents, odd_docs, prose
 
 
-def license_words(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-
-
 def fewest_edits(needle, text):
     """The least edit distance between the needle and any stretch of the text."""
     row = [0] * (len(text) + 1)

@@ -7,29 +7,13 @@ import pytest
 
 from ledgerwatch.llm.mixing import mix_sources
 from ledgerwatch.llm.queries import curriculum
-from tests.llm.corpus import bag, documents, odd_docs, words_of
+from tests.llm.brute_force import shared_out
+from tests.llm.corpus import bag, documents, odd_docs
 from tests.support import frame, values_of
 
 SCHEDULES = "source string, schedule array<double>"
 
 
-def shared_out(docs):
-    """Weights 1, 2, 3 by name; cap whatever is above three epochs, and share the rest again."""
-    sizes = Counter()
-    for _, text, source in docs:
-        sizes[source] += len(words_of(text))
-    names = sorted(sizes, key=lambda name: (name is None, name))
-    weights, targets = {name: no % 3 + 1 for no, name in enumerate(names)}, {}
-    while True:
-        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
-        caps = {name: 3 * sizes[name] for name in weights}
-        above = {name: cap for name, cap in caps.items() if level * weights[name] > cap}
-        if not above:
-            return targets | {name: level * weight for name, weight in weights.items()}
-        targets |= above
-        weights = {name: weight for name, weight in weights.items() if name not in above}
-
-
 def test_odd_documents_meet_their_capped_targets(either):
     docs = documents(either, odd_docs())
     mix, targets = curriculum(docs), shared_out(odd_docs())

@@ -1,8 +1,6 @@
 """Classes against comparing all pairs, and signatures against the index that they estimate."""
 
-import math
-from collections import Counter
-from itertools import combinations, pairwise
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -12,35 +10,11 @@ import pytest
 from ledgerwatch.llm import near_dedup, probminhash
 from ledgerwatch.llm.components import component_roots
 from ledgerwatch.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import bag, changed, documents, numbered, odd_docs, prose, words_of
+from tests.llm.brute_force import by_definition, classes_of_all_pairs, weighted
+from tests.llm.corpus import bag, changed, documents, numbered, odd_docs, prose
 from tests.support import values_of
 
 
-def weighted(text):
-    words = words_of(text.lower())
-    counts = Counter(tuple(words[no : no + 5]) for no in range(max(len(words) - 4, bool(words))))
-    return Counter({shingle: 1 + math.log(n) for shingle, n in counts.items()})
-
-
-def by_definition(x, y):
-    kinds = Counter((x[shingle], y[shingle]) for shingle in x.keys() | y.keys())
-    return sum(
-        n / sum(m * max(xj / xi, yj / yi) for (xj, yj), m in kinds.items())
-        for (xi, yi), n in kinds.items()
-        if xi and yi
-    )
-
-
-def classes_of_all_pairs(texts):
-    sets, classes = list(map(weighted, texts)), list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        overlap = not sets[a].keys().isdisjoint(sets[b])
-        if texts[a] == texts[b] or (overlap and by_definition(sets[a], sets[b]) >= 0.8 - 1e-9):
-            low, high = sorted((classes[a], classes[b]))
-            classes = [low if each == high else each for each in classes]
-    return classes
-
-
 def crowded_texts():
     """Copies on both sides of the threshold, a drifting chain, and texts around one passage."""
     random, chain = Random(0), [prose(2, 150)]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm.neighbours import PrefixForest
+from tests.llm.brute_force import recall_of
 from tests.llm.corpus import EMBEDDINGS, bag
 from tests.support import frame
 
@@ -17,18 +18,6 @@ def vectors(spark, rows):
     return spark.createDataFrame(table).selectExpr("*", *extras)
 
 
-def recall_of(found, points, k):
-    """Also checks that each query's k answers are exactly scored and in order."""
-    hits = []
-    for query, rows in found.sort_values("rank").groupby("query_id"):
-        scores = points.astype(float) @ points[query].astype(float)
-        scores[query] = -np.inf
-        assert list(rows["rank"]) == list(range(1, k + 1)) and rows.score.is_monotonic_decreasing
-        np.testing.assert_allclose(rows.score, scores[rows.vec_id], rtol=1e-12)
-        hits.append(np.isin(np.argsort(-scores)[:k], rows.vec_id).mean())
-    return np.mean(hits)
-
-
 @pytest.mark.parametrize("shape", ["even", "clustered", "unequal lengths"])
 def test_recall_across_shards_and_blocks(spark, shape):
     random = np.random.default_rng(0)

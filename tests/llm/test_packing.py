@@ -1,7 +1,6 @@
 """Packing loses no token, overfills no sequence, and needs no more of them than best fit."""
 
 from collections import Counter
-from itertools import accumulate
 from random import Random
 
 import pytest
@@ -11,6 +10,7 @@ from hypothesis import strategies as st
 from ledgerwatch.llm import packing
 from ledgerwatch.llm.queries import tokenizer_file
 from ledgerwatch.settings import SettingsError
+from tests.llm.brute_force import assert_gapless
 from tests.llm.corpus import as_bytes, bag, documents, odd_docs, plain_ids
 from tests.support import frame
 
@@ -30,12 +30,6 @@ def n_sequences(lengths, capacity):
     return sum(times for _, times in packing.plan_patterns(Counter(lengths), capacity))
 
 
-def assert_gapless(packed, capacity):
-    for _, rows in packed.sort_values("offset").groupby("sequence_id"):
-        *offsets, total = accumulate(rows.length, initial=0)
-        assert list(rows.offset) == offsets and total <= capacity
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=80))
 def test_a_plan_places_every_piece_once(lengths):

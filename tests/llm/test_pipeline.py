@@ -9,8 +9,8 @@ import pytest
 import corpus_pipeline
 from ledgerwatch.workspace import materialize
 from tests.llm import corpus
+from tests.llm.brute_force import assert_gapless
 from tests.llm.corpus import INSULTS, bag, changed, documents, odd_docs, plain_ids, prose
-from tests.llm.test_packing import assert_gapless
 from tests.support import frame
 
 CLEAN = [(no, prose(no), f"site{no % 4}") for no in range(100, 200)]

@@ -8,13 +8,16 @@ import pandas as pd
 import pytest
 
 from ledgerwatch.llm import queries
+from tests.llm.brute_force import (
+    assert_gapless,
+    by_word_counts,
+    classes_of_all_pairs,
+    license_words,
+    recall_of,
+    shared_out,
+    tokens_of,
+)
 from tests.llm.corpus import as_bytes, plain_ids
-from tests.llm.test_language_model import by_word_counts, tokens_of
-from tests.llm.test_licenses import license_words
-from tests.llm.test_mixing import shared_out
-from tests.llm.test_near_dedup import classes_of_all_pairs
-from tests.llm.test_neighbours import recall_of
-from tests.llm.test_packing import assert_gapless
 from tests.support import Answers, assert_same, run_sql
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
