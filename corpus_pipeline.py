@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
 tables. Its result is written as Parquet to the shared checkpoint folder and read again as the next
 stage's ``docs``. All stages but the last return the columns of the documents.
+
+Every stage reads texts of any length whole and gives no rows for none. Extra columns, whatever they
+are called and whatever nulls they hold, pass through unchanged until packing leaves them behind.
 """
 
 from __future__ import annotations
@@ -17,27 +20,45 @@ from ledgerwatch.workspace import materialize, scratch_path, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule."""
+    """Keep the documents that pass every quality rule.
+
+    Null and empty texts are too short and go. Repeated rows and null ids are judged like any other.
+    """
     return quality.keep_good(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, trained on the folder's labels, finds harmless."""
+    """Keep the documents that a classifier, trained on the folder's labels, finds harmless.
+
+    Only the text counts, so repeated rows stay or go together. A score of exactly one half goes.
+    Null and empty texts stay unless the labels make toxic the default; without labels, all stay.
+    """
     return queries.toxicity_model(spark, sf_dir).keep_clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    That is the one with the least id, a null id coming last. Of repeated rows one stays, and so
+    does one of all null and empty texts.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share, in curriculum order."""
+    """Leave out and repeat documents until each source has its share, in curriculum order.
+
+    Null is a source of its own, and texts without words go. Rows that share id and source are drawn
+    together; documents that are due at the same moment follow by source and id.
+    """
     return queries.curriculum(docs).arrange(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every drawn document its sequence and offset."""
+    """Give every piece of every drawn document its sequence and offset.
+
+    Each repeated row gets places of its own, a null id too. A null or empty text is one end token.
+    """
     return queries.sequence_layout(docs)
 
 
