@@ -145,8 +145,11 @@ def _scores(uploads: DataFrame, checked: DataFrame, path: str, pattern: str | No
         records = materialize(parse_fields(fields, ["content_hash"], pattern))
         by_content = Grouping(records, ["content_hash"], "record_no")
         scores.write(scores.next_batch_id(), score_records(records, by_content))
-    saved, hashes = scores.read(), Lookup.store(usable.select("content_hash").distinct())
-    return Lookup.store(Grouping(saved, ["content_hash"], "record_no").join(saved, hashes, "semi"))
+    wanted = scores.read()
+    if saved is not None:
+        hashes = Lookup.store(usable.select("content_hash").distinct())
+        wanted = Grouping(wanted, ["content_hash"], "record_no").join(wanted, hashes, "semi")
+    return Lookup.store(wanted)
 
 
 def _scored_contents(scores: DataFrame) -> DataFrame:

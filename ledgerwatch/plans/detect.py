@@ -46,8 +46,8 @@ def score(
 ) -> Detection:
     """Fit and apply both detectors to a saved feature table; replace the results and the model.
 
-    Only the scores are stored to find the cut-off. Scoring again on the way to the results costs
-    less than another copy of all columns.
+    Only the scores are stored to find the cut-off, and the rows are scored again on their way to
+    the results. That takes about as long as another copy of all columns, and needs no space.
     """
     table, models = read_output(spark, features_path), ModelFolder(spark, model_folder)
     statistics = models.statistics_of(features_path)

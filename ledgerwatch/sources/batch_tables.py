@@ -22,7 +22,7 @@ from ledgerwatch.operators.cleaning import keep_last
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import write_table
 
-IDS_PER_RANGE = 2**22
+IDS_PER_RANGE = 2**20
 
 # Ranges of ids take turns among so many partitions, so that scattered ids make no more than these.
 _ID_PARTITIONS = 1024
