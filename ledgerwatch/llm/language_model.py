@@ -15,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import Words, offsets_of
 from ledgerwatch.llm.lattice import Lattice, Vocabulary
 from ledgerwatch.llm.tables import TEXT, nth_largest, number
 from ledgerwatch.llm.tasks import BATCH_BYTES, Batches, in_slices, map_batches, map_texts
+from ledgerwatch.sources import files
 from ledgerwatch.workspace import materialize
 
 # Added to every count, so that nothing is impossible.
@@ -65,6 +66,26 @@ class LanguageModel:
             log_probs = np.log(uses / uses.sum())
         return cls(shared, log_probs, counts, n_documents, n_words, n_distinct)
 
+    def save(self, path: str) -> None:
+        """Write the model to a folder that holds none yet; its pieces and totals come last."""
+        self.word_counts.write.parquet(f"{path}/word_counts")
+        content = {
+            "pieces": [piece.hex() for piece in self.vocabulary.value.pieces],
+            "given_log_probs": self.vocabulary.value.log_probs.tolist(),
+            "log_probs": self.log_probs.tolist(),
+            "totals": [self.n_documents, self.n_words, self.n_distinct],
+        }
+        files.write_json(self.word_counts.sparkSession, f"{path}/model.json", content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Open a saved model; one that is absent or half written raises FileNotFoundError."""
+        saved = files.read_json(spark, f"{path}/model.json")
+        given = zip(map(bytes.fromhex, saved["pieces"]), saved["given_log_probs"], strict=True)
+        shared = spark.sparkContext.broadcast(Vocabulary(dict(given)))
+        counts = spark.read.parquet(f"{path}/word_counts")
+        return cls(shared, np.array(saved["log_probs"]), counts, *saved["totals"])
+
     @property
     def n_tokens(self) -> int:
         """The number of training words and end tokens."""

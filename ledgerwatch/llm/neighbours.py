@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import binaries, flat, spans
 from ledgerwatch.llm.tasks import ship_package
 from ledgerwatch.settings import SettingsError
+from ledgerwatch.sources import files
 from ledgerwatch.workspace import materialize
 
 HASH_BITS = 32
@@ -70,6 +71,18 @@ class PrefixForest:
         rows = dealt.groupBy("shard", "dimension").applyInArrow(index, schema)
         return cls(materialize(rows), n_shards, n_trees, seed)
 
+    def save(self, path: str) -> None:
+        """Write the index to a folder that holds none yet; its settings come last."""
+        self.rows.write.parquet(f"{path}/rows")
+        settings = {"n_shards": self.n_shards, "n_trees": self.n_trees, "seed": self.seed}
+        files.write_json(self.rows.sparkSession, f"{path}/forest.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PrefixForest:
+        """Open a saved index; one that is absent or half written raises FileNotFoundError."""
+        settings = files.read_json(spark, f"{path}/forest.json")
+        return cls(spark.read.parquet(f"{path}/rows"), **settings)
+
     def search(
         self,
         queries: DataFrame,

@@ -12,7 +12,7 @@ from ledgerwatch.llm.language_model import LanguageModel
 from ledgerwatch.llm.lattice import Lattice, Vocabulary
 from ledgerwatch.llm.queries import tokenizer_file
 from tests.llm.brute_force import by_word_counts, tokens_of
-from tests.llm.corpus import documents, numbered, odd_docs, prose
+from tests.llm.corpus import bag, documents, numbered, odd_docs, prose
 from tests.support import values_of
 
 TOY = {bytes([byte]): -6.0 for byte in range(256)}
@@ -82,6 +82,15 @@ def test_learning_makes_unseen_prose_likelier_and_gibberish_less_so(spark, vocab
     assert noise_after < noise_before and after > max(before / 2, noise_after)
 
 
+def test_a_saved_model_scores_alike_and_is_never_half_read(spark, vocabulary, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, tmp_path)
+    model = LanguageModel.fit(numbered(spark, [prose(0), "naïve 日本語", None]), vocabulary)
+    model.save(tmp_path)
+    unseen = numbered(spark, [prose(1), "日本語 qz7", None])
+    assert bag(LanguageModel.load(spark, tmp_path).score(unseen)) == bag(model.score(unseen))
+
+
 def test_without_documents(spark, vocabulary):
     model = LanguageModel.fit(numbered(spark, []), vocabulary)
     assert model.score(numbered(spark, [])).isEmpty()

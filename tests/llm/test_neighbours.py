@@ -49,6 +49,15 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert bag(found) == [(1, 1, 3, float(np.float32(1e30))), (1, 2, 2, -2.0)]
 
 
+def test_a_saved_index_answers_alike_and_is_never_half_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        PrefixForest.load(spark, tmp_path)
+    rows = vectors(spark, enumerate(np.random.default_rng(0).normal(size=(500, 8))))
+    forest = PrefixForest.build(rows, n_trees=16, shard_rows=200, seed=5)
+    forest.save(tmp_path)
+    assert bag(PrefixForest.load(spark, tmp_path).search(rows, 3)) == bag(forest.search(rows, 3))
+
+
 def test_no_rows_or_no_queries_give_nothing(spark):
     some, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
     for indexed, queries in [(none, some), (some, none), (some, some)]:
