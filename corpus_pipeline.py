@@ -57,9 +57,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every drawn document its sequence and offset.
 
+    The sequences are numbered in the order in which the documents were stored: the curriculum's.
     Each repeated row gets places of its own, a null id too. A null or empty text is one end token.
     """
-    return queries.sequence_layout(docs)
+    return queries.ordered_layout(docs)
 
 
 STAGES = [

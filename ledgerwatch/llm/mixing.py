@@ -53,7 +53,7 @@ class Mix:
     def arrange(self, docs: DataFrame) -> DataFrame:
         """The rows of the documents, once per draw, range-sorted into training order."""
         drawn = join_with_nulls(boxed(docs, *DOCUMENT), self.draws, DOCUMENT)
-        return drawn.orderBy(*_TRAINING_ORDER).select("row.*")
+        return drawn.orderBy(*_TRAINING_ORDER, F.xxhash64("row.text")).select("row.*")
 
 
 def mix_sources(

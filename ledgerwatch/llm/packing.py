@@ -8,15 +8,16 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwatch.llm.arrays import binaries, spans
-from ledgerwatch.llm.tables import TEXT
+from ledgerwatch.llm.tables import TEXT, boxed, with_totals_before
 from ledgerwatch.llm.tasks import Batches, in_slices, map_batches
 from ledgerwatch.llm.tokenizing import TEXT_BYTES, Encoder
 from ledgerwatch.operators.running import so_far
@@ -26,18 +27,21 @@ from ledgerwatch.workspace import materialize
 # The lengths that share a sequence, and the number of sequences filled that way.
 Pattern = tuple[tuple[int, ...], int]
 
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE_COLUMNS = ("length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "offset")
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut only what exceeds the capacity.
 
     A null or empty text gives one piece that holds the end id. Repeated rows and null ids give
     their own pieces.
 
     Returns:
-        ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, and ``ids`` as
-        little-endian unsigned 32-bit integers.
+        ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, ``ids`` as
+        little-endian unsigned 32-bit integers, and the document's expressions ``carry``.
     """
     if capacity < 1:
         raise SettingsError("a sequence must hold at least one token")
@@ -51,11 +55,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
             piece = spans(np.zeros_like(n_pieces), n_pieces)
             start = piece * capacity
             bounds = np.append(offsets[owner] + start, len(ids))
-            doc_id = batch["doc_id"].take(owner)
-            yield [doc_id, piece, start, np.diff(bounds), binaries(ids, bounds)]
+            doc_id, *carried = batch.drop_columns("text").take(owner).columns
+            yield [doc_id, piece, start, np.diff(bounds), binaries(ids, bounds), *carried]
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text", *carry)
+    return map_batches(texts, cut, StructType([*StructType.fromDDL(_PIECE), *texts.schema[2:]]))
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -90,6 +94,32 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def in_order(packed: DataFrame, order: str) -> DataFrame:
+    """Rearrange packed pieces so that sequences 0, 1, 2, ... follow the expression ``order``.
+
+    A sequence is numbered by the turn of its first piece. The pieces of each length then take that
+    length's places in turn, so all sequences stay as full as they were. If lengths do not drift in
+    the course of the order, one of n equally long pieces strays by about 1 / sqrt(n) of the whole.
+
+    Nulls come first, ties go by ``doc_id`` and ``piece``, and no rows give none.
+    """
+    packed = materialize(packed)
+    turn = f"struct({order} AS key, doc_id, piece)"
+    due = f"min_by({turn}, offset) OVER (PARTITION BY sequence_id) AS due"
+    # The first piece is counted last, so that all of a sequence's places get the same number.
+    numbered = with_totals_before(
+        packed.selectExpr("sequence_id", "offset", "length", due),
+        ["due", "sequence_id", "-offset"],
+        number="int(offset = 0)",
+    ).selectExpr("length", "number AS sequence_id", "offset")
+    places = with_totals_before(numbered, numbered.columns, rank="1").drop("length")
+
+    pieces = boxed(packed, "length", f"{turn} AS turn", "sequence_id", "offset")
+    queued = with_totals_before(pieces, pieces.columns[1:], rank="1")
+    own = queued.select(F.col("row").dropFields("sequence_id", "offset").alias("row"), "rank")
+    return own.join(places, "rank").select("row.*", "sequence_id", "offset")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``ids``, and their ``doc_ids`` and ``offsets``."""
     parts = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")

@@ -15,7 +15,7 @@ from ledgerwatch.llm import licenses, mixing, near_dedup, packing, quality, shar
 from ledgerwatch.llm.language_model import LanguageModel
 from ledgerwatch.llm.lattice import Vocabulary
 from ledgerwatch.llm.neighbours import PrefixForest
-from ledgerwatch.llm.tables import join_with_nulls, with_totals_before
+from ledgerwatch.llm.tables import join_with_nulls, row_order, with_totals_before
 from ledgerwatch.llm.token_store import TokenStore
 from ledgerwatch.llm.toxicity import ToxicityModel
 from ledgerwatch.settings import SettingsError
@@ -43,12 +43,19 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
+def sequence_layout(docs: DataFrame, *carry: str) -> DataFrame:
     """Where each piece of the documents lies in the training sequences."""
-    pieces = packing.cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), 0, SEQUENCE_TOKENS)
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    pieces = packing.cut_pieces(docs, tokenizer, 0, SEQUENCE_TOKENS, carry)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def ordered_layout(docs: DataFrame) -> DataFrame:
+    """As few sequences as :func:`sequence_layout` needs, numbered in the order of the documents."""
+    layout = sequence_layout(docs, f"{row_order(docs)} AS turn")
+    return packing.in_order(layout, "turn").drop("turn")
+
+
 def curriculum(docs: DataFrame) -> mixing.Mix:
     """Sources weigh 1, 2, 3, 1, ... in the order of their names, on average over training.
 

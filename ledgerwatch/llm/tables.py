@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,23 @@ def boxed(docs: DataFrame, *keys: str) -> DataFrame:
     return docs.selectExpr("struct(*) AS row", *keys)
 
 
+def row_order(rows: DataFrame) -> str:
+    """SQL for a key that sorts a stored table as Spark wrote it, and other rows as they come.
+
+    A scan takes the largest files first, so the numbers in their names must restore the order.
+    """
+    name = r"r'/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$'"
+    numbers = (f"regexp_extract(input_file_name(), {name}, {group})" for group in (1, 2))
+    file = ", ".join(f"try_cast({digits} AS bigint)" for digits in numbers)
+    stored = f"array({file}, input_file_block_start(), monotonically_increasing_id())"
+    try:
+        rows.selectExpr(stored)
+    except AnalysisException:
+        # Rows that were joined from several tables have no file.
+        return "array(monotonically_increasing_id())"
+    return stored
+
+
 def lookup(table: DataFrame) -> DataFrame:
     """Store a table with one row per key, for a join in which one key may be very common.
 

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from ledgerwatch.llm import packing
 from ledgerwatch.llm.queries import tokenizer_file
+from ledgerwatch.llm.tables import row_order
 from ledgerwatch.settings import SettingsError
 from tests.llm.brute_force import assert_gapless
 from tests.llm.corpus import as_bytes, bag, documents, odd_docs, plain_ids
-from tests.support import frame
+from tests.support import frame, values_of
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -78,6 +79,28 @@ def test_one_hot_length_with_clashing_columns_packs_alike_in_any_partitioning(sp
     assert bag(packed) == bag(packing.pack(pieces.repartition(5), 10))
 
 
+def test_following_an_order_costs_no_sequence(spark):
+    columns = "id AS doc_id", "0 AS piece", "if(id % 3 = 0, 5, pmod(hash(id), 32) + 1) AS length"
+    clashing = "id * 7919 % 9000 AS rank", "'a' AS due", "'b' AS turn", "'c' AS row"
+    packed = packing.pack(spark.range(9000).selectExpr(*columns, *clashing), 32)
+    ordered = packing.in_order(packed, "rank")
+    assert bag(ordered.drop("sequence_id", "offset")) == bag(packed.drop("sequence_id", "offset"))
+
+    placed, n_before = frame(ordered), frame(packed).sequence_id.nunique()
+    assert_gapless(placed, 32)
+    assert set(placed.sequence_id) == set(range(n_before))
+    assert (placed.sequence_id / n_before - placed["rank"] / 9000).abs().mean() < 0.03
+
+
+def test_rows_keep_their_order_when_stored_in_files_of_any_size_or_joined(spark, tmp_path):
+    spark.range(0, 600, 1, 12).filter("id % 50 <= id / 12").write.parquet(f"{tmp_path}/parts")
+    spark.range(0, 600, 1, 2).write.option("maxRecordsPerFile", 70).parquet(f"{tmp_path}/cut")
+    parts, cut = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("parts", "cut"))
+    for rows in (parts, cut, parts.join(cut, "id").orderBy("id"), spark.range(20)):
+        found = values_of(rows.selectExpr("id", f"{row_order(rows)} AS turn"), "id", by="turn")
+        assert found == sorted(found)
+
+
 def test_no_documents_give_no_sequences(spark):
     pieces = packing.cut_pieces(documents(spark, []), tokenizer_file(TOKENIZER), 0, 64)
     assert packing.sequences(packing.pack(pieces, 64)).isEmpty()

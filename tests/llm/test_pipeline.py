@@ -65,6 +65,25 @@ def test_the_mix_leaves_out_and_repeats_and_all_of_it_is_packed(steps):
     assert_gapless(frame(packed), 2048)
 
 
+def test_the_sequences_follow_the_curriculum(spark, folder):
+    uneven = [(no, prose(no, 50 + no % 20), f"site{no % 3}") for no in range(3000)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, documents(spark, uneven), folder))
+    packed = frame(corpus_pipeline.pack_sequences(spark, mixed, folder))
+    moments = (packed.sequence_id / packed.sequence_id.max()).groupby(packed.doc_id % 3).mean()
+    # The centres of the areas under weights that go from 2 to 0, to 2 and to 4.
+    assert list(moments) == pytest.approx([1 / 3, 1 / 2, 5 / 9], abs=0.03)
+
+
+def test_every_stage_takes_odd_rows_that_no_filter_has_seen(spark, folder):
+    docs = documents(spark, odd_docs())
+    *keeping, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    for kept in keeping:
+        assert set() < set(map(repr, bag(kept))) <= set(map(repr, bag(docs)))
+    n_tokens = sum(len(plain_ids("word_bpe_49k.json", text, 0)) for _, text, _ in odd_docs())
+    assert frame(packed).length.sum() == n_tokens
+    assert_gapless(frame(packed), 2048)
+
+
 def test_the_chain_equals_its_stages(spark, folder, steps):
     assert bag(corpus_pipeline.run(spark, folder)) == bag(steps[-1])
 
