@@ -6,7 +6,8 @@ and a class is a connected component of the candidates whose exact similarity re
 No bucket is expanded into its pairs. Its nodes are compared with one pivot, and afterwards only
 with nodes that are still in another class. Crowded buckets, be they of thousands of near copies or
 of unrelated texts around one passage, first give way to buckets by rare shingles, whose bounds rule
-out most pairs unseen. None of this separates two nodes that comparing all pairs would join.
+out most pairs unseen, and small bitmaps rule out near misses before their shingles are fetched.
+None of this separates two nodes that comparing all pairs would join.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgerwatch.llm.components import component_roots
 from ledgerwatch.llm.tables import DIGEST, boxed, join_with_nulls, lookup
 from ledgerwatch.llm.tasks import Batches, map_batches, map_texts
 from ledgerwatch.operators.running import so_far
-from ledgerwatch.settings import SettingsError
+from ledgerwatch.settings import SettingsError, group_rows_limit
 from ledgerwatch.workspace import materialize
 
 _IDENTITY = ("doc_id", f"{DIGEST} AS digest")
@@ -119,7 +120,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 
     hopeful = index.filter(f"node != pivot AND {_may_match('rest', 'pivot_rest', limit)}")
     roots = component_roots(_verified(hopeful.selectExpr("node a", "pivot b"), sets, similarity))
-    remaining = materialize(_pairs_across_classes(index, roots, limit))
+    remaining = materialize(_pairs_across_classes(index, sets, roots, limit))
     if remaining.isEmpty() or (links := _verified(remaining, sets, similarity)).isEmpty():
         return roots
     return component_roots(links.union(roots))
@@ -132,17 +133,22 @@ def _shared(entries: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """Read the texts again, for the ``shingles`` and ``weights`` of the nodes with candidates."""
+    """Read the texts again, for the shingles, weights and bitmaps of the nodes with candidates."""
 
     def lists(texts: pa.StringArray) -> list:
         shingles, weights, offsets = probminhash.shingle(texts, similarity.shingle_words)
-        return [pa.ListArray.from_arrays(offsets, part) for part in (shingles.view("i8"), weights)]
+        bitmaps = probminhash.parity_bitmaps(shingles, offsets)
+        return [
+            *(pa.ListArray.from_arrays(offsets, part) for part in (shingles.view("i8"), weights)),
+            np.diff(offsets),
+            pa.ListArray.from_arrays(np.arange(len(offsets)) * bitmaps.shape[1], bitmaps.ravel()),
+        ]
 
     places = lookup(wanted.select("doc_id", "digest", "node"))
     texts = join_with_nulls(docs.select("doc_id", "text"), places, ["doc_id"])
     # As a condition and not a key of the join, the digest is computed only for matching ids.
     texts = texts.filter(f"startswith(digest, {DIGEST})").dropDuplicates(["node"])
-    schema = "shingles array<long>, weights array<double>"
+    schema = "shingles array<long>, weights array<double>, n_shingles long, bitmap array<long>"
     return materialize(map_texts(texts, lists, schema, ["node"]))
 
 
@@ -173,34 +179,57 @@ def _with_pivots(listed: DataFrame, limit: float) -> DataFrame:
     return (
         listed.join(lookup(buckets.filter("size > 1")), "bucket")
         .filter(f"{_RATIO} + {best_partner} <= {limit}D")
-        .selectExpr("bucket", "node", "rest", "best.node AS pivot", "best.rest AS pivot_rest")
+        .selectExpr("bucket", "size", "node", "rest", "best.node pivot", "best.rest pivot_rest")
     )
 
 
-def _may_match(one: str, other: str, limit: float) -> str:
+def _may_match(one: str, other: str, limit: float, most_shared: str = "NULL") -> str:
     """Whether two nodes could reach the threshold if they shared as much of their rests as can be.
 
     If they share the parts 1 / p and 1 / q of their weights, the index is at most 1 / (p + q - 1).
     """
-    shared = f"least({one}.n, {other}.n)"
+    shared = f"least({one}.n, {other}.n, {most_shared})"
     p, q = (f"{rest}.total / ({shared} + {rest}.excess)" for rest in (one, other))
     return f"{p} + {q} <= {limit}D"
 
 
-def _pairs_across_classes(index: DataFrame, roots: DataFrame, limit: float) -> DataFrame:
-    """The pairs that could still join two classes; one of each is outside its pivot's class."""
+def _pairs_across_classes(
+    index: DataFrame, sets: DataFrame, roots: DataFrame, limit: float
+) -> DataFrame:
+    """The pairs that could still join two classes; one of each is outside its pivot's class.
+
+    A bucket's members and outsiders are dealt into blocks of bounded size, and every two blocks
+    meet under a key of their own. Only pairs that their bitmaps allow leave that join.
+    """
     roots = lookup(roots)
-    classed = _with_root(index, roots)
-    outsiders = (
-        classed.join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+    members = _with_root(index.filter("node != pivot").drop("pivot_rest"), roots)
+    outsiders = materialize(
+        members.join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
         .filter("root != coalesce(pivot_root, pivot)")
-        .selectExpr("bucket", "node AS other", "root AS other_root", "rest AS other_rest")
+        .drop("pivot", "pivot_root")
     )
+    block = group_rows_limit(index.sparkSession)
+    n_blocks = f"ceil(max(size) / {block}) AS a_blocks", f"ceil(count(*) / {block}) AS b_blocks"
+    contested = lookup(outsiders.groupBy("bucket").agg(*map(F.expr, n_blocks)))
+    bitmaps = sets.select("node", "n_shingles", "bitmap")
+
+    def dealt(entries: DataFrame, own: str, other: str) -> DataFrame:
+        described = entries.join(contested, "bucket").join(bitmaps, "node")
+        return described.selectExpr(
+            "bucket",
+            f"pmod(xxhash64(node), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+            f"struct(node, root, rest, n_shingles, bitmap) AS {own}",
+        )
+
+    words = range(probminhash.BITMAP_WORDS)
+    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in words)
+    most_shared = f"shiftright(a.n_shingles + b.n_shingles - ({differing}), 1)"
     return (
-        classed.filter("node != pivot")
-        .join(outsiders, "bucket")
-        .filter(f"root != other_root AND {_may_match('rest', 'other_rest', limit)}")
-        .selectExpr("greatest(node, other) AS a", "least(node, other) AS b")
+        dealt(members, "a", "b")
+        .join(dealt(outsiders, "b", "a"), ["bucket", "a_block", "b_block"])
+        .filter(f"a.root != b.root AND {_may_match('a.rest', 'b.rest', limit, most_shared)}")
+        .selectExpr("greatest(a.node, b.node) AS a", "least(a.node, b.node) AS b")
         .distinct()
     )
 
@@ -218,6 +247,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             near = np.array(alike) >= similarity.threshold - _ROUNDING
             yield batch.select(["a", "b"]).filter(near).columns
 
+    sets = sets.select("node", "shingles", "weights")
     loaded = pairs.distinct().join(sets.toDF("a", *sides[:2]), "a")
     loaded = loaded.join(sets.toDF("b", *sides[2:]), "b")
     return materialize(map_batches(loaded, verify, "a long, b long"))

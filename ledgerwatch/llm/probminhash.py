@@ -13,6 +13,8 @@ import xxhash
 
 from ledgerwatch.llm.arrays import Words, offsets_of, run_starts
 
+BITMAP_WORDS = 16
+
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -80,6 +82,19 @@ def band_keys(signed: np.ndarray, n_bands: int) -> np.ndarray:
     return _mix(terms.reshape(len(signed), n_bands, -1).sum(axis=2)).view(np.int64)
 
 
+def parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, ``BITMAP_WORDS`` 64-bit words in which every shingle has flipped one bit.
+
+    Shared shingles cancel out, so two texts differ in at least as many shingles as their bitmaps
+    do in bits. See Sandes, Teodoro and Melo, "Bitmap filter", 2020.
+    """
+    bitmaps = np.zeros((len(offsets) - 1, BITMAP_WORDS), np.int64)
+    texts = np.repeat(np.arange(len(bitmaps)), np.diff(offsets))
+    bits = _mix(shingles.copy()).view(np.int64) % (64 * BITMAP_WORDS)
+    np.bitwise_xor.at(bitmaps.ravel(), texts * BITMAP_WORDS + bits // 64, 1 << bits % 64)
+    return bitmaps
+
+
 def probability_jaccard(
     shingles: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray
 ) -> float:

@@ -1,6 +1,6 @@
 """Classes against comparing all pairs, and signatures against the index that they estimate."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -50,6 +50,15 @@ def test_stopping_early_and_other_texts_change_no_signature(monkeypatch):
     assert np.array_equal(signed(texts), alone)
 
 
+def test_bitmaps_never_overstate_a_difference():
+    texts = ["", "one", prose(9, 5000), *crowded_texts()]
+    shingles, _, offsets = probminhash.shingle(pa.array(texts), 5)
+    bitmaps = probminhash.parity_bitmaps(shingles, offsets)
+    described = zip(map(weighted, texts), bitmaps, strict=True)
+    for (x, x_bits), (y, y_bits) in combinations(described, 2):
+        assert np.bitwise_count((x_bits ^ y_bits).view("u8")).sum() <= len(x.keys() ^ y.keys())
+
+
 @pytest.mark.parametrize(("session", "crowd"), [("spark", 8), ("cramped", 2), ("spark", 1000)])
 def test_classes_are_those_of_comparing_all_pairs(request, session, crowd):
     texts = crowded_texts()
@@ -59,14 +68,20 @@ def test_classes_are_those_of_comparing_all_pairs(request, session, crowd):
     assert values_of(found, "class_id", "kept", by="doc_id") == expected
 
 
-def test_crowds_cost_a_few_comparisons_per_text(spark, monkeypatch):
-    compared, verified = [], near_dedup._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each exact verification."""
+    counts, verified = [], near_dedup._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_crowds_cost_a_few_comparisons_per_text(spark, compared):
     copies = [changed(prose(1), [no % 120], no) for no in range(1000)]
     quoting = [f"{prose(2, 100)} {prose(100 + no, 25)}" for no in range(1000)]
     found = near_duplicate_classes(numbered(spark, copies + quoting))
@@ -74,6 +89,15 @@ def test_crowds_cost_a_few_comparisons_per_text(spark, monkeypatch):
     assert sum(compared) < 5000
 
 
+def test_variants_that_just_miss_each_other_are_not_all_compared(spark, compared):
+    """The template itself is absent, so only variants changed in the same places are near."""
+    places = [sorted(Random(no).sample(range(5, 145, 5), 3)) for no in range(600)]
+    variants = [changed(prose(1, 150), own, no) for no, own in enumerate(places)]
+    found = near_duplicate_classes(numbered(spark, variants))
+    assert values_of(found, "class_id", by="doc_id") == list(map(places.index, places))
+    assert sum(compared) < 3000
+
+
 def test_one_row_of_each_odd_class_stays_as_it_is(spark):
     originals = {None: prose(27), 50: prose(23, 30_000)}
     near = [(no, changed(text, [5], 0), None) for no, text in originals.items()]
