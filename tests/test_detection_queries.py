@@ -273,6 +273,9 @@ def test_outcomes_learned_from_earlier_cases_predict_later_ones(answers, results
 
     probability = learned.fraud_probability
     assert probability[train].mean() == pytest.approx(labels[train].mean(), abs=0.01)
+    # At the optimum over all training rows, no feature can explain any more of the errors.
+    errors = probability[train] - labels[train].astype(float)
+    assert scaled.loc[train].mul(errors, axis=0).mean().abs().max() < 0.02
     plain = brute_force.logistic_scores(scaled.loc[train], labels[train], scaled.loc[test])
     ours, theirs = (brute_force.auc(scores, labels[test]) for scores in (probability[test], plain))
     assert ours > 0.7 and ours >= theirs - 0.05
