@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.arrays import Words, offsets_of
 from ledgerwatch.llm.lattice import Lattice, Vocabulary
 from ledgerwatch.llm.tables import TEXT, nth_largest, number
-from ledgerwatch.llm.tasks import BATCH_BYTES, Batches, in_slices, map_batches, map_texts
+from ledgerwatch.llm.tasks import Batches, in_slices, map_batches, map_texts
 from ledgerwatch.sources import files
 from ledgerwatch.workspace import materialize
 
@@ -168,7 +168,7 @@ class _Scorer:
 
 
 def _count(batches: Batches) -> Iterator[list]:
-    for batch in in_slices(batches, n_bytes=8 * BATCH_BYTES):
+    for batch in in_slices(batches):
         tally = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).values.value_counts()
         yield tally.filter(pc.not_equal(tally.field("values"), "")).flatten()
 
