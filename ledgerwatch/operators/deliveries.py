@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.validity import valid_transactions
 from ledgerwatch.operators.cleaning import keep_first, keep_last
 from ledgerwatch.schema import ARRIVAL_ORDER
-from ledgerwatch.workspace import materialize
+from ledgerwatch.workspace import Lookup, materialize
 
 # What must be equal for a delivery to be a mere resend of the ``posted`` row.
 COMPARED = "struct(accountid, transactionamount, transactiondate)"
@@ -52,8 +52,28 @@ def amendments(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def corrected_ledger(posted: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each transaction's latest valid delivery, or else its posted row, with the ``outcome``."""
+    """Each transaction's latest valid delivery, or else its posted row, with the ``outcome``.
+
+    The transactions with several versions are found from the ids alone. If their ids can be
+    broadcast, the rows of all others are passed on without a shuffle.
+    """
     valid = valid_transactions(deliveries)
+    ids = posted.select("transactionid").unionByName(valid.select("transactionid"))
+    repeated = ids.groupBy("transactionid").count().where("count > 1")
+    contested = Lookup.store(repeated.selectExpr("transactionid AS _contested"))
+    if not contested.fits_broadcast:
+        return _latest_versions(posted, valid)
+
+    def part(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(contested.rows), F.expr("transactionid <=> _contested"), how)
+
+    kept = part(posted, "anti").withColumn("outcome", F.lit("untouched"))
+    added = part(valid, "anti").withColumn("outcome", F.lit("inserted")).drop(*ARRIVAL_ORDER)
+    settled = _latest_versions(part(posted, "semi"), part(valid, "semi"))
+    return kept.unionByName(added, allowMissingColumns=True).unionByName(settled)
+
+
+def _latest_versions(posted: DataFrame, valid: DataFrame) -> DataFrame:
     latest = materialize(keep_last(valid, ["transactionid"], ARRIVAL_ORDER))
     replaced, untouched = (posted.join(latest, "transactionid", how) for how in ("semi", "anti"))
     as_posted = replaced.selectExpr("transactionid", f"{COMPARED} AS posted")

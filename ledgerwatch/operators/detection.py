@@ -15,7 +15,7 @@ from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.settings import DEFAULTS, Settings
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_output, write_table
-from ledgerwatch.workspace import materialize
+from ledgerwatch.workspace import materialize_compactly
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,13 @@ class Detection:
     results: DataFrame
 
 
+def fit_detector(features: DataFrame, settings: Settings = DEFAULTS) -> Detector:
+    """The detector of :func:`detect` without its results. Only the raw scores are stored."""
+    forest = Forest.fit(features, settings)
+    scores = materialize_compactly(features.select(forest.raw_score().alias("raw_score")))
+    return Detector(forest, exact_quantile(scores, "raw_score", settings.contamination), settings)
+
+
 def detect(
     features: DataFrame,
     settings: Settings = DEFAULTS,
@@ -76,7 +83,7 @@ def detect(
     scored = features.withColumn("raw_score", forest.raw_score())
     if keep is not None:
         scored = scored.selectExpr(*dict.fromkeys([*keep, "amount_zscore", "raw_score"]))
-    scored = materialize(scored, scores_path)
+    scored = materialize_compactly(scored, scores_path)
     cutoff = exact_quantile(scored, "raw_score", settings.contamination)
     detector = Detector(forest, cutoff, settings)
     return Detection(detector, detector.judge(scored))

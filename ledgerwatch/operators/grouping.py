@@ -85,6 +85,13 @@ class Grouping:
             finer.hot = {}
         return finer
 
+    def oversized(self, tolerated: float = math.inf) -> Grouping:
+        """The same groups, hot only beyond the tolerated size or twenty times the row limit."""
+        largest = min(tolerated, _ALWAYS_HOT_FACTOR * self._part_rows)
+        groups = Grouping(self._rows, self.keys, self.row_id)
+        groups.hot = {key_hash: size for key_hash, size in self.hot.items() if size > largest}
+        return groups
+
     def tasks_for(self, n_rows: int) -> int:
         """Into how many parts so many hot rows are cut: enough to fill all shuffle partitions."""
         return min(math.ceil(n_rows / self._part_rows), self._most_tasks)

@@ -124,9 +124,14 @@ def _with_trailing_week(
     """
     terms = _summable_terms(amount)
     events = rows.selectExpr("*", "false AS _copy")
+    # Rows that come partitioned by some of the keys, such as their file, need no shuffle at all.
+    may_be_in_place = len(groups.keys) > 1 and not groups.hot
     if groups.hot:
         events = _hot_groups_by_week(rows, groups, [*CORE_COLUMNS, *ties])
-        groups = Grouping(events.where("_hot"), [*groups.keys, "_week"], groups.row_id)
+        weeks = Grouping(events.where("_hot"), [*groups.keys, "_week"], groups.row_id)
+        # Slicing shuffles and stores a week once more, which pays only if it would keep cores idle.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        groups = weeks.oversized(tolerated=sum(groups.hot.values()) / cores)
     # A copy is placed where it expires, ahead of rows at that moment: they no longer count it.
     slices = Slices(events, groups, ["_moment", "_own", *ties], eligible="_hot")
 
@@ -137,8 +142,10 @@ def _with_trailing_week(
     recent = {
         name: F.expr(f"{name} - coalesce(sum({term}) {expired}, 0)") for name, term in terms.items()
     }
+    # Left to the window, the shuffle would carry every term beside the amount that it comes from.
+    dealt = slices.rows if may_be_in_place else slices.rows.repartition(*slices.partition)
     summed = slices.carry_sums(
-        slices.rows.withColumns(totals).withColumns(recent).where("NOT _copy"),
+        dealt.withColumns(totals).withColumns(recent).where("NOT _copy"),
         earlier={name: f"if(_copy, NULL, {term})" for name, term in terms.items()},
         later={name: f"if(_copy, {term}, NULL)" for name, term in terms.items()},
     )

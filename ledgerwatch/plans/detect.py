@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.risk import FLAGGED_LEVELS
-from ledgerwatch.operators.detection import Detection, detect
+from ledgerwatch.operators.detection import Detection, fit_detector
 from ledgerwatch.operators.rankings import review_list, top_anomalies
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.summaries import detector_agreement
@@ -52,25 +52,22 @@ def score(
     table, models = read_output(spark, features_path), ModelFolder(spark, model_folder)
     statistics = models.statistics_of(features_path)
     with scratch_scope(spark):
-        found, scaler = concurrently(
-            spark, lambda: detect(table, settings, keep=()), lambda: Scaler.load(spark, statistics)
+        detector, scaler = concurrently(
+            spark, lambda: fit_detector(table, settings), lambda: Scaler.load(spark, statistics)
         )
-        results, flags = concurrently(
-            spark,
-            lambda: write_table(found.detector.apply(table), results_path),
-            lambda: detector_agreement(found.results).first(),
-        )
-    worst, _ = concurrently(
+    results = write_table(detector.apply(table), results_path)
+    flags, worst, _ = concurrently(
         spark,
+        detector_agreement(results).first,
         top_anomalies(results, lengths.anomalies).collect,
-        lambda: models.publish(found.detector, statistics, scaler),
+        lambda: models.publish(detector, statistics, scaler),
     )
     log.info("the forest flags %d rows, the rule %d", flags.n_if_flagged, flags.n_zscore_flagged)
     n_medium, n_normal = flags.n_either - flags.n_both, flags.n_transactions - flags.n_either
     log.info("risk levels: %d High, %d Medium, %d Normal", flags.n_both, n_medium, n_normal)
     for row in worst:
         log.info("most anomalous: %s", row.asDict())
-    return Detection(found.detector, results)
+    return Detection(detector, results)
 
 
 def train(
@@ -80,7 +77,7 @@ def train(
     with scratch_scope(spark):
         features_path = scratch_path(spark, "features")
         built = features.run(spark, table_path, features_path, model_folder, settings)
-        detector = detect(built.table, settings, keep=()).detector
+        detector = fit_detector(built.table, settings)
     ModelFolder(spark, model_folder).publish(detector, built.statistics, built.scaler)
 
 

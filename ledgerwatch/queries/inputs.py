@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.functions.moments import ratio_to_mean, zscore
 from ledgerwatch.operators.detection import Detection, detect
 from ledgerwatch.operators.features import ledger_features
 from ledgerwatch.plans.detect import train
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.sources.tables import read_posted
-from ledgerwatch.workspace import materialize, scratch_path, scratch_scope
+from ledgerwatch.workspace import materialize_compactly, scratch_path, scratch_scope
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +36,11 @@ def posted(spark: SparkSession, data_dir: str) -> DataFrame:
 def features(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The ledger's features with their key and any further columns, stored for several passes."""
     wanted = dict.fromkeys(["transactionid", *FEATURES, *columns])
-    return materialize(ledger_features(posted(spark, data_dir)).selectExpr(*wanted))
+    # These two hardly compress, whereas the baseline behind them repeats throughout an account.
+    derived = {"amount_zscore": zscore(), "amount_to_mean_ratio": ratio_to_mean()}
+    needed = dict.fromkeys([*wanted, "acct_mean", "acct_std"])
+    rows = ledger_features(posted(spark, data_dir)).selectExpr(*needed).drop(*derived)
+    return materialize_compactly(rows).withColumns(derived).selectExpr(*wanted)
 
 
 def detection(spark: SparkSession, data_dir: str, *columns: str) -> Detection:

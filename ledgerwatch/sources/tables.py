@@ -12,6 +12,8 @@ from ledgerwatch.sources import files
 
 # Finished output is recognised by its marker file, which some clusters switch off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Tables are mostly doubles, on which Spark's default codec saves little.
+_WRITE = {**MARK_SUCCESS, "partitionOverwriteMode": "static", "compression": "zstd"}
 
 
 def write_table(
@@ -22,7 +24,7 @@ def write_table(
 ) -> DataFrame:
     """Replace the table at ``path`` and return it as read from there."""
     files.require_replaceable(rows.sparkSession, path, partition_by)
-    writer = rows.write.options(partitionOverwriteMode="static", **MARK_SUCCESS, **(options or {}))
+    writer = rows.write.options(**_WRITE).options(**(options or {}))
     writer.parquet(str(path), mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 

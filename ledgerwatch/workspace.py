@@ -25,7 +25,8 @@ from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import read_output, write_table
 
 # Dictionaries cost a short-lived table more than they save, and hide how large it is in memory.
-_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+# The same goes for a strong codec.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false", "compression": "snappy"}
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
@@ -54,6 +55,11 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return write_table(rows, path, options=_PLAIN_ENCODING)
 
 
+def materialize_compactly(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, for a table as long as the ledger, whose size matters most."""
+    return write_table(rows, path or scratch_path(rows.sparkSession, "table"))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with its measured size, which decides how it is joined."""

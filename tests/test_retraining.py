@@ -5,14 +5,15 @@ import pandas as pd
 import pytest
 
 from ledgerwatch.cli import main
+from ledgerwatch.operators.deliveries import corrected_ledger
 from ledgerwatch.operators.detection import Detector
 from ledgerwatch.plans import detect, features, reports, retrain, scoring
 from ledgerwatch.queries import detection, feed, inputs
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.sources.tables import read_output
 from tests import brute_force, sample_tables
-from tests.sample_tables import FEED, LEDGER, write
-from tests.support import assert_same, frame, run_sql
+from tests.sample_tables import FEED, LEDGER, delivery, transaction, write
+from tests.support import assert_same, frame, plan_of, run_sql, transactions, values_of
 
 
 def stop(*_):
@@ -72,3 +73,24 @@ def test_a_stopped_training_leaves_the_old_model_whole(
     features.run(spark, other, tmp_path / "features", tmp_path / "elsewhere")
     with pytest.raises(FileNotFoundError, match="statistics"):
         detect.score(spark, tmp_path / "features", tmp_path / "results", model)
+
+
+def corrections(session):
+    posted = [transaction(no, amount=float(no)) for no in (1, 2, 3)]
+    sent = [(2, 2.0), (3, 30.0), (4, 40.0), (5, 5.0), (5, 50.0), (None, 6.0), (None, 60.0)]
+    deliveries = [delivery(n, transaction(no, amount=paid)) for n, (no, paid) in enumerate(sent)]
+    return corrected_ledger(transactions(session, posted), transactions(session, deliveries))
+
+
+def test_the_latest_version_of_each_transaction_stays(either):
+    found = values_of(corrections(either), "transactionamount", "outcome", by="transactionamount")
+    inserted = [(amount, "inserted") for amount in (40, 50, 60)]
+    assert found == [(1, "untouched"), (2, "resent"), (30, "updated"), *inserted]
+
+
+def test_untouched_transactions_are_not_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    untouched = plan_of(corrections(session)).split("AS outcome")[1]
+    assert "LeftAnti" in untouched
+    assert "Exchange hashpartitioning" not in untouched
