@@ -43,10 +43,19 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, features: DataFrame, settings: Settings = DEFAULTS, usable: str = "true"
+        cls,
+        features: DataFrame,
+        settings: Settings = DEFAULTS,
+        usable: str = "true",
+        marks: DataFrame | None = None,
     ) -> Forest:
-        """Fit on the rows of a stored feature table, or on those for which ``usable`` holds."""
-        return fit_forests(features, [settings.seed], settings, usable)[0]
+        """Fit on the rows of a stored feature table, or on those for which ``usable`` holds.
+
+        Args:
+            marks: further columns for ``usable`` to look at, null for the rows that it lacks. Its
+                first column is a unique key, on which only the sampled rows are joined.
+        """
+        return fit_forests(features, [settings.seed], settings, usable, marks)[0]
 
     @classmethod
     def from_node_table(cls, nodes: DataFrame) -> Forest:
@@ -96,7 +105,11 @@ class Forest:
 
 
 def fit_forests(
-    features: DataFrame, seeds: Sequence[int], settings: Settings = DEFAULTS, usable: str = "true"
+    features: DataFrame,
+    seeds: Sequence[int],
+    settings: Settings = DEFAULTS,
+    usable: str = "true",
+    marks: DataFrame | None = None,
 ) -> list[Forest]:
     """Fit one forest per seed, in one scan. A stand of a few trees has its own task and sample."""
     row_id, n_rows = row_id_of(features), features.count()
@@ -104,13 +117,16 @@ def fit_forests(
     stand_size = min(max(_ROWS_PER_STAND // settings.sample_size, 1), settings.n_trees)
     stands = [(seed, first) for seed in growers for first in range(0, settings.n_trees, stand_size)]
     every_stand = ", ".join(f"({seed}L, {first})" for seed, first in stands)
-    pools = (
-        features.selectExpr(row_id, *FEATURES, f"{usable} AS _usable")
-        .selectExpr("*", f"inline(array({every_stand})) AS (seed, first_tree)")
-        .selectExpr("*", f"{_lot_in_stand(row_id, 'seed', 'first_tree')} AS _lot")
+    drawn = (
+        features.selectExpr("*", f"inline(array({every_stand})) AS (_seed, _first_tree)")
+        .selectExpr("*", f"{_lot_in_stand(row_id, '_seed', '_first_tree')} AS _lot")
         .where(may_be_among_first("_lot", stand_size * settings.sample_size, n_rows))
-        .repartition(len(stands), "seed", "first_tree")
     )
+    if marks is not None:
+        drawn = drawn.join(marks, marks.columns[0], "left")
+    places = ("_seed AS seed", "_first_tree AS first_tree", "_lot")
+    pools = drawn.selectExpr(row_id, *FEATURES, f"{usable} AS _usable", *places)
+    pools = pools.repartition(len(stands), "seed", "first_tree")
 
     def grow(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("_lot", "ascending"), (row_id, "ascending")])

@@ -18,7 +18,7 @@ from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.quantiles import exact_quantile, exact_quantiles, grouped_quantile
 from ledgerwatch.schema import FEATURES
 from ledgerwatch.settings import DEFAULTS, Settings
-from ledgerwatch.workspace import Lookup, materialize
+from ledgerwatch.workspace import Lookup, materialize, materialize_compactly
 
 log = logging.getLogger(__name__)
 
@@ -104,43 +104,55 @@ def iterative_refit(features: DataFrame, settings: Settings = DEFAULTS) -> DataF
     flagged stays out of all later fits. The trees keep their samples and random choices otherwise,
     so the samples only shrink and the fits must come to rest.
 
+    The features are stored once, with the first scores. A later fit stores only its own scores and
+    the list of the rows flagged so far.
+
     Returns each transaction's first and final raw score, its final ``if_score`` and ``if_flag``,
     the fit that flagged it first, and the number of fits.
     """
-    carried = ("transactionid", *FEATURES, "first_raw_score", "first_flagged_by", "if_flag")
-    state = features.selectExpr(
-        "*", "double(NULL) AS first_raw_score", "int(NULL) AS first_flagged_by", "0 AS if_flag"
-    )
-    n_before = 0
+    first_scores = Forest.fit(features, settings).raw_score().alias("first_raw_score")
+    # Ids may repeat, so the rows get numbers, which storing them fixes.
+    serial = F.monotonically_increasing_id().alias("_serial")
+    rows = materialize_compactly(features.select(serial, "transactionid", *FEATURES, first_scores))
+    scores = rows.selectExpr("_serial", "first_raw_score AS raw_score")
+    marks, n_before = None, 0
     for fit_no in count(1):
-        forest = Forest.fit(state, settings, usable="first_flagged_by IS NULL")
-        scored = materialize(state.selectExpr(*carried).withColumn("raw_score", forest.raw_score()))
-        cutoff = literal(exact_quantile(scored, "raw_score", settings.contamination))
-        flagged = f"raw_score < {cutoff}"
-        n_flagged, n_kept = scored.where(flagged).selectExpr("count(*)", "sum(if_flag)").first()
-        n_new = n_flagged - (n_kept or 0)
+        cutoff = literal(exact_quantile(scores, "raw_score", settings.contamination))
+        marks = _flagged_so_far(marks, scores.where(f"raw_score < {cutoff}"), fit_no)
+        flagged = marks.where(f"_last_flagged_by = {fit_no}")
+        n_flagged, n_new = flagged.selectExpr("count(*)", "count_if(NOT _was_flagged)").first()
         log.info("fit %d flags %d transactions, %d of them newly", fit_no, n_flagged, n_new)
-        updates = {
-            "first_raw_score": "coalesce(first_raw_score, raw_score)",
-            "first_flagged_by": f"coalesce(first_flagged_by, if({flagged}, {fit_no}, NULL))",
-            "if_score": f"raw_score - {cutoff}",
-            "if_flag": f"int({flagged})",
-        }
-        state = scored.withColumns({name: F.expr(sql) for name, sql in updates.items()})
         if n_new == 0 and n_flagged == n_before:
             break
         n_before = n_flagged
-    return state.selectExpr(
+        raw_score = Forest.fit(rows, settings, "first_flagged_by IS NULL", marks).raw_score()
+        scores = materialize_compactly(rows.select("_serial", raw_score.alias("raw_score")))
+    judged = rows.join(scores, "_serial").join(marks, "_serial", "left")
+    return judged.selectExpr(
         "transactionid",
         "first_raw_score",
         "raw_score",
-        "if_score",
-        "if_flag",
+        f"raw_score - {cutoff} AS if_score",
+        f"int(raw_score < {cutoff}) AS if_flag",
         "first_flagged_by",
         f"{fit_no} AS n_fits",
     )
 
 
+def _flagged_so_far(marks: DataFrame | None, flagged: DataFrame, fit_no: int) -> DataFrame:
+    """Add a fit's flagged rows to the earlier ones; ``_was_flagged`` tells of the fit before it."""
+    fits = (f"{fit_no} AS first_flagged_by", f"{fit_no} AS _last_flagged_by")
+    latest = flagged.selectExpr("_serial", *fits)
+    both = latest if marks is None else latest.unionByName(marks.select(latest.columns))
+    return materialize(
+        both.groupBy("_serial").agg(
+            F.expr("min(first_flagged_by) AS first_flagged_by"),
+            F.expr("max(_last_flagged_by) AS _last_flagged_by"),
+            F.expr(f"bool_or(_last_flagged_by = {fit_no - 1}) AS _was_flagged"),
+        )
+    )
+
+
 def _cutoffs(scored: DataFrame, groups: Grouping, settings: Settings) -> Lookup:
     cutoffs = grouped_quantile(scored, groups, "raw_score", settings.contamination, "score_cutoff")
     return Lookup.store(cutoffs)

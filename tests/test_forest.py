@@ -1,16 +1,22 @@
 """Fitting, saving and applying the detector."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerwatch import Settings
 from ledgerwatch.operators.detection import Detector, detect
 from ledgerwatch.operators.forest import Forest, score_within_groups
+from ledgerwatch.operators.forest_studies import iterative_refit
 from ledgerwatch.operators.reviews import learn_outcomes
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.trees import Grower, average_path
 from ledgerwatch.schema import FEATURES
+from ledgerwatch.workspace import scratch_path, scratch_scope
 from tests import brute_force
 from tests.sample_tables import NEW_YEAR
 from tests.support import frame, values_of
@@ -113,3 +119,14 @@ def test_later_verdicts_do_not_reach_the_outcome_model(spark):
     learned = learn_outcomes(rows, labels)
     assert values_of(learned.probabilities, "fraud_probability") == [0.0] * 20
     assert learned.test_auc is None
+
+
+def test_refits_store_the_features_once_and_keep_rows_of_one_id_apart(spark):
+    rows = spark.createDataFrame(cloud(200).assign(transactionid=np.arange(200) // 2))
+    with scratch_scope(spark):
+        refitted = frame(iterative_refit(rows, SMALL_FOREST))
+        folder = Path(urlparse(scratch_path(spark, "any")).path).parent
+        stored = [pq.read_metadata(path) for path in folder.glob("*/*.parquet")]
+    assert (len(refitted), refitted.if_flag.sum()) == (200, 10)
+    assert refitted.n_fits.min() > 1
+    assert sum(file.num_rows for file in stored if FEATURES[0] in file.schema.names) == 200
