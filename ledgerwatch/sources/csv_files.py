@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerwatch.functions.numbers import finite
@@ -14,6 +20,7 @@ from ledgerwatch.schema import quoted
 from ledgerwatch.settings import shuffle_partitions
 from ledgerwatch.sources import files
 from ledgerwatch.sources.tables import MARK_SUCCESS
+from ledgerwatch.workspace import materialize, scratch_scope
 
 # RFC 4180 quoting. By default Spark would escape with backslashes and trim what it writes.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -27,6 +34,7 @@ _READ = {
     "enforceSchema": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_DOWNLOAD_NAME = "part-00000.csv"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -52,6 +60,9 @@ def write_downloads(
 
     The header is written as each request's row of rank 0. So a request without rows still gets a
     file, which also replaces what an earlier run gave it.
+
+    Spark's writer takes milliseconds to open a file, and the driver commits the folders one by one.
+    So on a mounted file system, the tasks put their files in place themselves.
     """
     names = (f"'{name}' AS {name}" for name in columns)
     texts = (f"string({name}) AS {name}" for name in columns)
@@ -60,14 +71,60 @@ def write_downloads(
         rows.withColumns(_formatted(rows))
         .selectExpr("request_id", "rank_no", *texts)
         .unionByName(headers)
-        .repartition(shuffle_partitions(rows.sparkSession), "request_id")
-        .sortWithinPartitions("request_id", "rank_no")
-        .drop("rank_no")
     )
-    writer = lines.write.options(**_WRITE, partitionOverwriteMode="dynamic")
+    spark = rows.sparkSession
+    if (folder := files.mounted_path(spark, path)) is None:
+        _replace_folders(lines, path)
+        return
+    with scratch_scope(spark):
+        skipped = _replace_files(lines, columns, folder)
+        if not skipped.isEmpty():
+            _replace_folders(lines.join(skipped, F.expr("request_id <=> _skipped"), "semi"), path)
+
+
+def _in_file_order(lines: DataFrame) -> DataFrame:
+    dealt = lines.repartition(shuffle_partitions(lines.sparkSession), "request_id")
+    return dealt.sortWithinPartitions("request_id", "rank_no").drop("rank_no")
+
+
+def _replace_folders(lines: DataFrame, path: str) -> None:
+    writer = _in_file_order(lines).write.options(**_WRITE, partitionOverwriteMode="dynamic")
     writer.partitionBy("request_id").csv(str(path), mode="overwrite")
 
 
+def _replace_files(lines: DataFrame, columns: Sequence[str], parent: str) -> DataFrame:
+    """Write each download under a hidden name and rename it, so that it is never seen in part.
+
+    Returns, as ``_skipped``, the requests that need Spark's writer: those whose folder holds files
+    of other names, and those whose id is no whole number and may have to be escaped in a path.
+    """
+
+    def written(request_id: object, texts: Iterator[bytes]) -> bool:
+        if type(request_id) is not int:
+            return False
+        folder = Path(parent, f"request_id={request_id}")
+        folder.mkdir(parents=True, exist_ok=True)
+        if any(entry.name != _DOWNLOAD_NAME for entry in folder.glob("[!.]*")):
+            return False
+        draft = folder / f".{uuid.uuid4().hex}.draft"
+        with draft.open("xb") as file:
+            file.writelines(filter(None, texts))
+        draft.replace(folder / _DOWNLOAD_NAME)
+        return True
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        for request_id, own in groupby(pairs, itemgetter(0)):
+            if not written(request_id, map(itemgetter(1), own)):
+                yield pa.record_batch([[request_id]], schema=arrow_schema)
+
+    line = F.concat(F.to_csv(F.struct(*columns), _WRITE), F.lit("\n")).cast("binary")
+    schema = lines.selectExpr("request_id AS _skipped").schema
+    arrow_schema = to_arrow_schema(schema)
+    texts = _in_file_order(lines).select("request_id", line.alias("line"))
+    return materialize(texts.mapInArrow(write, schema))
+
+
 def _formatted(rows: DataFrame) -> dict[str, Column]:
     """Times with all six decimals or none, and non-finite numbers as empty fields."""
     columns = {}

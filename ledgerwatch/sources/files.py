@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; ``None`` on HDFS, object stores and the like."""
+    system, location = _resolve(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -5,8 +5,10 @@ import gzip
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerwatch.schema import SchemaError
+from ledgerwatch.sources import files
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.csv_files import read_csv, write_csv, write_downloads
 from ledgerwatch.sources.exports import Export
@@ -162,6 +164,25 @@ def test_a_rerun_replaces_only_its_own_downloads(spark, tmp_path):
     assert lines_in(tmp_path / "request_id=1") == [["x"], ["1.5"], ["0.5"]]
 
 
+def test_tasks_write_the_same_downloads_as_sparks_writer(spark, tmp_path, monkeypatch):
+    texts = ["a,b", 'say "hi"', " padded ", "two\nlines", "", None, "#1", "Zoë\\"]
+    values = [(no % 2, 9 - no, text, text) for no, text in enumerate(texts)]
+    rows = spark.createDataFrame(values, "request_id long, rank_no long, x string, y string")
+
+    def downloads(name):
+        write_downloads(rows, spark.range(3).toDF("request_id"), ["x", "y"], tmp_path / name)
+        found = (tmp_path / name).glob("*/*.csv")
+        return sorted((path.parent.name, path.read_bytes()) for path in found)
+
+    with monkeypatch.context() as remote:
+        remote.setattr(files, "mounted_path", lambda *_: None, raising=False)
+        expected = downloads("earlier")
+    assert len(expected) == 3
+    assert downloads("earlier") == expected
+    monkeypatch.delattr(DataFrameWriter, "csv")
+    assert downloads("new") == downloads("new") == expected
+
+
 def test_a_batch_counts_once_and_only_when_it_is_finished(spark, tmp_path):
     table = AppendTable(spark, tmp_path)
     assert table.read() is None
