@@ -12,15 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import week_no
 from ledgerwatch.functions.numbers import summable_parts
+from ledgerwatch.operators.arrivals import sums_of_earlier_arrivals
 from ledgerwatch.operators.grouping import Grouping
 from ledgerwatch.operators.running import Slices, so_far, with_position
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, VELOCITY_COLUMNS, quoted
-from ledgerwatch.workspace import Lookup
+from ledgerwatch.settings import group_rows_limit
+from ledgerwatch.workspace import Lookup, materialize
 
 # The weeks, counted from a row's own, that its trailing seven days can reach.
 TRAILING_WEEKS = (-1, 0)
@@ -56,35 +60,26 @@ def with_arrival_velocity(deliveries: DataFrame, history: DataFrame | None) -> D
     account's deliveries are halved by arrival, again and again. At each level the rows of a later
     half ask for their trailing week among the rows of the matching earlier half. Every earlier
     arrival is met at exactly one level, at a cost of n log n instead of all pairs. The history
-    is one more level, which precedes every delivery.
+    precedes every delivery.
+
+    The levels are worked through within tasks, so that a row is not shuffled once for each. Only
+    the accounts with a week that no task could hold have theirs spread over the cluster.
     """
-    rows = deliveries.selectExpr(*CORE_COLUMNS, *ARRIVAL_ORDER)
-    numbered = with_position(rows, Grouping.of_accounts(rows), ARRIVAL_ORDER, "_nth", "_n_arrived")
-    levels = "explode(sequence(-1, length(bin(_n_arrived - 1)) - 1)) AS _level"
-    halves = numbered.selectExpr("*", levels).selectExpr(
-        *CORE_COLUMNS,
-        "_level",
-        "if(_level < 0, 0, shiftright(_nth - 1, _level + 1)) AS _pair",
-        "_level < 0 OR bit_get(_nth - 1, greatest(_level, 0)) = 1 AS _asks",
-    )
+    rows = deliveries.selectExpr(*CORE_COLUMNS, *ARRIVAL_ORDER, "true AS _delivered")
     if history is not None:
-        history = nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, TRAILING_WEEKS)
-        earliest = history.selectExpr("*", "-1 AS _level", "0L AS _pair", "false AS _asks")
-        halves = halves.unionByName(earliest)
-        rows = rows.unionByName(history, allowMissingColumns=True)
+        history = materialize(nearby_rows(history.selectExpr(*CORE_COLUMNS), rows, TRAILING_WEEKS))
+        earliest = history.selectExpr("*", "false AS _delivered")
+        rows = rows.unionByName(earliest, allowMissingColumns=True)
 
-    pairs = Grouping.of_accounts(rows).refined(halves, "_level", "_pair")
-    counted = "if(_asks, NULL, transactionamount)"
-    answers, _ = _with_trailing_week(halves, pairs, counted, ["_asks", "transactionid"])
-    seen = (
-        answers.where("_asks")
-        .groupBy("transactionid")
-        .agg(
-            F.expr("sum(rolling_tx_count_7d) + 1 AS rolling_tx_count_7d"),
-            F.expr("sum(rolling_spend_7d) + max(transactionamount) AS rolling_spend_7d"),
-        )
-    )
-    return deliveries.join(seen, "transactionid")
+    by_week = _in_own_and_next_week(rows)
+    weeks = Grouping(by_week, ["accountid", "_week"], "transactionid").oversized()
+    if not weeks.hot:
+        return deliveries.join(_halved_within_tasks(rows), "transactionid")
+    crowded = Lookup.store(weeks.split(by_week)[1].select("accountid").distinct())
+    accounts = Grouping.of_accounts(rows)
+    ordinary = _halved_within_tasks(accounts.join(rows, crowded, "anti"))
+    spread = _halved_across_tasks(materialize(accounts.join(rows, crowded, "semi")))
+    return deliveries.join(ordinary.unionByName(spread), "transactionid")
 
 
 def nearby_rows(history: DataFrame, rows: DataFrame, weeks: Sequence[int]) -> DataFrame:
@@ -115,6 +110,75 @@ def spending_bursts(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _in_own_and_next_week(rows: DataFrame) -> DataFrame:
+    """Each delivery in its own ``_week``, and a ``_copy`` wherever else a row may be counted."""
+    twice = rows.selectExpr("*", "explode(array(0, 1)) AS _ahead")
+    places = (f"{week_no()} + _ahead AS _week", "_ahead = 1 OR NOT _delivered AS _copy")
+    return twice.selectExpr("* EXCEPT (_ahead)", *places)
+
+
+def _halved_within_tasks(rows: DataFrame) -> DataFrame:
+    """Each delivery's figures on arrival, from bundles that hold whole weeks of accounts."""
+    terms = _summable_terms("transactionamount")
+    names, figures = list(terms), ["transactionid", *VELOCITY_COLUMNS]
+    order = [(name, "ascending") for name in ("accountid", "_week", "_delivered", *ARRIVAL_ORDER)]
+
+    def look_back(bundle: pa.Table) -> pa.Table:
+        bundle = bundle.sort_by(order, null_placement="at_start")
+        account, week = np.asarray(bundle["accountid"]), np.asarray(bundle["_week"])
+        opens = np.append(True, (account[1:] != account[:-1]) | (week[1:] != week[:-1]))
+        group, delivered = opens.cumsum() - 1, np.asarray(bundle["_delivered"])
+        arrived = delivered.cumsum()
+        nth = arrived - (arrived - delivered)[opens][group]
+        time, asks = np.asarray(bundle["transactiondate"]), ~np.asarray(bundle["_copy"])
+        values = np.column_stack([np.asarray(bundle[name]) for name in names])
+        count, coarse, fine, dust = (
+            sums_of_earlier_arrivals(group, nth, time, values, asks) + values[asks]
+        ).T
+        ids = bundle["transactionid"].filter(asks)
+        return pa.table([ids, count.astype(np.int64), coarse + fine + dust], figures)
+
+    n_bundles = 4 * rows.count() // group_rows_limit(rows.sparkSession) + 1
+    id_type = rows.schema["transactionid"].dataType.simpleString()
+    schema = f"transactionid {id_type}, rolling_tx_count_7d bigint, rolling_spend_7d double"
+    return (
+        _in_own_and_next_week(rows)
+        .selectExpr("*", f"pmod(xxhash64(accountid, _week), {n_bundles}) AS _bundle")
+        .repartition("_bundle")
+        .withColumns({name: F.expr(term) for name, term in terms.items()})
+        .groupBy("_bundle")
+        .applyInArrow(look_back, schema)
+    )
+
+
+def _halved_across_tasks(rows: DataFrame) -> DataFrame:
+    """Each delivery's figures on arrival, from a row per level; a week may have any size."""
+    arrived, history = rows.where("_delivered"), rows.where("NOT _delivered")
+    accounts = Grouping.of_accounts(rows)
+    numbered = with_position(arrived, accounts, ARRIVAL_ORDER, "_nth", "_n_arrived")
+    levels = "explode(sequence(-1, length(bin(_n_arrived - 1)) - 1)) AS _level"
+    halves = numbered.selectExpr("*", levels).selectExpr(
+        *CORE_COLUMNS,
+        "_level",
+        "if(_level < 0, 0, shiftright(_nth - 1, _level + 1)) AS _pair",
+        "_level < 0 OR bit_get(_nth - 1, greatest(_level, 0)) = 1 AS _asks",
+    )
+    earliest = history.selectExpr(*CORE_COLUMNS, "-1 AS _level", "0L AS _pair", "false AS _asks")
+    halves = halves.unionByName(earliest)
+
+    pairs = accounts.refined(halves, "_level", "_pair")
+    counted = "if(_asks, NULL, transactionamount)"
+    answers, _ = _with_trailing_week(halves, pairs, counted, ["_asks", "transactionid"])
+    return (
+        answers.where("_asks")
+        .groupBy("transactionid")
+        .agg(
+            F.expr("sum(rolling_tx_count_7d) + 1 AS rolling_tx_count_7d"),
+            F.expr("sum(rolling_spend_7d) + max(transactionamount) AS rolling_spend_7d"),
+        )
+    )
+
+
 def _with_trailing_week(
     rows: DataFrame, groups: Grouping, amount: str, ties: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:

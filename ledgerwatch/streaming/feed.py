@@ -12,7 +12,7 @@ from ledgerwatch.operators.deliveries import known_ids
 from ledgerwatch.schema import ARRIVAL_ORDER, CORE_COLUMNS, FEED_SCHEMA
 from ledgerwatch.sources.batch_tables import AppendTable
 from ledgerwatch.streaming.job import StreamJob
-from ledgerwatch.workspace import materialize
+from ledgerwatch.workspace import Lookup, materialize
 
 
 class FeedJob(StreamJob):
@@ -61,5 +61,6 @@ def not_posted(accepted: DataFrame, posted_ids: AppendTable) -> DataFrame:
     """Those transactions of a micro-batch that the ledger doesn't hold, stored for further use."""
     accepted = materialize(accepted)
     nearby = posted_ids.read(partitions=posted_ids.partitions_of(accepted))
-    known = known_ids(accepted.select("transactionid"), nearby)
-    return materialize(accepted.join(known, "transactionid", "anti"))
+    known = Lookup.store(known_ids(accepted.select("transactionid"), nearby))
+    unwanted = F.broadcast(known.rows) if known.fits_broadcast else known.rows
+    return materialize(accepted.join(unwanted, "transactionid", "anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import week_no
-from ledgerwatch.operators.detection import Detector, detect
+from ledgerwatch.operators.detection import Detector, fit_detector
 from ledgerwatch.operators.features import FeatureStatistics
 from ledgerwatch.operators.scaler import Scaler
 from ledgerwatch.operators.velocity import TRAILING_WEEKS, with_arrival_velocity
@@ -136,7 +136,7 @@ class ForestRefresh(ForestScoring):
         if (n_recent := recent.count()) < 2:
             log.warning("no refit for %s: only %d deliveries to learn from", start, n_recent)
             return
-        detector = detect(recent, self._detector.settings, keep=()).detector
+        detector = fit_detector(recent, self._detector.settings)
         scaler = Scaler.load(self.spark, self._saved_statistics)
         detector.save(self.spark, self._model_folder(self._published.next_number), scaler)
         self._version = self._published.add(str(start), {"n_rows": n_recent})

@@ -10,7 +10,7 @@ from ledgerwatch.operators.velocity import with_arrival_velocity, with_velocity
 from ledgerwatch.schema import VELOCITY_COLUMNS
 from tests import brute_force
 from tests.sample_tables import NEW_YEAR, TICK, WEEK, delivery, transaction
-from tests.support import assert_same, frame, transactions, values_of
+from tests.support import assert_same, frame, plan_of, transactions, values_of
 
 COMPARED = ["transactionid", *VELOCITY_COLUMNS]
 
@@ -69,3 +69,17 @@ def test_later_arrivals_do_not_count(either):
     found = with_arrival_velocity(transactions(either, deliveries), transactions(either, history))
     expected = brute_force.velocity(pd.DataFrame(history + deliveries), ["delivery_no"])
     assert_same(frame(found)[COMPARED], expected.dropna(subset="delivery_no")[COMPARED])
+
+
+def test_only_a_week_too_large_for_a_task_is_shuffled_once_per_level(cramped):
+    rows = crowded_rows(150)
+    burst = [transaction(1000 + no, account=-1, amount=no / 4) for no in range(300)]
+    for history, new, is_spread in (
+        (rows[:50], rows[50:], False),
+        (rows[:50] + burst[:20], rows[50:] + burst[20:], True),
+    ):
+        sent = [delivery(999 - no, row) for no, row in enumerate(new)]
+        found = with_arrival_velocity(transactions(cramped, sent), transactions(cramped, history))
+        assert ("_level" in plan_of(found)) == is_spread
+        expected = brute_force.velocity(pd.DataFrame(history + sent), ["delivery_no"])
+        assert_same(frame(found)[COMPARED], expected.dropna(subset="delivery_no")[COMPARED])
